@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cotally.operators.cooccurrence import matrix_items, mirror, pair_sums, with_item_values
 from cotally.operators.joins import lookup
 from cotally.operators.ratings import basket_sizes
-from cotally.sources.scratch import materialize, materialize_as_table, size_of
+from cotally.sources.scratch import materialize, size_of
 
 
 def components(vectors: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def communities(
 
     for iteration in range(max_iterations if total else 0):
         may_move = "wanted_is_heavier" if iteration < 2 or iteration % 2 else "true"
-        labels = materialize_as_table(
+        labels = materialize(
             _preferences(edges, labels, total).selectExpr(
                 "item_id", "weight", f"if({may_move}, wanted, label) AS label", "wanted != label AS restless"
             )
@@ -92,7 +92,7 @@ def _preferences(edges: DataFrame, labels: DataFrame, total: float) -> DataFrame
 
 def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     ends = (f"least({one}, {other}) AS item_id", f"greatest({one}, {other}) AS other_item_id")
-    return materialize_as_table(rows.where(f"{one} != {other}").selectExpr(*ends).distinct())
+    return materialize(rows.where(f"{one} != {other}").selectExpr(*ends).distinct())
 
 
 def _name_groups(labels: DataFrame, id_column: str) -> DataFrame:

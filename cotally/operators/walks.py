@@ -1,29 +1,31 @@
 """Random walks on the co-occurrence graph: PageRank, and walks that restart at one user's items.
 
 A step leads from item ``j`` to item ``i`` with probability ``cnt(j, i) / weight(j)``, where the weight
-is the sum of ``j``'s matrix row.
+is the sum of ``j``'s matrix row. The state of a walk is a table of ``node`` and ``p``. That is an array
+with one *lane* per walker, so a whole team of walkers crosses an edge in one row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally import limits
-from cotally.operators.cooccurrence import cooccurrence, matrix_items, with_item_values
-from cotally.operators.joins import fan_out, lookup
+from cotally.operators.cooccurrence import cooccurrence, matrix_items
+from cotally.operators.joins import broadcast_if_small, lookup
 from cotally.operators.partitioning import block_of, every_block, task_count
-from cotally.operators.ranking import top_k_per_group
+from cotally.operators.ranking import top_k_per_group, with_rank
 from cotally.operators.ratings import basket_sizes
 from cotally.operators.recommend import of_users
 from cotally.sources.scratch import materialize, size_of
 
 _STEPS_PER_CHECKPOINT = 5
+_MAX_LANES = 48
 
 
 def pagerank(vectors: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``(item_id, centrality)`` for the items that co-occur with anything; the values add up to 1."""
-    graph = _Graph(vectors)
-    start = graph.nodes.selectExpr("item_id", "n_blocks", f"1D / {max(size_of(graph.nodes).rows, 1)} AS p")
-    return graph.walk(start, [], steps, damping).selectExpr("item_id", "p AS centrality")
+    graph = _Graph(vectors, damping)
+    start = graph.items.selectExpr("item_id AS node", f"array(1D / {max(size_of(graph.items).rows, 1)}) AS p")
+    return graph.walk(start, n_lanes=1, steps=steps).selectExpr("node AS item_id", "p[0] AS centrality")
 
 
 def top_items_by_walk(
@@ -34,82 +36,104 @@ def top_items_by_walk(
     Unlike co-occurrence scores, this reaches items that nobody rated together with the user's.
     """
     vectors = materialize(vectors)
-    graph = _Graph(vectors)
-    rated = materialize(lookup(of_users(vectors, users), graph.nodes, ["item_id"]))
-    start = lookup(rated, basket_sizes(rated), ["user_id"])
-    start = materialize(start.selectExpr("user_id", "item_id", "n_blocks", "1D / n_items AS p"))
-    scores = (
-        graph.walk(start, ["user_id"], steps, damping)
-        .where("p > 0")
-        .join(rated, ["user_id", "item_id"], "left_anti")
-        .selectExpr("user_id", "item_id", "p AS score")
+    graph = _Graph(vectors, damping)
+    rated = materialize(lookup(of_users(vectors, users), graph.items, ["item_id"], "left_semi"))
+    seat = (f"(rank - 1) DIV {_MAX_LANES} AS team", f"int((rank - 1) % {_MAX_LANES}) AS lane")
+    walkers = materialize(with_rank(basket_sizes(rated), ["user_id"]).selectExpr("user_id", "n_items", *seat))
+    n_lanes = min(max(size_of(walkers).rows, 1), _MAX_LANES)
+
+    own_lane = f"transform(sequence(0, {n_lanes - 1}), i -> double(i = lane)) AS p"
+    seated = lookup(rated, walkers, ["user_id"])
+    start = materialize(_add_up(seated.selectExpr("team", "item_id AS node", own_lane, "1D / n_items AS share"), n_lanes))
+    reached = (
+        graph.walk(start, n_lanes, steps)
+        .selectExpr("team", "node AS item_id", "posexplode(p) AS (lane, score)")
+        .where("score > 0")
     )
-    return top_k_per_group(scores, ["user_id"], [F.round("score", 12).desc(), "item_id"], k)
+    scores = lookup(reached, walkers, ["team", "lane"]).select("user_id", "item_id", "score")
+    unrated = scores.join(rated, ["user_id", "item_id"], "left_anti")
+    return top_k_per_group(unrated, ["user_id"], [F.round("score", 12).desc(), "item_id"], k)
+
+
+class _Links:
+    """Links ``(node, target, share)`` that a state is sent along again and again.
+
+    A node with very many links has them cut into blocks that join separately. The links are shuffled by
+    their join key up front, so all steps between two checkpoints read the same shuffle.
+    """
+
+    def __init__(self, links: DataFrame):
+        spark = links.sparkSession
+        links, block = materialize(links.toDF("node", "target", "share")), limits.KEY_ROWS.of(spark)
+        self._key, self._hot_nodes = ["node"], None
+        if size_of(links).rows > block:
+            n_blocks = F.expr(f"ceil(count(*) / {block}) AS n_blocks")
+            hot_nodes = materialize(links.groupBy("node").agg(n_blocks).where("n_blocks > 1"))
+            if size_of(hot_nodes).rows:
+                self._key, self._hot_nodes = ["node", "block"], broadcast_if_small(hot_nodes)
+                links = self._with_block(links, block_of(["target"], "coalesce(n_blocks, 1)"))
+        self._links = links.repartition(task_count(spark), *self._key)
+
+    def carry(self, state: DataFrame) -> DataFrame:
+        """One row per link that leaves a node of ``state``: its columns at the target, and the ``share``."""
+        arrived = ["target AS node" if name == "node" else name for name in state.columns]
+        if self._hot_nodes is not None:
+            state = self._with_block(state, every_block("coalesce(n_blocks, 1)"))
+        return self._links.join(state.hint("shuffle_hash"), self._key).selectExpr(*arrived, "share")
+
+    def _with_block(self, rows: DataFrame, block: Column) -> DataFrame:
+        return rows.join(self._hot_nodes, "node", "left").withColumn("block", block).drop("n_blocks")
 
 
 class _Graph:
     """The graph in the form that makes a step cheap.
 
-    An item with very many edges has them cut into blocks that join separately. A user with a very large
-    basket is not expanded into pairs at all but stays a *hub*: probability flows from their items into
-    the hub and back out, and a negative loop on each item cancels the part that returns to it. The
-    result is the same, at a cost that is linear in the basket.
+    A user with a very large basket is not expanded into pairs but stays a *hub*: probability flows from
+    their items into the hub and back out, and a negative loop on each item cancels the part that returns
+    to it. The result is the same, at a cost that is linear in the basket.
     """
 
-    def __init__(self, vectors: DataFrame):
-        spark = vectors.sparkSession
+    def __init__(self, vectors: DataFrame, damping: float):
         vectors = materialize(vectors)
         hubs = materialize(
             vectors.groupBy("user_id")
             .agg(F.expr("count(*) AS n_items"), F.expr("sum(n_rows) AS hub_rows"))
-            .where(f"n_items > {limits.PAIR_BLOCK.of(spark)}")
+            .where(f"n_items > {limits.PAIR_BLOCK.of(vectors.sparkSession)}")
         )
-        spokes = None
-        if size_of(hubs).rows:
-            spokes = materialize(lookup(vectors, hubs, ["user_id"]).withColumnRenamed("user_id", "hub"))
+        self._damping, self._has_hubs = damping, size_of(hubs).rows > 0
+        if self._has_hubs:
+            spokes = materialize(lookup(vectors, hubs, ["user_id"]).withColumn("n_rows", F.expr("double(n_rows)")))
             loops = spokes.selectExpr("item_id", "item_id AS other_item_id", "-n_rows * n_rows")
             cells = materialize(cooccurrence(lookup(vectors, hubs, ["user_id"], "left_anti")).union(loops))
             outflow = cells.select("item_id", "cnt").union(spokes.selectExpr("item_id", "n_rows * hub_rows"))
         else:
             outflow = cells = materialize(cooccurrence(vectors))
+        self.items = materialize(matrix_items(outflow))
 
-        block = limits.KEY_ROWS.of(spark)
-        self._is_blocked = size_of(cells).rows > block
-        n_blocks = f"ceil(n_cells / {block}) AS n_blocks"
-        self.nodes = materialize(matrix_items(outflow).selectExpr("item_id", "weight", n_blocks))
-        self._spokes = spokes and materialize(lookup(spokes, self.nodes, ["item_id"]))
-        self._edge_key = ["item_id", "block"] if self._is_blocked else ["item_id"]
-        # All steps between two checkpoints read this one shuffle of the edges.
-        self._edges = (
-            with_item_values(cells, self.nodes)
-            .withColumn("block", block_of(["other_item_id"], "n_blocks"))
-            .selectExpr(*self._edge_key, "other_item_id", "other_n_blocks", "cnt / weight AS share")
-            .repartition(task_count(spark), *self._edge_key)
-        )
+        self._edges = self._leaving_items(cells, "other_item_id", "cnt")
+        if self._has_hubs:
+            self._into_hubs = self._leaving_items(spokes, "user_id", "n_rows")
+            self._out_of_hubs = _Links(spokes.select("user_id", "item_id", "n_rows"))
 
-    def walk(self, start: DataFrame, walker: list[str], steps: int, damping: float) -> DataFrame:
-        """Where each walker of ``start (*walker, item_id, n_blocks, p)`` is after ``steps`` steps."""
-        place = [*walker, "item_id", "n_blocks"]
-        restart = start.selectExpr(*place, f"p * {1 - damping:.15f}D AS p")
+    def walk(self, start: DataFrame, n_lanes: int, steps: int) -> DataFrame:
+        """The state after ``steps`` steps, in each of which a walker may jump back to ``start`` instead."""
+        restart = start.withColumn("share", F.lit(1 - self._damping))
         state = start
         for step in range(steps):
-            if step and (self._spokes or step % _STEPS_PER_CHECKPOINT == 0):
+            if step and (self._has_hubs or step % _STEPS_PER_CHECKPOINT == 0):
                 state = materialize(state)
-            moved = self._along_edges(state, walker)
-            if self._spokes:
-                moved = moved.union(self._through_hubs(state, walker))
-            arrivals = moved.selectExpr(*place, f"p * {damping}D AS p").union(restart)
-            state = arrivals.groupBy(*place).agg(F.expr("sum(p) AS p"))
+            arrivals = self._edges.carry(state).union(restart)
+            if self._has_hubs:
+                arrivals = arrivals.union(self._out_of_hubs.carry(_add_up(self._into_hubs.carry(state), n_lanes)))
+            state = _add_up(arrivals, n_lanes)
         return state
 
-    def _along_edges(self, state: DataFrame, walker: list[str]) -> DataFrame:
-        if self._is_blocked:
-            state = state.withColumn("block", every_block("n_blocks"))
-        return self._edges.join(state.hint("merge"), self._edge_key).selectExpr(
-            *walker, "other_item_id AS item_id", "other_n_blocks AS n_blocks", "p * share AS p"
-        )
+    def _leaving_items(self, rows: DataFrame, target: str, amount: str) -> _Links:
+        share = f"{self._damping}D * {amount} / weight"
+        return _Links(lookup(rows, self.items, ["item_id"]).selectExpr("item_id", target, share))
+
 
-    def _through_hubs(self, state: DataFrame, walker: list[str]) -> DataFrame:
-        inflow = fan_out(state.drop("n_blocks"), self._spokes, ["item_id"])
-        at_hubs = inflow.groupBy(*walker, "hub").agg(F.expr("sum(p * n_rows / weight) AS p"))
-        return fan_out(at_hubs, self._spokes, ["hub"]).selectExpr(*walker, "item_id", "n_blocks", "p * n_rows")
+def _add_up(arrivals: DataFrame, n_lanes: int) -> DataFrame:
+    lanes = ", ".join(f"sum(p[{lane}] * share)" for lane in range(n_lanes))
+    place = [name for name in arrivals.columns if name not in ("p", "share")]
+    return arrivals.groupBy(*place).agg(F.expr(f"array({lanes}) AS p"))

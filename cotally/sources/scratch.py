@@ -1,8 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -53,16 +53,15 @@ def materialize(df: DataFrame) -> DataFrame:
     if df in _MATERIALIZED:
         return df
     checkpoint_folder(df.sparkSession)
-    return _measured(df, lambda rows: rows.checkpoint())
-
-
-def materialize_as_table(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but through Parquet, for loops that join a result to itself.
-
-    A checkpoint inherits the optimizer's size estimate, which such a loop squares in every iteration
-    until planning takes longer than the work. A written table starts again from its true size.
-    """
-    return _measured(df, lambda rows: save_table(rows, scratch_path(df.sparkSession, "table")))
+    size = Observation()
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in df.schema)
+    measured = df.observe(size, F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS bytes"))
+    if _estimate_has_run_away(measured):
+        stored = save_table(measured, scratch_path(df.sparkSession, "table"))
+    else:
+        stored = measured.checkpoint()
+    _MATERIALIZED[stored] = Size(**size.get)
+    return stored
 
 
 def size_of(materialized: DataFrame) -> Size:
@@ -70,13 +69,14 @@ def size_of(materialized: DataFrame) -> Size:
     return _MATERIALIZED[materialized]
 
 
-def _measured(df: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    observation = Observation()
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in df.schema)
-    metrics = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS bytes")
-    stored = store(df.observe(observation, *metrics))
-    _MATERIALIZED[stored] = Size(**observation.get)
-    return stored
+def _estimate_has_run_away(df: DataFrame) -> bool:
+    """Whether the optimizer's size estimate has a thousand digits. Only a written table resets it.
+
+    A checkpoint inherits the estimate, and a join multiplies those of its sides. In a loop that joins a
+    result to itself, the number's length thus grows exponentially, until planning never ends.
+    """
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    return re.search(r"E\+\d{4}", estimate) is not None
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:

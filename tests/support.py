@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from cotally import limits
 from cotally.sources.tables import SCHEMAS
 
+RATINGS = "user_id string, item_id bigint, rating double"
+
 # Limits so low that a few hundred rows take the plans meant for very large and very skewed data.
 TIGHT_LIMITS = {
     limits.BROADCAST_BYTES.key: 0,
@@ -23,8 +25,6 @@ TIGHT_LIMITS = {
     limits.TILE_RATINGS.key: 40,
     limits.TILE_CELLS.key: 150,
     limits.VECTOR_BLOCK.key: 3,
-    limits.TRAINED_WORDS.key: 8,
-    limits.SEGMENT_WIDTH.key: 24,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
@@ -54,13 +54,38 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark, rows: list[tuple], schema: str):
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def rated(spark, baskets: dict):
+    """Ratings of 4.0 for the items of each user's basket, and a few incomplete rows."""
+    rows = [(user, item, 4.0) for user, basket in baskets.items() for item in basket]
+    return frame(spark, [*rows, (None, 1, 4.0), ("no item", None, 4.0), ("no rating", 1, None)], RATINGS)
+
+
 def write_table(folder, name: str, rows: list[tuple], part: str = "part-0") -> None:
     """Add one file of rows to a table in a folder of tables."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, path / f"{part}.parquet")
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), path / f"{part}.parquet")
+
+
+def brute_silhouettes(points: np.ndarray, labels: np.ndarray, squared: bool = True) -> np.ndarray:
+    """Each point's silhouette, straight from the distances to all other points."""
+    scores = np.zeros(len(points))
+    for number, (point, own) in enumerate(zip(points, labels)):
+        distances = np.linalg.norm(points - point, axis=1) ** (2 if squared else 1)
+        if (company := np.count_nonzero(labels == own) - 1) > 0:
+            a = distances[labels == own].sum() / company
+            b = min(distances[labels == other].mean() for other in np.unique(labels) if other != own)
+            scores[number] = (b - a) / max(a, b)
+    return scores
 
 
 def rows_of(df) -> list[tuple]:
