@@ -18,6 +18,7 @@ from cotally import limits
 from cotally.functions.vectors import (
     from_matrix,
     nearest,
+    rough_sq_distances,
     sq_distances,
     sq_lengths,
     sum_rows_by,
@@ -28,7 +29,8 @@ from cotally.operators.joins import collect_if_small
 from cotally.operators.silhouette import own_and_other
 
 _SEED_SAMPLE = 4_096
-_SEED_TRIALS = 5
+_SEED_TRIALS = 4
+_SEED_CONTENDERS = 8
 _SEED_ITERATIONS = 25
 
 
@@ -213,12 +215,14 @@ def _weighted_sample(points: Points, seed: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _fit_sample(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> Clustering:
-    """Weighted k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd iterations on the sample."""
-    chosen, gap = [], np.ones(len(sample))
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd iterations on the weighted sample."""
+    chosen = [random.choice(len(sample), p=weights / weights.sum())]
+    gap = sq_lengths(sample - sample[chosen[0]])
     while len(chosen) < k and gap.any():
-        chosen.append(random.choice(len(sample), p=weights * gap / (weights @ gap)))
-        to_newest = sq_lengths(sample - sample[chosen[-1]])
-        gap = np.minimum(gap, to_newest) if len(chosen) > 1 else to_newest
+        contenders = random.choice(len(sample), _SEED_CONTENDERS, p=weights * gap / (weights @ gap))
+        costs = np.minimum(gap, rough_sq_distances(sample[contenders], sample)) @ weights
+        chosen.append(contenders[costs.argmin()])
+        gap = np.minimum(gap, sq_lengths(sample - sample[chosen[-1]]))
 
     centres = sample[chosen]
     for _ in range(_SEED_ITERATIONS):
