@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import cooccurrence
 from cotally.operators.joins import fan_out, lookup
+from cotally.operators.quantiles import percentiles
 from cotally.operators.recommend import of_users, top_items
-from cotally.operators.scoring import best_items, candidate_scores
+from cotally.operators.scoring import best_items, score_summaries
 from cotally.sources.scratch import materialize
 
 
@@ -79,18 +80,8 @@ def exposure(vectors: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def score_percentiles(
-    vectors: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 2e-4
-) -> DataFrame:
-    """``(percentile, n_scores, est_score)`` over all candidates' scores, without sorting or shuffling them."""
+def score_percentiles(vectors: DataFrame, wanted: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+    """``(percentile, n_scores, est_score)`` over all candidates' scores, which never leave their tasks."""
     vectors = materialize(vectors)
-    shares = [percentile / 100 for percentile in percentiles]
-    return (
-        candidate_scores(vectors, cooccurrence(vectors))
-        .agg(
-            F.expr("count(*) AS n_scores"),
-            F.percentile_approx("score", shares, int(1 / rank_error)).alias("est_score"),
-        )
-        .select("n_scores", F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "est_score")))
-        .select("percentile", "n_scores", "est_score")
-    )
+    summaries = score_summaries(vectors, cooccurrence(vectors))
+    return percentiles(summaries, wanted).toDF("percentile", "n_scores", "est_score")

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import frequent_pairs, pair_sums
-from cotally.operators.joins import fan_out, lookup
-from cotally.operators.pairs import pairs_within
+from cotally.operators.cooccurrence import frequent_pairs
+from cotally.operators.joins import lookup
+from cotally.operators.partitioning import task_count
 from cotally.operators.ratings import complete_ratings, count_users, item_raters
 from cotally.operators.sampling import hash_fraction
 from cotally.sources.scratch import materialize, size_of
@@ -20,33 +20,38 @@ def frequent_sets(
 ) -> DataFrame:
     """``(items, n_users)`` for the sets of two to ``max_size`` items that enough users rated in full.
 
-    The search goes level by level (Agrawal and Srikant, 1994). Two frequent sets that differ only in
-    their last item make a candidate, and a user supports it if they hold both. It works on flat
-    ``(user, set)`` rows, so no basket and no item's raters are ever gathered in one place. FP-growth
-    would do both, and cannot stop at a set size.
+    The search goes level by level (Agrawal and Srikant, 1994): only a set found frequent is extended by
+    one more item of the same basket. Baskets keep just their frequent items, and there are at most
+    (mean basket size) / ``min_share`` of those, however large the data or the account. They are ordered
+    rarest first, which leaves the fewest ways to extend a set. Each level is one scan of the baskets in
+    which only counts are shuffled. FP-growth would send all baskets with a popular item to one task, and
+    cannot stop at a set size.
     """
     vectors = materialize(vectors)
     support = max(min_users, math.ceil(Fraction(str(min_share)) * count_users(vectors)))
-    popular = item_raters(vectors).where(f"n_raters >= {support}")
-    held = materialize(lookup(vectors.select("user_id", "item_id"), popular, ["item_id"], "left_semi"))
+    baskets = materialize(
+        lookup(vectors, item_raters(vectors).where(f"n_raters >= {support}"), ["item_id"])
+        .repartition(task_count(vectors.sparkSession), "user_id")
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(n_raters, item_id))).item_id AS basket"))
+        .where("size(basket) > 1")
+        .select("basket")
+    )
 
-    names = ["item_1", "item_2"]
-    frequent = materialize(pair_sums(held).where(f"cnt >= {support}").toDF(*names, "n_users"))
-    levels = [frequent.select(F.array(*names).alias("items"), "n_users")]
-    holders = pairs_within(held, "user_id", "item_id").select("user_id", "a.item_id", "b.item_id")
-    holders = holders.toDF("user_id", *names)
-    while len(names) < max_size and size_of(frequent).rows > len(names):
-        *prefix, last = names
-        added = f"item_{len(names) + 1}"
-        candidates = pairs_within(frequent.select(F.struct(*prefix).alias("prefix"), last), "prefix", last)
-        candidates = candidates.select("prefix.*", f"a.{last}", F.col(f"b.{last}").alias(added))
-        has_added = held.withColumnRenamed("item_id", added)
-        holders = fan_out(holders, candidates, names).join(has_added, ["user_id", added], "left_semi")
-        holders, names = materialize(holders), [*names, added]
-        frequent = materialize(
-            holders.groupBy(*names).agg(F.expr("count(*) AS n_users")).where(f"n_users >= {support}")
+    holders, names, levels = baskets.selectExpr("basket", "posexplode(basket) AS (reached, item_1)"), ["item_1"], []
+    for size in range(2, max_size + 1):
+        names.append(f"item_{size}")
+        holders = (
+            holders.selectExpr("*", f"posexplode(basket) AS (place, {names[-1]})")
+            .where("place > reached")
+            .selectExpr("basket", "place AS reached", *names)
         )
-        levels.append(frequent.select(F.array(*names).alias("items"), "n_users"))
+        counts = holders.groupBy(*names).agg(F.expr("count(*) AS n_users"))
+        frequent = materialize(counts.where(f"n_users >= {support}"))
+        levels.append(frequent.select(F.sort_array(F.array(*names)).alias("items"), "n_users"))
+        if size == max_size or size_of(frequent).rows <= size:
+            break
+        holders = lookup(holders, frequent, names, "left_semi")
     return reduce(DataFrame.union, levels)
 
 

@@ -1,13 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.operators.partitioning import block_of, every_block, task_count
+from cotally.operators.sampling import hash_fraction
 from cotally.sources.scratch import materialize, size_of
 
+_PROBES_PER_BLOCK = 32
+
 
 def is_small(materialized: DataFrame) -> bool:
     """Whether a materialized table was measured to be within the broadcast limit."""
@@ -37,7 +40,10 @@ def lookup(
     renamed = table.toDF(*(prefix + name for name in table.columns))
     if is_small(table):
         return rows.join(F.broadcast(renamed), keys, how)
-    return split_join(materialize(rows), renamed, keys, how, block=limits.KEY_ROWS.of(rows.sparkSession))
+    # A number tells equal rows apart, so that they too can be divided among blocks.
+    numbered = materialize(rows.withColumn("lookup_row", F.monotonically_increasing_id()))
+    hot = hot_keys(numbered.select(*keys, "lookup_row"), keys, limits.KEY_ROWS.of(rows.sparkSession))
+    return _join_in_blocks(numbered, renamed, keys, how, hot).drop("lookup_row")
 
 
 def fan_out(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
@@ -48,41 +54,68 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     return split_join(materialize(rows), table, keys)
 
 
+def hot_keys(rows: DataFrame, keys: list[str], block: int) -> DataFrame | None:
+    """``(*keys, n_blocks)`` for the keys with over ``block`` rows, ready to join; ``None`` if there are none.
+
+    The rows must be distinct. Counting every key would be a shuffle as large as the data, so the sizes are
+    scaled up from a hashed share of the rows. They only steer how work is divided and never affect a
+    result; a key of twice the block size goes unnoticed less than once in 100,000 times.
+    """
+    share = min(_PROBES_PER_BLOCK / block, 1.0)
+    hot = materialize(
+        rows.where(hash_fraction(*rows.columns) < share)
+        .groupBy(*keys)
+        .agg(F.expr(f"ceil(count(*) / {min(_PROBES_PER_BLOCK, block)}) AS n_blocks"))
+        .where("n_blocks > 1")
+    )
+    return broadcast_if_small(hot) if size_of(hot).rows else None
+
+
 def split_join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", block: int | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task gets a whole hot key.
 
     A key with more than ``block`` rows on a side has that side cut into blocks, and every left block
-    meets every right block under a join key of its own. Other keys are not replicated. Both inputs
-    are read twice, once to count and once to join.
+    meets every right block under a join key of its own. Other keys are not replicated. Both inputs are
+    read twice. Only an inner join cuts the right side, since the others must see it whole.
     """
-    spark = left.sparkSession
-    block = block or limits.PAIR_BLOCK.of(spark)
-    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    hot_keys = materialize(
-        sides.groupBy(*keys)
-        .agg(
-            F.expr(f"ceil(count_if(is_left) / {block}) AS left_blocks"),
-            F.expr(f"greatest(ceil(count_if(NOT is_left) / {block}), 1) AS right_blocks"),
-        )
-        .selectExpr(*keys, "greatest(left_blocks, 1) AS left_blocks", "right_blocks")
-        # Only an inner join may show a left row to several right blocks.
-        .withColumn("right_blocks", F.col("right_blocks") if how == "inner" else F.lit(1))
-        .where("left_blocks > 1 OR right_blocks > 1")
-    )
+    block = block or limits.PAIR_BLOCK.of(left.sparkSession)
+    hot_right = hot_keys(right, keys, block) if how == "inner" else None
+    return _join_in_blocks(left, right, keys, how, hot_keys(left, keys, block), hot_right)
+
 
-    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            side.join(broadcast_if_small(hot_keys), keys, "left")
-            .withColumn(f"{own}_block", block_of(side.columns, f"coalesce({own}_blocks, 1)"))
-            .withColumn(f"{other}_block", every_block(f"coalesce({other}_blocks, 1)"))
-            .drop("left_blocks", "right_blocks")
-        )
-
-    if size_of(hot_keys).rows:
-        left, right = cut(left, "left", "right"), cut(right, "right", "left")
-        keys = [*keys, "left_block", "right_block"]
+def cut_into_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add a column ``name`` that divides the rows of each hot key among its blocks."""
+    return _with_block(rows, hot, keys, name, block_of(rows.columns, "coalesce(n_blocks, 1)"))
+
+
+def copy_to_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add a column ``name``, and repeat the rows of each hot key once for each of its blocks."""
+    return _with_block(rows, hot, keys, name, every_block("coalesce(n_blocks, 1)"))
+
+
+def _with_block(rows: DataFrame, hot: DataFrame, keys: list[str], name: str, block: Column) -> DataFrame:
+    return rows.join(hot, keys, "left").select(*rows.columns, block.alias(name))
+
+
+def _join_in_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    hot_left: DataFrame | None,
+    hot_right: DataFrame | None = None,
+) -> DataFrame:
+    blocks = []
+    if hot_left is not None:
+        blocks.append("left_block")
+        left = cut_into_blocks(left, hot_left, keys, "left_block")
+        right = copy_to_blocks(right, hot_left, keys, "left_block")
+    if hot_right is not None:
+        blocks.append("right_block")
+        right = cut_into_blocks(right, hot_right, keys, "right_block")
+        left = copy_to_blocks(left, hot_right, keys, "right_block")
     # A fixed task count keeps Spark from merging partitions that are small now but grow in the join.
-    joined = left.repartition(task_count(spark), *keys).join(right.hint("merge"), keys, how)
-    return joined.drop("left_block", "right_block")
+    spread_out = left.repartition(task_count(left.sparkSession), *keys, *blocks)
+    return spread_out.join(right.hint("merge"), keys + blocks, how).drop(*blocks)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally import limits
-from cotally.operators.joins import broadcast_if_small
+from cotally.operators.joins import hot_keys
 from cotally.operators.partitioning import block_of, every_block, task_count
-from cotally.sources.scratch import materialize, size_of
+from cotally.sources.scratch import materialize
 
 
 def pairs_within(members: DataFrame, group: str, key: str, payload: tuple[str, ...] = ()) -> DataFrame:
@@ -21,12 +21,10 @@ def pairs_within(members: DataFrame, group: str, key: str, payload: tuple[str, .
     """
     spark = members.sparkSession
     members = materialize(members)
-    n_blocks = F.expr(f"ceil(count(*) / {limits.PAIR_BLOCK.of(spark)}) AS n_blocks")
-    large_groups = materialize(members.groupBy(group).agg(n_blocks).where("n_blocks > 1"))
-    if size_of(large_groups).rows == 0:
-        return pairs_within_bounded(members, group, key, payload)
+    large_groups = hot_keys(members.select(group, key), [group], limits.PAIR_BLOCK.of(spark))
+    if large_groups is None:
+        return _within_small_groups(members, group, key, payload)
 
-    large_groups = broadcast_if_small(large_groups)
     numbered = members.join(large_groups, group).withColumn("block", block_of([key], "n_blocks"))
     blocks = _collect(numbered, [group, "n_blocks", "block"], [key, *payload])
     blocks = blocks.withColumn("partner", every_block("n_blocks"))
@@ -34,22 +32,21 @@ def pairs_within(members: DataFrame, group: str, key: str, payload: tuple[str, .
     side_b = blocks.selectExpr(group, "partner AS block_a", "block AS block_b", "members AS side_b")
     tile = [group, "block_a", "block_b"]
     tiles = side_a.repartition(task_count(spark), *tile).join(side_b.hint("merge"), tile)
-    in_small_groups = pairs_within_bounded(members.join(large_groups, group, "left_anti"), group, key, payload)
+    in_small_groups = _within_small_groups(members.join(large_groups, group, "left_anti"), group, key, payload)
     return in_small_groups.union(_pair_up(tiles, group, key))
 
 
-def pairs_within_bounded(members: DataFrame, group: str, key: str, payload: tuple[str, ...] = ()) -> DataFrame:
-    """:func:`pairs_within` for groups that the caller has already cut to a bounded size."""
-    groups = _collect(members, [group], [key, *payload]).where("size(members) > 1")
-    return _pair_up(groups.selectExpr(group, "members AS side_a", "members AS side_b"), group, key)
-
-
 def pairs_of(rows: DataFrame, key: str) -> DataFrame:
     """``(a, b)`` for a report that has one line per pair of ``rows``, such as per-corpus summaries."""
     payload = tuple(name for name in rows.columns if name != key)
     return pairs_within(rows.withColumn("report", F.lit(0)), "report", key, payload).drop("report")
 
 
+def _within_small_groups(members: DataFrame, group: str, key: str, payload: tuple[str, ...] = ()) -> DataFrame:
+    groups = _collect(members, [group], [key, *payload]).where("size(members) > 1")
+    return _pair_up(groups.selectExpr(group, "members AS side_a", "members AS side_b"), group, key)
+
+
 def _collect(rows: DataFrame, by: list[str], fields: list[str]) -> DataFrame:
     # A fixed task count keeps Spark from merging partitions that are small now but grow when paired.
     spread_out = rows.repartition(task_count(rows.sparkSession), *by)

@@ -32,10 +32,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.withColumn("fields", F.split("line", ",", 4))
-        .withColumns(values)
+        .select(*lines.columns, _computed_once(values))
         .withColumn("problem", F.expr(problem))
         .withColumns({name: F.expr(f"if(problem IS NULL, {name}, NULL)") for name in values})
-        .drop("fields")
     )
 
 
@@ -48,13 +47,21 @@ def parse_tweet_lines(lines: DataFrame, text_index: int = 5) -> DataFrame:
     line = F.col("line")
     earlier_fields = rf"\A(?:{_CSV_FIELD},){{{text_index}}}"
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    problem = (
-        F.when(~line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"), "bad_quotes")
-        .when(line.isNull() | ~line.rlike(earlier_fields), "short")
-        .when(F.col("field").isin("", '""'), "no_text")
-    )
+    syntax = {
+        "well_quoted": line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"),
+        "long_enough": line.rlike(earlier_fields),
+        "field": F.regexp_extract(line, f"{earlier_fields}({_CSV_FIELD})", 1),
+    }
+    problem = """CASE WHEN NOT well_quoted THEN 'bad_quotes'
+                      WHEN line IS NULL OR NOT long_enough THEN 'short'
+                      WHEN field IN ('', '""') THEN 'no_text' END"""
     return (
-        lines.withColumn("field", F.regexp_extract(line, f"{earlier_fields}({_CSV_FIELD})", 1))
-        .withColumn("problem", problem)
+        lines.select(*lines.columns, _computed_once(syntax))
+        .withColumn("problem", F.expr(problem))
         .select(*lines.columns, F.expr(f"if(problem IS NULL, {unquoted}, NULL) AS text"), "problem")
     )
+
+
+def _computed_once(columns: dict[str, Column]) -> Column:
+    """The columns as a one-row generator. Otherwise Spark copies each into every filter that uses it."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -6,4 +6,5 @@ from pyspark.sql import functions as F
 
 def hash_fraction(*columns: str, seed: int = 0) -> Column:
     """A number from [0, 1) that depends only on the seed and on the values of the columns."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
+    values = ", ".join(f"`{name}`" for name in columns)
+    return F.expr(f"shiftrightunsigned(xxhash64({seed}, {values}), 11) / pow(2, 53)")

@@ -13,69 +13,79 @@ never leave their task and top-k lists are cut before any score does.
 import math
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cotally import limits
 from cotally.operators.cooccurrence import matrix_items
 from cotally.operators.joins import is_small, lookup, split_join
 from cotally.operators.partitioning import block_of, every_block, task_count
+from cotally.operators.quantiles import SUMMARY_SCHEMA, summary_of
 from cotally.operators.ranking import top_k_per_group
+from cotally.operators.score_tiles import Scores, Tile, gather
 from cotally.sources.scratch import materialize, size_of
 
 # Below this many ratings per group, sending the matrix to one more group costs more than it saves.
-_MIN_GROUP_RATINGS = 5_000
+_MIN_GROUP_RATINGS = 20_000
 
-# A task works through its tile in slices that fit the processor's cache.
-_SLICE_USERS = 32
-_SLICE_TERMS = 1_000_000
-
-# The first user of a slice, its items, and its users-by-items scores with NaN for non-candidates.
-Slice = tuple[int, np.ndarray, np.ndarray]
-# Equally long arrays of users, items and scores.
-Scores = tuple[np.ndarray, np.ndarray, np.ndarray]
-Selector = Callable[[Iterator[Slice], int], Iterator[Scores]]
+_SCORES_PER_SUMMARY = 4_000_000
 
 
 def candidate_scores(vectors: DataFrame, matrix: DataFrame) -> DataFrame:
     """``(user_id, item_id, score)`` for every candidate of every user."""
-    return _multiply(vectors, matrix, _keep_all)
+    return _scores(vectors, matrix, Tile.all_scores)
 
 
 def dense_scores(vectors: DataFrame, matrix: DataFrame) -> DataFrame:
     """``(user_id, item_id, score)`` for every user and matrix item they have not rated, even at 0."""
-    return _multiply(vectors, matrix, _keep_all, dense=True)
+    return _scores(vectors, matrix, lambda tile: tile.all_scores(with_zeros=True), whole_matrix=True)
 
 
 def best_items(vectors: DataFrame, matrix: DataFrame, k: int = 10) -> DataFrame:
     """``(user_id, rank, item_id, score)``: each user's best candidates, ties to the smaller item."""
-    shortlist = _multiply(vectors, matrix, lambda slices, _: _keep_best_items(slices, k))
+    shortlist = _scores(vectors, matrix, lambda tile: tile.best_per_user(k))
     return top_k_per_group(shortlist, ["user_id"], [F.desc("score"), "item_id"], k)
 
 
 def best_users(vectors: DataFrame, matrix: DataFrame, k: int = 10) -> DataFrame:
     """``(item_id, rank, user_id, score)``: for whom each item scores best, ties to the smaller user."""
-    shortlist = _multiply(vectors, matrix, lambda slices, n_items: _keep_best_users(slices, n_items, k))
+    shortlist = _scores(vectors, matrix, lambda tile: tile.best_per_item(k))
     return top_k_per_group(shortlist, ["item_id"], [F.desc("score"), "user_id"], k)
 
 
-def _multiply(vectors: DataFrame, matrix: DataFrame, select: Selector, dense: bool = False) -> DataFrame:
-    vectors, matrix = materialize(vectors), materialize(matrix)
+def score_summaries(vectors: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The candidates' scores as summaries for :func:`cotally.operators.quantiles.percentiles`."""
+
+    def summarise(tile: Tile) -> Iterator[pa.RecordBatch]:
+        return (summary_of(scores) for (scores,) in gather(tile.score_values(), _SCORES_PER_SUMMARY))
 
-    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(pa.Table.from_batches(list(batches)))
-        for users, items, scores in _gather(select(tile.slices(dense), len(tile.items))):
-            columns = {"user_id": tile.users.take(users), "item_id": tile.items.take(items), "score": scores}
-            yield pa.record_batch(columns)
+    return _map_tiles(vectors, matrix, summarise, SUMMARY_SCHEMA)
 
+
+def _scores(
+    vectors: DataFrame, matrix: DataFrame, select: Callable[[Tile], Iterator[Scores]], whole_matrix: bool = False
+) -> DataFrame:
     schema = vectors.selectExpr("user_id", "item_id", "0D AS score").schema
-    return _tiles(vectors, matrix, dense).groupBy("task", "user_group", "stripe").applyInArrow(score_tile, schema)
+    return _map_tiles(vectors, matrix, lambda tile: tile.with_ids(select(tile)), schema, whole_matrix)
+
 
+def _map_tiles(
+    vectors: DataFrame,
+    matrix: DataFrame,
+    work: Callable[[Tile], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    whole_matrix: bool = False,
+) -> DataFrame:
+    def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(Tile(pa.Table.from_batches(list(batches))))
 
-def _tiles(vectors: DataFrame, matrix: DataFrame, dense: bool) -> DataFrame:
+    tiles = _tiles(materialize(vectors), materialize(matrix), whole_matrix)
+    return tiles.groupBy("task", "user_group", "stripe").applyInArrow(on_tile, schema)
+
+
+def _tiles(vectors: DataFrame, matrix: DataFrame, whole_matrix: bool) -> DataFrame:
     """Ratings (with a ``user_id``) and cells (with an ``other_item_id``), shuffled into their tiles."""
     spark = vectors.sparkSession
     n_ratings, n_cells, tile_cells = size_of(vectors).rows, size_of(matrix).rows, limits.TILE_CELLS.of(spark)
@@ -88,7 +98,7 @@ def _tiles(vectors: DataFrame, matrix: DataFrame, dense: bool) -> DataFrame:
     )
     cells = matrix.selectExpr("item_id", "other_item_id", "double(cnt) AS value")
 
-    if dense:
+    if whole_matrix:
         needed = matrix.select("item_id").distinct().withColumn("user_group", every_block(n_groups))
     else:
         needed = ratings.select("item_id", "user_group").distinct()
@@ -115,114 +125,3 @@ def _tiles(vectors: DataFrame, matrix: DataFrame, dense: bool) -> DataFrame:
     # Tiles are few and of equal weight, so they are dealt out in turn; hashing would pile some up.
     task = F.expr(f"int((user_group + stripe * {n_groups}L) % {n_tasks})")
     return rows.withColumn("task", task).repartitionById(n_tasks, "task")
-
-
-class _Tile:
-    """One tile as arrays. Users and items are numbered in the order of their ids."""
-
-    def __init__(self, rows: pa.Table):
-        ratings, cells = rows.filter(rows["user_id"].is_valid()), rows.filter(rows["user_id"].is_null())
-        self.users, (user,) = _number(ratings["user_id"])
-        self.items, (rated, row, column) = _number(ratings["item_id"], cells["item_id"], cells["other_item_id"])
-
-        # A fixed order of terms makes the floating-point sums repeatable.
-        order = np.lexsort((rated, user))
-        self.user, self.rated, self.rating = user[order], rated[order], ratings["value"].to_numpy()[order]
-        order = np.argsort(row, kind="stable")
-        self.column, self.cnt = column[order], cells["value"].to_numpy()[order]
-        self.row_length = np.bincount(row, minlength=len(self.items))
-        self.row_end = np.cumsum(self.row_length)
-
-    def slices(self, dense: bool) -> Iterator[Slice]:
-        if not len(self.user) or not len(self.column):
-            return
-        user_start = np.searchsorted(self.user, np.arange(len(self.users)))
-        terms_so_far = np.cumsum(np.add.reduceat(self.row_length[self.rated], user_start))
-        slice_no = np.arange(len(self.users)) // _SLICE_USERS + terms_so_far // _SLICE_TERMS
-        cuts = [*user_start[np.flatnonzero(np.diff(slice_no, prepend=-1))], len(self.user)]
-        always_listed = np.zeros(len(self.items), bool)
-        always_listed[self.column] = dense
-        for start, stop in zip(cuts, cuts[1:]):
-            yield self._score(slice(start, stop), always_listed.copy(), dense)
-
-    def _score(self, part: slice, listed: np.ndarray, dense: bool) -> Slice:
-        first_user = self.user[part.start]
-        user, rated = self.user[part] - first_user, self.rated[part]
-        lengths = self.row_length[rated]
-        cell = np.repeat(self.row_end[rated] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-        column = self.column[cell]
-
-        listed[column] = True
-        items = np.flatnonzero(listed)
-        position = np.empty(len(listed), np.int64)
-        position[items] = np.arange(len(items))
-        shape = (user[-1] + 1, len(items))
-
-        slot = np.repeat(user * len(items), lengths) + position[column]
-        scores = np.full(shape[0] * shape[1], 0.0 if dense else np.nan)
-        scores[slot] = 0.0
-        scores += np.bincount(slot, np.repeat(self.rating[part], lengths) * self.cnt[cell], len(scores))
-        scores = scores.reshape(shape)
-        own = listed[rated]
-        scores[user[own], position[rated[own]]] = np.nan
-        return first_user, items, scores
-
-
-def _number(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
-    """The sorted distinct ids of all columns, and each column as positions among them."""
-    ids = pa.concat_arrays([pc.unique(column) for column in columns]).unique().sort()
-    return ids, [pc.index_in(column, ids).to_numpy().astype(np.int64) for column in columns]
-
-
-def _keep_all(slices: Iterator[Slice], _: int) -> Iterator[Scores]:
-    for first_user, items, scores in slices:
-        user, item = np.nonzero(~np.isnan(scores))
-        yield first_user + user, items[item], scores[user, item]
-
-
-def _keep_best_items(slices: Iterator[Slice], k: int) -> Iterator[Scores]:
-    for first_user, items, scores in slices:
-        bar = np.full((len(scores), 1), -np.inf)
-        if len(items) > k:
-            bar = np.fmax(bar, -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k])
-        user, item = np.nonzero(scores >= bar)
-        best = _first_k(user, scores[user, item], item, k)
-        yield first_user + user[best], items[item[best]], scores[user[best], item[best]]
-
-
-def _keep_best_users(slices: Iterator[Slice], n_items: int, k: int) -> Iterator[Scores]:
-    """Keep a running shortlist per item; only scores that reach its ``k``-th best so far are added."""
-    bar = np.full(n_items, -np.inf)
-
-    def contenders() -> Iterator[Scores]:
-        for first_user, items, scores in slices:
-            user, item = np.nonzero(scores >= bar[items])
-            yield first_user + user, items[item], scores[user, item]
-
-    shortlist = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    for more in _gather(contenders(), max(n_items * k, 2**16)):
-        user, item, score = (np.concatenate(arrays) for arrays in zip(shortlist, more))
-        best = _first_k(item, score, user, k)
-        shortlist = user, item, score = user[best], item[best], score[best]
-        is_kth = np.arange(len(item)) - np.searchsorted(item, item) == k - 1
-        bar[item[is_kth]] = score[is_kth]
-    yield shortlist
-
-
-def _first_k(group: np.ndarray, score: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
-    """The positions of each group's ``k`` highest scores, by group and then best first."""
-    order = np.lexsort((tie, -score, group))
-    return order[np.arange(len(order)) - np.searchsorted(group[order], group[order]) < k]
-
-
-def _gather(pieces: Iterator[Scores], min_rows: int = 2**16) -> Iterator[Scores]:
-    """Join small pieces into ones of at least ``min_rows`` rows, but for the last."""
-    waiting, n_rows = [], 0
-    for piece in pieces:
-        waiting.append(piece)
-        n_rows += len(piece[0])
-        if n_rows >= min_rows:
-            yield tuple(np.concatenate(arrays) for arrays in zip(*waiting))
-            waiting, n_rows = [], 0
-    if n_rows:
-        yield tuple(np.concatenate(arrays) for arrays in zip(*waiting))

@@ -2,23 +2,29 @@
 
 Two users land in the same bucket of a band with probability ``similarity ** band_width``. Only users
 who share a bucket are compared, so an item that everyone rated does not make everyone a candidate.
+Within a bucket a basket is just a 128-bit fingerprint (Sandes, Teodoro and Melo, 2020). It never rejects a
+true match but nearly all other pairs, so baskets themselves are fetched for few candidates.
 """
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally import limits
-from cotally.operators.joins import fan_out, lookup, split_join
-from cotally.operators.pairs import pairs_within_bounded
+from cotally.functions.vectors import from_matrix
+from cotally.operators.joins import fan_out, hot_keys, lookup, split_join
 from cotally.operators.partitioning import block_of, task_count
 from cotally.operators.ranking import top_k_per_group
 from cotally.operators.ratings import basket_sizes
 from cotally.sources.scratch import materialize, size_of
 
-# Users of one bucket who are compared with each other in the first sweep.
-_CROWD = 64
+# A bucket of more users than this is a crowd, and at first is cut into this many parts per crowd size.
+_CROWD = 512
+_PARTS_PER_CROWD = 128
+
 _MIN_BANDS = 48
 
 
@@ -30,57 +36,70 @@ def similar_users(
     A match has a Jaccard similarity of at least ``threshold``, and the value returned is exact. For a
     user still short of ``k``, each match is found with probability ``recall`` or more.
     """
+    spark = vectors.sparkSession
     vectors = materialize(vectors)
     sizes = materialize(basket_sizes(vectors).where(f"n_items >= {min_items}"))
     rated = lookup(vectors.select("user_id", "item_id"), sizes, ["user_id"])
-    largest_packed = limits.PAIR_BLOCK.of(vectors.sparkSession)
+    largest_packed = limits.PAIR_BLOCK.of(spark)
 
-    buckets = _buckets(size_of(sizes).rows, threshold, recall)
-    matches = _matches_by_bucket(rated.where(f"n_items <= {largest_packed}"), buckets, threshold, k)
-    if not sizes.where(f"n_items > {largest_packed}").isEmpty():
+    baskets = materialize(
+        rated.where(f"n_items <= {largest_packed}")
+        .repartition(task_count(spark), "user_id")
+        .groupBy("user_id", "n_items")
+        .agg(F.expr("collect_list(item_id) AS items"))
+        .withColumn("sketch", _sketch(size_of(sizes).rows, threshold, recall))
+    )
+    matches = _matches_by_bucket(baskets, threshold, k)
+    if size_of(baskets).rows < size_of(sizes).rows:
         matches = matches.union(_matches_of_large_baskets(rated, largest_packed, threshold))
     return _best(matches, k).drop("rank")
 
 
-def _buckets(n_users: int, threshold: float, recall: float) -> Column:
-    """The bucket of ``items`` in each band. Bands widen with the number of users to keep buckets small."""
+def _sketch(n_users: int, threshold: float, recall: float) -> Column:
+    """The fingerprint of ``items`` and its bucket in each band. More users get wider bands."""
     width = min(max(round(math.log10(n_users + 1)), 3), 8)
     n_bands = max(math.ceil(-math.log(1 - recall) / threshold**width), _MIN_BANDS)
-    minima = ", ".join(f"array_min(transform(items, item -> xxhash64(band, {row}, item)))" for row in range(width))
-    return F.expr(f"transform(sequence(1, {n_bands}), band -> xxhash64({minima}))")
+    # Multiplying a well-mixed hash by a random odd number is a cheap permutation of it.
+    permutations = np.random.default_rng(0).integers(2**64, size=(n_bands, width), dtype=np.uint64) | np.uint64(1)
 
+    @F.arrow_udf("low_bits bigint, high_bits bigint, buckets array<bigint>")
+    def sketch(item_hashes: pa.Array) -> pa.Array:
+        hashes = item_hashes.flatten().to_numpy()
+        starts = item_hashes.offsets.to_numpy()[:-1] - item_hashes.offsets[0].as_py()
+        low, high = (np.bitwise_xor.reduceat(half << (hashes & 63), starts) for half in (hashes < 0, hashes >= 0))
+        minima = (np.minimum.reduceat(band[:, None] * hashes.view(np.uint64), starts, axis=1) for band in permutations)
+        buckets = np.stack([band.sum(axis=0) for band in minima], axis=1).view(np.int64)
+        return pa.StructArray.from_arrays([low, high, from_matrix(buckets)], ["low_bits", "high_bits", "buckets"])
 
-def _matches_by_bucket(rated: DataFrame, buckets: Column, threshold: float, k: int) -> DataFrame:
-    """Compare within buckets, in two sweeps.
+    return sketch(F.expr("transform(items, item -> xxhash64(item))"))
 
-    A crowded bucket is first cut into small parts, which gives its many look-alikes their ``k`` matches
-    at linear cost. Only users who are still short are then compared with the whole of it.
+
+def _matches_by_bucket(baskets: DataFrame, threshold: float, k: int) -> DataFrame:
+    """Compare the users of each bucket.
+
+    A crowd is first cut into tiny parts, which gives its many look-alikes their ``k`` matches at linear
+    cost. Only users who are still short are then compared with the whole of it.
     """
-    members = materialize(
-        rated.repartition(task_count(rated.sparkSession), "user_id")
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(item_id) AS items"))
-        .withColumn("bucket", F.explode(buckets))
+    members = baskets.selectExpr(
+        "explode(sketch.buckets) AS bucket", "user_id", "n_items", "sketch.low_bits", "sketch.high_bits"
     )
-    crowded = materialize(
-        members.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {_CROWD}) AS n_parts")).where("n_parts > 1")
-    )
-    parts = lookup(members, crowded, ["bucket"], "left").withColumn(
-        "part", F.xxhash64("bucket", block_of(["bucket", "user_id"], "coalesce(n_parts, 1)"))
-    )
-    found = _both_ways(_verify(pairs_within_bounded(parts, "part", "user_id", ("items",)), threshold))
-    if not size_of(crowded).rows:
+    items = materialize(baskets.select("user_id", "items"))
+    crowds = hot_keys(members, ["bucket"], _CROWD)
+    parts = members
+    if crowds is not None:
+        part = block_of(["bucket", "user_id"], f"coalesce(n_blocks * {_PARTS_PER_CROWD}, 1)")
+        parts = members.join(crowds, "bucket", "left").withColumn("bucket", F.xxhash64("bucket", part)).drop("n_blocks")
+    parts = parts.repartition(task_count(baskets.sparkSession), "bucket")
+    pairs = parts.join(_as_other(parts).hint("merge"), "bucket").where("user_id < other_user_id")
+    found = _both_ways(_verify(pairs, items, threshold))
+    if crowds is None:
         return found
 
     found = materialize(_best(found, k))
-    in_crowds = materialize(lookup(members, crowded, ["bucket"], "left_semi"))
+    in_crowds = materialize(members.join(crowds, "bucket", "left_semi"))
     short = lookup(in_crowds, found.where(f"rank = {k}").select("user_id"), ["user_id"], "left_anti")
-    the_rest = split_join(
-        short.selectExpr("bucket", "struct(user_id, items) AS a"),
-        in_crowds.selectExpr("bucket", "struct(user_id, items) AS b"),
-        ["bucket"],
-    )
-    return found.drop("rank").union(_verify(the_rest.where("a.user_id != b.user_id"), threshold))
+    the_rest = split_join(short, _as_other(in_crowds), ["bucket"]).where("user_id != other_user_id")
+    return found.drop("rank").union(_verify(the_rest, items, threshold)).distinct()
 
 
 def _matches_of_large_baskets(rated: DataFrame, largest_packed: int, threshold: float) -> DataFrame:
@@ -98,24 +117,27 @@ def _matches_of_large_baskets(rated: DataFrame, largest_packed: int, threshold:
     )
 
 
-def _verify(pairs: DataFrame, threshold: float) -> DataFrame:
-    sizes = "size(a.items), size(b.items)"
+def _verify(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """The true matches among the pairs. Each differing bit proves an item that only one of the two has."""
+    differing = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
+    allowed = f"(n_items + other_n_items) * {(1 - threshold) / (1 + threshold) + 1e-9}D"
+    candidates = pairs.where(f"{differing} <= {allowed}").select("user_id", "other_user_id").distinct()
     return (
-        pairs.where(f"least({sizes}) / greatest({sizes}) >= {threshold}D")
-        .selectExpr("a", "b", "size(array_intersect(a.items, b.items)) AS shared")
-        .selectExpr(
-            "a.user_id",
-            "b.user_id AS other_user_id",
-            "shared / (size(a.items) + size(b.items) - shared) AS similarity",
-        )
+        lookup(lookup(candidates, items, ["user_id"]), items, ["other_user_id"], prefix="other_")
+        .selectExpr("*", "size(array_intersect(items, other_items)) AS shared")
+        .selectExpr("user_id", "other_user_id", "shared / (size(items) + size(other_items) - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _as_other(members: DataFrame) -> DataFrame:
+    return members.toDF(*(name if name == "bucket" else f"other_{name}" for name in members.columns))
+
+
 def _both_ways(matches: DataFrame) -> DataFrame:
     swapped = "stack(2, user_id, other_user_id, other_user_id, user_id) AS (user_id, other_user_id)"
     return matches.selectExpr(swapped, "similarity")
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(matches.distinct(), ["user_id"], [F.desc("similarity"), "other_user_id"], k)
+    return top_k_per_group(matches, ["user_id"], [F.desc("similarity"), "other_user_id"], k)

@@ -5,13 +5,13 @@ is the sum of ``j``'s matrix row. The state of a walk is a table of ``node`` and
 with one *lane* per walker, so a whole team of walkers crosses an edge in one row.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.operators.cooccurrence import cooccurrence, matrix_items
-from cotally.operators.joins import broadcast_if_small, lookup
-from cotally.operators.partitioning import block_of, every_block, task_count
+from cotally.operators.joins import copy_to_blocks, cut_into_blocks, hot_keys, lookup
+from cotally.operators.partitioning import task_count
 from cotally.operators.ranking import top_k_per_group, with_rank
 from cotally.operators.ratings import basket_sizes
 from cotally.operators.recommend import of_users
@@ -65,25 +65,20 @@ class _Links:
     def __init__(self, links: DataFrame):
         spark = links.sparkSession
         links, block = materialize(links.toDF("node", "target", "share")), limits.KEY_ROWS.of(spark)
-        self._key, self._hot_nodes = ["node"], None
-        if size_of(links).rows > block:
-            n_blocks = F.expr(f"ceil(count(*) / {block}) AS n_blocks")
-            hot_nodes = materialize(links.groupBy("node").agg(n_blocks).where("n_blocks > 1"))
-            if size_of(hot_nodes).rows:
-                self._key, self._hot_nodes = ["node", "block"], broadcast_if_small(hot_nodes)
-                links = self._with_block(links, block_of(["target"], "coalesce(n_blocks, 1)"))
+        self._hot_nodes = hot_keys(links, ["node"], block) if size_of(links).rows > block else None
+        self._key = ["node"]
+        if self._hot_nodes is not None:
+            self._key.append("block")
+            links = cut_into_blocks(links, self._hot_nodes, ["node"], "block")
         self._links = links.repartition(task_count(spark), *self._key)
 
     def carry(self, state: DataFrame) -> DataFrame:
         """One row per link that leaves a node of ``state``: its columns at the target, and the ``share``."""
         arrived = ["target AS node" if name == "node" else name for name in state.columns]
         if self._hot_nodes is not None:
-            state = self._with_block(state, every_block("coalesce(n_blocks, 1)"))
+            state = copy_to_blocks(state, self._hot_nodes, ["node"], "block")
         return self._links.join(state.hint("shuffle_hash"), self._key).selectExpr(*arrived, "share")
 
-    def _with_block(self, rows: DataFrame, block: Column) -> DataFrame:
-        return rows.join(self._hot_nodes, "node", "left").withColumn("block", block).drop("n_blocks")
-
 
 class _Graph:
     """The graph in the form that makes a step cheap.

@@ -68,7 +68,7 @@ def test_frequent_pairs_are_found_with_and_without_sampling(spark, sample_suppor
 def test_similar_users_are_true_matches_and_few_are_missed(spark, settings):
     draw = random.Random(0)
     baskets = {f"u{n}": draw.sample(range(25), draw.randint(3, 9)) for n in range(200)}
-    baskets |= {f"copy{n}": [0, 1, 2, 3, 4, 4] for n in range(100)}
+    baskets |= {f"copy{n}": [0, 1, 2, 3, 4, 4] for n in range(900)}
     baskets |= {"near the copies": [0, 1, 2, 3, 90, 91, 92], "vast": range(100, 160), "large": range(100, 135)}
     sets = {user: set(basket) for user, basket in baskets.items() if len(set(basket)) >= 5}
     jaccard = {(u, v): len(sets[u] & sets[v]) / len(sets[u] | sets[v]) for u in sets for v in sets if u != v}
