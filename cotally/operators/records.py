@@ -32,9 +32,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.withColumn("fields", F.split("line", ",", 4))
-        .select(*lines.columns, _computed_once(values))
+        .select("*", _computed_once(values))
         .withColumn("problem", F.expr(problem))
         .withColumns({name: F.expr(f"if(problem IS NULL, {name}, NULL)") for name in values})
+        .drop("fields")
     )
 
 

@@ -13,6 +13,7 @@ a file, a folder or a glob, and fail on the first malformed line, quoting it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotally.sources.filesystem import FileSystem
 from cotally.sources.output import require_inputs
 
 _COUNT_LINE = r"\A[0-9]{1,18}\t[^ \t\n\r\f]+\z"
@@ -29,7 +30,10 @@ def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFram
 
 def read_corpora(spark: SparkSession, folder: str, column: str = "text") -> DataFrame:
     """``(corpus, text)`` for the lines under ``folder/corpus=<name>/``."""
-    require_inputs(spark, f"{folder}/corpus=*")
+    require_inputs(spark, folder)
+    strays = [name for name in FileSystem(spark, folder).names(folder) if not name.startswith(("corpus=", "_", "."))]
+    if strays:
+        raise FileNotFoundError(f"{folder} must hold one corpus=<name> folder per corpus, but has {strays[0]}")
     lines = spark.read.schema("value string, corpus string").text(folder)
     # Spark reads the folder of an empty name back as null.
     return lines.selectExpr("coalesce(corpus, '') AS corpus", f"value AS {column}")

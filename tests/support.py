@@ -26,6 +26,9 @@ TIGHT_LIMITS = {
     limits.TILE_CELLS.key: 150,
     limits.VECTOR_BLOCK.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    # These plans have many stages, and compiling each would take far longer than running it.
+    "spark.sql.codegen.wholeStage": False,
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
 }
 
 
