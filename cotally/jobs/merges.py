@@ -7,7 +7,7 @@ skipped, and a stop leaves the old tables readable, so a failed merge is simply
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import cooccurrence_growth, mirror, pair_sums, sum_cells
+from cotally.operators.cooccurrence import cooccurrence_growth, half_matrix, mirror, sum_cells
 from cotally.operators.links import DATA_SUFFIX, combine_sightings, download_list
 from cotally.operators.ratings import current_ratings, user_vectors
 from cotally.operators.words import word_counts
@@ -56,7 +56,7 @@ def merge_cooccurrence(store: Store, delivery: str, ratings: DataFrame) -> None:
         return
     new = materialize(user_vectors(ratings))
     is_first = store.is_empty(USER_VECTORS)
-    growth = pair_sums(new, "n_rows") if is_first else cooccurrence_growth(store.read(USER_VECTORS), new)
+    growth = half_matrix(new) if is_first else cooccurrence_growth(store.read(USER_VECTORS), new)
     store.commit(delivery, merge={HALF_MATRIX: growth, USER_VECTORS: new})
 
 

@@ -1,48 +1,78 @@
-"""The item co-occurrence matrix and the item similarities derived from it.
+"""The item co-occurrence matrix.
 
-``vectors`` is the result of :func:`cotally.operators.ratings.user_vectors`. A matrix is a table of
-cells ``(item_id, other_item_id, cnt)``: sparse, symmetric and without a diagonal. Only the half above
-the diagonal is counted and shuffled; it is mirrored last.
+``vectors`` is the result of :func:`cotally.operators.ratings.user_vectors`. A matrix is a table of cells
+``(item_id, other_item_id, cnt)``: sparse, symmetric and without a diagonal. ``cnt`` sums, over the users
+with both items, the product of their two weights. The weight is an SQL expression: ``n_rows`` counts every
+row, and ``1L`` counts each user once. Only the half above the diagonal is counted and shuffled.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.joins import lookup, split_join
-from cotally.operators.pairs import pairs_within
-from cotally.operators.ranking import top_k_per_group
-from cotally.operators.ratings import complete_ratings, count_users, item_raters
-from cotally.sources.scratch import materialize
+from cotally import limits
+from cotally.operators.joins import fan_out, lookup, split_join
+from cotally.operators.pairs import large_groups, pairs_in_blocks
+from cotally.operators.ranking import top_k, top_k_per_group
+from cotally.operators.ratings import complete_ratings
+from cotally.sources.scratch import materialize, size_of
 
 
-def pair_sums(vectors: DataFrame, weight: str | None = None) -> DataFrame:
-    """The cells with ``item_id < other_item_id``.
+class FactoredMatrix(NamedTuple):
+    """A matrix for operators that only read from it, and so need not see every cell spelled out.
 
-    ``cnt`` is the number of users with both items or, given a ``weight`` column, the sum over those
-    users of the product of their two weights.
+    A user with a huge basket, a *hub*, would add its square to the cells. ``hubs`` keeps such baskets as
+    they are, as ``(hub, item_id, weight)`` with hubs numbered from 1, and ``cells`` holds everyone else's
+    pairs. A true cell is the listed one plus, for each hub with both items, the product of their weights.
     """
-    term = f"a.{weight} * b.{weight}" if weight else "1L"
-    return (
-        pairs_within(vectors, "user_id", "item_id", (weight,) if weight else ())
-        .selectExpr("a.item_id AS item_id", "b.item_id AS other_item_id", f"{term} AS cnt")
-        .transform(sum_cells)
-    )
 
+    cells: DataFrame
+    hubs: DataFrame | None = None
 
-def sum_cells(cells: DataFrame) -> DataFrame:
-    """Add up the rows that belong to the same cell."""
-    return cells.groupBy("item_id", "other_item_id").agg(F.expr("sum(cnt) AS cnt"))
 
+def cooccurrence(vectors: DataFrame, weight: str = "n_rows") -> DataFrame:
+    """All cells of the matrix."""
+    return mirror(half_matrix(vectors, weight))
 
-def mirror(half: DataFrame) -> DataFrame:
-    """Each row once as it is and once with its two items swapped, in a single pass."""
-    both_ways = "stack(2, item_id, other_item_id, other_item_id, item_id) AS (item_id, other_item_id)"
-    return half.selectExpr(both_ways, "* EXCEPT (item_id, other_item_id)")
 
+def half_matrix(vectors: DataFrame, weight: str = "n_rows") -> DataFrame:
+    """The cells with ``item_id < other_item_id``."""
+    vectors = materialize(vectors)
+    return _sum_pairs(vectors, large_groups(vectors, "user_id", "item_id"), weight)
 
-def cooccurrence(vectors: DataFrame) -> DataFrame:
-    """The matrix whose cell sums, over users, their rows for one item times their rows for the other."""
-    return mirror(pair_sums(vectors, "n_rows"))
+
+def factored_cooccurrence(vectors: DataFrame, weight: str = "n_rows", max_hubs: int = 1_000) -> FactoredMatrix:
+    """The matrix with the largest baskets as hubs. All other baskets are paired as usual.
+
+    Using a hub costs at most one pass over the ratings, so a basket becomes one if it has more pairs.
+    """
+    vectors = materialize(vectors)
+    large, spokes = large_groups(vectors, "user_id", "item_id"), None
+    if large is not None:
+        min_blocks = math.sqrt(size_of(vectors).rows) / limits.PAIR_BLOCK.of(vectors.sparkSession)
+        largest = top_k(large.where(f"n_blocks > {min_blocks}"), [F.desc("n_blocks"), "user_id"], max_hubs)
+        hubs = materialize(largest.selectExpr("user_id", "rank AS hub"))
+        if size_of(hubs).rows:
+            spokes = materialize(lookup(vectors, hubs, ["user_id"]).selectExpr("hub", "item_id", f"{weight} AS weight"))
+            vectors = lookup(vectors, hubs, ["user_id"], "left_anti")
+    return FactoredMatrix(mirror(_sum_pairs(vectors, large, weight)), spokes)
+
+
+def with_cell_terms(rows: DataFrame, matrix: FactoredMatrix) -> DataFrame:
+    """Repeat each row once per term ``cnt`` of its cell ``(item_id, other_item_id)``; they add up to the cell."""
+    if matrix.hubs is None:
+        return lookup(rows, matrix.cells, ["item_id", "other_item_id"])
+    rows = materialize(rows)
+    return lookup(rows, matrix.cells, ["item_id", "other_item_id"]).unionByName(with_hub_terms(rows, matrix.hubs))
+
+
+def with_hub_terms(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The part of :func:`with_cell_terms` that comes from the hubs."""
+    has_item = fan_out(rows, hubs, ["item_id"]).withColumnRenamed("hub", "other_hub")
+    has_both = lookup(has_item, hubs, ["other_hub", "other_item_id"], prefix="other_")
+    return has_both.selectExpr(*rows.columns, "weight * other_weight AS cnt")
 
 
 def cooccurrence_growth(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -71,7 +101,9 @@ def recent_cooccurrence(ratings: DataFrame, n_recent: int = 20) -> DataFrame:
     """A matrix that no account can dominate: each user counts once, for their latest items only."""
     latest = complete_ratings(ratings).groupBy("user_id", "item_id").agg(F.expr("max(rated_at) AS rated_at"))
     recent = top_k_per_group(latest, ["user_id"], [F.desc_nulls_last("rated_at"), "item_id"], n_recent)
-    return mirror(pair_sums(recent.select("user_id", "item_id")))
+    if n_recent <= limits.PAIR_BLOCK.of(ratings.sparkSession):
+        return mirror(_sum_pairs(recent, None, "1L"))
+    return cooccurrence(recent.select("user_id", "item_id"), "1L")
 
 
 def matrix_items(matrix: DataFrame) -> DataFrame:
@@ -84,49 +116,27 @@ def matrix_rows(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy("item_id").agg(F.expr("sort_array(collect_list(struct(other_item_id, cnt))) AS cells"))
 
 
-def strongest_partners(matrix: DataFrame, k: int = 10) -> DataFrame:
-    """``(item_id, rank, other_item_id, cnt)``: the ``k`` largest cells of each row."""
-    return top_k_per_group(matrix, ["item_id"], [F.desc("cnt"), "other_item_id"], k)
-
-
-def frequent_pairs(vectors: DataFrame, min_users: int) -> DataFrame:
-    """``(item_id, other_item_id, cnt, n_raters, other_n_raters)`` above the diagonal, for ``cnt >= min_users``.
-
-    A pair is never more frequent than either item, so rarer items are dropped before pairing.
-    """
-    vectors = materialize(vectors)
-    frequent = materialize(item_raters(vectors).where(f"n_raters >= {min_users}"))
-    kept = lookup(vectors.select("user_id", "item_id"), frequent, ["item_id"], "left_semi")
-    return with_item_values(pair_sums(kept).where(f"cnt >= {min_users}"), frequent)
-
-
-def pair_lift(vectors: DataFrame, min_users: int = 2) -> DataFrame:
-    """``(item_id, other_item_id, n_users, confidence, lift)`` for the pairs with enough shared raters."""
-    vectors = materialize(vectors)
-    both_ways = """stack(2, item_id, other_item_id, n_raters, other_item_id, item_id, other_n_raters)
-                   AS (item_id, other_item_id, own_raters)"""
-    lift = f"cnt * {count_users(vectors)}D / (double(n_raters) * other_n_raters) AS lift"
-    return (
-        frequent_pairs(vectors, min_users)
-        .selectExpr(both_ways, "cnt", lift)
-        .selectExpr("item_id", "other_item_id", "cnt AS n_users", "cnt / own_raters AS confidence", "lift")
-    )
-
+def sum_cells(cells: DataFrame) -> DataFrame:
+    """Add up the rows that belong to the same cell."""
+    return cells.groupBy("item_id", "other_item_id").agg(F.expr("sum(cnt) AS cnt"))
 
-def cosine_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
-    """``(item_id, rank, other_item_id, cosine)``: the items whose ratings point most nearly the same way.
 
-    Ranks compare cosines at nine decimals, so that floating-point noise does not decide ties.
-    """
-    vectors = materialize(vectors)
-    lengths = vectors.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS length"))
-    cosines = with_item_values(pair_sums(vectors, "rating").where("cnt > 0"), lengths).selectExpr(
-        "item_id", "other_item_id", "try_divide(cnt, length * other_length) AS cosine"
-    )
-    return top_k_per_group(mirror(cosines), ["item_id"], [F.round("cosine", 9).desc(), "other_item_id"], k)
+def mirror(half: DataFrame) -> DataFrame:
+    """Each row once as it is and once with its two items swapped, in a single pass."""
+    both_ways = "stack(2, item_id, other_item_id, other_item_id, item_id) AS (item_id, other_item_id)"
+    return half.selectExpr(both_ways, "* EXCEPT (item_id, other_item_id)")
 
 
 def with_item_values(cells: DataFrame, items: DataFrame) -> DataFrame:
     """Join a per-item table to both ends of each cell; the other end's columns start with ``other_``."""
     items = materialize(items)
     return lookup(lookup(cells, items, ["item_id"]), items, ["other_item_id"], prefix="other_")
+
+
+def _sum_pairs(vectors: DataFrame, large: DataFrame | None, weight: str) -> DataFrame:
+    members = vectors.selectExpr("user_id", "item_id", f"{weight} AS weight")
+    return (
+        pairs_in_blocks(members, large, "user_id", "item_id", ["weight"])
+        .selectExpr("a.item_id AS item_id", "b.item_id AS other_item_id", "a.weight * b.weight AS cnt")
+        .transform(sum_cells)
+    )

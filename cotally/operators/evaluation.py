@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import cooccurrence
-from cotally.operators.joins import fan_out, lookup
+from cotally.operators.cooccurrence import factored_cooccurrence, with_cell_terms
+from cotally.operators.joins import fan_out
 from cotally.operators.quantiles import percentiles
 from cotally.operators.recommend import of_users, top_items
 from cotally.operators.scoring import best_items, score_summaries
@@ -30,7 +30,7 @@ def backtest(history: DataFrame, recent: DataFrame, cutoffs: Sequence[int] = (1,
     history = materialize(history)
     wanted = materialize(first_ratings(history, recent))
     returning = materialize(of_users(history, wanted))
-    lists = best_items(returning, cooccurrence(history), max(cutoffs))
+    lists = best_items(returning, factored_cooccurrence(history), max(cutoffs))
     per_user = (
         wanted.join(lists, ["user_id", "item_id"], "left")
         .groupBy("user_id")
@@ -55,7 +55,7 @@ def predict_ratings(history: DataFrame, recent: DataFrame) -> DataFrame:
     wanted = materialize(first_ratings(history, recent))
     earlier = history.selectExpr("user_id", "item_id AS other_item_id", "rating")
     evidence = (
-        lookup(fan_out(earlier, wanted, ["user_id"]), cooccurrence(history), ["item_id", "other_item_id"])
+        with_cell_terms(fan_out(earlier, wanted, ["user_id"]), factored_cooccurrence(history))
         .select("user_id", "item_id", "actual", "cnt", "rating")
         .unionByName(wanted, allowMissingColumns=True)
     )
@@ -83,5 +83,5 @@ def exposure(vectors: DataFrame, k: int = 10) -> DataFrame:
 def score_percentiles(vectors: DataFrame, wanted: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """``(percentile, n_scores, est_score)`` over all candidates' scores, which never leave their tasks."""
     vectors = materialize(vectors)
-    summaries = score_summaries(vectors, cooccurrence(vectors))
+    summaries = score_summaries(vectors, factored_cooccurrence(vectors))
     return percentiles(summaries, wanted).toDF("percentile", "n_scores", "est_score")

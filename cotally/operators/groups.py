@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import matrix_items, mirror, pair_sums, with_item_values
+from cotally.operators.cooccurrence import cooccurrence, matrix_items, with_item_values
 from cotally.operators.joins import lookup
 from cotally.operators.ratings import basket_sizes
 from cotally.sources.scratch import materialize, size_of
@@ -62,7 +62,7 @@ def communities(
     vectors = materialize(vectors)
     weighted = lookup(vectors, basket_sizes(vectors).where(f"n_items > {full_weight_items}"), ["user_id"], "left")
     say = f"coalesce(sqrt({full_weight_items} / n_items), 1D) AS say"
-    edges = materialize(mirror(pair_sums(weighted.selectExpr("user_id", "item_id", say), "say")))
+    edges = materialize(cooccurrence(weighted.selectExpr("user_id", "item_id", say), "say"))
     labels = materialize(matrix_items(edges).selectExpr("item_id", "weight", "item_id AS label"))
     total = labels.selectExpr("sum(weight)").first()[0]
 

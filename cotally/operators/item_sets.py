@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import frequent_pairs
+from cotally.operators.item_neighbours import frequent_pairs
 from cotally.operators.joins import lookup
 from cotally.operators.partitioning import task_count
 from cotally.operators.ratings import complete_ratings, count_users, item_raters
@@ -68,6 +68,5 @@ def estimate_frequent_pairs(
     n_users = rated.select(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id"), 16))).first()[0]
     rate = min(1.0, sample_support / max(min_share * n_users, 1))
     sample = rated.where(hash_fraction("user_id") < rate).distinct()
-    return frequent_pairs(sample, math.ceil(min_share * n_users * rate)).selectExpr(
-        "item_id", "other_item_id", f"bigint(round(cnt / {rate}D)) AS est_users"
-    )
+    found = frequent_pairs(sample, math.ceil(min_share * n_users * rate)).where("item_id < other_item_id")
+    return found.selectExpr("item_id", "other_item_id", f"bigint(round(cnt / {rate}D)) AS est_users")

@@ -7,6 +7,7 @@ from given centres nor fit several values of k in the same scans.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,10 @@ class Clustering(NamedTuple):
     sums: np.ndarray
     costs: np.ndarray
 
+    @classmethod
+    def empty(cls, dims: int) -> "Clustering":
+        return cls(np.empty((0, dims)), np.empty(0), np.empty((0, dims)), np.empty(0))
+
     @property
     def means(self) -> np.ndarray:
         """Where the centres move next; one without vectors stays."""
@@ -146,13 +151,12 @@ def choose_k(
         fits = {k: fit for k, fit in _fit_all(points, ks, max_iterations, seed).items() if len(fit.centres) == k}
         scores = dict(zip(fits, _mean_silhouettes(points, list(fits.values()))))
     best = min(scores, key=lambda k: (-scores[k], k), default=None)
-    rows = [
-        (k, cluster_id, centre.tolist(), int(fit.counts[cluster_id]), float(scores[k]), k == best)
-        for k, fit in fits.items()
-        for cluster_id, centre in enumerate(fit.centres)
-    ]
-    schema = "k int, cluster_id bigint, centre array<double>, n_vectors bigint, silhouette double, chosen boolean"
-    return vectors.sparkSession.createDataFrame(rows, schema)
+
+    def report(k: int, fit: Clustering) -> DataFrame:
+        verdict = F.lit(float(scores.get(k, 0))).alias("silhouette"), F.lit(k == best).alias("chosen")
+        return fit.to_frame(vectors.sparkSession).select(F.lit(k).alias("k"), "*", *verdict).drop("cost")
+
+    return reduce(DataFrame.union, (report(k, fit) for k, fit in fits.items()), report(0, Clustering.empty(dims)))
 
 
 @contextmanager
@@ -174,7 +178,7 @@ def _fit_all(
     """
     sample, weights = _weighted_sample(points, seed)
     if not len(sample):
-        return dict.fromkeys(ks, Clustering(sample, weights, sample, weights))
+        return dict.fromkeys(ks, Clustering.empty(points.dims))
     random = np.random.default_rng(seed)
     moving = {}
     for k in ks:

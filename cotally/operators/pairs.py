@@ -1,4 +1,11 @@
-"""Pairing the members of groups in bounded pieces, as input to an aggregate."""
+"""Pairing the members of groups in bounded pieces, as input to an aggregate.
+
+``members`` has one row per group and key. A pair is ``(group, a, b)`` with ``a.key < b.key``, where ``a``
+and ``b`` are structs of the key and the payload columns. Only members are shuffled. The pairs come out of
+a generated loop, so an aggregate on top reduces them within the same task.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,54 +13,53 @@ from pyspark.sql import functions as F
 from cotally import limits
 from cotally.operators.joins import hot_keys
 from cotally.operators.partitioning import block_of, every_block, task_count
-from cotally.sources.scratch import materialize
-
+from cotally.sources.scratch import materialize, size_of
 
-def pairs_within(members: DataFrame, group: str, key: str, payload: tuple[str, ...] = ()) -> DataFrame:
-    """``(group, a, b)`` for members of one group, with ``a.key < b.key``.
 
-    ``members`` has one row per group and key; ``a`` and ``b`` are structs of the key and the payload
-    columns. Only members are shuffled. The pairs come out of a generated loop, so an aggregate on top
-    reduces them within the same task, and they are never stored or sent anywhere.
-
-    A group beyond the block limit is cut into blocks by key, and each pair of blocks is shuffled to a
-    task of its own. Thus no task holds more than two blocks of a group at a time.
-    """
-    spark = members.sparkSession
+def pairs_within(members: DataFrame, group: str, key: str, payload: Sequence[str] = ()) -> DataFrame:
+    """The pairs of each group, however large."""
     members = materialize(members)
-    large_groups = hot_keys(members.select(group, key), [group], limits.PAIR_BLOCK.of(spark))
-    if large_groups is None:
-        return _within_small_groups(members, group, key, payload)
-
-    numbered = members.join(large_groups, group).withColumn("block", block_of([key], "n_blocks"))
-    blocks = _collect(numbered, [group, "n_blocks", "block"], [key, *payload])
-    blocks = blocks.withColumn("partner", every_block("n_blocks"))
-    side_a = blocks.selectExpr(group, "block AS block_a", "partner AS block_b", "members AS side_a")
-    side_b = blocks.selectExpr(group, "partner AS block_a", "block AS block_b", "members AS side_b")
-    tile = [group, "block_a", "block_b"]
-    tiles = side_a.repartition(task_count(spark), *tile).join(side_b.hint("merge"), tile)
-    in_small_groups = _within_small_groups(members.join(large_groups, group, "left_anti"), group, key, payload)
-    return in_small_groups.union(_pair_up(tiles, group, key))
+    return pairs_in_blocks(members, large_groups(members, group, key), group, key, payload)
 
 
 def pairs_of(rows: DataFrame, key: str) -> DataFrame:
     """``(a, b)`` for a report that has one line per pair of ``rows``, such as per-corpus summaries."""
-    payload = tuple(name for name in rows.columns if name != key)
+    payload = [name for name in rows.columns if name != key]
     return pairs_within(rows.withColumn("report", F.lit(0)), "report", key, payload).drop("report")
 
 
-def _within_small_groups(members: DataFrame, group: str, key: str, payload: tuple[str, ...] = ()) -> DataFrame:
-    groups = _collect(members, [group], [key, *payload]).where("size(members) > 1")
-    return _pair_up(groups.selectExpr(group, "members AS side_a", "members AS side_b"), group, key)
+def large_groups(members: DataFrame, group: str, key: str) -> DataFrame | None:
+    """``(group, n_blocks)`` for the groups of materialized ``members`` beyond the block limit, if any."""
+    block = limits.PAIR_BLOCK.of(members.sparkSession)
+    return hot_keys(members.select(group, key), [group], block) if size_of(members).rows > block else None
+
 
+def pairs_in_blocks(
+    members: DataFrame, large: DataFrame | None, group: str, key: str, payload: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs of each group, given the :func:`large_groups`.
+
+    Those are cut into blocks by key, and each pair of blocks is shuffled to a task of its own. Thus no
+    task holds more than two blocks of a group at a time.
+    """
+    n_tasks = task_count(members.sparkSession)
 
-def _collect(rows: DataFrame, by: list[str], fields: list[str]) -> DataFrame:
-    # A fixed task count keeps Spark from merging partitions that are small now but grow when paired.
-    spread_out = rows.repartition(task_count(rows.sparkSession), *by)
-    return spread_out.groupBy(*by).agg(F.collect_list(F.struct(*fields)).alias("members"))
+    def collect(rows: DataFrame, *by: str) -> DataFrame:
+        # A fixed task count keeps Spark from merging partitions that are small now but grow when paired.
+        grouped = rows.repartition(n_tasks, *by).groupBy(*by)
+        return grouped.agg(F.collect_list(F.struct(key, *payload)).alias("members"))
 
+    small = members if large is None else members.join(large, group, "left_anti")
+    tiles = collect(small, group).selectExpr(group, "members AS side_a", "members AS side_b")
+    if large is not None:
+        numbered = members.join(large, group).withColumn("block", block_of([key], "n_blocks"))
+        blocks = collect(numbered, group, "n_blocks", "block").withColumn("partner", every_block("n_blocks"))
+        side_a = blocks.selectExpr(group, "block AS block_a", "partner AS block_b", "members AS side_a")
+        side_b = blocks.selectExpr(group, "partner AS block_a", "block AS block_b", "members AS side_b")
+        tile = [group, "block_a", "block_b"]
+        block_pairs = side_a.repartition(n_tasks, *tile).join(side_b.hint("merge"), tile)
+        tiles = tiles.union(block_pairs.select(*tiles.columns))
 
-def _pair_up(tiles: DataFrame, group: str, key: str) -> DataFrame:
     return (
         tiles.selectExpr(group, "explode(side_a) AS a", "side_b")
         .selectExpr(group, "a", "explode(side_b) AS b")

@@ -7,7 +7,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import cooccurrence
+from cotally.operators.cooccurrence import FactoredMatrix, factored_cooccurrence, with_cell_terms
 from cotally.operators.joins import fan_out, lookup
 from cotally.operators.partitioning import spread
 from cotally.operators.ranking import top_k_per_group, with_rank
@@ -28,25 +28,25 @@ def of_users(vectors: DataFrame, users: DataFrame | None) -> DataFrame:
 def all_scores(vectors: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``(user_id, item_id, score)`` for every unrated item that co-occurs with anything, even at 0."""
     vectors = materialize(vectors)
-    return dense_scores(of_users(vectors, users), cooccurrence(vectors))
+    return dense_scores(of_users(vectors, users), factored_cooccurrence(vectors))
 
 
 def nonzero_scores(vectors: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Like :func:`all_scores` without the zeros, whose number would grow with users times items."""
     vectors = materialize(vectors)
-    return candidate_scores(of_users(vectors, users), cooccurrence(vectors)).where("score != 0")
+    return candidate_scores(of_users(vectors, users), factored_cooccurrence(vectors)).where("score != 0")
 
 
 def top_items(vectors: DataFrame, users: DataFrame | None = None, k: int = 10) -> DataFrame:
     """``(user_id, rank, item_id, score)``: each user's ``k`` best candidates."""
     vectors = materialize(vectors)
-    return best_items(of_users(vectors, users), cooccurrence(vectors), k)
+    return best_items(of_users(vectors, users), factored_cooccurrence(vectors), k)
 
 
 def audiences(vectors: DataFrame, k: int = 10) -> DataFrame:
     """``(item_id, rank, user_id, score)``: the ``k`` users to whom each item is best recommended."""
     vectors = materialize(vectors)
-    return best_users(vectors, cooccurrence(vectors), k)
+    return best_users(vectors, factored_cooccurrence(vectors), k)
 
 
 def top_items_with_fallback(vectors: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
@@ -57,7 +57,7 @@ def top_items_with_fallback(vectors: DataFrame, users: DataFrame, k: int = 10) -
     """
     vectors, users = materialize(vectors), materialize(distinct_users(users))
     rated = materialize(lookup(vectors, users, ["user_id"], "left_semi"))
-    scored = materialize(best_items(rated, cooccurrence(vectors), k).where("score > 0"))
+    scored = materialize(best_items(rated, factored_cooccurrence(vectors), k).where("score > 0"))
 
     popularity = with_rank(item_raters(vectors), [F.desc("n_raters"), "item_id"])
     places = (
@@ -81,10 +81,14 @@ def reasons(vectors: DataFrame, k: int = 3) -> DataFrame:
     Returns ``(user_id, rank, item_id, score, because_item_id, contribution)``.
     """
     vectors = materialize(vectors)
-    matrix = materialize(cooccurrence(vectors))
+    cells, hubs = factored_cooccurrence(vectors)
+    matrix = FactoredMatrix(materialize(cells), hubs)
     rated = vectors.selectExpr("user_id", "item_id AS other_item_id", "rating")
     with_best = lookup(rated, best_items(vectors, matrix, 1).drop("rank"), ["user_id"])
-    terms = lookup(with_best, matrix, ["item_id", "other_item_id"]).selectExpr(
+    terms = with_cell_terms(with_best, matrix)
+    if hubs is not None:
+        terms = terms.groupBy(*with_best.columns).agg(F.expr("sum(cnt) AS cnt"))
+    terms = terms.selectExpr(
         "user_id", "item_id", "score", "other_item_id AS because_item_id", "rating * cnt AS contribution"
     )
     return top_k_per_group(terms, ["user_id"], [F.desc("contribution"), "because_item_id"], k)

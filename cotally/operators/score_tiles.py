@@ -24,13 +24,21 @@ class Tile:
     """
 
     def __init__(self, rows: pa.Table):
-        ratings, cells = rows.filter(rows["user_id"].is_valid()), rows.filter(rows["user_id"].is_null())
+        ratings, matrix = rows.filter(rows["user_id"].is_valid()), rows.filter(rows["user_id"].is_null())
         self._users, (user,) = _number(ratings["user_id"])
-        self._items, (rated, row, column) = _number(ratings["item_id"], cells["item_id"], cells["other_item_id"])
-        n_items, cnt = len(self._items), cells["value"].to_numpy()
+        others = pc.list_flatten(matrix["other_item_id"])
+        self._items, (rated, row, column) = _number(ratings["item_id"], matrix["item_id"], others)
+
+        # Hubs are numbered after the items. The first number there is for the row of no item.
+        rated_hub, row_hub = ratings["hub"].to_numpy(), matrix["hub"].fill_null(0).to_numpy()
+        rated = np.where(rated_hub > 0, len(self._items) + rated_hub, rated)
+        row = np.where(row_hub > 0, len(self._items) + row_hub, row)
+        row = np.repeat(row, pc.list_value_length(matrix["cnt"]).to_numpy())
+        n_items = max(len(self._items), rated.max(initial=0), row.max(initial=0)) + 1
+        cnt = pc.list_flatten(matrix["cnt"]).to_numpy()
 
         order = np.argsort(user * n_items + rated)
-        self._user, self._rated, self._rating = user[order], rated[order], ratings["value"].to_numpy()[order]
+        self._user, self._rated, self._rating = user[order], rated[order], ratings["rating"].to_numpy()[order]
         self._terms = np.bincount(row, minlength=n_items)[self._rated]
         self._has_cells = np.bincount(column, minlength=n_items) > 0
 
@@ -80,13 +88,16 @@ class Tile:
             user, item, score = (np.concatenate(arrays) for arrays in zip(shortlist, more))
             best = _first_k(item, score, user, k)
             shortlist = user, item, score = user[best], item[best], score[best]
-            is_kth = np.arange(len(item)) - np.searchsorted(item, item) == k - 1
+            is_kth = _place_in_run(item) == k - 1
             bar[item[is_kth]] = score[is_kth]
         yield shortlist
 
-    def with_ids(self, pieces: Iterator[Scores]) -> Iterator[pa.RecordBatch]:
+    def with_ids(self, pieces: Iterator[Scores], ranked: bool = False) -> Iterator[pa.RecordBatch]:
+        """The scores as rows. With ``ranked``, each user's are numbered from 1 in the order they come in."""
         for user, item, score in gather(pieces, 2**16):
-            yield pa.record_batch({"user_id": self._users.take(user), "item_id": self._items.take(item), "score": score})
+            rank = {"rank": _place_in_run(user).astype(np.int32) + 1} if ranked else {}
+            columns = {"user_id": self._users.take(user), **rank, "item_id": self._items.take(item), "score": score}
+            yield pa.record_batch(columns)
 
     def _slices(self, with_zeros: bool = False) -> Iterator[Slice]:
         if not len(self._users) or not self._has_cells.any():
@@ -145,9 +156,9 @@ def gather(pieces: Iterator[tuple[np.ndarray, ...]], min_rows: int) -> Iterator[
 
 
 def _number(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
-    """The sorted distinct ids of all columns, and each column as positions among them."""
-    ids = pa.concat_arrays([pc.unique(column) for column in columns]).unique().sort()
-    return ids, [pc.index_in(column, ids).to_numpy().astype(np.int64) for column in columns]
+    """The sorted distinct ids of all columns, and each column as positions among them; null comes after."""
+    ids = pa.concat_arrays([pc.unique(column) for column in columns]).unique().drop_null().sort()
+    return ids, [pc.index_in(column, ids).fill_null(len(ids)).to_numpy().astype(np.int64) for column in columns]
 
 
 def _dense_core(row: np.ndarray, column: np.ndarray, n_items: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,4 +171,9 @@ def _dense_core(row: np.ndarray, column: np.ndarray, n_items: int) -> tuple[np.n
 def _first_k(group: np.ndarray, score: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
     """The positions of each group's ``k`` highest scores, by group and then best first."""
     order = np.lexsort((tie, -score, group))
-    return order[np.arange(len(order)) - np.searchsorted(group[order], group[order]) < k]
+    return order[_place_in_run(group[order]) < k]
+
+
+def _place_in_run(ascending: np.ndarray) -> np.ndarray:
+    """How many equal values come before each one."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

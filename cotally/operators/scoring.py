@@ -19,109 +19,139 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotally import limits
-from cotally.operators.cooccurrence import matrix_items
-from cotally.operators.joins import is_small, lookup, split_join
+from cotally.operators.cooccurrence import FactoredMatrix
+from cotally.operators.joins import fan_out, is_small, lookup, split_join
 from cotally.operators.partitioning import block_of, every_block, task_count
 from cotally.operators.quantiles import SUMMARY_SCHEMA, summary_of
 from cotally.operators.ranking import top_k_per_group
 from cotally.operators.score_tiles import Scores, Tile, gather
 from cotally.sources.scratch import materialize, size_of
 
-# Below this many ratings per group, sending the matrix to one more group costs more than it saves.
-_MIN_GROUP_RATINGS = 20_000
+Matrix = DataFrame | FactoredMatrix
 
+# With fewer ratings and cells than this per group, one more task costs more than it saves.
+_MIN_GROUP_ROWS = 10_000
+# Groups to which one task sends copies of a matrix row, where the matrix is too large to broadcast.
+_GROUPS_PER_ROW_COPY = 64
+_MAX_TASKS_PER_SHUFFLE_PARTITION = 8
 _SCORES_PER_SUMMARY = 4_000_000
 
 
-def candidate_scores(vectors: DataFrame, matrix: DataFrame) -> DataFrame:
+def candidate_scores(vectors: DataFrame, matrix: Matrix) -> DataFrame:
     """``(user_id, item_id, score)`` for every candidate of every user."""
-    return _scores(vectors, matrix, Tile.all_scores)
+    return _Product(vectors, matrix).scores(Tile.all_scores)
 
 
-def dense_scores(vectors: DataFrame, matrix: DataFrame) -> DataFrame:
+def dense_scores(vectors: DataFrame, matrix: Matrix) -> DataFrame:
     """``(user_id, item_id, score)`` for every user and matrix item they have not rated, even at 0."""
-    return _scores(vectors, matrix, lambda tile: tile.all_scores(with_zeros=True), whole_matrix=True)
+    return _Product(vectors, matrix, with_zeros=True).scores(lambda tile: tile.all_scores(with_zeros=True))
 
 
-def best_items(vectors: DataFrame, matrix: DataFrame, k: int = 10) -> DataFrame:
+def best_items(vectors: DataFrame, matrix: Matrix, k: int = 10) -> DataFrame:
     """``(user_id, rank, item_id, score)``: each user's best candidates, ties to the smaller item."""
-    shortlist = _scores(vectors, matrix, lambda tile: tile.best_per_user(k))
-    return top_k_per_group(shortlist, ["user_id"], [F.desc("score"), "item_id"], k)
+    product = _Product(vectors, matrix)
+    lists = product.scores(lambda tile: tile.best_per_user(k), ranked=True)
+    if product.n_stripes == 1:
+        return lists
+    return top_k_per_group(lists.drop("rank"), ["user_id"], [F.desc("score"), "item_id"], k)
 
 
-def best_users(vectors: DataFrame, matrix: DataFrame, k: int = 10) -> DataFrame:
+def best_users(vectors: DataFrame, matrix: Matrix, k: int = 10) -> DataFrame:
     """``(item_id, rank, user_id, score)``: for whom each item scores best, ties to the smaller user."""
-    shortlist = _scores(vectors, matrix, lambda tile: tile.best_per_item(k))
+    shortlist = _Product(vectors, matrix).scores(lambda tile: tile.best_per_item(k))
     return top_k_per_group(shortlist, ["item_id"], [F.desc("score"), "user_id"], k)
 
 
-def score_summaries(vectors: DataFrame, matrix: DataFrame) -> DataFrame:
+def score_summaries(vectors: DataFrame, matrix: Matrix) -> DataFrame:
     """The candidates' scores as summaries for :func:`cotally.operators.quantiles.percentiles`."""
 
     def summarise(tile: Tile) -> Iterator[pa.RecordBatch]:
         return (summary_of(scores) for (scores,) in gather(tile.score_values(), _SCORES_PER_SUMMARY))
 
-    return _map_tiles(vectors, matrix, summarise, SUMMARY_SCHEMA)
-
-
-def _scores(
-    vectors: DataFrame, matrix: DataFrame, select: Callable[[Tile], Iterator[Scores]], whole_matrix: bool = False
-) -> DataFrame:
-    schema = vectors.selectExpr("user_id", "item_id", "0D AS score").schema
-    return _map_tiles(vectors, matrix, lambda tile: tile.with_ids(select(tile)), schema, whole_matrix)
-
-
-def _map_tiles(
-    vectors: DataFrame,
-    matrix: DataFrame,
-    work: Callable[[Tile], Iterator[pa.RecordBatch]],
-    schema: StructType | str,
-    whole_matrix: bool = False,
-) -> DataFrame:
-    def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(Tile(pa.Table.from_batches(list(batches))))
-
-    tiles = _tiles(materialize(vectors), materialize(matrix), whole_matrix)
-    return tiles.groupBy("task", "user_group", "stripe").applyInArrow(on_tile, schema)
-
-
-def _tiles(vectors: DataFrame, matrix: DataFrame, whole_matrix: bool) -> DataFrame:
-    """Ratings (with a ``user_id``) and cells (with an ``other_item_id``), shuffled into their tiles."""
-    spark = vectors.sparkSession
-    n_ratings, n_cells, tile_cells = size_of(vectors).rows, size_of(matrix).rows, limits.TILE_CELLS.of(spark)
-    n_groups = max(
-        math.ceil(n_ratings / limits.TILE_RATINGS.of(spark)),
-        min(task_count(spark), n_ratings // _MIN_GROUP_RATINGS + 1),
-    )
-    ratings = vectors.select(
-        block_of(["user_id"], n_groups).alias("user_group"), "user_id", "item_id", F.expr("double(rating) AS value")
-    )
-    cells = matrix.selectExpr("item_id", "other_item_id", "double(cnt) AS value")
-
-    if whole_matrix:
-        needed = matrix.select("item_id").distinct().withColumn("user_group", every_block(n_groups))
-    else:
-        needed = ratings.select("item_id", "user_group").distinct()
-
-    if n_cells <= tile_cells and is_small(matrix):
-        n_tasks = n_groups
-        cells = needed.repartitionById(n_groups, "user_group").join(F.broadcast(cells), "item_id")
-        rows = ratings.unionByName(cells, allowMissingColumns=True).withColumn("stripe", F.lit(0))
-    else:
-        needed = materialize(needed)
-        stripes = materialize(
-            lookup(needed, matrix_items(matrix), ["item_id"])
-            .groupBy("user_group")
-            .agg(F.expr(f"ceil(sum(n_cells) / {tile_cells}) AS n_stripes"))
+    return _Product(vectors, matrix).map_tiles(summarise, SUMMARY_SCHEMA)
+
+
+class _Product:
+    """Ratings and matrix rows, matched on ``(item_id, hub)`` and dealt into tiles.
+
+    ``hub`` is 0 for real items. A hub acts as one more item: its matrix row is its basket, and a user's
+    rating of it is the weighted sum of their ratings in that basket.
+    """
+
+    def __init__(self, vectors: DataFrame, matrix: Matrix, with_zeros: bool = False):
+        spark = vectors.sparkSession
+        vectors = materialize(vectors)
+        cells, hubs = matrix if isinstance(matrix, FactoredMatrix) else FactoredMatrix(matrix)
+        ratings = vectors.selectExpr("user_id", "item_id", "0 AS hub", "double(rating) AS rating")
+        cells = cells.selectExpr("item_id", "0 AS hub", "other_item_id", "double(cnt) AS cnt")
+        if hubs is not None:
+            hub_ratings, hub_cells = _hubs_as_items(vectors, hubs)
+            vectors = ratings = materialize(ratings.union(hub_ratings))
+            cells = cells.union(hub_cells)
+
+        self._cells, self._with_zeros = materialize(cells), with_zeros
+        n_ratings, n_cells = size_of(vectors).rows, size_of(self._cells).rows
+        self._n_groups = max(
+            math.ceil(n_ratings / limits.TILE_RATINGS.of(spark)),
+            min(task_count(spark), (n_ratings + n_cells) // _MIN_GROUP_ROWS + 1),
         )
-        n_tasks = max(n_groups, task_count(spark))
-        cells = lookup(needed, stripes, ["user_group"]).transform(split_join, cells, ["item_id"])
-        rows = (
-            lookup(ratings, stripes, ["user_group"])
-            .withColumn("stripe", every_block("n_stripes"))
-            .unionByName(cells.withColumn("stripe", block_of(["other_item_id"], "n_stripes")), True)
-            .drop("n_stripes")
+        self._ratings = ratings.withColumn("user_group", block_of(["user_id"], self._n_groups))
+        self._needed = self._ratings.select("item_id", "hub", "user_group").distinct()
+
+        self.n_stripes = 1
+        if n_cells > limits.TILE_CELLS.of(spark):
+            self._needed = materialize(self._needed)
+            self.n_stripes = max(math.ceil(self._most_cells_of_a_group() / limits.TILE_CELLS.of(spark)), 1)
+
+    def scores(self, select: Callable[[Tile], Iterator[Scores]], ranked: bool = False) -> DataFrame:
+        rank = ["0 AS rank"] if ranked else []
+        schema = self._ratings.selectExpr("user_id", *rank, "item_id", "rating AS score").schema
+        return self.map_tiles(lambda tile: tile.with_ids(select(tile), ranked), schema)
+
+    def map_tiles(self, work: Callable[[Tile], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+        def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from work(Tile(pa.Table.from_batches(list(batches))))
+
+        ratings = self._ratings.withColumn("stripe", every_block(self.n_stripes))
+        rows = ratings.unionByName(self._matrix_rows(), allowMissingColumns=True)
+        max_tasks = _MAX_TASKS_PER_SHUFFLE_PARTITION * task_count(rows.sparkSession)
+        return (
+            rows.selectExpr(f"user_group * {self.n_stripes} + stripe AS tile", "* EXCEPT (user_group, stripe)")
+            # Tiles are few and of equal weight, so they are dealt out in turn; hashing would pile some up.
+            .repartitionById(min(self._n_groups * self.n_stripes, max_tasks), "tile")
+            .groupBy("tile")
+            .applyInArrow(on_tile, schema)
         )
-    # Tiles are few and of equal weight, so they are dealt out in turn; hashing would pile some up.
-    task = F.expr(f"int((user_group + stripe * {n_groups}L) % {n_tasks})")
-    return rows.withColumn("task", task).repartitionById(n_tasks, "task")
+
+    def _most_cells_of_a_group(self) -> int:
+        lengths = materialize(self._cells.groupBy("item_id", "hub").agg(F.expr("count(*) AS n_cells")))
+        per_group = lookup(self._needed, lengths, ["item_id", "hub"]).groupBy("user_group").sum("n_cells")
+        most = per_group.selectExpr("coalesce(max(`sum(n_cells)`), 0)").first()[0]
+        return most + (self._cells.select("other_item_id").distinct().count() if self._with_zeros else 0)
+
+    def _matrix_rows(self) -> DataFrame:
+        """For each tile, the rows that its users need, each as two arrays no longer than a tile may be."""
+        rows = self._nested(self._cells, "item_id", "hub")
+        if is_small(self._cells):
+            rows = self._needed.join(F.broadcast(rows), ["item_id", "hub"])
+        else:
+            rows = split_join(self._needed, materialize(rows), ["item_id", "hub"], block=_GROUPS_PER_ROW_COPY)
+        if not self._with_zeros:
+            return rows
+        # One more row, of no item, tells each tile which items it must list even without a term.
+        catalogue = self._nested(self._cells.selectExpr("other_item_id", "0D AS cnt").distinct())
+        return rows.unionByName(catalogue.withColumn("user_group", every_block(self._n_groups)), True)
+
+    def _nested(self, cells: DataFrame, *row: str) -> DataFrame:
+        striped = cells.groupBy(*row, block_of(["other_item_id"], self.n_stripes).alias("stripe"))
+        return striped.agg(F.expr("collect_list(struct(other_item_id, cnt)) AS cells")).select(
+            *row, "stripe", "cells.other_item_id", "cells.cnt"
+        )
+
+
+def _hubs_as_items(vectors: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users' ratings of the hubs, and the hubs' cells. Any one item serves to fill in their ``item_id``."""
+    filler = F.lit(hubs.first().item_id).cast(hubs.schema["item_id"].dataType)
+    overlaps = fan_out(vectors.select("user_id", "item_id", "rating"), hubs, ["item_id"])
+    ratings = overlaps.groupBy("user_id", "hub").agg(F.expr("sum(double(rating) * weight) AS rating"))
+    return ratings.select("user_id", filler, "hub", "rating"), hubs.select(filler, "hub", "item_id", "weight")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.functions.text import hashtags, tokens
-from cotally.operators.cooccurrence import frequent_pairs, mirror, pair_sums
+from cotally.operators.cooccurrence import factored_cooccurrence
+from cotally.operators.item_neighbours import frequent_pairs
 from cotally.operators.joins import collect_if_small, lookup
 from cotally.operators.scoring import best_items
 from cotally.operators.words import drop_stopwords, explode_words
@@ -55,7 +56,8 @@ def word_pairs(tweets: DataFrame, stopwords: DataFrame, min_tweets: int = 5) ->
     """``(word_a, word_b, n_tweets, lift)`` for the words that share at least ``min_tweets`` tweets."""
     tweets = materialize(distinct_tweets(tweets))
     uses = content_words(tweets, stopwords, ["tweet_id"], once=True)
-    return frequent_pairs(uses.selectExpr("tweet_id AS user_id", "word AS item_id"), min_tweets).selectExpr(
+    pairs = frequent_pairs(uses.selectExpr("tweet_id AS user_id", "word AS item_id"), min_tweets)
+    return pairs.where("item_id < other_item_id").selectExpr(
         "item_id AS word_a",
         "other_item_id AS word_b",
         "cnt AS n_tweets",
@@ -74,6 +76,6 @@ def suggest_hashtags(tweets: DataFrame, k: int = 5) -> DataFrame:
         .groupBy(F.col("author").alias("user_id"), "item_id")
         .agg(F.expr("count(DISTINCT tweet_id) AS rating"))
     )
-    return best_items(vectors, mirror(pair_sums(vectors)), k).selectExpr(
+    return best_items(vectors, factored_cooccurrence(vectors, "1L"), k).selectExpr(
         "user_id AS author", "rank", "item_id AS hashtag", "bigint(score) AS score"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally import limits
-from cotally.operators.cooccurrence import cooccurrence, matrix_items
+from cotally.operators.cooccurrence import factored_cooccurrence
 from cotally.operators.joins import copy_to_blocks, cut_into_blocks, hot_keys, lookup
 from cotally.operators.partitioning import task_count
 from cotally.operators.ranking import top_k_per_group, with_rank
@@ -83,32 +83,26 @@ class _Links:
 class _Graph:
     """The graph in the form that makes a step cheap.
 
-    A user with a very large basket is not expanded into pairs but stays a *hub*: probability flows from
-    their items into the hub and back out, and a negative loop on each item cancels the part that returns
-    to it. The result is the same, at a cost that is linear in the basket.
+    Probability flows from a hub's items into the hub and back out, and a negative loop on each item cancels
+    the part that returns to it. That equals a step over all the hub's pairs, at a cost linear in its basket.
     """
 
     def __init__(self, vectors: DataFrame, damping: float):
-        vectors = materialize(vectors)
-        hubs = materialize(
-            vectors.groupBy("user_id")
-            .agg(F.expr("count(*) AS n_items"), F.expr("sum(n_rows) AS hub_rows"))
-            .where(f"n_items > {limits.PAIR_BLOCK.of(vectors.sparkSession)}")
-        )
-        self._damping, self._has_hubs = damping, size_of(hubs).rows > 0
+        cells, hubs = factored_cooccurrence(vectors, "double(n_rows)")
+        self._damping, self._has_hubs = damping, hubs is not None
         if self._has_hubs:
-            spokes = materialize(lookup(vectors, hubs, ["user_id"]).withColumn("n_rows", F.expr("double(n_rows)")))
-            loops = spokes.selectExpr("item_id", "item_id AS other_item_id", "-n_rows * n_rows")
-            cells = materialize(cooccurrence(lookup(vectors, hubs, ["user_id"], "left_anti")).union(loops))
-            outflow = cells.select("item_id", "cnt").union(spokes.selectExpr("item_id", "n_rows * hub_rows"))
+            cells = materialize(cells.union(hubs.selectExpr("item_id", "item_id AS same_item_id", "-weight * weight")))
+            hub_sizes = hubs.groupBy("hub").agg(F.expr("sum(weight) AS hub_weight"))
+            through_hubs = lookup(hubs, hub_sizes, ["hub"]).selectExpr("item_id", "weight * hub_weight")
+            outflow = cells.select("item_id", "cnt").union(through_hubs)
         else:
-            outflow = cells = materialize(cooccurrence(vectors))
-        self.items = materialize(matrix_items(outflow))
+            outflow = cells = materialize(cells)
+        self.items = materialize(outflow.groupBy("item_id").agg(F.expr("sum(cnt) AS outflow")))
 
         self._edges = self._leaving_items(cells, "other_item_id", "cnt")
         if self._has_hubs:
-            self._into_hubs = self._leaving_items(spokes, "user_id", "n_rows")
-            self._out_of_hubs = _Links(spokes.select("user_id", "item_id", "n_rows"))
+            self._into_hubs = self._leaving_items(hubs, "hub", "weight")
+            self._out_of_hubs = _Links(hubs)
 
     def walk(self, start: DataFrame, n_lanes: int, steps: int) -> DataFrame:
         """The state after ``steps`` steps, in each of which a walker may jump back to ``start`` instead."""
@@ -124,7 +118,7 @@ class _Graph:
         return state
 
     def _leaving_items(self, rows: DataFrame, target: str, amount: str) -> _Links:
-        share = f"{self._damping}D * {amount} / weight"
+        share = f"{self._damping}D * {amount} / outflow"
         return _Links(lookup(rows, self.items, ["item_id"]).selectExpr("item_id", target, share))
 
 

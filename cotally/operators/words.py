@@ -176,6 +176,6 @@ def audit_stopwords(texts: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def _shared_per_pair(counts: DataFrame) -> DataFrame:
-    return pairs_within(counts, "word", "corpus", ("cnt",)).selectExpr(
+    return pairs_within(counts, "word", "corpus", ["cnt"]).selectExpr(
         "a.corpus AS corpus_a", "b.corpus AS corpus_b", "word", "least(a.cnt, b.cnt) AS cnt"
     )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotally.jobs.merges import merge_cooccurrence, stored_matrix
-from cotally.operators import cooccurrence, groups, item_sets, ratings, walks
+from cotally.jobs.merges import HALF_MATRIX, merge_cooccurrence, stored_matrix
+from cotally.operators import cooccurrence, groups, item_neighbours, item_sets, ratings, walks
 from cotally.operators.embeddings import fit_item_vectors
 from cotally.plans.ratings import user_vectors
 from cotally.sources.scratch import scratch_path
@@ -24,7 +24,7 @@ def cooccurring_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def also_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the ten items most often rated together with it."""
-    return cooccurrence.strongest_partners(item_cooccurrence(spark, data_dir))
+    return item_neighbours.strongest_partners(user_vectors(spark, data_dir))
 
 
 def cooccurrence_recent_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +34,12 @@ def cooccurrence_recent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-occurrence corrected for popularity: the confidence and lift of each item pair."""
-    return cooccurrence.pair_lift(user_vectors(spark, data_dir))
+    return item_neighbours.pair_lift(user_vectors(spark, data_dir))
 
 
 def item_cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the ten items whose ratings are most similar."""
-    return cooccurrence.cosine_neighbours(user_vectors(spark, data_dir))
+    return item_neighbours.cosine_neighbours(user_vectors(spark, data_dir))
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def parts_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-occurrence on order lines: for each part, the five parts most often in the same order."""
     lines = read_table(spark, data_dir, "lineitem")
     orders = ratings.user_vectors(lines.selectExpr("l_orderkey AS user_id", "l_partkey AS item_id", "1 AS rating"))
-    partners = cooccurrence.strongest_partners(cooccurrence.cooccurrence(orders.drop("rating")), k=5)
+    partners = item_neighbours.strongest_partners(orders.drop("rating"), k=5)
     return partners.toDF("part_id", "rank", "other_part_id", "cnt")
 
 
@@ -67,10 +67,10 @@ def cooccurrence_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, scratch_path(spark, "cooccurrence"))
     earlier, newest = split_newest_batch(read_table(spark, data_dir, "ratings"))
     merge_cooccurrence(store, "earlier", earlier)
-    before = stored_matrix(store).withColumnRenamed("cnt", "old_cnt")
+    before = store.read(HALF_MATRIX).withColumnRenamed("cnt", "old_cnt")
     merge_cooccurrence(store, "newest", newest)
-    after = stored_matrix(store).join(before, ["item_id", "other_item_id"], "left")
-    return after.selectExpr("item_id", "other_item_id", "coalesce(old_cnt, 0) AS old_cnt", "cnt")
+    after = store.read(HALF_MATRIX).join(before, ["item_id", "other_item_id"], "left")
+    return cooccurrence.mirror(after).selectExpr("item_id", "other_item_id", "coalesce(old_cnt, 0) AS old_cnt", "cnt")
 
 
 def stream_cooccurrence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
