@@ -10,6 +10,7 @@ from cotally.operators.records import parse_rating_lines
 from cotally.operators.scoring import best_items
 from cotally.sources import text_files
 from cotally.sources.output import publish
+from cotally.sources.scratch import materialize
 from cotally.sources.tables import SCHEMAS, split_newest_batch
 
 
@@ -22,9 +23,9 @@ def write_all_scores(
     """
 
     def write(folder: str) -> None:
-        score = recommend.nonzero_scores if skip_zeros else recommend.all_scores
-        scores = score(_read_vectors(spark, ratings, folder, strict))
-        text_files.write_scores(scores.orderBy("user_id", "item_id"), f"{folder}/scores")
+        score = recommend.nonzero_scores if skip_zeros else recommend.dense_scores
+        scores = score(_read_vectors(spark, ratings, folder, strict), ordered=True)
+        text_files.write_scores(scores, f"{folder}/scores")
 
     settings = {"strict": strict, "skip_zeros": skip_zeros}
     publish(spark, output, write, job="all_scores", inputs=[ratings], settings=settings)
@@ -47,7 +48,7 @@ def refresh_active_users(spark: SparkSession, matrix: str, ratings_table: str, o
         ratings = spark.read.schema(SCHEMAS["ratings"]).parquet(ratings_table)
         _, newest = split_newest_batch(ratings)
         vectors = user_vectors(recommend.of_users(ratings, complete_ratings(newest)))
-        lists = best_items(vectors, text_files.read_matrix(spark, matrix), k)
+        lists = materialize(best_items(vectors, text_files.read_matrix(spark, matrix), k))
         text_files.write_scores(lists.orderBy("user_id", "rank"), folder)
 
     publish(spark, output, write, job="refresh_active_users", inputs=[matrix, ratings_table], settings={"k": k})

@@ -44,3 +44,6 @@ TRAINED_WORDS = Limit("spark.cotally.trainedWords", 500_000)
 
 # Dimensions of the rating vectors that users are clustered by.
 SEGMENT_WIDTH = Limit("spark.cotally.segmentWidth", 65_536)
+
+# Input that a stream takes into one micro-batch, so that a long backlog is committed in steps.
+MICRO_BATCH_BYTES = Limit("spark.cotally.microBatchBytes", 256 * 1024**3)

@@ -60,6 +60,15 @@ def factored_cooccurrence(vectors: DataFrame, weight: str = "n_rows", max_hubs:
     return FactoredMatrix(mirror(_sum_pairs(vectors, large, weight)), spokes)
 
 
+def row_sums(matrix: FactoredMatrix) -> DataFrame:
+    """``(item_id, row_sum)`` for the items that have a row."""
+    terms = matrix.cells.select("item_id", "cnt")
+    if matrix.hubs is not None:
+        totals = matrix.hubs.groupBy("hub").agg(F.expr("sum(weight) AS total"))
+        terms = terms.union(lookup(matrix.hubs, totals, ["hub"]).selectExpr("item_id", "weight * (total - weight)"))
+    return terms.groupBy("item_id").agg(F.expr("sum(cnt) AS row_sum"))
+
+
 def with_cell_terms(rows: DataFrame, matrix: FactoredMatrix) -> DataFrame:
     """Repeat each row once per term ``cnt`` of its cell ``(item_id, other_item_id)``; they add up to the cell."""
     if matrix.hubs is None:

@@ -38,17 +38,17 @@ def fit_factors(
     """Fit the model to user vectors. The penalties pull users and items with few ratings to the mean."""
     vectors = materialize(vectors)
     mean, lowest, highest = vectors.selectExpr("avg(rating)", "min(rating)", "max(rating)").first()
-    centred = vectors.select("user_id", "item_id", (F.col("rating") - (mean or 0.0)).alias("excess"))
+    excess = f"(rating - {mean or 0}D)"
     penalties = np.diag([offset_penalty] + [factor_penalty] * rank)
 
-    items = centred.groupBy("item_id").agg(
-        F.expr(f"sum(excess) / (count(*) + {offset_penalty}D) AS offset"),
+    items = vectors.groupBy("item_id").agg(
+        F.expr(f"sum({excess}) / (count(*) + {offset_penalty}D) AS offset"),
         F.expr(f"transform(sequence(1, {rank}), i -> hash({seed}, i, item_id) / pow(2, 32)) AS factors"),
     )
-    users = _solve(lookup(centred, items, ["item_id"]), "user_id", penalties)
+    users = _solve(lookup(vectors, items, ["item_id"]), "user_id", excess, penalties)
     for _ in range(iterations - 1):
-        items = _solve(lookup(centred, users, ["user_id"]), "item_id", penalties)
-        users = _solve(lookup(centred, items, ["item_id"]), "user_id", penalties)
+        items = _solve(lookup(vectors, users, ["user_id"]), "item_id", excess, penalties)
+        users = _solve(lookup(vectors, items, ["item_id"]), "user_id", excess, penalties)
     return FactorModel(users, items, mean, lowest, highest)
 
 
@@ -66,12 +66,12 @@ def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _solve(rows: DataFrame, key: str, penalties: np.ndarray) -> DataFrame:
-    """Ridge regression per ``key`` of the ratings on the other side's factors, with an intercept."""
+def _solve(rows: DataFrame, key: str, excess: str, penalties: np.ndarray) -> DataFrame:
+    """Ridge regression per ``key`` of the ``excess`` on the other side's factors, with an intercept."""
     size = len(penalties)
     upper = np.triu_indices(size)
     features = ["1D", *(f"factors[{i}]" for i in range(size - 1))]
-    sums = [f"sum({x} * (excess - offset))" for x in features]
+    sums = [f"sum({x} * ({excess} - offset))" for x in features]
     sums += [f"sum({features[i]} * {features[j]})" for i, j in zip(*upper)]
 
     @F.arrow_udf("offset double, factors array<double>")

@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import cooccurrence, matrix_items, with_item_values
-from cotally.operators.joins import lookup
+from cotally.operators.cooccurrence import FactoredMatrix, factored_cooccurrence, row_sums, with_item_values
+from cotally.operators.joins import fan_out, lookup
 from cotally.operators.ratings import basket_sizes
 from cotally.sources.scratch import materialize, size_of
 
@@ -62,14 +62,15 @@ def communities(
     vectors = materialize(vectors)
     weighted = lookup(vectors, basket_sizes(vectors).where(f"n_items > {full_weight_items}"), ["user_id"], "left")
     say = f"coalesce(sqrt({full_weight_items} / n_items), 1D) AS say"
-    edges = materialize(cooccurrence(weighted.selectExpr("user_id", "item_id", say), "say"))
-    labels = materialize(matrix_items(edges).selectExpr("item_id", "weight", "item_id AS label"))
+    cells, hubs = factored_cooccurrence(weighted.selectExpr("user_id", "item_id", say), "say")
+    graph = FactoredMatrix(materialize(cells), hubs)
+    labels = materialize(row_sums(graph).selectExpr("item_id", "row_sum AS weight", "item_id AS label"))
     total = labels.selectExpr("sum(weight)").first()[0]
 
     for iteration in range(max_iterations if total else 0):
         may_move = "wanted_is_heavier" if iteration < 2 or iteration % 2 else "true"
         labels = materialize(
-            _preferences(edges, labels, total).selectExpr(
+            _preferences(graph, labels, total).selectExpr(
                 "item_id", "weight", f"if({may_move}, wanted, label) AS label", "wanted != label AS restless"
             )
         )
@@ -80,14 +81,10 @@ def communities(
     return _name_groups(items.selectExpr("item_id", "coalesce(label, item_id) AS label"), "community_id")
 
 
-def _preferences(edges: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+def _preferences(graph: FactoredMatrix, labels: DataFrame, total: float) -> DataFrame:
     """For each item, the neighbouring community ``wanted`` in which it adds most to modularity."""
     masses = materialize(labels.groupBy("label").agg(F.expr("sum(weight) AS mass")))
-    links = (
-        with_item_values(edges, labels)
-        .groupBy("item_id", "weight", "label", "other_label")
-        .agg(F.expr("sum(cnt) AS links"))
-    )
+    links = _links_to_communities(graph, labels)
     links = lookup(lookup(links, masses, ["label"]), masses, ["other_label"], prefix="other_")
     expected = f"weight * (other_mass - if(other_label = label, weight, 0)) / {total}D"
     # Compared at single precision, so that the order in which Spark added the weights does not decide ties.
@@ -97,6 +94,25 @@ def _preferences(edges: DataFrame, labels: DataFrame, total: float) -> DataFrame
     return best.select("item_id", "weight", "label", "choice.wanted", "choice.wanted_is_heavier")
 
 
+def _links_to_communities(graph: FactoredMatrix, labels: DataFrame) -> DataFrame:
+    """The weight ``links`` between each item and each community ``other_label`` that it has a listed cell in."""
+
+    def add_up(terms: DataFrame) -> DataFrame:
+        return terms.groupBy(*key).agg(F.expr("sum(links) AS links"))
+
+    key = ["item_id", "weight", "label", "other_label"]
+    terms = with_item_values(graph.cells, labels).selectExpr(*key, "cnt AS links")
+    if graph.hubs is None:
+        return add_up(terms)
+
+    listed = materialize(add_up(terms.union(labels.selectExpr("item_id", "weight", "label", "label AS own", "0D"))))
+    spokes = graph.hubs.withColumnRenamed("weight", "say")
+    says = lookup(spokes, labels, ["item_id"]).groupBy("hub", "label").agg(F.expr("sum(say) AS say"))
+    in_hubs = fan_out(listed, spokes, ["item_id"]).withColumnRenamed("hub", "other_hub")
+    through_hubs = lookup(in_hubs, says, ["other_hub", "other_label"], prefix="other_")
+    return add_up(listed.union(through_hubs.selectExpr(*key, "say * (other_say - if(other_label = label, say, 0))")))
+
+
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a bounded share of the edges, the node with the lowest draw that they connect it to."""
     batches = iter(batches)

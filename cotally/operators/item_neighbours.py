@@ -3,32 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import (
-    factored_cooccurrence,
-    half_matrix,
-    mirror,
-    sum_cells,
-    with_hub_terms,
-    with_item_values,
-)
+from cotally.operators.cooccurrence import factored_cooccurrence, sum_cells, with_hub_terms, with_item_values
 from cotally.operators.joins import lookup
 from cotally.operators.ranking import top_k_per_group
 from cotally.operators.ratings import count_users, item_raters
 from cotally.operators.scoring import best_items
 from cotally.sources.scratch import materialize
 
+# Products that cancel out exactly may leave a floating-point trace once the ratings are scaled.
+_IS_POSITIVE = "cnt > 1e-14"
+
 
 def strongest_partners(vectors: DataFrame, k: int = 10) -> DataFrame:
     """``(item_id, rank, other_item_id, cnt)``: the ``k`` largest cells of each matrix row."""
-    vectors = materialize(vectors)
-    matrix = factored_cooccurrence(vectors)
-    if matrix.hubs is None:
-        return top_k_per_group(matrix.cells, ["item_id"], [F.desc("cnt"), "other_item_id"], k)
-    # An item's row is what a user who gave just that item a 1 would score, and scoring never lists a hub's pairs.
-    stand_ins = vectors.selectExpr("item_id AS user_id", "item_id", "1 AS rating").distinct()
-    return best_items(stand_ins, matrix, k).selectExpr(
-        "user_id AS item_id", "rank", "item_id AS other_item_id", "bigint(score) AS cnt"
-    )
+    return _largest_cells(vectors, "n_rows", k).withColumn("cnt", F.col("cnt").cast("bigint"))
 
 
 def frequent_pairs(vectors: DataFrame, min_users: int) -> DataFrame:
@@ -64,7 +52,18 @@ def cosine_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
     """
     vectors = materialize(vectors)
     lengths = vectors.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS length"))
-    cosines = with_item_values(half_matrix(vectors, "rating").where("cnt > 0"), lengths).selectExpr(
-        "item_id", "other_item_id", "try_divide(cnt, length * other_length) AS cosine"
-    )
-    return top_k_per_group(mirror(cosines), ["item_id"], [F.round("cosine", 9).desc(), "other_item_id"], k)
+    scaled = lookup(vectors.where("rating != 0"), lengths, ["item_id"])
+    scaled = scaled.selectExpr("user_id", "item_id", "rating / length AS scaled")
+    return _largest_cells(scaled, "scaled", k, decimals=9).withColumnRenamed("cnt", "cosine")
+
+
+def _largest_cells(vectors: DataFrame, weight: str, k: int, decimals: int | None = None) -> DataFrame:
+    vectors = materialize(vectors)
+    matrix = factored_cooccurrence(vectors, weight)
+    if matrix.hubs is None:
+        merit = F.col("cnt") if decimals is None else F.round("cnt", decimals)
+        return top_k_per_group(matrix.cells.where(_IS_POSITIVE), ["item_id"], [merit.desc(), "other_item_id"], k)
+    # An item's row is what a user who gave just that item a 1 would score, and scoring never lists a hub's pairs.
+    stand_ins = vectors.selectExpr("item_id AS user_id", "item_id", "1 AS rating").distinct()
+    lists = best_items(stand_ins, matrix, k, decimals)
+    return lists.toDF("item_id", "rank", "other_item_id", "cnt").where(_IS_POSITIVE)

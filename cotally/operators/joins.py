@@ -40,8 +40,8 @@ def lookup(
     renamed = table.toDF(*(prefix + name for name in table.columns))
     if is_small(table):
         return rows.join(F.broadcast(renamed), keys, how)
-    # A number tells equal rows apart, so that they too can be divided among blocks.
-    numbered = materialize(rows.withColumn("lookup_row", F.monotonically_increasing_id()))
+    # Their place in the checkpoint tells equal rows apart, so that they too can be divided among blocks.
+    numbered = materialize(rows).withColumn("lookup_row", F.monotonically_increasing_id())
     hot = hot_keys(numbered.select(*keys, "lookup_row"), keys, limits.KEY_ROWS.of(rows.sparkSession))
     return _join_in_blocks(numbered, renamed, keys, how, hot).drop("lookup_row")
 

@@ -12,7 +12,7 @@ from cotally.operators.joins import fan_out, lookup
 from cotally.operators.partitioning import spread
 from cotally.operators.ranking import top_k_per_group, with_rank
 from cotally.operators.ratings import basket_sizes, item_raters
-from cotally.operators.scoring import best_items, best_users, candidate_scores, dense_scores
+from cotally.operators.scoring import all_scores, best_items, best_users
 from cotally.sources.scratch import materialize
 
 
@@ -25,16 +25,16 @@ def of_users(vectors: DataFrame, users: DataFrame | None) -> DataFrame:
     return vectors if users is None else lookup(vectors, distinct_users(users), ["user_id"], "left_semi")
 
 
-def all_scores(vectors: DataFrame, users: DataFrame | None = None) -> DataFrame:
+def dense_scores(vectors: DataFrame, users: DataFrame | None = None, ordered: bool = False) -> DataFrame:
     """``(user_id, item_id, score)`` for every unrated item that co-occurs with anything, even at 0."""
     vectors = materialize(vectors)
-    return dense_scores(of_users(vectors, users), factored_cooccurrence(vectors))
+    return all_scores(of_users(vectors, users), factored_cooccurrence(vectors), with_zeros=True, ordered=ordered)
 
 
-def nonzero_scores(vectors: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Like :func:`all_scores` without the zeros, whose number would grow with users times items."""
+def nonzero_scores(vectors: DataFrame, users: DataFrame | None = None, ordered: bool = False) -> DataFrame:
+    """Like :func:`dense_scores` without the zeros, whose number would grow with users times items."""
     vectors = materialize(vectors)
-    return candidate_scores(of_users(vectors, users), factored_cooccurrence(vectors)).where("score != 0")
+    return all_scores(of_users(vectors, users), factored_cooccurrence(vectors), ordered=ordered).where("score != 0")
 
 
 def top_items(vectors: DataFrame, users: DataFrame | None = None, k: int = 10) -> DataFrame:

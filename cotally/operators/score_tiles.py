@@ -56,22 +56,32 @@ class Tile:
         self._row_end = np.cumsum(self._row_length)
 
     def all_scores(self, with_zeros: bool = False) -> Iterator[Scores]:
-        """Every candidate; ``with_zeros`` adds the unrated items of the tile that get no term."""
+        """Every candidate by user and item; ``with_zeros`` adds the tile's unrated items that get no term."""
         for first_user, items, scores in self._slices(with_zeros):
-            user, item = np.nonzero(~np.isnan(scores))
-            yield first_user + user, items[item], scores[user, item]
+            by_item = np.argsort(items)
+            items, scores = items[by_item], scores.take(by_item, axis=1)
+            listed = ~np.isnan(scores)
+            users = np.repeat(first_user + np.arange(len(scores)), listed.sum(axis=1))
+            yield users, np.broadcast_to(items, scores.shape)[listed], scores[listed]
 
     def score_values(self) -> Iterator[tuple[np.ndarray]]:
         """The candidates' scores alone."""
         return ((scores[~np.isnan(scores)],) for _, _, scores in self._slices())
 
-    def best_per_user(self, k: int) -> Iterator[Scores]:
+    def best_per_user(self, k: int, decimals: int | None = None) -> Iterator[Scores]:
         for first_user, items, scores in self._slices():
+            merit = scores if decimals is None else np.rint(scores * 10.0**decimals)
             bar = -np.inf
             if len(items) > k:
-                bar = np.partition(np.fmax(scores, bar), -k, axis=1)[:, [-k]]
-            user, item = np.divmod(np.flatnonzero(scores >= bar), len(items))
-            best = _first_k(user, scores[user, item], items[item], k)
+                bar = np.partition(np.fmax(merit, bar), -k, axis=1)[:, [-k]]
+            contends = merit >= bar
+            if np.count_nonzero(contends) > 4 * k * len(scores):
+                # Of many ties at the bar, only the k smallest items can make it.
+                by_item = np.argsort(items)
+                tied = (merit == bar)[:, by_item]
+                contends[:, by_item] &= ~tied | (np.cumsum(tied, axis=1, dtype=np.int32) <= k)
+            user, item = np.divmod(np.flatnonzero(contends), len(items))
+            best = _first_k(user, merit[user, item], items[item], k)
             yield first_user + user[best], items[item[best]], scores[user[best], item[best]]
 
     def best_per_item(self, k: int) -> Iterator[Scores]:

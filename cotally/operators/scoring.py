@@ -33,27 +33,33 @@ Matrix = DataFrame | FactoredMatrix
 _MIN_GROUP_ROWS = 10_000
 # Groups to which one task sends copies of a matrix row, where the matrix is too large to broadcast.
 _GROUPS_PER_ROW_COPY = 64
-_MAX_TASKS_PER_SHUFFLE_PARTITION = 8
+
+_MAX_TASKS = 100_000
 _SCORES_PER_SUMMARY = 4_000_000
 
 
-def candidate_scores(vectors: DataFrame, matrix: Matrix) -> DataFrame:
-    """``(user_id, item_id, score)`` for every candidate of every user."""
-    return _Product(vectors, matrix).scores(Tile.all_scores)
+def all_scores(vectors: DataFrame, matrix: Matrix, with_zeros: bool = False, ordered: bool = False) -> DataFrame:
+    """``(user_id, item_id, score)`` for every candidate of every user.
 
+    ``with_zeros`` adds all other matrix items that the user has not rated, at 0. ``ordered`` returns the rows
+    by user and item. For that, users are grouped by range, which usually spares the scores a sort.
+    """
+    product = _Product(vectors, matrix, with_zeros, by_range=ordered)
+    scores = product.scores(lambda tile: tile.all_scores(with_zeros))
+    return scores.orderBy("user_id", "item_id") if ordered and product.n_stripes > 1 else scores
 
-def dense_scores(vectors: DataFrame, matrix: Matrix) -> DataFrame:
-    """``(user_id, item_id, score)`` for every user and matrix item they have not rated, even at 0."""
-    return _Product(vectors, matrix, with_zeros=True).scores(lambda tile: tile.all_scores(with_zeros=True))
 
+def best_items(vectors: DataFrame, matrix: Matrix, k: int = 10, decimals: int | None = None) -> DataFrame:
+    """``(user_id, rank, item_id, score)``: each user's best candidates, ties to the smaller item.
 
-def best_items(vectors: DataFrame, matrix: Matrix, k: int = 10) -> DataFrame:
-    """``(user_id, rank, item_id, score)``: each user's best candidates, ties to the smaller item."""
+    With ``decimals``, scores that agree to that many places are a tie.
+    """
     product = _Product(vectors, matrix)
-    lists = product.scores(lambda tile: tile.best_per_user(k), ranked=True)
+    lists = product.scores(lambda tile: tile.best_per_user(k, decimals), ranked=True)
     if product.n_stripes == 1:
         return lists
-    return top_k_per_group(lists.drop("rank"), ["user_id"], [F.desc("score"), "item_id"], k)
+    merit = F.expr("score" if decimals is None else f"rint(score * 1e{decimals})")
+    return top_k_per_group(lists.drop("rank"), ["user_id"], [merit.desc(), "item_id"], k)
 
 
 def best_users(vectors: DataFrame, matrix: Matrix, k: int = 10) -> DataFrame:
@@ -78,7 +84,7 @@ class _Product:
     rating of it is the weighted sum of their ratings in that basket.
     """
 
-    def __init__(self, vectors: DataFrame, matrix: Matrix, with_zeros: bool = False):
+    def __init__(self, vectors: DataFrame, matrix: Matrix, with_zeros: bool = False, by_range: bool = False):
         spark = vectors.sparkSession
         vectors = materialize(vectors)
         cells, hubs = matrix if isinstance(matrix, FactoredMatrix) else FactoredMatrix(matrix)
@@ -95,7 +101,11 @@ class _Product:
             math.ceil(n_ratings / limits.TILE_RATINGS.of(spark)),
             min(task_count(spark), (n_ratings + n_cells) // _MIN_GROUP_ROWS + 1),
         )
-        self._ratings = ratings.withColumn("user_group", block_of(["user_id"], self._n_groups))
+        if by_range:
+            in_ranges = ratings.repartitionByRange(self._n_groups, "user_id")
+            self._ratings = materialize(in_ranges.withColumn("user_group", F.spark_partition_id()))
+        else:
+            self._ratings = ratings.withColumn("user_group", block_of(["user_id"], self._n_groups))
         self._needed = self._ratings.select("item_id", "hub", "user_group").distinct()
 
         self.n_stripes = 1
@@ -112,14 +122,18 @@ class _Product:
         def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from work(Tile(pa.Table.from_batches(list(batches))))
 
-        ratings = self._ratings.withColumn("stripe", every_block(self.n_stripes))
+        # Empty arrays rather than nulls: Spark's Arrow writer takes quadratic time over a run of null arrays.
+        ratings = self._ratings.selectExpr("*", "array() AS other_item_id", "array() AS cnt")
+        ratings = ratings.withColumn("stripe", every_block(self.n_stripes))
         rows = ratings.unionByName(self._matrix_rows(), allowMissingColumns=True)
-        max_tasks = _MAX_TASKS_PER_SHUFFLE_PARTITION * task_count(rows.sparkSession)
+        n_tiles = self._n_groups * self.n_stripes
+        n_tasks = min(n_tiles, _MAX_TASKS)
         return (
-            rows.selectExpr(f"user_group * {self.n_stripes} + stripe AS tile", "* EXCEPT (user_group, stripe)")
-            # Tiles are few and of equal weight, so they are dealt out in turn; hashing would pile some up.
-            .repartitionById(min(self._n_groups * self.n_stripes, max_tasks), "tile")
-            .groupBy("tile")
+            rows.selectExpr(f"user_group * {self.n_stripes}L + stripe AS tile", "* EXCEPT (user_group, stripe)")
+            # Tiles are of equal weight, so each task gets a run of them, in order. Hashing would pile some up.
+            .withColumn("task", F.expr(f"int(tile * {n_tasks} DIV {n_tiles})"))
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "tile")
             .applyInArrow(on_tile, schema)
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally import limits
-from cotally.operators.cooccurrence import factored_cooccurrence
+from cotally.operators.cooccurrence import FactoredMatrix, factored_cooccurrence, row_sums
 from cotally.operators.joins import copy_to_blocks, cut_into_blocks, hot_keys, lookup
 from cotally.operators.partitioning import task_count
 from cotally.operators.ranking import top_k_per_group, with_rank
@@ -90,19 +90,13 @@ class _Graph:
     def __init__(self, vectors: DataFrame, damping: float):
         cells, hubs = factored_cooccurrence(vectors, "double(n_rows)")
         self._damping, self._has_hubs = damping, hubs is not None
+        cells = materialize(cells)
+        self.items = materialize(row_sums(FactoredMatrix(cells, hubs)))
         if self._has_hubs:
-            cells = materialize(cells.union(hubs.selectExpr("item_id", "item_id AS same_item_id", "-weight * weight")))
-            hub_sizes = hubs.groupBy("hub").agg(F.expr("sum(weight) AS hub_weight"))
-            through_hubs = lookup(hubs, hub_sizes, ["hub"]).selectExpr("item_id", "weight * hub_weight")
-            outflow = cells.select("item_id", "cnt").union(through_hubs)
-        else:
-            outflow = cells = materialize(cells)
-        self.items = materialize(outflow.groupBy("item_id").agg(F.expr("sum(cnt) AS outflow")))
-
-        self._edges = self._leaving_items(cells, "other_item_id", "cnt")
-        if self._has_hubs:
+            cells = cells.union(hubs.selectExpr("item_id", "item_id AS same_item_id", "-weight * weight"))
             self._into_hubs = self._leaving_items(hubs, "hub", "weight")
             self._out_of_hubs = _Links(hubs)
+        self._edges = self._leaving_items(cells, "other_item_id", "cnt")
 
     def walk(self, start: DataFrame, n_lanes: int, steps: int) -> DataFrame:
         """The state after ``steps`` steps, in each of which a walker may jump back to ``start`` instead."""
@@ -118,7 +112,7 @@ class _Graph:
         return state
 
     def _leaving_items(self, rows: DataFrame, target: str, amount: str) -> _Links:
-        share = f"{self._damping}D * {amount} / outflow"
+        share = f"{self._damping}D * {amount} / row_sum"
         return _Links(lookup(rows, self.items, ["item_id"]).selectExpr("item_id", target, share))
 
 

@@ -29,7 +29,7 @@ def recommend_nonzero_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_target_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalogue scored for the requested users, with everyone's ratings as evidence."""
-    return recommend.all_scores(user_vectors(spark, data_dir), _targets(spark, data_dir))
+    return recommend.dense_scores(user_vectors(spark, data_dir), _targets(spark, data_dir))
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
-    def sibling(self, path: str, name: str) -> str:
-        return self._path(self._fs.makeQualified(self._path(path)).getParent(), name).toString()
+    def qualified(self, path: str) -> str:
+        """The path in absolute form, with its scheme and without a final slash."""
+        return self._fs.makeQualified(self._path(path)).toString()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

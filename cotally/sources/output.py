@@ -44,7 +44,8 @@ def publish(
             return
         raise FileExistsError(f"{output} exists and is not the output of this run; name a new folder")
 
-    staging = files.sibling(output, f".staging-{uuid.uuid4().hex}")
+    parent = files.qualified(output).rpartition("/")[0]
+    staging = f"{parent}/.staging-{uuid.uuid4().hex}"
     try:
         write(f"{staging}/output")
         files.write_text(f"{staging}/output/{RECEIPT}", receipt)

@@ -30,11 +30,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    shared, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared is not None:
+        if not _lies_in(spark, in_use, shared):
+            context.setCheckpointDir(shared)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="cotally-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cotally-"))
     return context.getCheckpointDir()
 
 
@@ -69,6 +72,10 @@ def size_of(materialized: DataFrame) -> Size:
     return _MATERIALIZED[materialized]
 
 
+def _lies_in(spark: SparkSession, folder: str | None, parent: str) -> bool:
+    return folder is not None and folder.rpartition("/")[0] == FileSystem(spark, parent).qualified(parent)
+
+
 def _estimate_has_run_away(df: DataFrame) -> bool:
     """Whether the optimizer's size estimate has a thousand digits. Only a written table resets it.
 

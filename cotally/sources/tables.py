@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotally import limits
+
 SCHEMAS = {
     "corpus_lines": "line_id bigint, corpus string, batch_no int, text string",
     "stopword_lines": "line_id bigint, list_name string, line string",
@@ -44,6 +46,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", limits.MICRO_BATCH_BYTES.of(spark))
     # The file source insists on a folder unless the path is a glob; this glob matches either form.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

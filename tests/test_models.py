@@ -108,12 +108,13 @@ def test_item_vectors_are_nearest_within_their_genre(spark, genre_baskets):
     assert all(item // 10 == other // 10 for item, other in neighbours.items())
 
 
-def test_communities_survive_a_bestseller_and_a_shared_account(spark, genre_baskets):
+@pytest.mark.parametrize("unsold", [[], range(1_000, 3_000)], ids=["paired", "as a hub"])
+def test_communities_survive_a_bestseller_and_a_shared_account(spark, genre_baskets, unsold):
     baskets = {user: [*basket, 99] for user, basket in genre_baskets.items()}
-    baskets |= {"guest": [*range(30)] * 9, "pair": [50, 51], "loner": [60]}
+    baskets |= {"guest": [*range(30), *unsold] * 9, "pair": [50, 51], "loner": [60]}
     community = {item: name for item, name, _ in communities(user_vectors(rated(spark, baskets))).collect()}
     assert community.pop(99) in (0, 10, 20)
-    assert community == {**{item: item // 10 * 10 for item in range(30)}, 50: 50, 51: 50, 60: 60}
+    assert community == {**{item: item // 10 * 10 for item in range(30)}, 50: 50, 51: 50, 60: 60} | dict(zip(unsold, unsold))
 
 
 @pytest.mark.parametrize("width", [1_000, 26], ids=["exact", "folded"])
