@@ -7,15 +7,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cotally.errors import EmptyVocabularyError, RejectedLinesError
-from cotally.jobs import ingest, recommender, tweet_clusters
+from cotally.jobs import ingest, merges, recommender, tweet_clusters
 from cotally.jobs.links import write_manifest
 from cotally.jobs.words import write_common_words, write_corpus_counts
+from cotally.operators.words import stopword_table
 from cotally.plans import items, links, ratings, recommendations, tweets, vectors, words
 from cotally.session import build_session
-from cotally.sources.output import publish
+from cotally.sources.filesystem import FileSystem
+from cotally.sources.output import publish, require_inputs
+from cotally.sources.store import Store
+from cotally.sources.text_files import read_lines
 
+MERGES = {
+    "word-counts": merges.merge_word_counts,
+    "current-ratings": merges.merge_current_ratings,
+    "cooccurrence": merges.merge_cooccurrence,
+    "download-list": merges.merge_download_list,
+}
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`cotally.plans`, by name."""
     return {
         name: function
@@ -34,6 +45,21 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
         publish(spark, output, lambda folder: query(spark, data_dir).write.parquet(folder), job=name, inputs=[data_dir])
 
 
+def run_stream(spark: SparkSession, name: str, data_dir: str, folder: str) -> None:
+    """Take the files that have arrived since the last run into a named stream's folder."""
+    named_queries()[name](spark, data_dir, folder)
+
+
+def run_merge(spark: SparkSession, kind: str, delivery: str, store: str, stopword_file: str | None = None) -> None:
+    """Merge a Parquet delivery into a store. Its path names it, so the same path is merged only once."""
+    require_inputs(spark, delivery)
+    inputs = [spark.read.parquet(delivery)]
+    if kind == "word-counts":
+        lines = read_lines(spark, stopword_file) if stopword_file else spark.sql("SELECT '' AS line")
+        inputs.append(stopword_table(lines))
+    MERGES[kind](Store(spark, store), f"{kind} {FileSystem(spark, delivery).qualified(delivery)}", *inputs)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cotally", description="Word, rating, tweet and link jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -74,6 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--min-count", type=int, help="occurrences that a word needs (default 5)")
     command.add_argument("--seed", type=int, help="random seed (default 42)")
 
+    add("label-tweets", tweet_clusters.label_tweet_files, "model", "tweets", "output")
+
     command = add("link-manifest", write_manifest, "pages", "output")
     command.add_argument("--suffix", help="ending of the wanted links (default .csv.gz)")
 
@@ -82,6 +110,17 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--source-format", choices=ingest.SOURCE_FORMATS, help="default text")
         add_strict(command)
 
+    command = add("merge", run_merge)
+    command.add_argument("kind", choices=MERGES)
+    command.add_argument("delivery")
+    command.add_argument("store")
+    command.add_argument("--stopword-file", help="for word-counts")
+
+    command = add("stream", run_stream)
+    command.add_argument("name", choices=[name for name in named_queries() if name.startswith("stream_")])
+    command.add_argument("data_dir")
+    command.add_argument("folder")
+
     command = add("query", run_query)
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("data_dir")

@@ -12,6 +12,8 @@ from cotally.sources.scratch import materialize
 from cotally.sources.tables import save_table
 from cotally.sources.text_files import read_lines
 
+_ASSIGNMENT = ("text", "n_tokens", "vector", "cluster_id")
+
 _MODEL_TABLES = {
     "stopwords": "word string",
     "word_vectors": "word string, vector array<double>",
@@ -39,13 +41,23 @@ def cluster_tweets(
         texts = materialize(quarantine(parse_tweet_lines(read_raw_lines(spark, tweets)), folder))
         model = train(texts, stop_tokens(read_lines(spark, stopword_file)), k, dims, min_count, seed=seed)
         save_model(model, folder)
-        labelled = label(texts, model).select("text", "n_tokens", "vector", "cluster_id")
+        labelled = label(texts, model).select(*_ASSIGNMENT)
         mean_silhouette(save_table(labelled, f"{folder}/assignments")).write.parquet(f"{folder}/silhouette")
 
     settings = {"k": k, "dims": dims, "min_count": min_count, "seed": seed}
     publish(spark, output, write, job="cluster_tweets", inputs=[tweets, stopword_file], settings=settings)
 
 
+def label_tweet_files(spark: SparkSession, model: str, tweets: str, output: str) -> None:
+    """Label more tweet CSV files with the clusters of a saved model, without training again."""
+
+    def write(folder: str) -> None:
+        texts = quarantine(parse_tweet_lines(read_raw_lines(spark, tweets)), folder)
+        label(texts, load_model(spark, model)).select(*_ASSIGNMENT).write.parquet(f"{folder}/assignments")
+
+    publish(spark, output, write, job="label_tweets", inputs=[model, tweets])
+
+
 def save_model(model: TweetModel, folder: str) -> None:
     """Write the model as the Parquet tables ``stopwords``, ``word_vectors`` and ``centres``."""
     for name in _MODEL_TABLES:

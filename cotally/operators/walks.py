@@ -43,8 +43,8 @@ def top_items_by_walk(
     n_lanes = min(max(size_of(walkers).rows, 1), _MAX_LANES)
 
     own_lane = f"transform(sequence(0, {n_lanes - 1}), i -> double(i = lane)) AS p"
-    seated = lookup(rated, walkers, ["user_id"])
-    start = materialize(_add_up(seated.selectExpr("team", "item_id AS node", own_lane, "1D / n_items AS share"), n_lanes))
+    seeds = lookup(rated, walkers, ["user_id"]).selectExpr("team", "item_id AS node", own_lane, "1D / n_items AS share")
+    start = materialize(_add_up(seeds, n_lanes))
     reached = (
         graph.walk(start, n_lanes, steps)
         .selectExpr("team", "node AS item_id", "posexplode(p) AS (lane, score)")

@@ -1,4 +1,4 @@
-"""Queries that cluster document vectors and judge the clusters."""
+"""Queries that cluster document vectors and assess the clusters."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's size, spread and drift, to judge whether the given centres still fit."""
+    """Each cluster's size, spread and drift, to see whether the given centres still fit."""
     return clusters.summarize(read_table(spark, data_dir, "doc_vectors"), _centres(spark, data_dir), LEXICON_DIMS)
 
 

@@ -58,7 +58,10 @@ def materialize(df: DataFrame) -> DataFrame:
     checkpoint_folder(df.sparkSession)
     size = Observation()
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in df.schema)
-    measured = df.observe(size, F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS bytes"))
+    metrics = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS bytes")
+    # A checkpoint remembers how its columns were derived, and in self-joins the optimizer can infer broken
+    # filters from that. Columns that come out of a generator have no such history.
+    measured = df.selectExpr("inline(array(struct(*)))").observe(size, *metrics)
     if _estimate_has_run_away(measured):
         stored = save_table(measured, scratch_path(df.sparkSession, "table"))
     else:

@@ -27,8 +27,8 @@ PAGES = [
     '<a href="http://h/a.csv.gz">a</a> <a href="/about">x</a> <a href="https://h/d/b.csv.gz">b</a>',
     '<a href="https://h/d_b.csv.gz"> <!-- href="../c.csv.gz" --> <a href="http://h/a.csv.gz" href="http://h/a.csv.gz"',
     "<a href='http://h/single.csv.gz'> <a HREF=\"http://h/upper.csv.gz\"> <a href=\"http://h/v.csv.gz?v=2\">",
-    '<a href="http://h/wrapped\n.csv.gz"> <a href="open href="http://h/ü 1.csv.gz"> <a href=""> href="http://h/xcsv.gz"',
-    'href=".csv.gz" data-href="ftp://h/f.csv.gz" href="http://h/cut.csv.gz',
+    '<a href="http://h/wrapped\n.csv.gz"> <a href="open href="http://h/ü 1.csv.gz"> <a href="">',
+    'href="http://h/xcsv.gz" href=".csv.gz" data-href="ftp://h/f.csv.gz" href="http://h/cut.csv.gz',
     "",
     None,
 ]
@@ -93,8 +93,9 @@ def write_awkward_tables(folder) -> None:
             write_table(folder, table, _numbered((row, draw.choice([None, 0, 0, 1, 2, 3, 8])) for row in vectors))
 
     write_table(folder, "pages", _numbered(("http://h/", html) for html in PAGES))
+    sites = [f"http://h/{name}/" for name in "aaaabcdefgh"]
     fetches = [
-        (f"http://h/{draw.choice('aaaabcdefgh')}/", START + timedelta(hours=draw.randint(0, 2)), draw.randint(1, 3), html)
+        (draw.choice(sites), START + timedelta(hours=draw.randint(0, 2)), draw.randint(1, 3), html)
         for html in PAGES * 3
     ]
     write_table(folder, "crawled_pages", _numbered([*fetches, ("http://n/", START, 3, 'href="http://n/new.csv.gz"')]))

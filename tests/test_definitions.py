@@ -2,6 +2,7 @@
 
 import pytest
 
+from cotally.cli import named_queries
 from tests.definitions import DEFINITIONS
 from tests.support import TIGHT_LIMITS, assert_same_table, configured, data_dir, run_sql
 
@@ -19,3 +20,9 @@ def test_on_awkward_rows_with_the_plans_for_large_data(spark, awkward_dir, query
     with configured(spark, TIGHT_LIMITS):
         actual = query(spark, awkward_dir).toArrow()
     assert_same_table(actual, run_sql(DEFINITIONS[query], awkward_dir))
+
+
+@pytest.mark.parametrize("name", [name for name, query in named_queries().items() if query not in DEFINITIONS])
+def test_the_other_queries_return_complete_rows_on_sample_tables(spark, name):
+    rows = named_queries()[name](spark, data_dir("sf0.001")).collect()
+    assert rows and all(None not in tuple(row) for row in rows)

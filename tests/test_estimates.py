@@ -19,7 +19,7 @@ from tests.support import TIGHT_LIMITS, brute_silhouettes, configured, frame, ra
 @pytest.fixture(scope="module")
 def long_tailed_words():
     draw = np.random.default_rng(0)
-    return {corpus: [f"é{number}" for number in draw.zipf(1.15, size)] for corpus, size in (("a", 60_000), ("b", 9_000))}
+    return {name: [f"é{number}" for number in draw.zipf(1.15, size)] for name, size in (("a", 60_000), ("b", 9_000))}
 
 
 @pytest.fixture(scope="module")

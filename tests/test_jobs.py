@@ -6,8 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from cotally import cli
 from cotally.errors import EmptyVocabularyError, RejectedLinesError
 from cotally.jobs import ingest, recommender, words
-from cotally.jobs.tweet_clusters import cluster_tweets, load_model
-from cotally.operators.tweet_model import label
+from cotally.jobs.tweet_clusters import cluster_tweets
 from cotally.sources import text_files
 from cotally.sources.output import publish
 from tests.support import data_dir, lines_in, rows_of
@@ -109,7 +108,8 @@ def test_tweet_clusters_can_be_reproduced_from_the_saved_model(spark, file, out)
     assert assignments.count() == 20 and spark.read.parquet(f"{out}/rejected").count() == 1
     assert cluster_of[texts[0]] == cluster_of[texts[2]] and len(set(cluster_of.values())) == 3
     assert rows_of(spark.read.parquet(f"{out}/silhouette")) == [(20, 3, 1.0)]
-    again = label(assignments.select("text"), load_model(spark, str(out)))
+    cli.main(["label-tweets", str(out), tweets, f"{out}-later"])
+    again = spark.read.parquet(f"{out}-later/assignments")
     assert dict(again.select("text", "cluster_id").collect()) == cluster_of
 
 

@@ -13,6 +13,7 @@ from cotally.operators.groups import communities
 from cotally.operators.ratings import user_vectors
 from cotally.operators.segments import segment_users
 from cotally.operators.silhouette import mean_silhouette
+from cotally.plans.recommendations import rating_factor_model
 from cotally.plans.tweets import tweet_model_reuse
 from cotally.plans.vectors import choose_k_by_silhouette, kmeans_fit
 from tests.awkward import START
@@ -114,7 +115,8 @@ def test_communities_survive_a_bestseller_and_a_shared_account(spark, genre_bask
     baskets |= {"guest": [*range(30), *unsold] * 9, "pair": [50, 51], "loner": [60]}
     community = {item: name for item, name, _ in communities(user_vectors(rated(spark, baskets))).collect()}
     assert community.pop(99) in (0, 10, 20)
-    assert community == {**{item: item // 10 * 10 for item in range(30)}, 50: 50, 51: 50, 60: 60} | dict(zip(unsold, unsold))
+    assert [community.pop(item) for item in unsold] == list(unsold)
+    assert community == {**{item: item // 10 * 10 for item in range(30)}, 50: 50, 51: 50, 60: 60}
 
 
 @pytest.mark.parametrize("width", [1_000, 26], ids=["exact", "folded"])
@@ -141,6 +143,19 @@ def test_factors_predict_held_out_ratings_better_than_offsets_could(spark):
     assert [row.predicted for row in predictions if not row.known] == [model.mean]
 
 
+def test_factor_predictions_ignore_the_newest_ratings(spark, tmp_path):
+    history = [(f"u{n % 7}", n % 5, float(n % 4), None, 1) for n in range(20)]
+    predictions = []
+    for value in (1.0, 5.0):
+        newest = [(user, item, value, None, 2) for user, item in [("u0", 0), ("u0", 1), ("u0", 9), ("new", 1)]]
+        write_table(tmp_path / str(value), "ratings", history + newest)
+        rows = rows_of(rating_factor_model(spark, f"{tmp_path}/{value}", f"{tmp_path}/factors{value}"))
+        assert [row[:4] for row in rows] == [("new", 1, value, False), ("u0", 1, value, True), ("u0", 9, value, False)]
+        predictions.append([row[4] for row in rows])
+    assert predictions[0] == pytest.approx(predictions[1])
+    assert spark.read.parquet(f"{tmp_path}/factors1.0/users").count() == 7
+
+
 def test_the_saved_tweet_model_labels_exactly_the_last_week(spark, tmp_path):
     # Made-up tweets. Only the older ones train, so "fresh" stays unknown however often it occurs.
     latest, week = START + timedelta(days=30), timedelta(hours=168)

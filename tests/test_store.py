@@ -3,11 +3,12 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from cotally import cli
 from cotally.jobs import merges
 from cotally.jobs.merges import WORD_COUNTS
 from cotally.sources.store import Store
 from tests.awkward import START
-from tests.support import rows_of
+from tests.support import rows_of, write_table
 
 
 def one_count(spark, cnt="1L"):
@@ -34,6 +35,13 @@ def test_every_merge_skips_a_delivery_that_it_has_seen(spark, tmp_path):
     assert rows_of(merges.stored_matrix(store)) == [(1, 2, 1), (2, 1, 1)]
 
 
+def test_the_command_line_knows_a_delivery_by_its_path(spark, tmp_path):
+    write_table(tmp_path, "corpus_lines", [(0, "a", 1, "x x")])
+    for spelling in ("corpus_lines.parquet", "./corpus_lines.parquet/"):
+        cli.main(["merge", "word-counts", f"{tmp_path}/{spelling}", f"{tmp_path}/store"])
+    assert rows_of(Store(spark, f"{tmp_path}/store").read(WORD_COUNTS)) == [("a", "x", 2)]
+
+
 def test_a_failed_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.commit("first", merge={WORD_COUNTS: one_count(spark)})
