@@ -51,10 +51,10 @@ def communities(
     """``(item_id, community_id, n_items)``: items that share raters more often than chance would have it.
 
     This is label propagation that maximises modularity (Barber and Clark, 2009). Each item joins the
-    community whose links to it most exceed what their popularity alone predicts, which keeps a bestseller
-    from pulling everything together. All items move at once; in every other iteration they may only join
-    a heavier community, so neighbours cannot swap places forever. It ends when the items that want to
-    move hold less than ``tolerance`` of the weight.
+    community whose links to it most exceed what their popularity alone predicts. While the first groups
+    form, that excess is counted in standard deviations, or a bestseller would attract everything at once.
+    All items move together; in every other iteration they may only join a heavier community, so neighbours
+    cannot swap places forever. It ends when those that want to move hold under ``tolerance`` of the weight.
 
     A user with more than ``full_weight_items`` items counts proportionally less for each of their pairs,
     so that a shared account does not blur the genres.
@@ -68,27 +68,29 @@ def communities(
     total = labels.selectExpr("sum(weight)").first()[0]
 
     for iteration in range(max_iterations if total else 0):
-        may_move = "wanted_is_heavier" if iteration < 2 or iteration % 2 else "true"
+        forming = iteration < 2
+        may_move = "wanted_is_heavier" if forming or iteration % 2 else "true"
         labels = materialize(
-            _preferences(graph, labels, total).selectExpr(
+            _preferences(graph, labels, total, forming).selectExpr(
                 "item_id", "weight", f"if({may_move}, wanted, label) AS label", "wanted != label AS restless"
             )
         )
-        if iteration >= 2 and labels.selectExpr("sum(if(restless, weight, 0))").first()[0] < tolerance * total:
+        if not forming and labels.selectExpr("sum(if(restless, weight, 0))").first()[0] < tolerance * total:
             break
 
     items = vectors.select("item_id").distinct().join(labels, "item_id", "left")
     return _name_groups(items.selectExpr("item_id", "coalesce(label, item_id) AS label"), "community_id")
 
 
-def _preferences(graph: FactoredMatrix, labels: DataFrame, total: float) -> DataFrame:
+def _preferences(graph: FactoredMatrix, labels: DataFrame, total: float, standardised: bool) -> DataFrame:
     """For each item, the neighbouring community ``wanted`` in which it adds most to modularity."""
     masses = materialize(labels.groupBy("label").agg(F.expr("sum(weight) AS mass")))
     links = _links_to_communities(graph, labels)
     links = lookup(lookup(links, masses, ["label"]), masses, ["other_label"], prefix="other_")
     expected = f"weight * (other_mass - if(other_label = label, weight, 0)) / {total}D"
+    gain = f"(links - {expected}) / sqrt(1 + {expected})" if standardised else f"links - {expected}"
     # Compared at single precision, so that the order in which Spark added the weights does not decide ties.
-    choice = f"""max(struct(float(links - {expected}), other_label AS wanted,
+    choice = f"""max(struct(float({gain}), other_label AS wanted,
                             (float(other_mass), other_label) > (float(mass), label) AS wanted_is_heavier))"""
     best = links.groupBy("item_id", "weight", "label").agg(F.expr(f"{choice} AS choice"))
     return best.select("item_id", "weight", "label", "choice.wanted", "choice.wanted_is_heavier")

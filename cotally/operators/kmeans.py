@@ -223,7 +223,8 @@ def _fit_sample(sample: np.ndarray, weights: np.ndarray, k: int, random: np.rand
     chosen = [random.choice(len(sample), p=weights / weights.sum())]
     gap = sq_lengths(sample - sample[chosen[0]])
     while len(chosen) < k and gap.any():
-        contenders = random.choice(len(sample), _SEED_CONTENDERS, p=weights * gap / (weights @ gap))
+        # The remotest point always contends, or a tiny group far out would depend on a lucky draw.
+        contenders = [gap.argmax(), *random.choice(len(sample), _SEED_CONTENDERS, p=weights * gap / (weights @ gap))]
         costs = np.minimum(gap, rough_sq_distances(sample[contenders], sample)) @ weights
         chosen.append(contenders[costs.argmin()])
         gap = np.minimum(gap, sq_lengths(sample - sample[chosen[-1]]))
