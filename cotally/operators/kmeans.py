@@ -179,11 +179,14 @@ def _fit_all(
     sample, weights = _weighted_sample(points, seed)
     if not len(sample):
         return dict.fromkeys(ks, Clustering.empty(points.dims))
-    random = np.random.default_rng(seed)
+    random, distinct = np.random.default_rng(seed), np.unique(sample, axis=0)
     moving = {}
     for k in ks:
-        trials = [_fit_sample(sample, weights, k, random) for _ in range(_SEED_TRIALS)]
-        moving[k] = _fill_up(points, min(trials, key=lambda trial: trial.costs.sum()).centres, k)
+        if len(distinct) <= k:
+            moving[k] = _fill_up(points, distinct, k)
+        else:
+            trials = [_fit_sample(sample, weights, k, random) for _ in range(_SEED_TRIALS)]
+            moving[k] = min(trials, key=lambda trial: trial.costs.sum()).centres
 
     fits = {}
     for _ in range(max_iterations):
@@ -219,24 +222,27 @@ def _weighted_sample(points: Points, seed: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _fit_sample(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> Clustering:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd iterations on the weighted sample."""
-    chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    gap = sq_lengths(sample - sample[chosen[0]])
-    while len(chosen) < k and gap.any():
-        # The remotest point always contends, or a tiny group far out would depend on a lucky draw.
-        contenders = [gap.argmax(), *random.choice(len(sample), _SEED_CONTENDERS, p=weights * gap / (weights @ gap))]
-        costs = np.minimum(gap, rough_sq_distances(sample[contenders], sample)) @ weights
-        chosen.append(contenders[costs.argmin()])
-        gap = np.minimum(gap, sq_lengths(sample - sample[chosen[-1]]))
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd iterations on the weighted sample.
 
-    centres = sample[chosen]
-    for _ in range(_SEED_ITERATIONS):
+    The centres move to their means after every pick, and the remotest point always contends. Otherwise a
+    second centre in a large group would win over a tiny group far out.
+    """
+
+    def cluster(centres: np.ndarray) -> Clustering:
         winner, sq_distance = nearest(sample, centres)
         membership = (winner == np.arange(len(centres))[:, None]) * weights
-        trial = Clustering(centres, membership.sum(axis=1), membership @ sample, membership @ sq_distance)
+        return Clustering(centres, membership.sum(axis=1), membership @ sample, membership @ sq_distance)
+
+    trial = cluster(sample[:1])
+    while len(trial.centres) < k:
+        gap = nearest(sample, trial.means)[1]
+        contenders = [gap.argmax(), *random.choice(len(sample), _SEED_CONTENDERS, p=weights * gap / (weights @ gap))]
+        costs = np.minimum(gap, rough_sq_distances(sample[contenders], sample)) @ weights
+        trial = cluster(np.vstack([trial.means, sample[contenders[costs.argmin()]]]))
+    for _ in range(_SEED_ITERATIONS):
         if _has_settled(trial, 1e-4):
             break
-        centres = trial.means
+        trial = cluster(trial.means)
     return trial
 
 
