@@ -32,6 +32,9 @@ PAIR_BLOCK = Limit("spark.cotally.pairBlock", 512)
 # Rows of one key that a lookup join leaves in one task.
 KEY_ROWS = Limit("spark.cotally.keyRows", 1_000_000)
 
+# Edges of a graph that one task contracts on its own.
+SHARE_EDGES = Limit("spark.cotally.shareEdges", 100_000)
+
 # Ratings and matrix cells that meet in one scoring tile.
 TILE_RATINGS = Limit("spark.cotally.tileRatings", 500_000)
 TILE_CELLS = Limit("spark.cotally.tileCells", 2_000_000)

@@ -1,48 +1,26 @@
 """Groups of items in the co-occurrence graph: connected components and communities."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import FactoredMatrix, factored_cooccurrence, row_sums, with_item_values
+from cotally.operators.graph import connected_components
 from cotally.operators.joins import fan_out, lookup
 from cotally.operators.ratings import basket_sizes
 from cotally.sources.scratch import materialize, size_of
 
-# Arrow batches, of 10,000 edges by default, that a task contracts together.
-_BATCHES_PER_CONTRACTION = 100
-
 
 def components(vectors: DataFrame) -> DataFrame:
     """``(item_id, component_id, n_items)``; a component is named after its smallest item.
 
     Linking every item of a basket to the basket's smallest connects the same items as linking all pairs,
-    with one edge per rating. The graph is then contracted until no edge is left: every share of the
-    edges finds its own components, and each node merges into the leader that a fresh hash ranks first among
-    those it was grouped with. That is at least as fast as randomised contraction (Boegeholz, Brand and
-    Todor, 2020), so chains of any length take a logarithmic number of ever smaller iterations.
+    with one edge per rating.
     """
     vectors = materialize(vectors)
     anchors = vectors.groupBy("user_id").agg(F.expr("min(item_id) AS other_item_id"))
-    edges = _distinct_edges(lookup(vectors, anchors, ["user_id"]), "item_id", "other_item_id")
-    merges = []
-    while size_of(edges).rows:
-        draws = (f"xxhash64({len(merges)}, {end}item_id) AS {end}draw" for end in ("", "other_"))
-        drawn = edges.selectExpr("*", *draws)
-        offers = drawn.mapInArrow(_local_leaders, drawn.selectExpr("item_id", "item_id AS label", "draw").schema)
-        merges.append(materialize(offers.groupBy("item_id").agg(F.expr("min_by(label, draw) AS label"))))
-        edges = _distinct_edges(with_item_values(edges, merges[-1]), "label", "other_label")
-
-    labels = vectors.select("item_id").distinct().selectExpr("item_id", "item_id AS label")
-    for leaders in merges:
-        step = lookup(labels.withColumnRenamed("label", "next_item_id"), leaders, ["next_item_id"], "left", "next_")
-        labels = step.selectExpr("item_id", "coalesce(next_label, next_item_id) AS label")
-    return _name_groups(labels, "component_id")
+    linked = connected_components(lookup(vectors, anchors, ["user_id"]).select("item_id", "other_item_id"))
+    items = vectors.select("item_id").distinct().join(linked.toDF("item_id", "label"), "item_id", "left")
+    return _name_groups(items.selectExpr("item_id", "coalesce(label, item_id) AS label"), "component_id")
 
 
 def communities(
@@ -115,33 +93,6 @@ def _links_to_communities(graph: FactoredMatrix, labels: DataFrame) -> DataFrame
     return add_up(listed.union(through_hubs.selectExpr(*key, "say * (other_say - if(other_label = label, say, 0))")))
 
 
-def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a bounded share of the edges, the node with the lowest draw that they connect it to."""
-    batches = iter(batches)
-    while share := list(islice(batches, _BATCHES_PER_CONTRACTION)):
-        ends = pa.concat_arrays([batch[end] for end in ("item_id", "other_item_id") for batch in share])
-        draws = np.concatenate([batch[end] for end in ("draw", "other_draw") for batch in share])
-        by_draw = np.argsort(draws)
-        nodes = ends.take(by_draw).unique()
-        node_no = pc.index_in(ends, nodes).to_numpy()
-        node_draws = np.empty(len(nodes), np.int64)
-        node_draws[node_no] = draws
-
-        leader = np.arange(len(nodes))
-        one, other = np.split(node_no, 2)
-        while (one != other).any():
-            np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-            one, other = leader[one], leader[other]
-        yield pa.record_batch({"item_id": nodes, "label": nodes.take(leader), "draw": node_draws[leader]})
-
-
-def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = (f"least({one}, {other}) AS item_id", f"greatest({one}, {other}) AS other_item_id")
-    return materialize(rows.where(f"{one} != {other}").selectExpr(*ends).distinct())
-
-
 def _name_groups(labels: DataFrame, id_column: str) -> DataFrame:
     labels = materialize(labels)
     groups = labels.groupBy("label").agg(F.expr(f"min(item_id) AS {id_column}"), F.expr("count(*) AS n_items"))

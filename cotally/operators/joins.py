@@ -40,10 +40,34 @@ def lookup(
     renamed = table.toDF(*(prefix + name for name in table.columns))
     if is_small(table):
         return rows.join(F.broadcast(renamed), keys, how)
-    # Their place in the checkpoint tells equal rows apart, so that they too can be divided among blocks.
-    numbered = materialize(rows).withColumn("lookup_row", F.monotonically_increasing_id())
-    hot = hot_keys(numbered.select(*keys, "lookup_row"), keys, limits.KEY_ROWS.of(rows.sparkSession))
-    return _join_in_blocks(numbered, renamed, keys, how, hot).drop("lookup_row")
+    return salted_lookup(rows, renamed, keys, frequent_keys(rows, keys), how)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame | None, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per key by a shuffle that divides the ``hot`` keys among tasks.
+
+    Neither side is stored. The salt is the task that a row comes from, which is the same on every retry
+    and also separates rows that are equal in all columns.
+    """
+    if hot is None:
+        return rows.join(table.hint("merge"), keys, how)
+    salt = F.expr("int(pmod(spark_partition_id(), coalesce(n_blocks, 1)))")
+    salted, copied = _with_block(rows, hot, keys, "salt", salt), copy_to_blocks(table, hot, keys, "salt")
+    return salted.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hot keys of ``rows`` for :func:`salted_lookup`, from one pass over the key columns alone."""
+    numbered = rows.select(*keys, F.monotonically_increasing_id().alias("row_no"))
+    return hot_keys(numbered, keys, limits.KEY_ROWS.of(rows.sparkSession))
+
+
+def counted_keys(counts: DataFrame, keys: list[str], n_rows: str) -> DataFrame | None:
+    """The hot keys for :func:`salted_lookup`, where a table already has each key's number of rows."""
+    n_blocks = f"ceil({n_rows} / {limits.KEY_ROWS.of(counts.sparkSession)}) AS n_blocks"
+    return _with_several_blocks(counts.selectExpr(*keys, n_blocks))
 
 
 def fan_out(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,13 +86,8 @@ def hot_keys(rows: DataFrame, keys: list[str], block: int) -> DataFrame | None:
     result; a key of twice the block size goes unnoticed less than once in 100,000 times.
     """
     share = min(_PROBES_PER_BLOCK / block, 1.0)
-    hot = materialize(
-        rows.where(hash_fraction(*rows.columns) < share)
-        .groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {min(_PROBES_PER_BLOCK, block)}) AS n_blocks"))
-        .where("n_blocks > 1")
-    )
-    return broadcast_if_small(hot) if size_of(hot).rows else None
+    probes = rows.where(hash_fraction(*rows.columns) < share).groupBy(*keys)
+    return _with_several_blocks(probes.agg(F.expr(f"ceil(count(*) / {min(_PROBES_PER_BLOCK, block)}) AS n_blocks")))
 
 
 def split_join(
@@ -81,8 +100,20 @@ def split_join(
     read twice. Only an inner join cuts the right side, since the others must see it whole.
     """
     block = block or limits.PAIR_BLOCK.of(left.sparkSession)
+    hot_left = hot_keys(left, keys, block)
     hot_right = hot_keys(right, keys, block) if how == "inner" else None
-    return _join_in_blocks(left, right, keys, how, hot_keys(left, keys, block), hot_right)
+    blocks = []
+    if hot_left is not None:
+        blocks.append("left_block")
+        left = cut_into_blocks(left, hot_left, keys, "left_block")
+        right = copy_to_blocks(right, hot_left, keys, "left_block")
+    if hot_right is not None:
+        blocks.append("right_block")
+        right = cut_into_blocks(right, hot_right, keys, "right_block")
+        left = copy_to_blocks(left, hot_right, keys, "right_block")
+    # A fixed task count keeps Spark from merging partitions that are small now but grow in the join.
+    spread_out = left.repartition(task_count(left.sparkSession), *keys, *blocks)
+    return spread_out.join(right.hint("merge"), keys + blocks, how).drop(*blocks)
 
 
 def cut_into_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -95,27 +126,10 @@ def copy_to_blocks(rows: DataFrame, hot: DataFrame, keys: list[str], name: str)
     return _with_block(rows, hot, keys, name, every_block("coalesce(n_blocks, 1)"))
 
 
-def _with_block(rows: DataFrame, hot: DataFrame, keys: list[str], name: str, block: Column) -> DataFrame:
-    return rows.join(hot, keys, "left").select(*rows.columns, block.alias(name))
+def _with_several_blocks(keys: DataFrame) -> DataFrame | None:
+    hot = materialize(keys.where("n_blocks > 1"))
+    return broadcast_if_small(hot) if size_of(hot).rows else None
 
 
-def _join_in_blocks(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    how: str,
-    hot_left: DataFrame | None,
-    hot_right: DataFrame | None = None,
-) -> DataFrame:
-    blocks = []
-    if hot_left is not None:
-        blocks.append("left_block")
-        left = cut_into_blocks(left, hot_left, keys, "left_block")
-        right = copy_to_blocks(right, hot_left, keys, "left_block")
-    if hot_right is not None:
-        blocks.append("right_block")
-        right = cut_into_blocks(right, hot_right, keys, "right_block")
-        left = copy_to_blocks(left, hot_right, keys, "right_block")
-    # A fixed task count keeps Spark from merging partitions that are small now but grow in the join.
-    spread_out = left.repartition(task_count(left.sparkSession), *keys, *blocks)
-    return spread_out.join(right.hint("merge"), keys + blocks, how).drop(*blocks)
+def _with_block(rows: DataFrame, hot: DataFrame, keys: list[str], name: str, block: Column) -> DataFrame:
+    return rows.join(hot, keys, "left").select(*rows.columns, block.alias(name))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from cotally.functions.columns import quoted
 from cotally.sources.filesystem import FileSystem
 from cotally.sources.tables import save_table
 
@@ -57,7 +58,7 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     checkpoint_folder(df.sparkSession)
     size = Observation()
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in df.schema)
+    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
     metrics = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS bytes")
     # A checkpoint remembers how its columns were derived, and in self-joins the optimizer can infer broken
     # filters from that. Columns that come out of a generator have no such history.
@@ -94,7 +95,7 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         return f"8 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
-        return " + ".join(["8", *(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)])
+        return " + ".join(["8", *(_bytes_sql(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)])
     if isinstance(data_type, ArrayType):
         element = _bytes_sql("element", data_type.elementType)
         if element == "8":

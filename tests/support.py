@@ -22,6 +22,7 @@ TIGHT_LIMITS = {
     limits.INLINE_WORDS.key: 1,
     limits.PAIR_BLOCK.key: 3,
     limits.KEY_ROWS.key: 8,
+    limits.SHARE_EDGES.key: 10,
     limits.TILE_RATINGS.key: 40,
     limits.TILE_CELLS.key: 150,
     limits.VECTOR_BLOCK.key: 3,
