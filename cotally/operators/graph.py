@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     those it was grouped with. That is at least as fast as randomised contraction (Boegeholz, Brand and Todor,
     2020), so chains of any length take a logarithmic number of ever smaller iterations.
     """
-    edges = _distinct_edges(edges.toDF("node", "other_node"), "node", "other_node")
+    edges = materialize(_distinct_edges(edges.toDF("node", "other_node"), "node", "other_node"))
     merges = []
     while size_of(edges).rows:
         shares = edges.coalesce(math.ceil(size_of(edges).rows / limits.SHARE_EDGES.of(edges.sparkSession)))
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = drawn.mapInArrow(_local_leaders, drawn.selectExpr("node", "node AS label", "draw").schema)
         merges.append(materialize(offers.groupBy("node").agg(F.expr("min_by(label, draw) AS label"))))
         merged = lookup(lookup(edges, merges[-1], ["node"]), merges[-1], ["other_node"], prefix="other_")
-        edges = _distinct_edges(merged, "label", "other_label")
+        edges = materialize(_distinct_edges(merged, "label", "other_label"), as_table=len(merges) % 2 == 0)
     if not merges:
         return edges.toDF("node", "component")
 
@@ -71,4 +71,4 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     ends = (f"least({one}, {other}) AS node", f"greatest({one}, {other}) AS other_node")
-    return materialize(rows.where(f"{one} != {other}").selectExpr(*ends).distinct())
+    return rows.where(f"{one} != {other}").selectExpr(*ends).distinct()

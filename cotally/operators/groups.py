@@ -51,7 +51,8 @@ def communities(
         labels = materialize(
             _preferences(graph, labels, total, forming).selectExpr(
                 "item_id", "weight", f"if({may_move}, wanted, label) AS label", "wanted != label AS restless"
-            )
+            ),
+            as_table=iteration % 2 == 1,
         )
         if not forming and labels.selectExpr("sum(if(restless, weight, 0))").first()[0] < tolerance * total:
             break

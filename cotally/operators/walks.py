@@ -104,7 +104,7 @@ class _Graph:
         state = start
         for step in range(steps):
             if step and (self._has_hubs or step % _STEPS_PER_CHECKPOINT == 0):
-                state = materialize(state)
+                state = materialize(state, as_table=self._has_hubs and step % _STEPS_PER_CHECKPOINT == 0)
             arrivals = self._edges.carry(state).union(restart)
             if self._has_hubs:
                 arrivals = arrivals.union(self._out_of_hubs.carry(_add_up(self._into_hubs.carry(state), n_lanes)))

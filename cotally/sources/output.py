@@ -46,6 +46,7 @@ def publish(
 
     parent = files.qualified(output).rpartition("/")[0]
     staging = f"{parent}/.staging-{uuid.uuid4().hex}"
+    files.make_temporary(staging)
     try:
         write(f"{staging}/output")
         files.write_text(f"{staging}/output/{RECEIPT}", receipt)

@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 from typing import NamedTuple
@@ -23,23 +22,27 @@ class Size(NamedTuple):
 
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+# The checkpoint folders made here, each with the setting that it was made under.
+_OWN_FOLDERS: dict[str, str | None] = {}
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """A folder of this application's own under ``spark.checkpoint.dir``, which is removed when it ends.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
     shared, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if shared is not None:
-        if not _lies_in(spark, in_use, shared):
-            context.setCheckpointDir(shared)
-    elif in_use is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cotally-"))
-    return context.getCheckpointDir()
+    if in_use is not None and (shared is None or _OWN_FOLDERS.get(in_use) == shared):
+        return in_use
+    if shared is None and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    parent = shared or tempfile.mkdtemp(prefix="cotally-")
+    context.setCheckpointDir(parent)
+    folder = context.getCheckpointDir()
+    FileSystem(spark, folder).make_temporary(folder if shared else parent)
+    _OWN_FOLDERS[folder] = shared
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -49,10 +52,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, measuring it on the way for :func:`size_of`.
 
-    A frame that this function returned earlier comes back as it is.
+    A frame that this function returned earlier comes back as it is. A loop that joins its result to itself must
+    ask for a written table every few iterations: a checkpoint inherits the optimizer's size estimate, and a join
+    multiplies those of its sides, so the number would grow until planning never ends.
     """
     if df in _MATERIALIZED:
         return df
@@ -63,7 +68,7 @@ def materialize(df: DataFrame) -> DataFrame:
     # A checkpoint remembers how its columns were derived, and in self-joins the optimizer can infer broken
     # filters from that. Columns that come out of a generator have no such history.
     measured = df.selectExpr("inline(array(struct(*)))").observe(size, *metrics)
-    if _estimate_has_run_away(measured):
+    if as_table:
         stored = save_table(measured, scratch_path(df.sparkSession, "table"))
     else:
         stored = measured.checkpoint()
@@ -76,20 +81,6 @@ def size_of(materialized: DataFrame) -> Size:
     return _MATERIALIZED[materialized]
 
 
-def _lies_in(spark: SparkSession, folder: str | None, parent: str) -> bool:
-    return folder is not None and folder.rpartition("/")[0] == FileSystem(spark, parent).qualified(parent)
-
-
-def _estimate_has_run_away(df: DataFrame) -> bool:
-    """Whether the optimizer's size estimate has a thousand digits. Only a written table resets it.
-
-    A checkpoint inherits the estimate, and a join multiplies those of its sides. In a loop that joins a
-    result to itself, the number's length thus grows exponentially, until planning never ends.
-    """
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().simpleString()
-    return re.search(r"E\+\d{4}", estimate) is not None
-
-
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes: an eight-byte slot plus whatever varies in length."""
     if isinstance(data_type, (StringType, BinaryType)):
