@@ -9,7 +9,7 @@ sequence ends at any position, so a position that once led nowhere is never trie
 import math
 from array import array
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from operator import add
 
 import ahocorasick
@@ -31,7 +31,7 @@ class BacktrackingEncoder:
     def __init__(self, model: PieceModel):
         numbered = list(enumerate(zip(model.surfaces, model.kinds)))
         normal = {surface.decode(): number for number, (surface, kind) in numbered if kind == NORMAL}
-        self._scores = {piece: model.scores[number] for piece, number in normal.items()}
+        scores = {piece: model.scores[number] for piece, number in normal.items()}
         self._ids = {piece: array("i", [number]).tobytes() for piece, number in normal.items()}
         self._byte_ids = {surface[0]: number for number, (surface, kind) in numbered if kind == BYTE}
 
@@ -41,7 +41,7 @@ class BacktrackingEncoder:
             prefixes = (piece[:length] for length in range(len(piece) - 1, 1, -1))
             self._next_shorter[piece] = next((prefix for prefix in prefixes if prefix in normal), piece[0])
         self._matcher.make_automaton()
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
+        self._compatible = lru_cache(_CACHED_PAIRS)(partial(_stay_apart, scores))
         self._known: dict[str, bytes] = {}
 
     def encode_all(self, stretches: Sequence[str]) -> list[bytes]:
@@ -81,19 +81,20 @@ class BacktrackingEncoder:
     def _spelled_out(self, character: str) -> bytes:
         return array("i", [self._byte_ids[byte] for byte in character.encode()]).tobytes()
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces gives those two. The first piece follows the empty one."""
-        symbols, score, n_left = list(left + right), self._scores.get, len(left)
-        gains = [score(pair, _NEVER) for pair in map(add, symbols, symbols[1:])] + [_NEVER]
-        while (best := max(gains)) > _NEVER:
-            place = gains.index(best)
-            if place + 1 == n_left:
-                return False
-            n_left -= place < n_left
-            merged = symbols[place] = symbols[place] + symbols.pop(place + 1)
-            del gains[place]
-            if place:
-                gains[place - 1] = score(symbols[place - 1] + merged, _NEVER)
-            if place + 1 < len(symbols):
-                gains[place] = score(merged + symbols[place + 1], _NEVER)
-        return n_left <= 1 and len(symbols) == n_left + 1
+
+def _stay_apart(scores: dict[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces gives those two. The first piece follows the empty one."""
+    symbols, score, n_left = list(left + right), scores.get, len(left)
+    gains = [score(pair, _NEVER) for pair in map(add, symbols, symbols[1:])] + [_NEVER]
+    while (best := max(gains)) > _NEVER:
+        place = gains.index(best)
+        if place + 1 == n_left:
+            return False
+        n_left -= place < n_left
+        merged = symbols[place] = symbols[place] + symbols.pop(place + 1)
+        del gains[place]
+        if place:
+            gains[place - 1] = score(symbols[place - 1] + merged, _NEVER)
+        if place + 1 < len(symbols):
+            gains[place] = score(merged + symbols[place + 1], _NEVER)
+    return n_left <= 1 and len(symbols) == n_left + 1

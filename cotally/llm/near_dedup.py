@@ -88,7 +88,7 @@ class Search:
 
 
 def near_copy_groups(docs: DataFrame, search: Search = Search()) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` per row; a component is named after its smallest id, which is kept."""
+    """``(doc_id, n_shingles, component_id, kept)`` per row; a component keeps its smallest id and is named after it."""
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     sketches = materialize(_sketches(texts, search))
     same_for_all = (F.first(name).alias(name) for name in ("n_shingles", "sketch", "roots"))
@@ -185,7 +185,7 @@ def _leaves(members: DataFrame, search: Search) -> DataFrame:
     for depth in range(1, search.max_depth + 1):
         nodes = materialize(_mixed_nodes(members))
         level = lookup(members, nodes, ["node"])
-        level = materialize(level) if size_of(nodes).rows else level.limit(0)
+        level = materialize(level, as_table=depth % 4 == 0) if size_of(nodes).rows else level.limit(0)
         is_large = (F.col("probe_weight") > search.node_size) & (depth < search.max_depth)
         leaves.append(level.where(~is_large))
         if not nodes.where(is_large).count():
@@ -231,4 +231,4 @@ def _confirm(groups: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     likely, _ = BloomFilter.of_all(wanted, F.xxhash64("doc_id")).split(texts, F.xxhash64("doc_id"))
     fetched = salted_lookup(wanted, likely, ["doc_id"], frequent_keys(wanted, ["doc_id"]))
     in_groups = fetched.repartition(task_count(texts.sparkSession), "group_no").sortWithinPartitions("group_no")
-    return materialize(map_batches(in_groups, compare, "label bigint, other_label bigint"))
+    return materialize(map_batches(in_groups, compare, "label bigint, other_label bigint"), as_table=True)

@@ -5,114 +5,109 @@ gap. Its distinct stretches are encoded by backtracking (:mod:`.backtracking`),
 with array operations. Nothing is shuffled, and texts of any length are encoded whole.
 
 Every row gives one row, and an empty table an empty one. Null text is empty text, and null ids are no ids. Other
-columns pass through, except that one with the name of the output is replaced.
+columns pass through, except that ``text`` and ``ids`` are replaced.
 """
 
 import re
 from collections.abc import Callable
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from cotally.functions.columns import quoted
 from cotally.llm.backtracking import BacktrackingEncoder
 from cotally.llm.batches import Batches, map_batches, readable
 from cotally.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_SIGN, PieceModel
 
+_Conversion = Callable[[pa.Array], list[pa.Array]]
+
 _ID = np.dtype("<i4")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def encode(
-    docs: DataFrame,
-    model: PieceModel,
-    text: str = "text",
-    output: str = "ids",
-    *,
-    begin_and_end: bool = True,
-    packed: bool = False,
+    docs: DataFrame, model: PieceModel, *, begin_and_end: bool = True, packed: bool = False, round_trip: bool = False
 ) -> DataFrame:
-    """Replace ``text`` by its ids: an array, or if ``packed`` the bytes of little-endian 32-bit integers."""
+    """Replace ``text`` by ``ids``: an array, or if ``packed`` the bytes of little-endian 32-bit integers.
+
+    ``round_trip`` also adds the ``text`` that :func:`decode` would, while the ids are still in the task.
+    """
     prefix = " " if model.dummy_prefix else ""
 
-    def start() -> Callable[[pa.Array], pa.Array]:
-        encoder, is_gap = BacktrackingEncoder(model), _gaps(model)
+    def start() -> _Conversion:
+        encoder, is_gap, text_of = BacktrackingEncoder(model), _gaps(model), _decoder(model)
 
-        def convert(texts: pa.Array) -> pa.Array:
+        def convert(texts: pa.Array) -> list[pa.Array]:
             marked = [(text and prefix + text.replace(SPACE_SIGN, " ")).encode() for text in texts.to_pylist()]
             ids, bounds = _encode_batch(marked, encoder, is_gap)
             if begin_and_end:
                 ids = np.insert(ids, np.repeat(bounds, 2)[1:-1], np.tile([model.begin_id, model.end_id], len(texts)))
                 bounds = bounds + 2 * np.arange(len(bounds))
             if packed:
-                return _cut(ids, bounds * _ID.itemsize).cast(pa.binary())
-            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+                encoded = _cut(ids, bounds * _ID.itemsize).cast(pa.binary())
+            else:
+                encoded = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
+            return [encoded, pa.array(map(text_of, np.split(ids, bounds[1:-1])))] if round_trip else [encoded]
 
         return convert
 
-    return _convert(docs, text, readable(text), output, BinaryType() if packed else ArrayType(IntegerType()), start)
+    outputs = StructType().add("ids", BinaryType() if packed else ArrayType(IntegerType()))
+    return _convert(docs, readable("text"), start, outputs.add("text", "string") if round_trip else outputs)
 
 
-def decode(rows: DataFrame, model: PieceModel, ids: str = "ids", output: str = "text") -> DataFrame:
-    """Add the text of ``ids``, packed or not.
+def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``text`` of ``ids``, packed or not.
 
     Control ids give nothing, and each byte that is not part of a character gives U+FFFD. Null ids in an array are
     skipped, and an id outside the vocabulary is an error.
     """
-    packed = rows.select(ids).schema[0].dataType == BinaryType()
-
-    def start() -> Callable[[pa.Array], pa.Array]:
-        surfaces, kinds = pa.array(model.surfaces, pa.large_binary()), np.array(model.kinds, np.int8)
-
-        def text_of(numbers: np.ndarray) -> str:
-            spelled = _joined(surfaces.take(numbers))[0].to_pybytes()
-            if not spelled:
-                return ""
-            kind = kinds.take(numbers)
-            # Bytes make up a character only within one run of byte pieces.
-            if ((kind[:-2] == BYTE) & (kind[1:-1] == CONTROL)).any():
-                runs = groupby(numbers.tolist(), lambda number: kinds[number] == CONTROL)
-                text = "".join(_characters(b"".join(model.surfaces[number] for number in run)) for _, run in runs)
-            else:
-                text = _characters(spelled)
-            starts_with_piece = kind[np.argmax(kind != CONTROL)] == NORMAL
-            return text.removeprefix(" ") if model.dummy_prefix and starts_with_piece else text
+    packed = rows.schema["ids"].dataType == BinaryType()
 
-        def numbers_in(value: pa.Scalar) -> np.ndarray:
-            if not value.is_valid:
-                return np.empty(0, _ID)
-            return np.frombuffer(value.as_buffer(), _ID) if packed else value.values.drop_null().to_numpy()
+    def numbers_in(value: pa.Scalar) -> np.ndarray:
+        if not value.is_valid:
+            return np.empty(0, _ID)
+        return np.frombuffer(value.as_buffer(), _ID) if packed else value.values.drop_null().to_numpy()
 
-        return lambda values: pa.array([text_of(numbers_in(value)) for value in values], pa.string())
+    def start() -> _Conversion:
+        text_of = _decoder(model)
+        return lambda values: [pa.array([text_of(numbers_in(value)) for value in values], pa.string())]
 
-    return _convert(rows, output, F.col(ids), output, StringType(), start)
+    return _convert(rows, F.col("ids"), start, StructType().add("text", "string"))
 
 
-def _convert(
-    rows: DataFrame,
-    replaced: str,
-    source: Column,
-    output: str,
-    result: DataType,
-    start: Callable[[], Callable[[pa.Array], pa.Array]],
-) -> DataFrame:
-    """Compute ``output`` from ``source`` with the function that ``start`` sets up once in each task."""
-    others = rows.drop(replaced, output)
+def _convert(rows: DataFrame, source: Column, start: Callable[[], _Conversion], outputs: StructType) -> DataFrame:
+    """Replace ``text`` by the ``outputs``, made from ``source`` by a function that each task sets up once."""
+    others = rows.drop("text", *outputs.names)
     # Spark cannot hand every name to Python, so the columns travel under their numbers.
     numbered = rows.select(*map(quoted, others.columns), source).toDF(*map(str, range(len(others.columns) + 1)))
+    schema = StructType([*numbered.schema[:-1], *outputs])
 
     def work(batches: Batches) -> Batches:
         convert = None
         for batch in batches:
             convert = convert or start()
-            yield pa.record_batch([*batch.columns[:-1], convert(batch.columns[-1])], batch.schema.names)
+            yield pa.record_batch([*batch.columns[:-1], *convert(batch.columns[-1])], schema.names)
+
+    return map_batches(numbered, work, schema).toDF(*others.columns, *outputs.names)
+
+
+def _decoder(model: PieceModel) -> Callable[[np.ndarray], str]:
+    surfaces, kinds = pa.array(model.surfaces, pa.large_binary()), np.array(model.kinds, np.int8)
+
+    def text_of(ids: np.ndarray) -> str:
+        if not len(ids):
+            return ""
+        kind = kinds.take(ids)
+        # Bytes make up a character only within one run of byte pieces.
+        breaks = np.flatnonzero((kind[:-2] == BYTE) & (kind[1:-1] == CONTROL)) + 1
+        text = "".join(_characters(_joined(surfaces.take(run))[0].to_pybytes()) for run in np.split(ids, breaks))
+        starts_with_piece = kind[np.argmax(kind != CONTROL)] == NORMAL
+        return text.removeprefix(" ") if model.dummy_prefix and starts_with_piece else text
 
-    schema = StructType([*numbered.schema[:-1], StructField(numbered.columns[-1], result)])
-    return map_batches(numbered, work, schema).toDF(*others.columns, output)
+    return text_of
 
 
 def _gaps(model: PieceModel) -> np.ndarray:

@@ -76,7 +76,7 @@ def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Every document's number of token ids, with digests of those ids and of the text that they decode to."""
     model = piece_model(spark, tokenizer_dir)
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return pieces.decode(pieces.encode(docs, model, packed=True), model).selectExpr(
+    return pieces.encode(docs, model, packed=True, round_trip=True).selectExpr(
         "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 
