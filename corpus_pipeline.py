@@ -37,12 +37,11 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null text is empty text, which has just the begin and the end id.
     """
-    model = plans.piece_model(spark)
     checksum = F.xxhash64(F.coalesce("text", F.lit("")))
-    encoded = pieces.encode(docs.select("doc_id", "source", "text", checksum.alias("checksum")), model)
-    lossless = (checksum == F.col("checksum")).alias("lossless")
+    texts = docs.select("doc_id", "source", "text", checksum.alias("checksum"))
+    encoded = pieces.encode(texts, plans.piece_model(spark), round_trip=True)
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return pieces.decode(encoded, model).select("doc_id", "source", "ids", n_tokens, lossless)
+    return encoded.select("doc_id", "source", "ids", n_tokens, (checksum == F.col("checksum")).alias("lossless"))
 
 
 STAGES = [
