@@ -1,4 +1,4 @@
-"""Errors that a job raises about its input."""
+"""Errors that a job raises about its input, and warnings about its result."""
 
 
 class RejectedLinesError(ValueError):
@@ -7,3 +7,11 @@ class RejectedLinesError(ValueError):
 
 class EmptyVocabularyError(ValueError):
     """No word occurs often enough to learn a vector for it."""
+
+
+class NotConvergedWarning(UserWarning):
+    """An iterative fit reached its limit of iterations while it was still changing."""
+
+
+class LateRowsWarning(UserWarning):
+    """A stream set rows aside because their batch had been closed."""

@@ -8,7 +8,6 @@ from cotally.operators.silhouette import mean_silhouette
 from cotally.operators.tweet_model import TweetModel, label, train
 from cotally.operators.tweets import stop_tokens
 from cotally.sources.output import publish, require_inputs
-from cotally.sources.scratch import materialize
 from cotally.sources.tables import save_table
 from cotally.sources.text_files import read_lines
 
@@ -30,21 +29,25 @@ def cluster_tweets(
     dims: int = 100,
     min_count: int = 5,
     seed: int = 42,
+    max_iterations: int = 50,
+    text_field: int = 6,
 ) -> None:
     """Learn word vectors from headerless tweet CSV files and group the tweets into ``k`` clusters.
 
-    The text is the sixth field, and the stopword file has one word per line. ``output`` gets the tables
+    ``text_field`` counts from 1, and the stopword file has one word per line. ``output`` gets the tables
     ``assignments``, ``silhouette`` and ``rejected``, and those of the model for :func:`load_model`.
     """
 
     def write(folder: str) -> None:
-        texts = materialize(quarantine(parse_tweet_lines(read_raw_lines(spark, tweets)), folder))
-        model = train(texts, stop_tokens(read_lines(spark, stopword_file)), k, dims, min_count, seed=seed)
+        texts = quarantine(parse_tweet_lines(read_raw_lines(spark, tweets), text_field - 1), folder).select("text")
+        stopwords = stop_tokens(read_lines(spark, stopword_file))
+        model, labelled = train(texts, stopwords, k, dims, min_count, max_iterations, seed)
         save_model(model, folder)
-        labelled = label(texts, model).select(*_ASSIGNMENT)
-        mean_silhouette(save_table(labelled, f"{folder}/assignments")).write.parquet(f"{folder}/silhouette")
+        assignments = save_table(labelled.select(*_ASSIGNMENT), f"{folder}/assignments")
+        mean_silhouette(assignments).write.parquet(f"{folder}/silhouette")
 
     settings = {"k": k, "dims": dims, "min_count": min_count, "seed": seed}
+    settings |= {"max_iterations": max_iterations, "text_field": text_field}
     publish(spark, output, write, job="cluster_tweets", inputs=[tweets, stopword_file], settings=settings)
 
 

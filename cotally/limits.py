@@ -1,7 +1,7 @@
 """Size limits that decide how work is cut into tasks.
 
-Each one is a Spark setting, so it can be tuned with ``--conf``. Crossing a limit never drops rows:
-the operator switches to a plan that splits the work further.
+Each one is a Spark setting, so it can be tuned with ``--conf``. Beyond a limit the work is split further, and no row
+is dropped. Exact results are the same under any limits; fitted models keep their method and their guarantees.
 """
 
 from dataclasses import dataclass
@@ -42,11 +42,8 @@ TILE_CELLS = Limit("spark.cotally.tileCells", 2_000_000)
 # Vectors per side of one tile when two tables of vectors are compared.
 VECTOR_BLOCK = Limit("spark.cotally.vectorBlock", 2_048)
 
-# Words that the skip-gram trainer holds in memory.
-TRAINED_WORDS = Limit("spark.cotally.trainedWords", 500_000)
-
-# Dimensions of the rating vectors that users are clustered by.
-SEGMENT_WIDTH = Limit("spark.cotally.segmentWidth", 65_536)
+# Tokens that one task trains word vectors on before its changes are merged with the others'.
+SHARD_TOKENS = Limit("spark.cotally.shardTokens", 4_000_000)
 
 # Input that a stream takes into one micro-batch, so that a long backlog is committed in steps.
 MICRO_BATCH_BYTES = Limit("spark.cotally.microBatchBytes", 256 * 1024**3)

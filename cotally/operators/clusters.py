@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.functions.vectors import finite_rows, is_finite_vector, nearest, to_matrix
+from cotally.operators.joins import fan_out
 from cotally.operators.ranking import top_k_per_group
 from cotally.operators.vector_blocks import least_over_clusters
 from cotally.operators.words import by_count
+from cotally.sources.scratch import materialize
 
 
 def finite_vectors(rows: DataFrame, dims: int) -> DataFrame:
@@ -78,3 +80,18 @@ def _nearest_centre(centres: pa.Table, vectors: pa.Array) -> pa.StructArray:
         cluster_id[usable] = centres["cluster_id"].to_numpy()[winner]
     found = pa.StructArray.from_arrays([sq_distance, cluster_id], ["sq_distance", "cluster_id"], mask=pa.array(~usable))
     return pa.StructArray.from_arrays([found], ["nearest"])
+
+
+def weekly_trends(labelled: DataFrame, centres: DataFrame) -> DataFrame:
+    """``(week, cluster_id, n_tweets, n_authors, share, mean_polarity)`` for every centre in every week with tweets.
+
+    ``labelled`` has ``cluster_id``, ``posted_at``, ``author`` and ``polarity``. Weeks start on Mondays in UTC.
+    """
+    day = "floor(unix_seconds(posted_at) / 86400)"
+    dated = labelled.withColumn("week", F.expr(f"date_from_unix_date(int({day} - pmod({day} + 3, 7)))"))
+    figures = ("count(*) AS n_tweets", "count(DISTINCT author) AS n_authors", "avg(polarity) AS mean_polarity")
+    counts = materialize(dated.groupBy("week", "cluster_id").agg(*map(F.expr, figures)))
+    weeks = counts.groupBy("week", F.lit(0).alias("report")).agg(F.expr("sum(n_tweets) AS total"))
+    lines = fan_out(centres.selectExpr("bigint(cluster_id) AS cluster_id", "0 AS report"), weeks, ["report"])
+    lines = lines.join(counts, ["week", "cluster_id"], "left").fillna(0, ["n_tweets", "n_authors"])
+    return lines.selectExpr("week", "cluster_id", "n_tweets", "n_authors", "n_tweets / total AS share", "mean_polarity")

@@ -3,31 +3,22 @@
 A model is a plain table ``(word, vector)``, whether it was learned here or imported.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally import limits
 from cotally.errors import EmptyVocabularyError
 from cotally.functions.vectors import from_matrix, sq_lengths, to_matrix
+from cotally.operators import skip_gram
 from cotally.operators.joins import is_small, lookup
-from cotally.operators.partitioning import block_of, task_count
-from cotally.operators.ranking import top_k_per_group, with_rank
+from cotally.operators.partitioning import block_of
+from cotally.operators.ranking import top_k_per_group
 from cotally.operators.ratings import basket_sizes
-from cotally.operators.tweets import drop_tokens
 from cotally.operators.vector_blocks import compare_blocks
-from cotally.operators.words import by_count
 from cotally.sources.scratch import materialize, size_of
 
-# The trainers' models are averaged, which blurs them unless each has seen enough text.
-_MIN_TOKENS_PER_TRAINER = 250_000
-
 _ITEMS_PER_SENTENCE = 256
 
 
@@ -40,40 +31,13 @@ def fit_word_vectors(
     rate: float = 0.025,
     seed: int = 42,
 ) -> DataFrame:
-    """``(word, cnt, vector)``: skip-gram vectors for the ``tokens`` seen at least ``min_count`` times.
-
-    Spark ML's trainer holds its vocabulary in memory, so the vocabulary is measured first. Beyond the
-    limit, only the most frequent words are trained, and each other word is placed at the mean of the
-    texts it occurs in (Khodak and others, 2018).
-    """
-    spark = texts.sparkSession
+    """``(word, cnt, vector)``: skip-gram vectors for the ``tokens`` seen at least ``min_count`` times."""
     texts = materialize(texts)
     counts = texts.selectExpr("explode(tokens) AS word").groupBy("word").agg(F.expr("count(*) AS cnt"))
     vocabulary = materialize(counts.where(f"cnt >= {min_count}"))
     if not size_of(vocabulary).rows:
         raise EmptyVocabularyError(f"no token occurs {min_count} times or more, so there is nothing to learn")
-
-    sentences, rare = texts.select("tokens"), None
-    if size_of(vocabulary).rows > limits.TRAINED_WORDS.of(spark):
-        ranked = with_rank(vocabulary, by_count())
-        rare = materialize(ranked.where(f"rank > {limits.TRAINED_WORDS.of(spark)}").select("word"))
-
-    n_tokens = vocabulary.selectExpr("sum(cnt)").first()[0]
-    trainer = Word2Vec(
-        inputCol="tokens",
-        vectorSize=dims,
-        windowSize=window,
-        minCount=min_count,
-        maxIter=passes,
-        stepSize=rate,
-        seed=seed,
-        numPartitions=min(math.ceil(n_tokens / _MIN_TOKENS_PER_TRAINER), task_count(spark)),
-    )
-    model = trainer.fit(drop_tokens(sentences, rare) if rare else sentences)
-    vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-    if rare:
-        vectors = vectors.union(_place_by_context(sentences, vectors, rare, dims))
-    return materialize(vocabulary.join(vectors, "word"))
+    return materialize(skip_gram.train(texts, vocabulary, dims, window, passes, rate, seed))
 
 
 def fit_item_vectors(vectors: DataFrame, dims: int = 100, min_users: int = 5, seed: int = 42) -> DataFrame:
@@ -174,10 +138,3 @@ def _sum_by_join(texts: DataFrame, word_vectors: DataFrame, dims: int) -> DataFr
     return lookup(texts, embedded.drop("length"), ["digest"], "left").withColumns(
         {"n_known": F.expr("coalesce(n_known, 0)"), "vector": F.expr(f"coalesce(vector, array_repeat(0D, {dims}))")}
     )
-
-
-def _place_by_context(sentences: DataFrame, trained: DataFrame, rare: DataFrame, dims: int) -> DataFrame:
-    contexts = embed(sentences, trained, dims).selectExpr("explode(array_distinct(tokens)) AS word", "vector")
-    # Like the trainer's own random start, a tiny offset keeps a word without trained company off zero.
-    means = ", ".join(f"avg(vector[{dim}]) + hash(word, {dim}) * 1e-15" for dim in range(dims))
-    return lookup(contexts, rare, ["word"]).groupBy("word").agg(F.expr(f"array({means}) AS vector"))

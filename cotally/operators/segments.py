@@ -1,53 +1,68 @@
-"""Taste segments: k-means over users' sparse rating vectors."""
+"""Taste segments: k-means over users' sparse rating vectors.
+
+Vectors and centres stay in long form, one row per item, so neither the catalogue nor a basket has to fit anywhere.
+"""
+
+import warnings
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cotally import limits
+from cotally.errors import NotConvergedWarning
+from cotally.operators import kmeans
+from cotally.operators.clusters import assign
 from cotally.operators.joins import lookup
-from cotally.operators.ranking import with_rank
-from cotally.operators.ratings import item_raters
 from cotally.sources.scratch import materialize, size_of
 
+_SEEDING_DIMS = 32
 
-def segment_users(vectors: DataFrame, k: int = 10, max_iterations: int = 50, seed: int = 42) -> DataFrame:
-    """``(user_id, n_items, segment_id)`` for every user with a rating other than zero."""
-    profiles = materialize(unit_profiles(vectors))
-    if not size_of(profiles).rows:
-        return profiles.selectExpr("user_id", "n_items", "0 AS segment_id")
-    model = KMeans(k=k, maxIter=max_iterations, tol=1e-2, seed=seed, predictionCol="segment_id").fit(profiles)
-    return model.transform(profiles).drop("features")
 
+def segment_users(
+    vectors: DataFrame, k: int = 10, max_iterations: int = 50, tolerance: float = 0.02, seed: int = 42
+) -> DataFrame:
+    """``(user_id, n_items, segment_id)`` for every user with a rating other than zero.
 
-def unit_profiles(vectors: DataFrame) -> DataFrame:
-    """``(user_id, n_items, features)``: each user's ratings as a sparse vector of length 1.
-
-    Every item has a dimension of its own up to the width limit. In a larger catalogue the most rated
-    items keep theirs and the long tail shares the other half, as in feature hashing. That bounds both
-    the centres and what is gathered for any one user.
+    Each user's ratings are scaled to length 1. Lloyd's iterations end when at most ``tolerance`` of the users are
+    nearer to another segment's mean than to their own.
     """
     vectors = materialize(vectors)
-    items = materialize(item_raters(vectors))
-    width = max(min(size_of(items).rows, limits.SEGMENT_WIDTH.of(vectors.sparkSession)), 1)
-    head = width // 2
-    slot = f"int(if(rank <= {head}, rank - 1, {head} + (rank - 1 - {head}) % {width - head})) AS slot"
-    slots = with_rank(items, [F.desc("n_raters"), "item_id"]).selectExpr("item_id", slot)
-
-    entries = lookup(vectors, slots, ["item_id"]).withColumn("n_items", F.lit(1))
-    if size_of(items).rows > width:
-        entries = entries.groupBy("user_id", "slot").agg(
-            F.expr("max_by(rating, (abs(rating), rating)) AS rating"), F.expr("count(*) AS n_items")
-        )
-    users = entries.groupBy("user_id").agg(
-        F.expr("sum(n_items) AS n_items"),
-        F.expr("sort_array(collect_list(struct(slot, rating)) FILTER (WHERE rating != 0)) AS entries"),
+    sizes = vectors.groupBy("user_id").agg(F.expr("count(*) AS n_items"), F.expr("sqrt(sum(rating * rating)) AS norm"))
+    users = materialize(sizes.where("norm > 0"))
+    if not size_of(users).rows:
+        return users.selectExpr("user_id", "n_items", "0 AS segment_id")
+    scaled = lookup(vectors.where("rating != 0"), users, ["user_id"])
+    entries = materialize(scaled.selectExpr("user_id", "item_id", "rating / norm AS value"))
+
+    segments = _first_segments(entries, k, seed)
+    for iteration in range(max_iterations):
+        nearest = materialize(_nearest_means(entries, segments), as_table=iteration % 2 == 1)
+        if nearest.where("nearest != segment_id").count() <= tolerance * size_of(users).rows:
+            break
+        segments = nearest.selectExpr("user_id", "nearest AS segment_id")
+    else:
+        warnings.warn(f"the segments still change after {max_iterations} iterations", NotConvergedWarning)
+    return users.join(segments, "user_id").select("user_id", "n_items", "segment_id")
+
+
+def _first_segments(entries: DataFrame, k: int, seed: int) -> DataFrame:
+    """A starting point only: the clusters of a random projection of the vectors."""
+    sums = ", ".join(f"round(sum(value * xxhash64({seed}, {dim}, item_id)) / 1E19, 6)" for dim in range(_SEEDING_DIMS))
+    projected = materialize(entries.groupBy("user_id").agg(F.expr(f"array({sums}) AS vector")))
+    centres = kmeans.fit(projected, _SEEDING_DIMS, k, seed=seed)
+    return materialize(assign(projected, centres).selectExpr("user_id", "int(cluster_id) AS segment_id"))
+
+
+def _nearest_means(entries: DataFrame, segments: DataFrame) -> DataFrame:
+    """``(user_id, segment_id, nearest)``. A unit vector is nearest to the mean with the least ``|m|² - 2 v·m``."""
+    segments = materialize(segments)
+    sizes = dict(segments.groupBy("segment_id").count().collect())
+    members = lookup(entries, segments, ["user_id"])
+    totals = (F.expr(f"sum(if(segment_id = {number}, value, 0)) AS total_{number}") for number in sorted(sizes))
+    sums = materialize(members.groupBy("item_id").agg(*totals))
+    squares = sums.selectExpr(*(f"sum(pow(total_{number} / {size}, 2))" for number, size in sizes.items())).first()
+    costs = ", ".join(
+        f"struct(round({square}D - 2 * sum(value * total_{number}) / {size}, 9) AS cost, {number} AS id)"
+        for (number, size), square in zip(sizes.items(), squares)
     )
-    # Spark has no function that builds a sparse ML vector, but it parses one without leaving the JVM.
-    fields = f"struct(0 AS type, {width} AS size, entries.slot AS indices, entries.rating AS values)"
-    parsed = F.from_json(F.expr(f"to_json(struct({fields} AS ratings))"), StructType().add("ratings", VectorUDT()))
-    sparse = users.where("size(entries) > 0").select("user_id", "n_items", parsed["ratings"].alias("ratings"))
-    return Normalizer(inputCol="ratings", outputCol="features").transform(sparse).drop("ratings")
+    by_user = lookup(members, sums, ["item_id"]).groupBy("user_id", "segment_id")
+    return by_user.agg(F.expr(f"array_min(array({costs})).id AS nearest"))

@@ -28,12 +28,16 @@ def train(
     min_count: int = 5,
     max_iterations: int = 50,
     seed: int = 42,
-) -> TweetModel:
-    """Learn word vectors from the ``text`` column and fit ``k`` clusters to the texts' mean vectors."""
-    tokens = materialize(tokenize(texts, stopwords).select("tokens"))
+) -> tuple[TweetModel, DataFrame]:
+    """Learn word vectors from the ``text`` column and fit ``k`` clusters to the texts' mean vectors.
+
+    Also returns the texts as :func:`label` would, but for their ``tokens``; they are embedded only once.
+    """
+    tokens = materialize(tokenize(texts, stopwords).drop("n_dropped"))
     word_vectors = fit_word_vectors(tokens, dims=dims, min_count=min_count, seed=seed)
-    centres = kmeans.fit(embed(tokens, word_vectors, dims), dims, k, max_iterations, seed)
-    return TweetModel(stopwords, word_vectors, centres, dims)
+    embedded = materialize(embed(tokens, word_vectors, dims).drop("tokens"))
+    centres = kmeans.fit(embedded, dims, k, max_iterations, seed)
+    return TweetModel(stopwords, word_vectors, centres, dims), assign(embedded, centres)
 
 
 def label(texts: DataFrame, model: TweetModel) -> DataFrame:

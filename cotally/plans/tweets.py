@@ -47,6 +47,13 @@ def cluster_typical_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.most_central(labelled.select("cluster_id", "tweet_id", "sq_distance", "text"), "tweet_id")
 
 
+def cluster_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tweet cluster week by week: its tweets, its authors, its share of the week and its mean polarity."""
+    model, dated = _imported_model(spark, data_dir), read_table(spark, data_dir, "tweets").dropna(subset="posted_at")
+    labelled = label(tweets.distinct_tweets(dated, "posted_at", "author", "polarity"), model)
+    return clusters.weekly_trends(labelled, model.centres)
+
+
 def word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word of the imported model, the five words closest in meaning."""
     return embeddings.nearest_words(read_table(spark, data_dir, "lexicon"))
@@ -75,7 +82,8 @@ def tweet_model_reuse(spark: SparkSession, data_dir: str, output: str | None = N
     dated = read_table(spark, data_dir, "tweets").where("text != '' AND posted_at IS NOT NULL")
     latest = dated.selectExpr("coalesce(max(unix_micros(posted_at)), 0)").first()[0]
     is_new = f"unix_micros(posted_at) >= {latest - _WEEK_MICROS}"
-    save_model(train(tweets.distinct_tweets(dated.where(f"NOT {is_new}")), _stopwords(spark, data_dir)), output)
+    trained, _ = train(tweets.distinct_tweets(dated.where(f"NOT {is_new}")), _stopwords(spark, data_dir))
+    save_model(trained, output)
 
     model = load_model(spark, output)
     labelled = lookup(label(tweets.distinct_tweets(dated.where(is_new)), model), model.centres, ["cluster_id"], "left")

@@ -59,6 +59,17 @@ CLUSTER_TYPICAL_TWEETS = f"""
            tweet_id, sq_distance, text
     FROM assigned JOIN texts USING (tweet_id) WHERE n_known > 0 QUALIFY rank <= 5"""
 
+CLUSTER_TRENDS = f"""
+    WITH {_CLUSTERS},
+    dated AS (
+        SELECT date_trunc('week', posted_at)::DATE AS week, cluster_id, tweet_id, author, polarity
+        FROM assigned JOIN texts USING (tweet_id) WHERE posted_at IS NOT NULL),
+    weeks AS (SELECT week, count(*) AS total FROM dated GROUP BY week),
+    grid AS (SELECT week, total, unnest((SELECT list(cluster_id) FROM given_centres)) AS cluster_id FROM weeks)
+    SELECT week, cluster_id, count(tweet_id) AS n_tweets, count(DISTINCT author) AS n_authors,
+           count(tweet_id) / total AS share, avg(polarity) AS mean_polarity
+    FROM grid LEFT JOIN dated USING (week, cluster_id) GROUP BY week, cluster_id, total"""
+
 WORD_NEIGHBOURS = """
     WITH usable AS (SELECT * FROM lexicon WHERE list_dot_product(vector, vector) > 0),
     cosines AS (

@@ -26,6 +26,7 @@ TIGHT_LIMITS = {
     limits.TILE_RATINGS.key: 40,
     limits.TILE_CELLS.key: 150,
     limits.VECTOR_BLOCK.key: 3,
+    limits.SHARD_TOKENS.key: 500,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     # These plans have many stages, and compiling each would take far longer than running it.
     "spark.sql.codegen.wholeStage": False,
