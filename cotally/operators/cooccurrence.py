@@ -43,12 +43,15 @@ def half_matrix(vectors: DataFrame, weight: str = "n_rows") -> DataFrame:
     return _sum_pairs(vectors, large_groups(vectors, "user_id", "item_id"), weight)
 
 
-def factored_cooccurrence(vectors: DataFrame, weight: str = "n_rows", max_hubs: int = 1_000) -> FactoredMatrix:
+def factored_cooccurrence(
+    vectors: DataFrame, weight: str = "n_rows", max_hubs: int = 1_000, rows_of: DataFrame | None = None
+) -> FactoredMatrix:
     """The matrix with the largest baskets as hubs. All other baskets are paired as usual.
 
     Using a hub costs at most one pass over the ratings, so a basket becomes one if it has more pairs.
+    ``rows_of`` asks only for the rows of its ``item_id``; baskets without any of those are not looked at.
     """
-    vectors = materialize(vectors)
+    vectors = materialize(vectors if rows_of is None else _baskets_with(materialize(vectors), rows_of))
     large, spokes = large_groups(vectors, "user_id", "item_id"), None
     if large is not None:
         min_blocks = math.sqrt(size_of(vectors).rows) / limits.PAIR_BLOCK.of(vectors.sparkSession)
@@ -57,7 +60,8 @@ def factored_cooccurrence(vectors: DataFrame, weight: str = "n_rows", max_hubs:
         if size_of(hubs).rows:
             spokes = materialize(lookup(vectors, hubs, ["user_id"]).selectExpr("hub", "item_id", f"{weight} AS weight"))
             vectors = lookup(vectors, hubs, ["user_id"], "left_anti")
-    return FactoredMatrix(mirror(_sum_pairs(vectors, large, weight)), spokes)
+    cells = mirror(_sum_pairs(vectors, large, weight)) if rows_of is None else _wanted_rows(vectors, large, weight)
+    return FactoredMatrix(cells, spokes)
 
 
 def row_sums(matrix: FactoredMatrix) -> DataFrame:
@@ -139,7 +143,7 @@ def mirror(half: DataFrame) -> DataFrame:
 def with_item_values(cells: DataFrame, items: DataFrame) -> DataFrame:
     """Join a per-item table to both ends of each cell; the other end's columns start with ``other_``."""
     items = materialize(items)
-    return lookup(lookup(cells, items, ["item_id"]), items, ["other_item_id"], prefix="other_")
+    return lookup(lookup(cells, items, ["item_id"]), items, ["other_item_id"], prefix="other_", skewed_like=cells)
 
 
 def _sum_pairs(vectors: DataFrame, large: DataFrame | None, weight: str) -> DataFrame:
@@ -149,3 +153,24 @@ def _sum_pairs(vectors: DataFrame, large: DataFrame | None, weight: str) -> Data
         .selectExpr("a.item_id AS item_id", "b.item_id AS other_item_id", "a.weight * b.weight AS cnt")
         .transform(sum_cells)
     )
+
+
+def _baskets_with(vectors: DataFrame, items: DataFrame) -> DataFrame:
+    """The vectors of the users who have one of the items, which are marked as ``wanted``."""
+    wanted = items.selectExpr("item_id", "true AS wanted").distinct()
+    marked = lookup(vectors, wanted, ["item_id"], "left")
+    return lookup(marked, marked.where("wanted").select("user_id").distinct(), ["user_id"], "left_semi")
+
+
+def _wanted_rows(vectors: DataFrame, large: DataFrame | None, weight: str) -> DataFrame:
+    members = vectors.selectExpr("user_id", "item_id", f"{weight} AS weight", "wanted")
+    return (
+        pairs_in_blocks(members, large, "user_id", "item_id", ["weight", "wanted"])
+        .where("a.wanted OR b.wanted")
+        .groupBy("a.item_id", "b.item_id", "a.wanted", "b.wanted")
+        .agg(F.expr("sum(a.weight * b.weight)"))
+        .toDF("a", "b", "a_wanted", "b_wanted", "cnt")
+        .selectExpr("stack(2, a, b, a_wanted, b, a, b_wanted) AS (item_id, other_item_id, wanted)", "cnt")
+        .where("wanted")
+        .drop("wanted")
+    )

@@ -55,7 +55,7 @@ def predict_ratings(history: DataFrame, recent: DataFrame) -> DataFrame:
     wanted = materialize(first_ratings(history, recent))
     earlier = history.selectExpr("user_id", "item_id AS other_item_id", "rating")
     evidence = (
-        with_cell_terms(fan_out(earlier, wanted, ["user_id"]), factored_cooccurrence(history))
+        with_cell_terms(fan_out(earlier, wanted, ["user_id"]), factored_cooccurrence(history, rows_of=wanted))
         .select("user_id", "item_id", "actual", "cnt", "rating")
         .unionByName(wanted, allowMissingColumns=True)
     )

@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         drawn = shares.selectExpr("*", *(f"xxhash64({len(merges)}, {end}node) AS {end}draw" for end in ("", "other_")))
         offers = drawn.mapInArrow(_local_leaders, drawn.selectExpr("node", "node AS label", "draw").schema)
         merges.append(materialize(offers.groupBy("node").agg(F.expr("min_by(label, draw) AS label"))))
-        merged = lookup(lookup(edges, merges[-1], ["node"]), merges[-1], ["other_node"], prefix="other_")
+        merged = lookup(edges, merges[-1], ["node"])
+        merged = lookup(merged, merges[-1], ["other_node"], prefix="other_", skewed_like=edges)
         edges = materialize(_distinct_edges(merged, "label", "other_label"), as_table=len(merges) % 2 == 0)
     if not merges:
         return edges.toDF("node", "component")

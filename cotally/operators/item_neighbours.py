@@ -3,20 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import factored_cooccurrence, sum_cells, with_hub_terms, with_item_values
+from cotally.operators.cooccurrence import (
+    FactoredMatrix,
+    factored_cooccurrence,
+    sum_cells,
+    with_cell_terms,
+    with_hub_terms,
+    with_item_values,
+)
 from cotally.operators.joins import lookup
 from cotally.operators.ranking import top_k_per_group
 from cotally.operators.ratings import count_users, item_raters
 from cotally.operators.scoring import best_items
 from cotally.sources.scratch import materialize
 
-# Products that cancel out exactly may leave a floating-point trace once the ratings are scaled.
-_IS_POSITIVE = "cnt > 1e-14"
-
 
 def strongest_partners(vectors: DataFrame, k: int = 10) -> DataFrame:
     """``(item_id, rank, other_item_id, cnt)``: the ``k`` largest cells of each matrix row."""
-    return _largest_cells(vectors, "n_rows", k).withColumn("cnt", F.col("cnt").cast("bigint"))
+    vectors = materialize(vectors)
+    matrix = factored_cooccurrence(vectors)
+    if matrix.hubs is None:
+        return top_k_per_group(matrix.cells, ["item_id"], [F.desc("cnt"), "other_item_id"], k)
+    items = vectors.select("item_id").distinct()
+    return _largest_cells(items, matrix, k).withColumn("cnt", F.col("cnt").cast("bigint"))
 
 
 def frequent_pairs(vectors: DataFrame, min_users: int) -> DataFrame:
@@ -48,22 +57,29 @@ def pair_lift(vectors: DataFrame, min_users: int = 2) -> DataFrame:
 def cosine_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
     """``(item_id, rank, other_item_id, cosine)``: the items whose ratings point most nearly the same way.
 
-    Ranks compare cosines at nine decimals, so that floating-point noise does not decide ties.
+    Only pairs with a positive dot product count, however small; its sign is tested before any scaling. Ranks compare
+    cosines at nine decimals, so that floating-point noise does not decide ties.
     """
-    vectors = materialize(vectors)
-    lengths = vectors.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS length"))
-    scaled = lookup(vectors.where("rating != 0"), lengths, ["item_id"])
-    scaled = scaled.selectExpr("user_id", "item_id", "rating / length AS scaled")
-    return _largest_cells(scaled, "scaled", k, decimals=9).withColumnRenamed("cnt", "cosine")
+    vectors = materialize(vectors.where("rating != 0"))
+    lengths = materialize(vectors.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS length")))
+    dots, hubs = factored_cooccurrence(vectors, "rating")
+    if hubs is not None:
+        dots = _dots_of_likely_partners(FactoredMatrix(materialize(dots), hubs), lengths, k)
+    cosines = with_item_values(dots.where("cnt > 0"), lengths).selectExpr(
+        "item_id", "other_item_id", "cnt / length / other_length AS cosine"
+    )
+    return top_k_per_group(cosines, ["item_id"], [F.round("cosine", 9).desc(), "other_item_id"], k)
 
 
-def _largest_cells(vectors: DataFrame, weight: str, k: int, decimals: int | None = None) -> DataFrame:
-    vectors = materialize(vectors)
-    matrix = factored_cooccurrence(vectors, weight)
-    if matrix.hubs is None:
-        merit = F.col("cnt") if decimals is None else F.round("cnt", decimals)
-        return top_k_per_group(matrix.cells.where(_IS_POSITIVE), ["item_id"], [merit.desc(), "other_item_id"], k)
-    # An item's row is what a user who gave just that item a 1 would score, and scoring never lists a hub's pairs.
-    stand_ins = vectors.selectExpr("item_id AS user_id", "item_id", "1 AS rating").distinct()
-    lists = best_items(stand_ins, matrix, k, decimals)
-    return lists.toDF("item_id", "rank", "other_item_id", "cnt").where(_IS_POSITIVE)
+def _dots_of_likely_partners(dots: FactoredMatrix, lengths: DataFrame, k: int) -> DataFrame:
+    """The unscaled cells of each item's best partners; twice ``k``, as scaled terms that cancel can leave a trace."""
+    hubs = lookup(dots.hubs, lengths, ["item_id"]).selectExpr("hub", "item_id", "weight / length AS weight")
+    cells = with_item_values(dots.cells, lengths).withColumn("cnt", F.expr("cnt / length / other_length"))
+    partners = _largest_cells(lengths, FactoredMatrix(cells, materialize(hubs)), 2 * k, decimals=9)
+    return sum_cells(with_cell_terms(partners.select("item_id", "other_item_id"), dots))
+
+
+def _largest_cells(items: DataFrame, matrix: FactoredMatrix, k: int, decimals: int | None = None) -> DataFrame:
+    """An item's row is what a user who gave just that item a 1 would score, and scoring never lists a hub's pairs."""
+    stand_ins = items.selectExpr("item_id AS user_id", "item_id", "1 AS rating")
+    return best_items(stand_ins, matrix, k, decimals).toDF("item_id", "rank", "other_item_id", "cnt")

@@ -30,17 +30,23 @@ def collect_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", prefix: str = ""
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    prefix: str = "",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key: by broadcast if it is small, else salted.
 
-    ``prefix`` is put before the table's column names, so one table can serve several lookups.
+    ``prefix`` is put before the table's column names, so one table can serve several lookups. The hot keys are
+    looked for in ``skewed_like``, if some frame has the same keys as ``rows`` and is cheaper to read.
     """
     table = materialize(table)
     renamed = table.toDF(*(prefix + name for name in table.columns))
     if is_small(table):
         return rows.join(F.broadcast(renamed), keys, how)
-    return salted_lookup(rows, renamed, keys, frequent_keys(rows, keys), how)
+    return salted_lookup(rows, renamed, keys, frequent_keys(skewed_like or rows, keys), how)
 
 
 def salted_lookup(

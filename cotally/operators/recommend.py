@@ -25,22 +25,38 @@ def of_users(vectors: DataFrame, users: DataFrame | None) -> DataFrame:
     return vectors if users is None else lookup(vectors, distinct_users(users), ["user_id"], "left_semi")
 
 
+def ratings_and_matrix(vectors: DataFrame, users: DataFrame | None) -> tuple[DataFrame, FactoredMatrix]:
+    """What scoring the users takes: their vectors, and just the matrix rows of the items that they rated."""
+    vectors = materialize(vectors)
+    rated = materialize(of_users(vectors, users))
+    return rated, factored_cooccurrence(vectors, rows_of=None if users is None else rated)
+
+
 def dense_scores(vectors: DataFrame, users: DataFrame | None = None, ordered: bool = False) -> DataFrame:
     """``(user_id, item_id, score)`` for every unrated item that co-occurs with anything, even at 0."""
-    vectors = materialize(vectors)
-    return all_scores(of_users(vectors, users), factored_cooccurrence(vectors), with_zeros=True, ordered=ordered)
+    vectors, catalogue = materialize(vectors), None
+    if users is not None:
+        paired = lookup(vectors, basket_sizes(vectors).where("n_items > 1"), ["user_id"], "left_semi")
+        catalogue = paired.select("item_id").distinct()
+    return all_scores(*ratings_and_matrix(vectors, users), with_zeros=True, ordered=ordered, catalogue=catalogue)
 
 
 def nonzero_scores(vectors: DataFrame, users: DataFrame | None = None, ordered: bool = False) -> DataFrame:
     """Like :func:`dense_scores` without the zeros, whose number would grow with users times items."""
-    vectors = materialize(vectors)
-    return all_scores(of_users(vectors, users), factored_cooccurrence(vectors), ordered=ordered).where("score != 0")
+    return all_scores(*ratings_and_matrix(vectors, users), ordered=ordered).where("score != 0")
 
 
 def top_items(vectors: DataFrame, users: DataFrame | None = None, k: int = 10) -> DataFrame:
     """``(user_id, rank, item_id, score)``: each user's ``k`` best candidates."""
-    vectors = materialize(vectors)
-    return best_items(of_users(vectors, users), factored_cooccurrence(vectors), k)
+    return best_items(*ratings_and_matrix(vectors, users), k)
+
+
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(user_id, item_id, old_rank, new_rank, change)`` where two results of :func:`top_items` differ."""
+    key = ["user_id", "item_id"]
+    change = "CASE WHEN old_rank IS NULL THEN 'added' WHEN new_rank IS NULL THEN 'removed' ELSE 'moved' END AS change"
+    both = old.selectExpr(*key, "rank AS old_rank").join(new.selectExpr(*key, "rank AS new_rank"), key, "full")
+    return both.where("old_rank IS DISTINCT FROM new_rank").selectExpr("*", change)
 
 
 def audiences(vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -56,8 +72,8 @@ def top_items_with_fallback(vectors: DataFrame, users: DataFrame, k: int = 10) -
     a short list look up just those places in the popularity ranking, not the whole catalogue.
     """
     vectors, users = materialize(vectors), materialize(distinct_users(users))
-    rated = materialize(lookup(vectors, users, ["user_id"], "left_semi"))
-    scored = materialize(best_items(rated, factored_cooccurrence(vectors), k).where("score > 0"))
+    rated, matrix = ratings_and_matrix(vectors, users)
+    scored = materialize(best_items(rated, matrix, k).where("score > 0"))
 
     popularity = with_rank(item_raters(vectors), [F.desc("n_raters"), "item_id"])
     places = (

@@ -70,7 +70,7 @@ class Tile:
 
     def best_per_user(self, k: int, decimals: int | None = None) -> Iterator[Scores]:
         for first_user, items, scores in self._slices():
-            merit = scores if decimals is None else np.rint(scores * 10.0**decimals)
+            merit = scores if decimals is None else np.rint(scores * 10.0**decimals) - (scores <= 0)
             bar = -np.inf
             if len(items) > k:
                 bar = np.partition(np.fmax(merit, bar), -k, axis=1)[:, [-k]]

@@ -8,11 +8,15 @@ all raters of a popular item into one task. So it runs as a block product instea
 groups of bounded size. Each group is sent the matrix rows that it needs, once, cut into stripes of
 columns where they are too many. A group and a stripe make a tile, whose scores are complete, so terms
 never leave their task and top-k lists are cut before any score does.
+
+An account that would overfill a group stays out of the tiles. It alone uses a cell just once, so for such
+*heavy* accounts the join and the aggregate are the cheap way, and they spread its work over all tasks.
 """
 
 import math
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from cotally import limits
 from cotally.operators.cooccurrence import FactoredMatrix
-from cotally.operators.joins import fan_out, is_small, lookup, split_join
+from cotally.operators.joins import broadcast_if_small, fan_out, hot_keys, is_small, lookup, split_join
 from cotally.operators.partitioning import block_of, every_block, task_count
 from cotally.operators.quantiles import SUMMARY_SCHEMA, summary_of
 from cotally.operators.ranking import top_k_per_group
@@ -38,28 +42,34 @@ _MAX_TASKS = 100_000
 _SCORES_PER_SUMMARY = 4_000_000
 
 
-def all_scores(vectors: DataFrame, matrix: Matrix, with_zeros: bool = False, ordered: bool = False) -> DataFrame:
+def all_scores(
+    vectors: DataFrame,
+    matrix: Matrix,
+    with_zeros: bool = False,
+    ordered: bool = False,
+    catalogue: DataFrame | None = None,
+) -> DataFrame:
     """``(user_id, item_id, score)`` for every candidate of every user.
 
-    ``with_zeros`` adds all other matrix items that the user has not rated, at 0. ``ordered`` returns the rows
-    by user and item. For that, users are grouped by range, which usually spares the scores a sort.
+    ``with_zeros`` adds, at 0, all other unrated items of the ``catalogue``, or without one of the matrix. ``ordered``
+    returns the rows by user and item. For that, users are grouped by range, which usually spares the scores a sort.
     """
-    product = _Product(vectors, matrix, with_zeros, by_range=ordered)
+    product = _Product(vectors, matrix, with_zeros, ordered, catalogue)
     scores = product.scores(lambda tile: tile.all_scores(with_zeros))
-    return scores.orderBy("user_id", "item_id") if ordered and product.n_stripes > 1 else scores
+    return scores.orderBy("user_id", "item_id") if ordered and product.splits_users else scores
 
 
 def best_items(vectors: DataFrame, matrix: Matrix, k: int = 10, decimals: int | None = None) -> DataFrame:
     """``(user_id, rank, item_id, score)``: each user's best candidates, ties to the smaller item.
 
-    With ``decimals``, scores that agree to that many places are a tie.
+    With ``decimals``, scores of one sign that agree to that many places are a tie.
     """
     product = _Product(vectors, matrix)
-    lists = product.scores(lambda tile: tile.best_per_user(k, decimals), ranked=True)
-    if product.n_stripes == 1:
+    lists = product.scores(lambda tile: tile.best_per_user(k, decimals), ranked=not product.splits_users)
+    if not product.splits_users:
         return lists
-    merit = F.expr("score" if decimals is None else f"rint(score * 1e{decimals})")
-    return top_k_per_group(lists.drop("rank"), ["user_id"], [merit.desc(), "item_id"], k)
+    merit = F.expr("score" if decimals is None else f"rint(score * 1e{decimals}) - int(score <= 0)")
+    return top_k_per_group(lists, ["user_id"], [merit.desc(), "item_id"], k)
 
 
 def best_users(vectors: DataFrame, matrix: Matrix, k: int = 10) -> DataFrame:
@@ -71,10 +81,17 @@ def best_users(vectors: DataFrame, matrix: Matrix, k: int = 10) -> DataFrame:
 def score_summaries(vectors: DataFrame, matrix: Matrix) -> DataFrame:
     """The candidates' scores as summaries for :func:`cotally.operators.quantiles.percentiles`."""
 
-    def summarise(tile: Tile) -> Iterator[pa.RecordBatch]:
-        return (summary_of(scores) for (scores,) in gather(tile.score_values(), _SCORES_PER_SUMMARY))
+    def summarise(pieces: Iterator[tuple[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        return (summary_of(scores) for (scores,) in gather(pieces, _SCORES_PER_SUMMARY))
+
+    def summarise_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return summarise((batch["score"].to_numpy(),) for batch in batches)
 
-    return _Product(vectors, matrix).map_tiles(summarise, SUMMARY_SCHEMA)
+    product = _Product(vectors, matrix)
+    summaries = product.map_tiles(lambda tile: summarise(tile.score_values()), SUMMARY_SCHEMA)
+    if product.heavy_scores is None:
+        return summaries
+    return summaries.union(product.heavy_scores.select("score").mapInArrow(summarise_rows, SUMMARY_SCHEMA))
 
 
 class _Product:
@@ -84,7 +101,14 @@ class _Product:
     rating of it is the weighted sum of their ratings in that basket.
     """
 
-    def __init__(self, vectors: DataFrame, matrix: Matrix, with_zeros: bool = False, by_range: bool = False):
+    def __init__(
+        self,
+        vectors: DataFrame,
+        matrix: Matrix,
+        with_zeros: bool = False,
+        by_range: bool = False,
+        catalogue: DataFrame | None = None,
+    ):
         spark = vectors.sparkSession
         vectors = materialize(vectors)
         cells, hubs = matrix if isinstance(matrix, FactoredMatrix) else FactoredMatrix(matrix)
@@ -95,8 +119,19 @@ class _Product:
             vectors = ratings = materialize(ratings.union(hub_ratings))
             cells = cells.union(hub_cells)
 
-        self._cells, self._with_zeros = materialize(cells), with_zeros
+        self._cells, self._zeros = materialize(cells), None
+        if with_zeros:
+            listed = catalogue or self._cells.select("other_item_id").distinct()
+            self._zeros = listed.toDF("other_item_id").withColumn("cnt", F.lit(0.0))
+
         n_ratings, n_cells = size_of(vectors).rows, size_of(self._cells).rows
+        most_of_one = math.ceil(limits.TILE_RATINGS.of(spark) / 2)
+        heavy = hot_keys(ratings, ["user_id"], most_of_one) if n_ratings > most_of_one else None
+        self.heavy_scores = None
+        if heavy is not None:
+            self.heavy_scores = self._scores_by_join(materialize(ratings.join(heavy, "user_id", "left_semi")))
+            ratings = ratings.join(heavy, "user_id", "left_anti")
+
         self._n_groups = max(
             math.ceil(n_ratings / limits.TILE_RATINGS.of(spark)),
             min(task_count(spark), (n_ratings + n_cells) // _MIN_GROUP_ROWS + 1),
@@ -108,60 +143,85 @@ class _Product:
             self._ratings = ratings.withColumn("user_group", block_of(["user_id"], self._n_groups))
         self._needed = self._ratings.select("item_id", "hub", "user_group").distinct()
 
-        self.n_stripes = 1
-        if n_cells > limits.TILE_CELLS.of(spark):
-            self._needed = materialize(self._needed)
-            self.n_stripes = max(math.ceil(self._most_cells_of_a_group() / limits.TILE_CELLS.of(spark)), 1)
+        self._stripes, self._most_stripes, self._n_tiles = None, 1, self._n_groups
+        if n_cells > limits.TILE_CELLS.of(spark) or catalogue is not None:
+            self._plan_stripes(limits.TILE_CELLS.of(spark))
+        self.splits_users = self._stripes is not None or heavy is not None
 
     def scores(self, select: Callable[[Tile], Iterator[Scores]], ranked: bool = False) -> DataFrame:
+        """What ``select`` picks in each tile, and all scores of the heavy accounts."""
         rank = ["0 AS rank"] if ranked else []
         schema = self._ratings.selectExpr("user_id", *rank, "item_id", "rating AS score").schema
-        return self.map_tiles(lambda tile: tile.with_ids(select(tile), ranked), schema)
+        tiled = self.map_tiles(lambda tile: tile.with_ids(select(tile), ranked), schema)
+        return tiled if self.heavy_scores is None else tiled.union(self.heavy_scores)
 
     def map_tiles(self, work: Callable[[Tile], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
         def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from work(Tile(pa.Table.from_batches(list(batches))))
 
-        # Empty arrays rather than nulls: Spark's Arrow writer takes quadratic time over a run of null arrays.
-        ratings = self._ratings.selectExpr("*", "array() AS other_item_id", "array() AS cnt")
-        ratings = ratings.withColumn("stripe", every_block(self.n_stripes))
-        rows = ratings.unionByName(self._matrix_rows(), allowMissingColumns=True)
-        n_tiles = self._n_groups * self.n_stripes
-        n_tasks = min(n_tiles, _MAX_TASKS)
-        return (
-            rows.selectExpr(f"user_group * {self.n_stripes}L + stripe AS tile", "* EXCEPT (user_group, stripe)")
-            # Tiles are of equal weight, so each task gets a run of them, in order. Hashing would pile some up.
-            .withColumn("task", F.expr(f"int(tile * {n_tasks} DIV {n_tiles})"))
-            .repartitionById(n_tasks, "task")
-            .groupBy("task", "tile")
-            .applyInArrow(on_tile, schema)
-        )
+        n_tasks = min(self._n_tiles, _MAX_TASKS)
+        # Whole groups are of equal weight, so each task gets a run of them, in order. Hashing would pile some up.
+        in_order = F.expr(f"int(tile * {n_tasks} DIV {self._n_tiles})")
+        rows = self.tile_rows().withColumn("task", in_order if self._stripes is None else block_of(["tile"], n_tasks))
+        return rows.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(on_tile, schema)
 
-    def _most_cells_of_a_group(self) -> int:
-        lengths = materialize(self._cells.groupBy("item_id", "hub").agg(F.expr("count(*) AS n_cells")))
-        per_group = lookup(self._needed, lengths, ["item_id", "hub"]).groupBy("user_group").sum("n_cells")
-        most = per_group.selectExpr("coalesce(max(`sum(n_cells)`), 0)").first()[0]
-        return most + (self._cells.select("other_item_id").distinct().count() if self._with_zeros else 0)
+    def tile_rows(self) -> DataFrame:
+        """The ratings, which have a ``user_id``, and the matrix rows, each with its ``tile``."""
+        # Empty arrays rather than nulls: Spark's Arrow writer takes quadratic time over a run of null arrays.
+        ratings = self._with_stripes(self._ratings).selectExpr("*", "array() AS other_item_id", "array() AS cnt")
+        matrix_rows = self._with_stripes(self._matrix_rows()).withColumn("stripe", F.expr("stripe % n_stripes"))
+        rows = ratings.withColumn("stripe", every_block("n_stripes")).unionByName(matrix_rows, True)
+        tile = f"user_group * {self._most_stripes}L + stripe AS tile"
+        return rows.selectExpr(tile, "* EXCEPT (user_group, stripe, n_stripes)")
+
+    def _plan_stripes(self, tile_cells: int) -> None:
+        """Give each group the stripes that its own cells call for. Powers of two let all share the finest cut."""
+        self._zeros = self._zeros and materialize(self._zeros)
+        n_zeros = size_of(self._zeros).rows if self._zeros else 0
+        if size_of(self._cells).rows + n_zeros <= tile_cells:
+            return
+        self._needed = materialize(self._needed)
+        lengths = self._cells.groupBy("item_id", "hub").agg(F.expr("count(*) AS n_cells"))
+        n_tiles = f"greatest((coalesce(sum(n_cells), 0) + {n_zeros}) / {tile_cells}, 1)"
+        groups = lookup(self._needed, lengths, ["item_id", "hub"], "left").groupBy("user_group")
+        stripes = materialize(groups.agg(F.expr(f"int(pow(2, ceil(log2({n_tiles})))) AS n_stripes")))
+        most, total = stripes.selectExpr("max(n_stripes)", "sum(n_stripes)").first()
+        if most and most > 1:
+            self._stripes, self._most_stripes, self._n_tiles = stripes, most, total
+
+    def _with_stripes(self, rows: DataFrame) -> DataFrame:
+        if self._stripes is None:
+            return rows.withColumn("n_stripes", F.lit(1))
+        return rows.join(broadcast_if_small(self._stripes), "user_group")
 
     def _matrix_rows(self) -> DataFrame:
-        """For each tile, the rows that its users need, each as two arrays no longer than a tile may be."""
+        """For each group, the rows that its users need, in pieces of two arrays that lie within one stripe."""
         rows = self._nested(self._cells, "item_id", "hub")
         if is_small(self._cells):
             rows = self._needed.join(F.broadcast(rows), ["item_id", "hub"])
         else:
             rows = split_join(self._needed, materialize(rows), ["item_id", "hub"], block=_GROUPS_PER_ROW_COPY)
-        if not self._with_zeros:
+        if self._zeros is None:
             return rows
         # One more row, of no item, tells each tile which items it must list even without a term.
-        catalogue = self._nested(self._cells.selectExpr("other_item_id", "0D AS cnt").distinct())
-        return rows.unionByName(catalogue.withColumn("user_group", every_block(self._n_groups)), True)
+        return rows.unionByName(self._nested(self._zeros).withColumn("user_group", every_block(self._n_groups)), True)
 
     def _nested(self, cells: DataFrame, *row: str) -> DataFrame:
-        striped = cells.groupBy(*row, block_of(["other_item_id"], self.n_stripes).alias("stripe"))
+        striped = cells.groupBy(*row, block_of(["other_item_id"], self._most_stripes).alias("stripe"))
         return striped.agg(F.expr("collect_list(struct(other_item_id, cnt)) AS cells")).select(
             *row, "stripe", "cells.other_item_id", "cells.cnt"
         )
 
+    def _scores_by_join(self, ratings: DataFrame) -> DataFrame:
+        """``(user_id, item_id, score)``: each task adds up the terms of its own cells, and then their sums meet."""
+        terms = fan_out(self._cells, ratings, ["item_id", "hub"]).selectExpr("user_id", "other_item_id", "rating * cnt")
+        if self._zeros is not None:
+            users = ratings.selectExpr("user_id", "0 AS hub").distinct()
+            zeros = fan_out(self._zeros.withColumn("hub", F.lit(0)), users, ["hub"])
+            terms = terms.union(zeros.select("user_id", "other_item_id", "cnt"))
+        sums = terms.toDF("user_id", "item_id", "term").groupBy("user_id", "item_id").agg(F.expr("sum(term) AS score"))
+        return sums.join(ratings.where("hub = 0"), ["user_id", "item_id"], "left_anti")
+
 
 def _hubs_as_items(vectors: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The users' ratings of the hubs, and the hubs' cells. Any one item serves to fill in their ``item_id``."""

@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cotally import limits
+from cotally.operators import recommend, scoring
+from cotally.operators.cooccurrence import cooccurrence, factored_cooccurrence
+from cotally.operators.graph import connected_components
 from cotally.operators.joins import lookup, split_join
 from cotally.operators.pairs import pairs_within
 from cotally.operators.ranking import top_k_per_group, with_rank
+from cotally.operators.ratings import user_vectors
 from cotally.plans import links, vectors, words
 from cotally.sources.scratch import checkpoint_folder, materialize, size_of
-from tests.support import configured, data_dir, rows_of
+from tests.support import configured, data_dir, frame, rated, rows_of
 
 
 def plan_of(df) -> str:
@@ -50,6 +54,32 @@ def test_a_lookup_broadcasts_only_within_the_limit(spark, how):
     assert rows_of(salted) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_heavy_account_overfills_no_tile_and_costs_other_users_no_copies(spark):
+    baskets = {f"u{n}": [n % 7, 7 + n % 5] for n in range(300)} | {"crawler": range(100, 2_100), "fan": [0, 100]}
+    vectors = materialize(user_vectors(rated(spark, baskets)))
+    matrix = factored_cooccurrence(vectors)
+    with configured(spark, {limits.TILE_RATINGS.key: 100, limits.TILE_CELLS.key: 300}):
+        rows = scoring._Product(vectors, matrix).tile_rows().toArrow().to_pandas()
+        scores = rows_of(scoring.all_scores(vectors, matrix))
+    assert scores == rows_of(scoring.all_scores(vectors, matrix)) and ("crawler", 0, 4.0) in scores
+    assert rows.groupby("tile").user_id.count().max() < 150 and rows.cnt.map(len).groupby(rows.tile).sum().max() < 400
+    # Only the group of the one user who shares an item with the account needs its cells, and so more than one tile.
+    copies = rows.groupby("user_id").tile.nunique()
+    assert copies["fan"] == 8 and (copies == 1).mean() > 0.9
+
+
+def test_scoring_some_users_builds_only_the_rows_of_their_items(spark):
+    vectors = user_vectors(rated(spark, {"target": [1, 2], "near": [2, 3, 3, 4], "far": [4, 5, 6]}))
+    _, matrix = recommend.ratings_and_matrix(vectors, frame(spark, [("target",)], "user_id string"))
+    assert rows_of(matrix.cells) == rows_of(cooccurrence(vectors).where("item_id <= 2"))
+
+
+def test_a_long_chain_is_one_component_however_its_edges_are_shared_out(spark):
+    edges = spark.range(5, 2_000).selectExpr("id", "id + 1")
+    with configured(spark, {limits.SHARE_EDGES.key: 100, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert rows_of(connected_components(edges)) == [(node, 5) for node in range(5, 2_001)]
+
+
 def test_measured_sizes_include_strings_and_arrays(spark):
     rows = spark.range(10).selectExpr("struct(array(repeat('é', 500))) AS nested", "array_repeat(1D, 125) AS vector")
     size = size_of(materialize(rows))
