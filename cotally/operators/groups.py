@@ -1,13 +1,17 @@
 """Groups of items in the co-occurrence graph: connected components and communities."""
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotally.errors import NotConvergedWarning
 from cotally.operators.cooccurrence import FactoredMatrix, factored_cooccurrence, row_sums, with_item_values
 from cotally.operators.graph import connected_components
 from cotally.operators.joins import fan_out, lookup
+from cotally.operators.ranking import top_k_per_group
 from cotally.operators.ratings import basket_sizes
-from cotally.sources.scratch import materialize, size_of
+from cotally.sources.scratch import materialize
 
 
 def components(vectors: DataFrame) -> DataFrame:
@@ -24,7 +28,7 @@ def components(vectors: DataFrame) -> DataFrame:
 
 
 def communities(
-    vectors: DataFrame, full_weight_items: int = 32, max_iterations: int = 12, tolerance: float = 0.005
+    vectors: DataFrame, full_weight_items: int = 32, max_iterations: int = 30, tolerance: float = 0.005
 ) -> DataFrame:
     """``(item_id, community_id, n_items)``: items that share raters more often than chance would have it.
 
@@ -32,7 +36,8 @@ def communities(
     community whose links to it most exceed what their popularity alone predicts. While the first groups
     form, that excess is counted in standard deviations, or a bestseller would attract everything at once.
     All items move together; in every other iteration they may only join a heavier community, so neighbours
-    cannot swap places forever. It ends when those that want to move hold under ``tolerance`` of the weight.
+    cannot swap places forever. It ends when those that want to move hold under ``tolerance`` of the weight,
+    or else after ``max_iterations`` with a :class:`NotConvergedWarning`.
 
     A user with more than ``full_weight_items`` items counts proportionally less for each of their pairs,
     so that a shared account does not blur the genres.
@@ -45,53 +50,81 @@ def communities(
     labels = materialize(row_sums(graph).selectExpr("item_id", "row_sum AS weight", "item_id AS label"))
     total = labels.selectExpr("sum(weight)").first()[0]
 
-    for iteration in range(max_iterations if total else 0):
+    circles = None if hubs is None else _hub_circles(hubs)
+    settled = not total
+    for iteration in range(0 if settled else max_iterations):
         forming = iteration < 2
         may_move = "wanted_is_heavier" if forming or iteration % 2 else "true"
         labels = materialize(
-            _preferences(graph, labels, total, forming).selectExpr(
+            _preferences(_links_to_communities(graph, circles, labels), total, forming).selectExpr(
                 "item_id", "weight", f"if({may_move}, wanted, label) AS label", "wanted != label AS restless"
             ),
             as_table=iteration % 2 == 1,
         )
-        if not forming and labels.selectExpr("sum(if(restless, weight, 0))").first()[0] < tolerance * total:
+        settled = not forming and labels.selectExpr("sum(if(restless, weight, 0))").first()[0] < tolerance * total
+        if settled:
             break
+    if not settled:
+        warnings.warn(f"the communities still change after {max_iterations} iterations", NotConvergedWarning)
 
     items = vectors.select("item_id").distinct().join(labels, "item_id", "left")
     return _name_groups(items.selectExpr("item_id", "coalesce(label, item_id) AS label"), "community_id")
 
 
-def _preferences(graph: FactoredMatrix, labels: DataFrame, total: float, standardised: bool) -> DataFrame:
-    """For each item, the neighbouring community ``wanted`` in which it adds most to modularity."""
-    masses = materialize(labels.groupBy("label").agg(F.expr("sum(weight) AS mass")))
-    links = _links_to_communities(graph, labels)
-    links = lookup(lookup(links, masses, ["label"]), masses, ["other_label"], prefix="other_")
+def _preferences(links: DataFrame, total: float, standardised: bool) -> DataFrame:
+    """For each item, the neighbouring community ``wanted`` in which it adds most to modularity.
+
+    On a tie it stays where it is, or else takes the lighter one.
+    """
     expected = f"weight * (other_mass - if(other_label = label, weight, 0)) / {total}D"
     gain = f"(links - {expected}) / sqrt(1 + {expected})" if standardised else f"links - {expected}"
     # Compared at single precision, so that the order in which Spark added the weights does not decide ties.
-    choice = f"""max(struct(float({gain}), other_label AS wanted,
+    choice = f"""max(struct(float({gain}), other_label = label, -float(other_mass), other_label AS wanted,
                             (float(other_mass), other_label) > (float(mass), label) AS wanted_is_heavier))"""
     best = links.groupBy("item_id", "weight", "label").agg(F.expr(f"{choice} AS choice"))
     return best.select("item_id", "weight", "label", "choice.wanted", "choice.wanted_is_heavier")
 
 
-def _links_to_communities(graph: FactoredMatrix, labels: DataFrame) -> DataFrame:
-    """The weight ``links`` between each item and each community ``other_label`` that it has a listed cell in."""
+def _hub_circles(hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Items in exactly the same hubs form a *circle*: ``(item_id, circle, self_link)`` and ``(circle, hub, weight)``."""
+    name = F.expr("unhex(md5(to_json(sort_array(collect_list(hub))))) AS circle")
+    members = materialize(hubs.groupBy("item_id").agg(name, F.expr("sum(weight * weight) AS self_link")))
+    return members, materialize(lookup(hubs, members, ["item_id"]).select("circle", "hub", "weight").distinct())
+
+
+def _links_to_communities(
+    graph: FactoredMatrix, circles: tuple[DataFrame, DataFrame] | None, labels: DataFrame
+) -> DataFrame:
+    """The weight ``links`` between each item and each community ``other_label`` that could be its best.
+
+    Hubs link all items of a circle equally to a community. Of communities with equal links, an item prefers the
+    lightest that is not its own. So offering the two lightest gives the choice that all the hubs' pairs would.
+    """
 
     def add_up(terms: DataFrame) -> DataFrame:
         return terms.groupBy(*key).agg(F.expr("sum(links) AS links"))
 
-    key = ["item_id", "weight", "label", "other_label"]
-    terms = with_item_values(graph.cells, labels).selectExpr(*key, "cnt AS links")
-    if graph.hubs is None:
+    key = ["item_id", "weight", "label", "mass", "other_label", "other_mass"]
+    masses = labels.groupBy("label").agg(F.expr("sum(weight) AS mass"))
+    items = materialize(lookup(labels.select("item_id", "weight", "label"), masses, ["label"]))
+    terms = with_item_values(graph.cells, items).selectExpr(*key, "cnt AS links")
+    if circles is None:
         return add_up(terms)
 
-    listed = materialize(add_up(terms.union(labels.selectExpr("item_id", "weight", "label", "label AS own", "0D"))))
-    spokes = graph.hubs.withColumnRenamed("weight", "say")
-    says = lookup(spokes, labels, ["item_id"]).groupBy("hub", "label").agg(F.expr("sum(say) AS say"))
-    in_hubs = fan_out(listed, spokes, ["item_id"]).withColumnRenamed("hub", "other_hub")
-    through_hubs = lookup(in_hubs, says, ["other_hub", "other_label"], prefix="other_")
-    return add_up(listed.union(through_hubs.selectExpr(*key, "say * (other_say - if(other_label = label, say, 0))")))
+    members, hubs_of_circles = circles
+    in_hubs = lookup(graph.hubs.withColumnRenamed("weight", "say"), items, ["item_id"])
+    says = in_hubs.groupBy("hub", "label", "mass").sum("say").toDF("hub", "other_label", "other_mass", "say")
+    reached = fan_out(says, hubs_of_circles, ["hub"]).groupBy("circle", "other_label", "other_mass")
+    through_hubs = materialize(reached.agg(F.expr("sum(weight * say) AS hub_links")))
+    lightest_first = [F.expr("float(other_mass)"), F.desc("other_label")]
+    by_strength = through_hubs.withColumn("strength", F.expr("float(hub_links)"))
+    offers = top_k_per_group(by_strength, ["circle", "strength"], lightest_first, 2)
+
+    circled = lookup(items, members, ["item_id"])
+    offered = fan_out(circled, offers, ["circle"]).selectExpr(*key, "0D")
+    listed = add_up(terms.union(offered).union(circled.selectExpr(*key[:4], "label AS own", "mass AS own_mass", "0D")))
+    listed = lookup(lookup(listed, members, ["item_id"], "left"), through_hubs, ["circle", *key[4:]], "left")
+    return listed.selectExpr(*key, "links + coalesce(hub_links - if(other_label = label, self_link, 0), 0) AS links")
 
 
 def _name_groups(labels: DataFrame, id_column: str) -> DataFrame:

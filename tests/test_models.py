@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from cotally import limits
+from cotally.errors import NotConvergedWarning
 from cotally.operators import factors, kmeans
+from cotally.operators.cooccurrence import factored_cooccurrence
 from cotally.operators.embeddings import fit_item_vectors, fit_word_vectors
 from cotally.operators.groups import communities
 from cotally.operators.ratings import user_vectors
@@ -17,7 +19,11 @@ from cotally.plans.recommendations import rating_factor_model
 from cotally.plans.tweets import tweet_model_reuse
 from cotally.plans.vectors import choose_k_by_silhouette, kmeans_fit
 from tests.awkward import START
-from tests.support import RATINGS, brute_silhouettes, configured, frame, rated, rows_of, write_table
+from tests.support import RATINGS, TIGHT_LIMITS, brute_silhouettes, configured, frame, rated, rows_of, write_table
+
+pytestmark = pytest.mark.filterwarnings("error::cotally.errors.NotConvergedWarning")
+
+under_any_limits = pytest.mark.parametrize("settings", [{}, TIGHT_LIMITS], ids=["default", "tight"])
 
 
 @pytest.fixture(scope="module")
@@ -92,12 +98,14 @@ def test_mean_silhouette_in_plain_and_degenerate_cases(spark, members, expected)
     assert mean_silhouette(assigned).first().silhouette == expected
 
 
-@pytest.mark.parametrize("trained_words", [1_000, 20], ids=["all trained", "some placed by context"])
-def test_word_vectors_are_nearest_within_their_topic(spark, genre_baskets, trained_words):
-    texts = [([f"w{item}" for item in basket],) for basket in genre_baskets.values()] + [([],), (["rare"] * 4,)]
-    with configured(spark, {limits.TRAINED_WORDS.key: trained_words}):
-        rows = fit_word_vectors(frame(spark, texts, "tokens array<string>"), dims=16).collect()
-    assert len(rows) == 30 and sum(row.cnt for row in rows) == 6 * len(genre_baskets)
+@under_any_limits
+def test_word_vectors_are_nearest_within_their_topic_however_rare(spark, genre_baskets, settings):
+    closed_circles = [[start, start + 1, start + 2] for start in (30, 40, 50)] * 5
+    texts = [([f"w{item}" for item in basket],) for basket in [*genre_baskets.values(), *closed_circles]]
+    with configured(spark, settings):
+        tokens = frame(spark, [*texts, ([],), (["rare"] * 4,)], "tokens array<string>")
+        rows = fit_word_vectors(tokens, dims=16).collect()
+    assert len(rows) == 39 and sum(row.cnt for row in rows) == 6 * len(genre_baskets) + 45
     neighbours = nearest_other({int(row.word[1:]): row.vector for row in rows})
     assert all(word // 10 == other // 10 for word, other in neighbours.items())
 
@@ -115,14 +123,44 @@ def test_communities_survive_a_bestseller_and_a_shared_account(spark, genre_bask
     baskets |= {"guest": [*range(30), *unsold] * 9, "pair": [50, 51], "loner": [60]}
     community = {item: name for item, name, _ in communities(user_vectors(rated(spark, baskets))).collect()}
     assert community.pop(99) in (0, 10, 20)
-    assert [community.pop(item) for item in unsold] == list(unsold)
+    assert [community.pop(item) for item in unsold] == [1_000] * len(unsold)
     assert community == {**{item: item // 10 * 10 for item in range(30)}, 50: 50, 51: 50, 60: 60}
 
 
-@pytest.mark.parametrize("width", [1_000, 26], ids=["exact", "folded"])
-def test_segments_follow_the_genres(spark, genre_baskets, width):
+def test_communities_are_the_same_with_and_without_hubs(spark, genre_baskets):
+    accounts = {"one": [*range(5), *range(100, 220)], "other": [*range(25, 30), *range(190, 330)]}
+    vectors = user_vectors(rated(spark, {**dict(list(genre_baskets.items())[:150]), **accounts}))
+    paired = rows_of(communities(vectors))
+    with configured(spark, {limits.PAIR_BLOCK.key: 16}):
+        assert factored_cooccurrence(vectors).hubs.select("hub").distinct().count() == 2
+        assert rows_of(communities(vectors)) == paired
+    assert len({name for _, name, _ in paired}) < 8
+
+
+def test_unsettled_communities_are_reported(spark):
+    with pytest.warns(NotConvergedWarning):
+        communities(user_vectors(rated(spark, {"u": [1, 2]})), max_iterations=1)
+
+
+def test_segments_keep_their_bounds_on_a_large_catalogue(spark):
+    """Every user has a favourite and 70 items that nobody else rated, 70,010 items in all."""
+    favourites = spark.range(1_000).selectExpr("string(id) AS user_id", "id % 10 AS item_id", "5D AS rating")
+    others = spark.range(70_000).selectExpr("string(id % 1000)", "id + 10", "0.5D")
+    segment = {int(row.user_id): row.segment_id for row in segment_users(user_vectors(favourites.union(others))).collect()}
+
+    users = np.arange(1_000)
+    products = np.maximum((users[:, None] % 10 == users % 10) * 25 / (25 + 70 * 0.25), np.eye(1_000))
+    _, labels = np.unique([segment[user] for user in users], return_inverse=True)
+    shares = np.eye(labels.max() + 1)[labels] / np.bincount(labels)
+    distances = 1 - 2 * products @ shares + np.diag(shares.T @ products @ shares)
+    assert np.mean(distances.argmin(axis=1) == labels) >= 0.95
+    assert distances[users, labels].mean() <= 0.95 * (1 - products.mean())
+
+
+@under_any_limits
+def test_segments_follow_the_genres(spark, genre_baskets, settings):
     ratings = rated(spark, genre_baskets).union(frame(spark, [("indifferent", 1, 0.0), ("0", 29, 0.0)], RATINGS))
-    with configured(spark, {limits.SEGMENT_WIDTH.key: width}):
+    with configured(spark, settings):
         rows = segment_users(user_vectors(ratings), k=3).collect()
     assert {row.user_id: row.n_items for row in rows} == {**dict.fromkeys(genre_baskets, 6), "0": 7}
     assert len({(int(row.user_id) % 3, row.segment_id) for row in rows}) == len({row.segment_id for row in rows}) == 3
