@@ -4,6 +4,8 @@ Two users land in the same bucket of a band with probability ``similarity ** ban
 who share a bucket are compared, so an item that everyone rated does not make everyone a candidate.
 Within a bucket a basket is just a 128-bit fingerprint (Sandes, Teodoro and Melo, 2020). It never rejects a
 true match but nearly all other pairs, so baskets themselves are fetched for few candidates.
+
+Bands are used in waves of a fixed size, and only the users who still lack matches search in the next.
 """
 
 import math
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.functions.vectors import from_matrix
-from cotally.operators.joins import fan_out, hot_keys, lookup, split_join
+from cotally.operators.joins import fan_out, hot_keys, is_small, lookup, split_join
 from cotally.operators.partitioning import block_of, task_count
 from cotally.operators.ranking import top_k_per_group
 from cotally.operators.ratings import basket_sizes
@@ -25,7 +27,7 @@ from cotally.sources.scratch import materialize, size_of
 _CROWD = 512
 _PARTS_PER_CROWD = 128
 
-_MIN_BANDS = 48
+_BANDS_PER_WAVE = 48
 
 
 def similar_users(
@@ -41,24 +43,28 @@ def similar_users(
     sizes = materialize(basket_sizes(vectors).where(f"n_items >= {min_items}"))
     rated = lookup(vectors.select("user_id", "item_id"), sizes, ["user_id"])
     largest_packed = limits.PAIR_BLOCK.of(spark)
+    width = min(max(round(math.log10(size_of(sizes).rows + 1)), 3), 8)
+    n_bands = max(math.ceil(-math.log(1 - recall) / threshold**width), _BANDS_PER_WAVE)
 
     baskets = materialize(
         rated.where(f"n_items <= {largest_packed}")
         .repartition(task_count(spark), "user_id")
         .groupBy("user_id", "n_items")
         .agg(F.expr("collect_list(item_id) AS items"))
-        .withColumn("sketch", _sketch(size_of(sizes).rows, threshold, recall))
+        .withColumn("sketch", _sketch(n_bands, width))
+        .selectExpr("user_id AS name", "monotonically_increasing_id() AS user_id", "n_items", "items", "sketch")
+    )
+    items = materialize(baskets.select("user_id", "name", "items"))
+    matches = _with_both(_matches_in_waves(baskets, items, n_bands, threshold, k), items).selectExpr(
+        "name AS user_id", "other_name AS other_user_id", "similarity"
     )
-    matches = _matches_by_bucket(baskets, threshold, k)
     if size_of(baskets).rows < size_of(sizes).rows:
         matches = matches.union(_matches_of_large_baskets(rated, largest_packed, threshold))
     return _best(matches, k).drop("rank")
 
 
-def _sketch(n_users: int, threshold: float, recall: float) -> Column:
-    """The fingerprint of ``items`` and its bucket in each band. More users get wider bands."""
-    width = min(max(round(math.log10(n_users + 1)), 3), 8)
-    n_bands = max(math.ceil(-math.log(1 - recall) / threshold**width), _MIN_BANDS)
+def _sketch(n_bands: int, width: int) -> Column:
+    """The fingerprint of ``items`` and its bucket in each band."""
     # Multiplying a well-mixed hash by a random odd number is a cheap permutation of it.
     permutations = np.random.default_rng(0).integers(2**64, size=(n_bands, width), dtype=np.uint64) | np.uint64(1)
 
@@ -74,32 +80,42 @@ def _sketch(n_users: int, threshold: float, recall: float) -> Column:
     return sketch(F.expr("transform(items, item -> xxhash64(item))"))
 
 
-def _matches_by_bucket(baskets: DataFrame, threshold: float, k: int) -> DataFrame:
+def _matches_in_waves(baskets: DataFrame, items: DataFrame, n_bands: int, threshold: float, k: int) -> DataFrame:
+    def members(first_band: int) -> DataFrame:
+        bucket = f"explode(slice(sketch.buckets, {first_band + 1}, {_BANDS_PER_WAVE})) AS bucket"
+        return baskets.selectExpr(bucket, "user_id", "n_items", "sketch.low_bits", "sketch.high_bits")
+
+    found = _matches_by_bucket(members(0), items, threshold, k)
+    for first_band in range(_BANDS_PER_WAVE, n_bands, _BANDS_PER_WAVE):
+        found = _with_more_matches(found, members(first_band), items, threshold, k)
+    return found
+
+
+def _matches_by_bucket(members: DataFrame, items: DataFrame, threshold: float, k: int) -> DataFrame:
     """Compare the users of each bucket.
 
     A crowd is first cut into tiny parts, which gives its many look-alikes their ``k`` matches at linear
     cost. Only users who are still short are then compared with the whole of it.
     """
-    members = baskets.selectExpr(
-        "explode(sketch.buckets) AS bucket", "user_id", "n_items", "sketch.low_bits", "sketch.high_bits"
-    )
-    items = materialize(baskets.select("user_id", "items"))
     crowds = hot_keys(members, ["bucket"], _CROWD)
     parts = members
     if crowds is not None:
         part = block_of(["bucket", "user_id"], f"coalesce(n_blocks * {_PARTS_PER_CROWD}, 1)")
         parts = members.join(crowds, "bucket", "left").withColumn("bucket", F.xxhash64("bucket", part)).drop("n_blocks")
-    parts = parts.repartition(task_count(baskets.sparkSession), "bucket")
+    parts = parts.repartition(task_count(members.sparkSession), "bucket")
     pairs = parts.join(_as_other(parts).hint("merge"), "bucket").where("user_id < other_user_id")
     found = _both_ways(_verify(pairs, items, threshold))
     if crowds is None:
         return found
+    return _with_more_matches(found, materialize(members.join(crowds, "bucket", "left_semi")), items, threshold, k)
+
 
+def _with_more_matches(found: DataFrame, members: DataFrame, items: DataFrame, threshold: float, k: int) -> DataFrame:
+    """Compare the members who have fewer than ``k`` matches with everyone in their buckets."""
     found = materialize(_best(found, k))
-    in_crowds = materialize(members.join(crowds, "bucket", "left_semi"))
-    short = lookup(in_crowds, found.where(f"rank = {k}").select("user_id"), ["user_id"], "left_anti")
-    the_rest = split_join(short, _as_other(in_crowds), ["bucket"]).where("user_id != other_user_id")
-    return found.drop("rank").union(_verify(the_rest, items, threshold)).distinct()
+    short = lookup(members, found.where(f"rank = {k}").select("user_id"), ["user_id"], "left_anti")
+    pairs = split_join(short, _as_other(members), ["bucket"]).where("user_id != other_user_id")
+    return found.drop("rank").union(_verify(pairs, items, threshold)).distinct()
 
 
 def _matches_of_large_baskets(rated: DataFrame, largest_packed: int, threshold: float) -> DataFrame:
@@ -123,13 +139,18 @@ def _verify(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     allowed = f"(n_items + other_n_items) * {(1 - threshold) / (1 + threshold) + 1e-9}D"
     candidates = pairs.where(f"{differing} <= {allowed}").select("user_id", "other_user_id").distinct()
     return (
-        lookup(lookup(candidates, items, ["user_id"]), items, ["other_user_id"], prefix="other_")
+        _with_both(candidates, items)
         .selectExpr("*", "size(array_intersect(items, other_items)) AS shared")
         .selectExpr("user_id", "other_user_id", "shared / (size(items) + size(other_items) - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _with_both(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    pairs = pairs if is_small(users) else materialize(pairs)
+    return lookup(lookup(pairs, users, ["user_id"]), users, ["other_user_id"], prefix="other_", skewed_like=pairs)
+
+
 def _as_other(members: DataFrame) -> DataFrame:
     return members.toDF(*(name if name == "bucket" else f"other_{name}" for name in members.columns))
 

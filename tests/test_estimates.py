@@ -5,8 +5,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cotally.operators import quantiles
 from cotally.operators.item_sets import estimate_frequent_pairs
 from cotally.operators.ratings import user_vectors
 from cotally.operators.silhouette import estimate_euclidean_silhouettes
@@ -64,8 +66,12 @@ def test_frequent_pairs_are_found_with_and_without_sampling(spark, sample_suppor
     assert all(support[pair] >= 1_600 and n == pytest.approx(support[pair], rel=0.2) for pair, n in found.items())
 
 
-@pytest.mark.parametrize("settings", [{}, {**TIGHT_LIMITS, "spark.cotally.pairBlock": 40}], ids=["default", "tight"])
-def test_similar_users_are_true_matches_and_few_are_missed(spark, settings):
+@pytest.mark.parametrize(
+    "settings, recall",
+    [({}, 0.95), ({**TIGHT_LIMITS, "spark.cotally.pairBlock": 40}, 0.95), ({}, 0.9999)],
+    ids=["default", "tight", "two waves"],
+)
+def test_similar_users_are_true_matches_and_few_are_missed(spark, settings, recall):
     draw = random.Random(0)
     baskets = {f"u{n}": draw.sample(range(25), draw.randint(3, 9)) for n in range(200)}
     baskets |= {f"copy{n}": [0, 1, 2, 3, 4, 4] for n in range(900)}
@@ -75,7 +81,7 @@ def test_similar_users_are_true_matches_and_few_are_missed(spark, settings):
     n_matches = Counter(u for (u, _), similarity in jaccard.items() if similarity >= 0.5)
 
     with configured(spark, settings):
-        found = rows_of(similar_users(user_vectors(rated(spark, baskets))))
+        found = rows_of(similar_users(user_vectors(rated(spark, baskets)), recall=recall))
     per_user = Counter(user for user, _, _ in set(found))
     assert all(0.5 <= similarity == jaccard[user, other] for user, other, similarity in found)
     assert max(per_user.values()) == per_user["near the copies"] == 5 and per_user["vast"] == per_user["large"] == 1
@@ -90,6 +96,16 @@ def test_score_percentiles_are_within_a_thousandth_in_rank(spark, awkward_dir):
         assert 100 * np.mean(scores < estimate) - 0.1 <= percentile <= 100 * np.mean(scores <= estimate) + 0.1
 
 
+def test_percentiles_stay_accurate_through_several_levels_of_merges(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_SUMMARIES_PER_MERGE", 4)
+    draw = np.random.default_rng(0)
+    parts = [draw.lognormal(number % 7, size=draw.integers(1, 40_000)) for number in range(40)]
+    summaries = spark.createDataFrame(pa.Table.from_batches(map(quantiles.summary_of, parts)))
+    numbers, found = np.concatenate(parts), rows_of(quantiles.percentiles(summaries, [1, 50, 99]))
+    assert [row[1] for row in found] == [len(numbers)] * 3
+    assert [100 * np.mean(numbers < row[2]) for row in found] == pytest.approx([1, 50, 99], abs=0.04)
+
+
 @pytest.mark.parametrize("settings", [{}, TIGHT_LIMITS | {"spark.cotally.vectorBlock": 900}], ids=["default", "tight"])
 def test_euclidean_silhouettes_are_close_despite_outliers(spark, settings):
     draw = np.random.default_rng(0)
