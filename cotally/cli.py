@@ -50,6 +50,20 @@ def run_stream(spark: SparkSession, name: str, data_dir: str, folder: str) -> No
     named_queries()[name](spark, data_dir, folder)
 
 
+def run_tweet_clustering(spark: SparkSession, output: str, **options) -> None:
+    """Learn word vectors from tweet CSV files, cluster the tweets, and print the centres and the silhouette."""
+    tweet_clusters.cluster_tweets(spark, output=output, **options)
+    for row in tweet_clusters.load_model(spark, output).centres.orderBy("cluster_id").collect():
+        print(f"centre {row.cluster_id}: {row.centre}")
+    print(f"silhouette: {spark.read.parquet(f'{output}/silhouette').first().silhouette}")
+
+
+def run_erasure(spark: SparkSession, user_file: str, store: str) -> None:
+    """Erase the users in a file, one id per line, from a store, and print the old folders left to remove."""
+    for folder in merges.erase_users(Store(spark, store), read_lines(spark, user_file, "user_id")):
+        print(folder)
+
+
 def run_merge(spark: SparkSession, kind: str, delivery: str, store: str, stopword_file: str | None = None) -> None:
     """Merge a Parquet delivery into a store. Its path names it, so the same path is merged only once."""
     require_inputs(spark, delivery)
@@ -94,11 +108,16 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("refresh-users", recommender.refresh_active_users, "matrix", "ratings_table", "output")
     command.add_argument("-k", type=int, help="items per user (default 10)")
 
-    command = add("cluster-tweets", tweet_clusters.cluster_tweets, "tweets", "stopword_file", "output")
+    command = add("list-changes", recommender.write_list_changes, "ratings_table", "output")
+    command.add_argument("-k", type=int, help="items per user (default 10)")
+
+    command = add("cluster-tweets", run_tweet_clustering, "tweets", "stopword_file", "output")
     command.add_argument("-k", type=int, help="number of clusters (default 10)")
     command.add_argument("--dims", type=int, help="length of the word vectors (default 100)")
     command.add_argument("--min-count", type=int, help="occurrences that a word needs (default 5)")
     command.add_argument("--seed", type=int, help="random seed (default 42)")
+    command.add_argument("--max-iterations", type=int, help="most k-means iterations (default 50)")
+    command.add_argument("--text-field", type=int, help="CSV field that holds the text, from 1 (default 6)")
 
     add("label-tweets", tweet_clusters.label_tweet_files, "model", "tweets", "output")
 
@@ -116,6 +135,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("store")
     command.add_argument("--stopword-file", help="for word-counts")
 
+    add("erase-users", run_erasure, "user_file", "store")
+
     command = add("stream", run_stream)
     command.add_argument("name", choices=[name for name in named_queries() if name.startswith("stream_")])
     command.add_argument("data_dir")

@@ -1,6 +1,6 @@
 """Merging a delivery of new rows into stored results, without going back to the earlier input.
 
-Every function takes a :class:`Store` and a name for the delivery. A name that the store has seen is
+Every merge takes a :class:`Store` and a name for the delivery. A name that the store has seen is
 skipped, and a stop leaves the old tables readable, so a failed merge is simply run again.
 """
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import cooccurrence_growth, half_matrix, mirror, sum_cells
+from cotally.operators.joins import lookup
 from cotally.operators.links import DATA_SUFFIX, combine_sightings, download_list
 from cotally.operators.ratings import current_ratings, user_vectors
 from cotally.operators.words import word_counts
-from cotally.sources.scratch import materialize
+from cotally.sources.scratch import materialize, size_of
 from cotally.sources.store import Store, Table
 
 
@@ -60,9 +61,34 @@ def merge_cooccurrence(store: Store, delivery: str, ratings: DataFrame) -> None:
     store.commit(delivery, merge={HALF_MATRIX: growth, USER_VECTORS: new})
 
 
-def stored_matrix(store: Store) -> DataFrame:
-    """The full matrix. It is symmetric, so only the half above the diagonal is stored."""
-    return mirror(store.read(HALF_MATRIX))
+def stored_matrix(store: Store, items: DataFrame | None = None) -> DataFrame:
+    """The matrix, or just the rows of the distinct ``items``. Only the half above the diagonal is stored."""
+    if items is None:
+        return mirror(store.read(HALF_MATRIX))
+    return store.read(HALF_MATRIX, lambda half: lookup(mirror(half), items, ["item_id"], "left_semi"))
+
+
+def erase_users(store: Store, users: DataFrame) -> list[str]:
+    """Delete the stored ratings of the listed ``user_id`` and take their pairs out of the matrix, in one commit.
+
+    Only their own baskets are paired. Users without stored ratings change nothing, so a list can be applied again.
+    No file of the tables holds their rows afterwards. Returns the folders of earlier runs that may still do so and
+    that the tables no longer use; see :meth:`Store.purge`.
+    """
+    users = materialize(users.select("user_id").dropna().distinct())
+    changed = {}
+    for table in (table for table in (USER_VECTORS, CURRENT_RATINGS) if not store.is_empty(table)):
+        erased = materialize(store.read(table, lambda rows: lookup(rows, users, ["user_id"], "left_semi")))
+        if not size_of(erased).rows:
+            continue
+        changed[table] = store.read(table, lambda rows: lookup(rows, users, ["user_id"], "left_anti"))
+        if table is USER_VECTORS:
+            losses = half_matrix(erased).withColumnRenamed("cnt", "loss")
+            cells = lookup(store.read(HALF_MATRIX), losses, ["item_id", "other_item_id"], "left")
+            changed[HALF_MATRIX] = cells.withColumn("cnt", F.expr("cnt - coalesce(loss, 0)")).where("cnt > 0")
+    if changed:
+        store.commit(f"erasure-{store.version()}", replace=changed)
+    return store.purge(USER_VECTORS, CURRENT_RATINGS, HALF_MATRIX)
 
 
 def merge_download_list(store: Store, delivery: str, pages: DataFrame, suffix: str = DATA_SUFFIX) -> None:

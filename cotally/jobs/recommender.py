@@ -11,7 +11,7 @@ from cotally.operators.scoring import best_items
 from cotally.sources import text_files
 from cotally.sources.output import publish
 from cotally.sources.scratch import materialize
-from cotally.sources.tables import SCHEMAS, split_newest_batch
+from cotally.sources.tables import SCHEMAS, save_table, split_newest_batch
 
 
 def write_all_scores(
@@ -49,10 +49,27 @@ def refresh_active_users(spark: SparkSession, matrix: str, ratings_table: str, o
         _, newest = split_newest_batch(ratings)
         vectors = user_vectors(recommend.of_users(ratings, complete_ratings(newest)))
         lists = materialize(best_items(vectors, text_files.read_matrix(spark, matrix), k))
-        text_files.write_scores(lists.orderBy("user_id", "rank"), folder)
+        text_files.write_scores_of_any_ids(lists, folder, ["user_id", "rank"])
 
     publish(spark, output, write, job="refresh_active_users", inputs=[matrix, ratings_table], settings={"k": k})
 
 
+def write_list_changes(spark: SparkSession, ratings_table: str, output: str, k: int = 10) -> None:
+    """Write what the newest batch of a ratings table changed in each user's top ``k``.
+
+    ``output`` gets the lists without and with that batch as ``old`` and ``new``, and ``changes``, which is worked
+    out from those two tables alone.
+    """
+
+    def write(folder: str) -> None:
+        ratings = spark.read.schema(SCHEMAS["ratings"]).parquet(ratings_table)
+        earlier, _ = split_newest_batch(ratings)
+        old = save_table(recommend.top_items(user_vectors(earlier), k=k), f"{folder}/old")
+        new = save_table(recommend.top_items(user_vectors(ratings), k=k), f"{folder}/new")
+        recommend.list_changes(old, new).write.parquet(f"{folder}/changes")
+
+    publish(spark, output, write, job="list_changes", inputs=[ratings_table], settings={"k": k})
+
+
 def _read_vectors(spark: SparkSession, ratings: str, folder: str, strict: bool) -> DataFrame:
     return user_vectors(quarantine(parse_rating_lines(read_raw_lines(spark, ratings)), folder, strict))

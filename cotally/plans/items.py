@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotally.jobs.merges import HALF_MATRIX, merge_cooccurrence, stored_matrix
+from cotally.jobs.merges import HALF_MATRIX, erase_users, merge_cooccurrence, stored_matrix
 from cotally.operators import cooccurrence, groups, item_neighbours, item_sets, ratings, walks
 from cotally.operators.embeddings import fit_item_vectors
 from cotally.plans.ratings import user_vectors
-from cotally.sources.scratch import scratch_path
+from cotally.sources.scratch import materialize, scratch_path
 from cotally.sources.store import Store
 from cotally.sources.tables import read_table, split_newest_batch, stream_table
 from cotally.streaming.ratings import track_cooccurrence
@@ -73,6 +73,15 @@ def cooccurrence_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.mirror(after).selectExpr("item_id", "other_item_id", "coalesce(old_cnt, 0) AS old_cnt", "cnt")
 
 
+def erase_users_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all ratings and their matrix, erase the listed users, and show each remaining cell before and after."""
+    store = Store(spark, output or scratch_path(spark, "cooccurrence"))
+    merge_cooccurrence(store, "all ratings", read_table(spark, data_dir, "ratings"))
+    before = materialize(store.read(HALF_MATRIX).withColumnRenamed("cnt", "old_cnt"))
+    erase_users(store, read_table(spark, data_dir, "target_users"))
+    return cooccurrence.mirror(before.join(store.read(HALF_MATRIX), ["item_id", "other_item_id"]))
+
+
 def stream_cooccurrence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the rating files as a stream, and return the stored matrix."""
     output = output or scratch_path(spark, "cooccurrence")

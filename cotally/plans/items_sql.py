@@ -28,6 +28,15 @@ ITEM_COOCCURRENCE = f"WITH {MATRIX} SELECT item_id, other_item_id, cnt FROM matr
 
 COOCCURRENCE_BEFORE_AND_AFTER = f"WITH {MATRIX} SELECT item_id, other_item_id, old_cnt, cnt FROM matrix"
 
+COOCCURRENCE_WITHOUT_TARGETS = f"""
+    WITH {MATRIX},
+    remaining AS (SELECT * FROM kept ANTI JOIN target_users USING (user_id)),
+    recounted AS (
+        SELECT a.item_id, b.item_id AS other_item_id, count(*) AS cnt
+        FROM remaining a JOIN remaining b ON a.user_id = b.user_id AND a.item_id != b.item_id GROUP BY ALL)
+    SELECT item_id, other_item_id, matrix.cnt AS old_cnt, recounted.cnt
+    FROM recounted JOIN matrix USING (item_id, other_item_id)"""
+
 COOCCURRING_ITEMS = f"""
     WITH {MATRIX} SELECT item_id, count(*) AS n_cells, sum(cnt)::BIGINT AS weight FROM matrix GROUP BY ALL"""
 

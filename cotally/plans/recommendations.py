@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotally.jobs.recommender import refresh_active_users
+from cotally.jobs.recommender import refresh_active_users, write_list_changes
 from cotally.operators import evaluation, factors, ratings, recommend, walks
 from cotally.operators.cooccurrence import cooccurrence, matrix_rows
 from cotally.operators.ranking import top_k_per_group
@@ -107,6 +107,13 @@ def score_from_saved_matrix(spark: SparkSession, data_dir: str, output: str | No
     return top_k_per_group(read_scores(spark, f"{output}/scores"), ["user_id"], [F.desc("score"), "item_id"], 10)
 
 
+def recommendation_changes_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save everyone's top ten without and with the newest batch, and return the places that differ."""
+    output = output or scratch_path(spark, "list_changes")
+    write_list_changes(spark, table_path(data_dir, "ratings"), output)
+    return spark.read.parquet(f"{output}/changes")
+
+
 def stream_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the rating files as a stream, and return the requested users' top ten last published."""
     output = output or scratch_path(spark, "recommendations")

@@ -26,6 +26,19 @@ TOP_TEN = f"WITH {_CANDIDATES} SELECT * FROM lists"
 
 TOP_TEN_OF_TARGETS = f"{TOP_TEN} SEMI JOIN targets USING (user_id)"
 
+TOP_TEN_CHANGES = f"""
+    WITH {_CANDIDATES},
+    history AS (SELECT user_id, item_id, max(rating) AS rating FROM kept WHERE NOT is_newest GROUP BY ALL),
+    old_sums AS (
+        SELECT user_id, other_item_id AS item_id, sum(rating * old_cnt) AS score
+        FROM history JOIN matrix USING (item_id) WHERE old_cnt > 0 GROUP BY user_id, other_item_id),
+    old_lists AS (
+        SELECT user_id, {_BY_SCORE}, item_id FROM old_sums ANTI JOIN history USING (user_id, item_id)
+        QUALIFY rank <= 10)
+    SELECT user_id, item_id, old_lists.rank AS old_rank, lists.rank AS new_rank,
+           CASE WHEN old_rank IS NULL THEN 'added' WHEN new_rank IS NULL THEN 'removed' ELSE 'moved' END AS change
+    FROM old_lists FULL JOIN lists USING (user_id, item_id) WHERE old_rank IS DISTINCT FROM new_rank"""
+
 ALL_SCORES_OF_TARGETS = f"""
     WITH {_CANDIDATES},
     offers AS (

@@ -57,7 +57,7 @@ def stream_kmeans(spark: SparkSession, data_dir: str, output: str | None = None)
     """Let the given centres follow the vector files batch by batch, and return where they end up."""
     output = output or scratch_path(spark, "centres")
     arriving = stream_table(spark, data_dir, "doc_vectors")
-    follow_centres(arriving, _centres(spark, data_dir), LEXICON_DIMS, output).awaitTermination()
+    follow_centres(arriving, _centres(spark, data_dir), LEXICON_DIMS, output)
     return kmeans.coordinates(Store(spark, output).read(CENTRES))
 
 

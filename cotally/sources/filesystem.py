@@ -24,6 +24,10 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """The path in absolute form, with its scheme and without a final slash."""
         return self._fs.makeQualified(self._path(path)).toString()

@@ -29,7 +29,8 @@ class Store:
     """The tables in one folder.
 
     Merging writes only the delivery's own rows, so its cost does not grow with the table. Reading
-    combines them with the earlier ones, and a table with ``max_parts`` folders is rewritten as one.
+    combines them with the earlier ones. Beyond ``max_parts`` folders, the newest are rewritten as one, and an
+    older folder joins them only if it is at most twice their size. So small deliveries leave a large table alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_parts: int = 8):
@@ -47,10 +48,14 @@ class Store:
         """Whether nothing has been committed to the table yet."""
         return table.name not in self._current()["parts"]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of now. The frame stays valid through the next commit."""
+    def version(self) -> int:
+        """The number of commits so far."""
+        return len(self._current()["deliveries"])
+
+    def read(self, table: Table, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as of now, valid through the next commit. ``select`` picks keys before rows are combined."""
         parts = self._current()["parts"].get(table.name, [])
-        rows = self._parts(table, parts)
+        rows = select(self._parts(table, parts)) if select else self._parts(table, parts)
         return table.combine(rows) if table.combine and len(parts) > 1 else rows
 
     def commit(
@@ -66,10 +71,7 @@ class Store:
             return
         parts = dict(before["parts"])
         for table, rows in (merge or {}).items():
-            earlier = parts.get(table.name, [])
-            if table.combine and len(earlier) >= self._max_parts:
-                rows, earlier = table.combine(self._parts(table, earlier).unionByName(rows)), []
-            parts[table.name] = [*earlier, self._write(table, rows)]
+            parts[table.name] = self._compacted(table, [*parts.get(table.name, []), self._write(table, rows)])
         for table, rows in (replace or {}).items():
             parts[table.name] = [self._write(table, rows)]
 
@@ -80,6 +82,25 @@ class Store:
         self._written.add(_version_file(after))
         self._discard_superseded(keep=_paths_of(before) | _paths_of(after))
 
+    def purge(self, *tables: Table) -> list[str]:
+        """Remove the superseded folders that this object wrote, and return those that earlier runs left of the tables.
+
+        No table needs the returned folders, so they can be deleted while nobody reads or writes the store.
+        """
+        in_use = _paths_of(self._current())
+        self._discard_superseded(keep=in_use)
+        found = (f"{table.name}/{name}" for table in tables for name in self._files.names(f"{self.folder}/{table.name}"))
+        return [f"{self.folder}/{part}" for part in found if part not in in_use]
+
+    def _compacted(self, table: Table, parts: list[str]) -> list[str]:
+        if not table.combine or len(parts) <= self._max_parts:
+            return parts
+        sizes = [self._files.size(f"{self.folder}/{part}") for part in parts]
+        first = len(parts) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return [*parts[:first], self._write(table, table.combine(self._parts(table, parts[first:])))]
+
     def _current(self) -> dict:
         names = [name for name in self._files.names(f"{self.folder}/versions") if name.endswith(".json")]
         if not names:

@@ -21,6 +21,10 @@ _MATRIX_CELL = r"-?[0-9]{1,19},[0-9]{1,19}"
 _MATRIX_LINE = rf"\A-?[0-9]{{1,19}}\t{_MATRIX_CELL}(?:/{_MATRIX_CELL})*+\z"
 _SCORE_LINE = r"\t-?[0-9]{1,19},[^,\t]+\z"
 
+# User ids that a line cannot hold, and where beside the lines their scores are kept; text readers skip that folder.
+_BREAKS_A_LINE = r"[\n\r]|\A\uFEFF"
+_SIDE_TABLE = "_other_ids/scores"
+
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """One row per line of the UTF-8 text files at ``path``."""
@@ -85,9 +89,17 @@ def write_scores(scores: DataFrame, path: str) -> None:
     scores.select(F.concat("user_id", F.lit("\t"), "item_id", F.lit(","), "score")).write.text(path)
 
 
+def write_scores_of_any_ids(scores: DataFrame, path: str, order: list[str]) -> None:
+    """Like :func:`write_scores` for ids that may hold a line break. Their rows go to a Parquet table in ``path``."""
+    breaks_a_line = F.col("user_id").rlike(_BREAKS_A_LINE)
+    write_scores(scores.where(~breaks_a_line).orderBy(*order), path)
+    if not (others := scores.where(breaks_a_line)).isEmpty():
+        others.select("user_id", "item_id", "score").write.parquet(f"{path}/{_SIDE_TABLE}")
+
+
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """``(user_id, item_id, score)`` from saved scores. Lines are cut at the last tab, as ids may hold one."""
-    return (
+    scores = (
         read_lines(spark, path)
         .withColumn("tail", F.substring_index(_checked(_SCORE_LINE, "score"), "\t", -1))
         .selectExpr(
@@ -96,6 +108,8 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
             "double(substring_index(tail, ',', -1)) AS score",
         )
     )
+    side_table = f"{path}/{_SIDE_TABLE}"
+    return scores.union(spark.read.parquet(side_table)) if FileSystem(spark, path).exists(side_table) else scores
 
 
 def _checked(pattern: str, kind: str) -> Column:

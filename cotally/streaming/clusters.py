@@ -1,26 +1,33 @@
 """Clusters on a stream: labelling tweets under a fixed model, and centres that follow their vectors."""
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cotally.errors import LateRowsWarning
 from cotally.functions.vectors import from_matrix, to_matrix
 from cotally.operators.clusters import finite_vectors
 from cotally.operators.kmeans import Points, load_centres
 from cotally.operators.tweet_model import TweetModel, label
-from cotally.sources.scratch import materialize
+from cotally.sources.scratch import materialize, size_of
 from cotally.sources.store import Store, Table
 from cotally.streaming.runner import start_committing
 
 TWEET_CLUSTERS = Table("tweet_clusters", "tweet_id bigint, cluster_id bigint, sq_distance double")
 
-# ``total`` sums the centre's vectors so far; ``previous`` is the centre as it stood before ``batch_no``.
+# Vectors that wait for their turn, and those that came too late for it. ``arrival`` orders the micro-batches.
+WAITING_VECTORS = Table("waiting_vectors", "arrival bigint, batch_no bigint, vector array<double>")
+LATE_VECTORS = Table("late_vectors", WAITING_VECTORS.schema)
+
+# ``total`` sums the centre's vectors up to ``batch_no`` and ``arrival``; ``previous`` is the centre before that batch.
 CENTRES = Table(
     "centres",
     "cluster_id bigint, centre array<double>, n_vectors bigint, total array<double>, "
-    "previous array<double>, batch_no bigint",
+    "previous array<double>, batch_no bigint, arrival bigint",
 )
 
 
@@ -35,42 +42,52 @@ def label_tweets(tweets: DataFrame, model: TweetModel, folder: str, interval: st
     return start_committing(unseen, folder, append, interval)
 
 
-def follow_centres(
-    vectors: DataFrame, centres: DataFrame, dims: int, folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep ``CENTRES`` at the mean of all ``(batch_no, vector)`` rows ever assigned to them.
+def follow_centres(vectors: DataFrame, centres: DataFrame, dims: int, folder: str) -> None:
+    """Work off a stream of ``(batch_no, vector)``, keeping ``CENTRES`` at the mean of all that was assigned to them.
 
-    Each ``batch_no`` is one delivery. Its vectors are assigned once and for all, by the centres as they
-    stood before it, and the centres are saved after it. A backlog is worked off in ascending order. Rows
-    whose number is not above the last one saved are counted as a further part of that last delivery.
+    Everything that has arrived is first put into ``WAITING_VECTORS``, so it does not matter how files and
+    micro-batches cut through the batches. Then whole batches are assigned in ascending order, each once and for all
+    by the centres as they stood before it, and the centres are saved after each.
+
+    The newest batch stays open for further rows. Rows of an earlier one cannot be assigned in their turn any more:
+    they go to ``LATE_VECTORS``, with a :class:`LateRowsWarning`.
     """
-    unweighted = centres.selectExpr(
-        "cluster_id",
-        "centre",
-        "0L AS n_vectors",
-        f"array_repeat(0D, {dims}) AS total",
-        "centre AS previous",
-        "bigint(NULL) AS batch_no",
-    )
 
-    def absorb(store: Store, delivery: str, arrived: DataFrame) -> None:
-        arrived.persist()
-        try:
-            state = load_centres(unweighted if store.is_empty(CENTRES) else store.read(CENTRES), dims)
-            for batch_no in sorted(row.batch_no for row in arrived.select("batch_no").distinct().collect()):
-                if not store.has(f"{delivery}-{batch_no}"):
-                    state = _advance(state, Points(arrived.where(F.col("batch_no") == batch_no), dims), batch_no)
-                    saved = store.spark.createDataFrame(state).coalesce(1)
-                    store.commit(f"{delivery}-{batch_no}", replace={CENTRES: saved})
-            store.commit(delivery)
-        finally:
-            arrived.unpersist()
+    def put_aside(store: Store, delivery: str, arrived: DataFrame) -> None:
+        rows = arrived.withColumn("arrival", F.lit(store.version())).sortWithinPartitions("batch_no")
+        store.commit(delivery, merge={WAITING_VECTORS: rows})
+
+    store = Store(vectors.sparkSession, folder)
+    start_committing(finite_vectors(vectors, dims).select("batch_no", "vector"), store, put_aside).awaitTermination()
+    if store.is_empty(CENTRES):
+        store.commit("given centres", replace={CENTRES: _unweighted(centres, dims)})
+    waiting = store.read(WAITING_VECTORS)
+    if (arrival := waiting.selectExpr("max(arrival)").first()[0]) is None:
+        return
+
+    state = load_centres(store.read(CENTRES), dims)
+    unseen = waiting.where(F.col("arrival") > F.coalesce(F.lit(state["arrival"][0].as_py()), F.lit(-1)))
+    is_late = F.coalesce(F.col("batch_no") < state["batch_no"][0].as_py(), F.lit(False))
+    late, to_report = materialize(unseen.where(is_late)), {}
+    if size_of(late).rows:
+        warnings.warn(f"{size_of(late).rows} vectors came after their batch was closed", LateRowsWarning)
+        to_report = {LATE_VECTORS: late}
+    for (batch_no,) in unseen.where(~is_late).select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
+        state = _advance(state, Points(unseen.where(F.col("batch_no") == batch_no), dims), batch_no)
+        saved = store.spark.createDataFrame(state).withColumn("arrival", F.lit(arrival)).coalesce(1)
+        store.commit(f"batch-{batch_no}-as-of-{arrival}", merge=to_report, replace={CENTRES: saved})
+        to_report = {}
+    store.commit(f"all-as-of-{arrival}", merge=to_report, replace={WAITING_VECTORS: waiting.limit(0)})
+    store.purge()
+
 
-    return start_committing(finite_vectors(vectors, dims).select("batch_no", "vector"), folder, absorb, interval)
+def _unweighted(centres: DataFrame, dims: int) -> DataFrame:
+    nothing = ("0L AS n_vectors", f"array_repeat(0D, {dims}) AS total", "bigint(NULL) AS batch_no", "-1L AS arrival")
+    return centres.selectExpr("cluster_id", "centre", "centre AS previous", *nothing)
 
 
 def _advance(state: pa.Table, points: Points, batch_no: int) -> pa.Table:
-    """The rows of ``CENTRES`` after one more delivery."""
+    """The rows of ``CENTRES`` after a new batch, or after more rows of the newest."""
     last_no = state["batch_no"][0].as_py()
     is_next = last_no is None or batch_no > last_no
     (step,) = points.cluster(to_matrix(state["centre" if is_next else "previous"]))
@@ -85,6 +102,6 @@ def _advance(state: pa.Table, points: Points, batch_no: int) -> pa.Table:
             "n_vectors": so_far.counts,
             "total": from_matrix(so_far.sums),
             "previous": from_matrix(so_far.centres),
-            "batch_no": np.full(len(state), batch_no if is_next else last_no),
+            "batch_no": np.full(len(state), batch_no),
         }
     )

@@ -7,6 +7,7 @@ from cotally.jobs.merges import USER_VECTORS, merge_cooccurrence, merge_current_
 from cotally.operators.recommend import of_users
 from cotally.operators.records import parse_rating_lines
 from cotally.operators.scoring import best_items
+from cotally.sources.scratch import materialize
 from cotally.sources.store import Store, Table
 from cotally.streaming.runner import read_appended, start_appending, start_committing
 
@@ -60,7 +61,8 @@ def track_recommendations(
 
     def publish(store: Store, delivery: str, arrived: DataFrame) -> None:
         merge_cooccurrence(store, f"{delivery}-matrix", arrived)
-        lists = best_items(of_users(store.read(USER_VECTORS), users), stored_matrix(store), k)
+        rated = materialize(store.read(USER_VECTORS, lambda vectors: of_users(vectors, users)))
+        lists = best_items(rated, stored_matrix(store, rated.select("item_id").distinct()), k)
         store.commit(delivery, replace={RECOMMENDATIONS: lists})
 
     return start_committing(ratings, folder, publish, interval)

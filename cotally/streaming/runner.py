@@ -23,16 +23,17 @@ _STATE_SETTINGS = {
 
 def start_committing(
     rows: DataFrame,
-    folder: str,
+    target: str | Store,
     commit: Callable[[Store, str, DataFrame], None],
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``commit(store, delivery, rows)``, which ends by committing that delivery.
 
-    After a stop, Spark replays the last micro-batch under the same number, and the store knows it.
+    ``target`` is the store or its folder. After a stop, Spark replays the last micro-batch under the same
+    number, and the store knows it.
     """
-    store = Store(rows.sparkSession, folder)
+    store = target if isinstance(target, Store) else Store(rows.sparkSession, target)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         delivery = f"micro-batch-{batch_id}"
@@ -43,7 +44,7 @@ def start_committing(
             commit(store, delivery, batch)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(deliver)
-    return _start(rows.sparkSession, writer, folder, interval)
+    return _start(rows.sparkSession, writer, store.folder, interval)
 
 
 def start_appending(

@@ -46,6 +46,7 @@ DEFINITIONS = {
     items.frequent_item_sets: items_sql.FREQUENT_ITEM_SETS,
     items.parts_ordered_together: items_sql.PARTS_ORDERED_TOGETHER,
     items.cooccurrence_merge: items_sql.COOCCURRENCE_BEFORE_AND_AFTER,
+    items.erase_users_job: items_sql.COOCCURRENCE_WITHOUT_TARGETS,
     items.stream_cooccurrence: items_sql.ITEM_COOCCURRENCE,
     items.item_graph_components: items_sql.ITEM_GRAPH_COMPONENTS,
     items.item_pagerank: items_sql.ITEM_PAGERANK,
@@ -61,12 +62,14 @@ DEFINITIONS = {
     recommendations.recommender_backtest: recommendations_sql.BACKTEST,
     recommendations.predict_new_ratings: recommendations_sql.PREDICTED_RATINGS,
     recommendations.score_from_saved_matrix: recommendations_sql.TOP_TEN_FROM_EARLIER_MATRIX,
+    recommendations.recommendation_changes_job: recommendations_sql.TOP_TEN_CHANGES,
     recommendations.stream_recommendations: recommendations_sql.TOP_TEN_OF_TARGETS,
     tweets.tweets_ingest: tweets_sql.PARSED_TWEET_LINES,
     tweets.tweet_tokens: tweets_sql.TWEET_TOKENS,
     tweets.tweet_embeddings: tweets_sql.TWEET_EMBEDDINGS,
     tweets.cluster_top_words: tweets_sql.CLUSTER_TOP_WORDS,
     tweets.cluster_typical_tweets: tweets_sql.CLUSTER_TYPICAL_TWEETS,
+    tweets.cluster_trends: tweets_sql.CLUSTER_TRENDS,
     tweets.word_neighbours: tweets_sql.WORD_NEIGHBOURS,
     tweets.tweet_word_pairs: tweets_sql.TWEET_WORD_PAIRS,
     tweets.hashtag_recommendations: tweets_sql.HASHTAG_RECOMMENDATIONS,

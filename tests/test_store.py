@@ -1,5 +1,6 @@
 """Deliveries are merged atomically and only once."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -8,7 +9,7 @@ from cotally.jobs import merges
 from cotally.jobs.merges import WORD_COUNTS
 from cotally.sources.store import Store
 from tests.awkward import START
-from tests.support import rows_of, write_table
+from tests.support import frame, rated, rows_of, write_table
 
 
 def one_count(spark, cnt="1L"):
@@ -62,3 +63,34 @@ def test_compaction_keeps_the_totals_and_removes_only_this_runs_files(spark, tmp
     assert rows_of(before) == [("a", "x", 7)] and rows_of(store.read(WORD_COUNTS)) == [("a", "x", 8)]
     assert earlier_files <= set(tmp_path.rglob("*"))
     assert len(list((tmp_path / "word_counts").iterdir())) == 3
+
+
+def test_small_deliveries_do_not_rewrite_a_large_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path), max_parts=2)
+    large = spark.range(20_000).selectExpr("'a' AS corpus", "string(id) AS word", "1L AS cnt")
+    store.commit("large", merge={WORD_COUNTS: large})
+    first_files = set(store.read(WORD_COUNTS).inputFiles())
+    for number in range(4):
+        store.commit(f"small {number}", merge={WORD_COUNTS: one_count(spark)})
+    counts = store.read(WORD_COUNTS)
+    assert first_files < set(counts.inputFiles()) and len(counts.inputFiles()) == len(first_files) + 1
+    assert rows_of(counts.where("cnt > 1")) == [("a", "x", 4)]
+
+
+def test_erased_users_leave_no_row_in_any_file_and_no_count_in_any_cell(spark, tmp_path):
+    def erase(store, *users):
+        return merges.erase_users(store, frame(spark, [(user,) for user in users], "user_id string"))
+
+    store = Store(spark, str(tmp_path))
+    merges.merge_cooccurrence(store, "first", rated(spark, {"a": [1, 2], "b": [1, 2, 2], "c": [1, 2]}))
+    merges.merge_cooccurrence(store, "second", rated(spark, {"b": [3]}))
+    assert erase(store, "b", "b", None, "stranger") == []
+    files = set(tmp_path.rglob("*"))
+    stored = [pq.read_table(path)["user_id"].to_pylist() for path in tmp_path.glob("user_vectors/*/*.parquet")]
+    assert sorted(sum(stored, [])) == ["a", "a", "c", "c"]
+    assert rows_of(merges.stored_matrix(store)) == [(1, 2, 2), (2, 1, 2)]
+    assert erase(store, "b") == [] and set(tmp_path.rglob("*")) == files
+
+    left_by_the_earlier_run = erase(Store(spark, str(tmp_path)), "c")
+    assert len(left_by_the_earlier_run) == 2 and files < set(tmp_path.rglob("*"))
+    assert rows_of(merges.stored_matrix(store)) == [(1, 2, 1), (2, 1, 1)]

@@ -6,12 +6,15 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from cotally import limits
+from cotally.errors import LateRowsWarning
 from cotally.plans import items, links, ratings, recommendations, tweets, vectors, words
 from cotally.sources.store import Store
 from cotally.sources.tables import stream_table
+from cotally.streaming.clusters import LATE_VECTORS
 from cotally.streaming.words import COMMON_WORDS, track_common_words
 from tests.definitions import DEFINITIONS
-from tests.support import assert_same_table, rows_of, run_sql, write_table
+from tests.support import assert_same_table, configured, rows_of, run_sql, write_table
 
 STREAMED_TABLE = {
     words.stream_common_words: "corpus_lines",
@@ -33,7 +36,7 @@ def test_three_deliveries_with_a_stop_before_the_second_is_acknowledged(spark, a
     rows = [tuple(row.values()) for row in pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()]
     random.Random(1).shuffle(rows)
     if table == "doc_vectors":
-        # Batches arrive in order here, but the deliveries still cut through them.
+        # A run closes all batches but its newest, so between runs they arrive in order, though cut in two.
         rows.sort(key=lambda row: row[1])
 
     third = len(rows) // 3 + 1
@@ -46,6 +49,24 @@ def test_three_deliveries_with_a_stop_before_the_second_is_acknowledged(spark, a
                 (output / "progress" / "commits" / acknowledgement).unlink(missing_ok=True)
 
 
+def test_centres_do_not_depend_on_how_a_backlog_is_cut_and_late_rows_are_reported(spark, awkward_dir, tmp_path):
+    arrived, output = tmp_path / "arrived", str(tmp_path / "output")
+    shutil.copytree(awkward_dir, arrived, ignore=shutil.ignore_patterns("doc_vectors.parquet"))
+    rows = [tuple(row.values()) for row in pq.read_table(f"{awkward_dir}/doc_vectors.parquet").to_pylist()]
+    random.Random(1).shuffle(rows)
+    for number in range(3):
+        write_table(arrived, "doc_vectors", rows[number::3], f"part-{number}")
+    expected = run_sql(DEFINITIONS[vectors.stream_kmeans], str(arrived))
+    with configured(spark, {limits.MICRO_BATCH_BYTES.key: 1}):
+        assert_same_table(vectors.stream_kmeans(spark, str(arrived), output).toArrow(), expected)
+    assert Store(spark, output).has("micro-batch-2")
+
+    write_table(arrived, "doc_vectors", [(-1, min(row[1] for row in rows), [9.0] * 16)], "late")
+    with pytest.warns(LateRowsWarning, match="1 vectors"):
+        assert_same_table(vectors.stream_kmeans(spark, str(arrived), output).toArrow(), expected)
+    assert [row.vector for row in Store(spark, output).read(LATE_VECTORS).collect()] == [[9.0] * 16]
+
+
 def test_a_word_that_fell_off_the_list_comes_back_with_its_full_count(spark, tmp_path):
     stopwords = spark.createDataFrame([("the",)], "word string")
     write_table(tmp_path, "corpus_lines", [(0, "a", 1, "x"), (1, "b", 1, "x")])
