@@ -217,7 +217,7 @@ class _Product:
         terms = fan_out(self._cells, ratings, ["item_id", "hub"]).selectExpr("user_id", "other_item_id", "rating * cnt")
         if self._zeros is not None:
             users = ratings.selectExpr("user_id", "0 AS hub").distinct()
-            zeros = fan_out(self._zeros.withColumn("hub", F.lit(0)), users, ["hub"])
+            zeros = fan_out(materialize(self._zeros.withColumn("hub", F.lit(0))), users, ["hub"])
             terms = terms.union(zeros.select("user_id", "other_item_id", "cnt"))
         sums = terms.toDF("user_id", "item_id", "term").groupBy("user_id", "item_id").agg(F.expr("sum(term) AS score"))
         return sums.join(ratings.where("hub = 0"), ["user_id", "item_id"], "left_anti")
