@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.functions.columns import unused_name
+from cotally.operators.joins import frequent_keys, salted_lookup
 from cotally.sources.scratch import materialize
 
 _BITS_PER_HASH = 4
@@ -57,6 +58,14 @@ class BloomFilter(NamedTuple):
         return cls(materialize(folded), n_words)
 
 
+def filtered_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a table with one row per key, which shuffles only the rows that may have a match."""
+    table, hashed = materialize(table), F.xxhash64(*keys)
+    likely, unmatched = BloomFilter.of_all(table, hashed).split(rows, hashed)
+    joined = salted_lookup(likely, table, keys, frequent_keys(likely, keys), how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _entries(rows: DataFrame, hashed: Column) -> DataFrame:
     hashes = rows.select(hashed.alias("hashed"))
     return hashes.selectExpr(f"{_word_no('hashed')} AS word_no", f"{_mask('hashed')} AS bits")

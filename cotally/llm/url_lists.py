@@ -3,6 +3,8 @@
 A *pattern* is a host with an optional path. It covers the host's subdomains and everything below the path, in
 whole labels and segments: ``example.org/a`` covers ``www.example.org/a/b`` but not ``example.org/ab``. Patterns and
 URLs are compared without scheme, user, port, query and fragment, and only paths are case-sensitive.
+
+Lists may be of any size. Only a Bloom filter of them is broadcast, and the captures of a hot host are salted.
 """
 
 from collections.abc import Collection
@@ -10,7 +12,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotally.operators.joins import lookup
+from cotally.llm.bloom import filtered_lookup
 from cotally.sources.scratch import materialize
 
 # The host and the path of an address whose scheme may be missing.
@@ -61,14 +63,15 @@ def with_verdicts(captures: DataFrame, intervals: DataFrame, allow_lists: Collec
     """
     fetched = F.unix_micros(F.col("fetched_at").cast("timestamp"))
     rows = captures.select(F.struct("*"), _canonical("url"), fetched).toDF("row", "address", "fetched")
-    matches = _active_matches(rows.select("address", "fetched").distinct().dropna(), materialize(intervals))
+    fetches = materialize(rows.select("address", "fetched").distinct()).dropna()
+    matches = _active_matches(fetches, materialize(intervals))
 
     blocks = ~F.col("list_name").isin(list(allow_lists))
     specific_first = [-F.size(parts("pattern")) for parts in (_labels, _segments)]
     best = F.min(F.struct(*specific_first, blocks.alias("blocked"), *_VERDICT))
     verdicts = matches.groupBy("address", "fetched").agg(best.alias("best"), F.expr("count(*) AS n_active"))
     others = [F.col("row")[name].alias(name) for name in captures.drop("blocked", "n_active", *_VERDICT).columns]
-    return lookup(rows, verdicts, ["address", "fetched"], "left").select(
+    return filtered_lookup(rows, verdicts, ["address", "fetched"], "left").select(
         *others,
         F.expr("coalesce(best.blocked, false) AS blocked"),
         F.expr("coalesce(n_active, 0) AS n_active"),
@@ -93,13 +96,13 @@ def _active_matches(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
         .agg(F.expr("collect_list(struct(list_name, valid_from, valid_to)) AS filed"))
     )
     depths = intervals.select(F.max(F.size(_labels("pattern"))), F.max(F.size(_segments("pattern")))).first()
-    probes = (
-        lookup(_covering_patterns(fetches, depths[0] or 1, depths[1] or 0), scales, ["pattern"])
+    probes = materialize(
+        filtered_lookup(_covering_patterns(fetches, depths[0] or 1, depths[1] or 0), scales, ["pattern"])
         .selectExpr("address", "fetched", "pattern", "explode(scales) AS scale")
         .withColumn("period", F.expr("shiftright(fetched, scale)"))
     )
     return (
-        lookup(probes, periods, ["pattern", "scale", "period"])
+        filtered_lookup(probes, periods, ["pattern", "scale", "period"])
         .selectExpr("address", "fetched", "pattern", "inline(filed)")
         .where("unix_micros(valid_from) <= fetched AND (valid_to IS NULL OR fetched < unix_micros(valid_to))")
     )
