@@ -29,12 +29,16 @@ from cotally.operators.joins import copy_to_blocks, cut_into_blocks, hot_keys
 from cotally.operators.partitioning import task_count
 from cotally.operators.ranking import top_k_per_group
 from cotally.operators.score_tiles import gather
+from cotally.operators.vector_blocks import compare_blocks
 from cotally.sources.scratch import materialize, size_of
 
 _FIRST_PROBES = 4
 _RANDOM_ROWS = 2_000
 _POINTS_PER_STEP = 1_024
 
+_CANDIDATE = {"query_id": "bigint", "vec_id": "bigint", "score": "double"}
+_CANDIDATE_SCHEMA = ", ".join(map(" ".join, _CANDIDATE.items()))
+
 
 class Neighbours(NamedTuple):
     """``found`` is ``(query_id, rank, vec_id, score)``; ``tuning`` is ``None`` if there was nothing to find."""
@@ -146,8 +150,10 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _compare_all(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    visits = queries.selectExpr("0L AS bucket", "*").withColumn("bar", F.lit(-np.inf))
-    return _compare(rows.selectExpr("0L AS bucket", "*"), visits, k)
+    def compare(visits: pa.Table, filed: pa.Table) -> pa.Table:
+        return pa.table(list(_best_in_tile(filed, visits, k)), list(_CANDIDATE))
+
+    return compare_blocks(queries.withColumn("bar", F.lit(-np.inf)), rows, compare, _CANDIDATE_SCHEMA)
 
 
 def _compare(filed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
@@ -165,27 +171,27 @@ def _compare(filed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     tiles = both.select(tile_no, "vec_id", "query_id", "vector", "bar").repartition(task_count(spark), "tile")
 
     def rerank(batches: Batches) -> Batches:
-        mixed = (tile for tile in runs(batches, "tile") if 0 < tile["query_id"].null_count < len(tile))
-        for found in gather((_best_in_tile(tile, k) for tile in mixed), 2**16):
-            yield pa.record_batch(dict(zip(("query_id", "vec_id", "score"), found)))
+        halves = ((tile[: (cut := tile["query_id"].null_count)], tile[cut:]) for tile in runs(batches, "tile"))
+        for found in gather((_best_in_tile(*both, k) for both in halves if all(map(len, both))), 2**16):
+            yield pa.record_batch(list(found), list(_CANDIDATE))
 
-    ordered = tiles.sortWithinPartitions("tile", "query_id")
-    return map_batches(ordered, rerank, "query_id bigint, vec_id bigint, score double")
+    return map_batches(tiles.sortWithinPartitions("tile", "query_id"), rerank, _CANDIDATE_SCHEMA)
 
 
-def _best_in_tile(tile: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best_in_tile(filed: pa.Table, visits: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A matrix product picks the contenders. They are then summed in coordinate order, the same in every tile."""
-    n_rows = tile["query_id"].null_count
-    points, queries = np.split(to_matrix(tile["vector"]), [n_rows])
-    vec_id, query_id = tile["vec_id"].slice(0, n_rows).to_numpy(), tile["query_id"].slice(n_rows).to_numpy()
-    rough, bar = queries @ points.T, tile["bar"].slice(n_rows).to_numpy()
+    if not (len(filed) and len(visits)):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    points, queries = to_matrix(filed["vector"]), to_matrix(visits["vector"])
+    vec_id, query_id, bar = filed["vec_id"].to_numpy(), visits["query_id"].to_numpy(), visits["bar"].to_numpy()
+    rough = queries @ points.T
     slack = 1e-12 * np.sqrt(sq_lengths(queries) * sq_lengths(points).max())
     contends = rough >= (bar - slack)[:, None]
     # One more than k contends, because the query's own row may be among them.
     if len(crowded := np.flatnonzero(np.count_nonzero(contends, axis=1) > k + 1)):
         last_wanted = np.partition(rough[crowded], -k - 1, axis=1)[:, -k - 1]
         contends[crowded] &= rough[crowded] >= (last_wanted - slack[crowded])[:, None]
-    query, row = np.divmod(np.flatnonzero(contends), n_rows)
+    query, row = np.divmod(np.flatnonzero(contends), len(points))
     is_other = query_id[query] != vec_id[row]
     query, row = query[is_other], row[is_other]
 
