@@ -92,6 +92,7 @@ def weekly_trends(labelled: DataFrame, centres: DataFrame) -> DataFrame:
     figures = ("count(*) AS n_tweets", "count(DISTINCT author) AS n_authors", "avg(polarity) AS mean_polarity")
     counts = materialize(dated.groupBy("week", "cluster_id").agg(*map(F.expr, figures)))
     weeks = counts.groupBy("week", F.lit(0).alias("report")).agg(F.expr("sum(n_tweets) AS total"))
-    lines = fan_out(materialize(weeks), centres.selectExpr("bigint(cluster_id) AS cluster_id", "0 AS report"), ["report"])
+    clusters = centres.selectExpr("bigint(cluster_id) AS cluster_id", "0 AS report")
+    lines = fan_out(materialize(weeks), clusters, ["report"])
     lines = lines.join(counts, ["week", "cluster_id"], "left").fillna(0, ["n_tweets", "n_authors"])
     return lines.selectExpr("week", "cluster_id", "n_tweets", "n_authors", "n_tweets / total AS share", "mean_polarity")

@@ -86,7 +86,7 @@ def _preferences(links: DataFrame, total: float, standardised: bool) -> DataFram
 
 
 def _hub_circles(hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Items in exactly the same hubs form a *circle*: ``(item_id, circle, self_link)`` and ``(circle, hub, weight)``."""
+    """Items in the same hubs form a *circle*: ``(item_id, circle, self_link)`` and ``(circle, hub, weight)``."""
     name = F.expr("unhex(md5(to_json(sort_array(collect_list(hub))))) AS circle")
     members = materialize(hubs.groupBy("item_id").agg(name, F.expr("sum(weight * weight) AS self_link")))
     return members, materialize(lookup(hubs, members, ["item_id"]).select("circle", "hub", "weight").distinct())

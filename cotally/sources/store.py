@@ -89,7 +89,8 @@ class Store:
         """
         in_use = _paths_of(self._current())
         self._discard_superseded(keep=in_use)
-        found = (f"{table.name}/{name}" for table in tables for name in self._files.names(f"{self.folder}/{table.name}"))
+        names = (table.name for table in tables)
+        found = (f"{name}/{part}" for name in names for part in self._files.names(f"{self.folder}/{name}"))
         return [f"{self.folder}/{part}" for part in found if part not in in_use]
 
     def _compacted(self, table: Table, parts: list[str]) -> list[str]:

@@ -146,7 +146,8 @@ def test_segments_keep_their_bounds_on_a_large_catalogue(spark):
     """Every user has a favourite and 70 items that nobody else rated, 70,010 items in all."""
     favourites = spark.range(1_000).selectExpr("string(id) AS user_id", "id % 10 AS item_id", "5D AS rating")
     others = spark.range(70_000).selectExpr("string(id % 1000)", "id + 10", "0.5D")
-    segment = {int(row.user_id): row.segment_id for row in segment_users(user_vectors(favourites.union(others))).collect()}
+    rows = segment_users(user_vectors(favourites.union(others))).collect()
+    segment = {int(row.user_id): row.segment_id for row in rows}
 
     users = np.arange(1_000)
     products = np.maximum((users[:, None] % 10 == users % 10) * 25 / (25 + 70 * 0.25), np.eye(1_000))

@@ -87,6 +87,6 @@ def test_backtest(run):
 
 
 def test_user_ids_with_line_breaks_get_their_scores_from_a_saved_matrix(run):
-    users = ["line\nfeed", "plain", "return\r", "﻿mark"]
+    users = ["line\nfeed", "plain", "return\r", "\ufeffmark"]
     found = run(recommendations.score_from_saved_matrix, newest=[(user, 3, 2.0) for user in users])
     assert rows_of(found) == [(user, 1, 2, 2.0) for user in users]
