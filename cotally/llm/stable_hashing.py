@@ -101,8 +101,8 @@ def tune(
             if len(found_at) < n_needed:
                 break
             n_probes = max(int(found_at[n_needed - 1]) + 1, n_tables)
-            filled = np.sort(tables.buckets(others).ravel())
-            n_met = np.searchsorted(filled, probes[:, :n_probes], "right") - np.searchsorted(filled, probes[:, :n_probes])
+            filled, visited = np.sort(tables.buckets(others).ravel()), probes[:, :n_probes]
+            n_met = np.searchsorted(filled, visited, "right") - np.searchsorted(filled, visited)
             n_candidates = n_met.sum() / len(queries) / len(others) * n_rows
             cost = n_rows * n_tables + n_queries * (n_probes + n_candidates / _PRODUCTS_PER_TRANSFER)
             if cost < least_cost:

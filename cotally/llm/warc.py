@@ -63,7 +63,8 @@ def page_chunks(
         }
     )
     last = f"int(greatest(length(payload) - 1, 0) DIV {chunk_bytes})"
-    chunk = f"struct(n AS chunk_no, n = {last} AS is_last, substr(payload, n * {chunk_bytes} + 1, {chunk_bytes}) AS data)"
+    data = f"substr(payload, n * {chunk_bytes} + 1, {chunk_bytes})"
+    chunk = f"struct(n AS chunk_no, n = {last} AS is_last, {data} AS data)"
     return records.withColumn("warc_head", _warc_head()).selectExpr(
         "record_id", "warc_head", "http_head", f"inline(transform(sequence(0, {last}), n -> {chunk}))"
     )

@@ -12,7 +12,7 @@ from tests.support import assert_same_table, configured, data_dir, frame, rows_o
 
 LONG = "long " * 200_000
 ROWS = [
-    *[(1, None), (2, ""), (3, " "), (4, "a"), (5, "A"), (6, "é"), (7, "é"), (8, "twice"), (8, "twice")],
+    *[(1, None), (2, ""), (3, " "), (4, "a"), (5, "A"), (6, "é"), (7, "e\u0301"), (8, "twice"), (8, "twice")],
     *[(9, LONG), (10, LONG), (11, LONG + "!"), (None, "a"), (None, "no id"), *((n, "hot") for n in range(20, 60))],
 ]
 

@@ -32,7 +32,8 @@ def test_the_tree_meets_all_quotas_and_draws_hypergeometrically(spark):
         assert [*own.first_slot, quotas[source_no]] == [0, *own.n_blocks.cumsum()]
 
     seen = np.bincount(shares[shares.source_no == 0].n_blocks, minlength=9)[1:6]
-    expected = np.array([500 * math.comb(1_200, k) * math.comb(2_800, 8 - k) / math.comb(4_000, 8) for k in range(1, 6)])
+    chances = [math.comb(1_200, k) * math.comb(2_800, 8 - k) / math.comb(4_000, 8) for k in range(1, 6)]
+    expected = 500 * np.array(chances)
     assert ((seen - expected) ** 2 / expected).sum() < 20
 
 
@@ -78,7 +79,8 @@ def test_the_query_follows_the_weights(spark):
     sizes = result.groupby("source")["size"].sum().to_numpy()
     weights, targets, capped = np.arange(len(sizes)) % 3 + 1, None, np.zeros(len(sizes), bool)
     while targets is None or (targets > 3 * sizes).any():
-        targets = np.where(capped, 3 * sizes, weights * (sizes.sum() - 3 * sizes[capped].sum()) / weights[~capped].sum())
+        per_weight = (sizes.sum() - 3 * sizes[capped].sum()) / weights[~capped].sum()
+        targets = np.where(capped, 3 * sizes, weights * per_weight)
         capped |= targets > 3 * sizes
     assert result.groupby("source").target.first().tolist() == pytest.approx(targets)
     assert result.groupby("source").taken.sum().tolist() == pytest.approx(targets, abs=0.5)

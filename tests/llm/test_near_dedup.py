@@ -43,7 +43,8 @@ def test_the_query_matches_its_sql(spark):
 )
 def test_hard_cases_match_brute_force(spark, search, settings):
     rng = random.Random(3)
-    texts = [None, None, "", " \t", "One Two", "one\x0b two", "one two three", "É", "é", "a\xa0b", "a b", "w " * 5, "w " * 99]
+    texts = [None, None, "", " \t", "One Two", "one\x0b two", "one two three", "É", "é", "a\xa0b", "a b"]
+    texts += ["w " * 5, "w " * 99]
     for pair in range(20):
         # 30 of 40 shingles are shared, and then 29 of 39.
         texts += [words(f"on{pair}-", 0, 39), words(f"on{pair}-", 5, 44)]

@@ -32,7 +32,7 @@ def test_the_query_reaches_its_recall(spark):
 
 def test_uneven_lengths_and_a_crowded_bucket_beyond_the_tuning_sample(spark):
     rng = np.random.default_rng(1)
-    points = (rng.normal(size=(20, 16))[rng.integers(20, size=1_500)] + rng.normal(0, 0.3, (1_500, 16)))
+    points = rng.normal(size=(20, 16))[rng.integers(20, size=1_500)] + rng.normal(0, 0.3, (1_500, 16))
     points *= rng.uniform(0.5, 2, (1_500, 1))
     points[:500] = points[0] + rng.normal(0, 1e-3, (500, 16))
     rows = frame(spark, list(enumerate(points.tolist())), VECTORS)

@@ -24,8 +24,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = [prose(rng, rng.randint(8, 30)) for _ in range(200)]
     texts += [texts[0], texts[1] + " One more sentence.", *(junk(rng) for _ in range(60))]
     rows = [(number, text, None, ["a", "b", None][number % 3]) for number, text in enumerate(texts)]
-    odd = [(300, None, None, "a"), (301, "", None, "a"), (302, prose(rng, 3_000), None, "a"), (None, texts[3], None, "a")]
-    result, ids = run_on(spark, tmp_path, [*rows, rows[2], *odd], range(200))
+    odd = [(300, None, None, "a"), (301, "", None, "a"), (302, prose(rng, 3_000), None, "a")]
+    odd += [(None, texts[3], None, "a"), rows[2]]
+    result, ids = run_on(spark, tmp_path, rows + odd, range(200))
 
     assert set(ids["quality"]) - {300, 301, 302, None} == set(range(202))
     assert sorted(ids["exact_dedup"]) == sorted(set(ids["quality"]) - {0, 300, None})

@@ -28,10 +28,11 @@ def captures_of(spark, fetches):
 
 def test_entries_become_intervals(spark):
     history = [(1, False), (2, True), (2, True), (40, True), (50, False), (60, True), (60, False), (90, True)]
-    incomplete = [(None, "a.test", 3, False), ("bad", None, 3, True), ("bad", "/a", 3, True), ("bad", "a.test", 3, None)]
-    entries = [("bad", "HTTP://*.A.test./", *event) for event in [*history, (None, False)]] + incomplete
+    incomplete = [(None, "a.test", 3, False), ("bad", None, 3, True), ("bad", "/a", 3, True)]
+    entries = [("bad", "HTTP://*.A.test./", *event) for event in [*history, (None, False), (3, None)]] + incomplete
     days = ("bigint(valid_from) DIV 86400", "bigint(valid_to) DIV 86400")
-    assert rows_of(intervals_of(spark, entries).selectExpr("pattern", *days)) == [("a.test", 2, 50), ("a.test", 90, None)]
+    intervals = intervals_of(spark, entries).selectExpr("pattern", *days)
+    assert rows_of(intervals) == [("a.test", 2, 50), ("a.test", 90, None)]
 
 
 def test_the_most_specific_active_entry_decides(spark):
@@ -60,7 +61,8 @@ def test_long_histories_of_a_hot_host_match_a_replay(spark):
     entries = [(rng.choice("xy"), "hot.test", time, rng.random() < 0.5) for time in sorted(times)]
     fetches = [(f"hot.test/{number}", rng.choice(times) + rng.choice([-1, 0, 0.5])) for number in range(500)]
     with configured(spark, AS_IF_HUGE):
-        found = rows_of(with_verdicts(captures_of(spark, fetches), intervals_of(spark, entries)).select("number", "n_active"))
+        judged = with_verdicts(captures_of(spark, fetches), intervals_of(spark, entries))
+        found = rows_of(judged.select("number", "n_active"))
     replays = ({name: listed for name, _, dated, listed in entries if dated <= time} for _, time in fetches)
     assert found == [(number, sum(state.values())) for number, state in enumerate(replays)]
 

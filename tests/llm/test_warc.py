@@ -34,7 +34,8 @@ def test_odd_pages_come_back_in_chunks_with_running_digests(spark, tmp_path):
     htmls = [None, "", "x" * 999, "x" * 999, *["é" * 500] * 3, "\r\n\r\nWARC/1.1\r\n\0", "漢字 long" * 300_000]
     urls = [None, "", "http://a.test/a b\r\nWARC-Type: revisit", *(f"http://a.test/é{n}" for n in range(3, 9))]
     rows = [*zip(range(9), urls, htmls), (None, "http://a.test", "no id"), *[(9, "http://a.test", "twice")] * 2]
-    pages, folder = with_clashing_columns(frame(spark, rows, PAGES), "payload", "capture"), str(tmp_path / "my archives")
+    pages = with_clashing_columns(frame(spark, rows, PAGES), "payload", "capture")
+    folder = str(tmp_path / "my archives")
     assert write_chunks(page_chunks(pages, chunk_bytes=70_001), folder) == len(rows)
 
     chunks = read_chunks(spark, folder, chunk_bytes=500_000)
@@ -61,9 +62,10 @@ def test_files_follow_the_format_and_can_be_copied_chunk_by_chunk(spark, tmp_pat
     with configured(spark, {"spark.sql.codegen.wholeStage": False}):
         archive_pages(pages, str(tmp_path / "first"), fetched_at="seen")
     write_chunks(read_chunks(spark, str(tmp_path / "first"), chunk_bytes=5), str(tmp_path / "copy"))
-    first, copy = (gzip.decompress(next((tmp_path / name).glob("*.warc.gz")).read_bytes()) for name in ("first", "copy"))
+    copy, first = (gzip.decompress(path.read_bytes()) for path in sorted(tmp_path.glob("*/*.warc.gz")))
     head, _, block = first.partition(b"\r\n\r\n")
-    assert first == copy and block.startswith(b"HTTP/1.1 200 OK\r\n") and block.endswith(b"\r\n\r\n<p>hello</p>\r\n\r\n")
+    assert first == copy and block.startswith(b"HTTP/1.1 200 OK\r\n")
+    assert block.endswith(b"\r\n\r\n<p>hello</p>\r\n\r\n")
     expected = {b"WARC/1.1", b"WARC-Date: 2025-01-06T12:30:00Z", b"Content-Length: %d" % (len(block) - 4)}
     assert expected < set(head.split(b"\r\n"))
     with pytest.raises(FileExistsError):
