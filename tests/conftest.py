@@ -12,7 +12,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny jobs finish sooner without the optimising compiler, a spawn helper or call-site tracking.
+            # Tiny jobs finish sooner without the optimising compiler, a spawn helper or call-site tracking.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
             ),
