@@ -32,7 +32,8 @@ def model(content):
 
 def test_odd_and_random_texts_are_encoded_like_the_library(spark, model, library):
     rng = random.Random(7)
-    texts = [None, "", "twice", "twice", "▁a▁▁b", "<s></s><unk><0x41>", "\0\r\r\n\t\ufffd", "😀𓀀 漢字𠀀 e\u0301", "ab" * 50_000]
+    texts = [None, "", "twice", "twice", "▁a▁▁b", "<s></s><unk><0x41>", "\0\r\r\n\t\ufffd", "😀𓀀 漢字𠀀 e\u0301"]
+    texts += ["ab" * 50_000]
     texts += [f"{start}{' ' * count}{end}" for count in range(40) for start in ("", "a", "\n") for end in ("", "the")]
     texts += [character * count for character in "=-.aé*" for count in range(1, 40)]
     texts += ["".join(library.id_to_piece(rng.choices(range(259, 32_000), k=12))) for _ in range(2_000)]
