@@ -35,6 +35,7 @@ from cotally.sources.scratch import materialize, size_of
 _FIRST_PROBES = 4
 _RANDOM_ROWS = 2_000
 _POINTS_PER_STEP = 1_024
+_ROWS_PER_MERGE = 2**19
 
 _CANDIDATE = {"query_id": "bigint", "vec_id": "bigint", "score": "double"}
 _CANDIDATE_SCHEMA = ", ".join(map(" ".join, _CANDIDATE.items()))
@@ -157,7 +158,7 @@ def _compare_all(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _compare(filed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """``(query_id, vec_id, score)``: for each tile that a query visits, its best ``k`` rows that reach the ``bar``."""
+    """``(query_id, vec_id, score)``: of the tiles in a task, each query's best ``k`` rows that reach the ``bar``."""
     spark, tile = filed.sparkSession, ["bucket"]
     block = limits.VECTOR_BLOCK.of(spark)
     crowded = hot_keys(filed.select("bucket", "vec_id"), tile, block)
@@ -172,8 +173,8 @@ def _compare(filed: DataFrame, visits: DataFrame, k: int) -> DataFrame:
 
     def rerank(batches: Batches) -> Batches:
         halves = ((tile[: (cut := tile["query_id"].null_count)], tile[cut:]) for tile in runs(batches, "tile"))
-        for found in gather((_best_in_tile(*both, k) for both in halves if all(map(len, both))), 2**16):
-            yield pa.record_batch(list(found), list(_CANDIDATE))
+        for found in gather((_best_in_tile(*both, k) for both in halves if all(map(len, both))), _ROWS_PER_MERGE):
+            yield pa.record_batch(list(_merged(*found, k)), list(_CANDIDATE))
 
     return map_batches(tiles.sortWithinPartitions("tile", "query_id"), rerank, _CANDIDATE_SCHEMA)
 
@@ -199,6 +200,14 @@ def _best_in_tile(filed: pa.Table, visits: pa.Table, k: int) -> tuple[np.ndarray
     for start in range(0, len(query), _POINTS_PER_STEP):
         some = slice(start, start + _POINTS_PER_STEP)
         score[some] = np.cumsum(queries[query[some]] * points[row[some]], axis=1)[:, -1]
-    order = np.lexsort((vec_id[row], -score, query))
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return query_id[query[best]], vec_id[row[best]], score[best]
+    return _merged(query_id[query], vec_id[row], score, k)
+
+
+def _merged(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's best ``k`` distinct candidates."""
+    order = np.lexsort((vec_id, -score, query_id))
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (np.diff(query_id[order]) != 0) | (np.diff(vec_id[order]) != 0)
+    order = order[is_new]
+    best = order[np.arange(len(order)) - np.searchsorted(query_id[order], query_id[order]) < k]
+    return query_id[best], vec_id[best], score[best]
