@@ -1,10 +1,15 @@
-"""A latent-factor model of ratings, fitted by alternating least squares.
+"""A latent-factor model of ratings, fitted by variational alternating least squares (Lim and Teh, 2007).
 
-A rating is predicted as ``mean + user offset + item offset + user factors . item factors``. Spark ML's
-ALS has no offsets, needs 32-bit ids and solves a popular item from all its ratings in one task. Here the
+A rating is predicted as ``mean + user offset + item offset + user factors . item factors``. Each side is a ridge
+regression on the other that allows for how uncertain the other still is. The penalties are estimated along the way,
+so they suit any scale and density of ratings without tuning.
+
+Spark ML's ALS has no offsets, needs 32-bit ids and solves a popular item from all its ratings in one task. Here the
 normal equations are ordinary sums, which Spark adds up in partial aggregates whatever the skew.
 """
 
+import math
+import warnings
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotally.errors import NotConvergedWarning
 from cotally.functions.vectors import from_matrix, to_matrix
 from cotally.operators.joins import lookup
-from cotally.sources.scratch import materialize
+from cotally.sources.scratch import materialize, size_of
+
+# The share of the ratings' variance that counts as noise even in a perfect fit; it keeps the penalties positive.
+_LEAST_NOISE = 0.01
 
 
 class FactorModel(NamedTuple):
@@ -27,29 +36,55 @@ class FactorModel(NamedTuple):
     highest: float | None
 
 
+class _Side(NamedTuple):
+    """What is known of all users or all items.
+
+    ``table`` has each one's ``weights``, the offset and then the factors, and their expected products as ``moments``.
+    ``variances`` is the mean square of each weight, ``complexity`` what the weights cost to describe in nats, and
+    ``sq_error`` the expected squared error of all ratings.
+    """
+
+    table: DataFrame
+    variances: np.ndarray
+    complexity: float
+    sq_error: float
+
+
 def fit_factors(
-    vectors: DataFrame,
-    rank: int = 4,
-    iterations: int = 3,
-    offset_penalty: float = 2.0,
-    factor_penalty: float = 20.0,
-    seed: int = 42,
+    vectors: DataFrame, rank: int = 4, tolerance: float = 0.002, max_iterations: int = 50, seed: int = 42
 ) -> FactorModel:
-    """Fit the model to user vectors. The penalties pull users and items with few ratings to the mean."""
-    vectors = materialize(vectors)
-    mean, lowest, highest = vectors.selectExpr("avg(rating)", "min(rating)", "max(rating)").first()
-    excess = f"(rating - {mean or 0}D)"
-    penalties = np.diag([offset_penalty] + [factor_penalty] * rank)
+    """Fit the model to user vectors, until an iteration gains less than ``tolerance`` nats of evidence per rating.
 
-    items = vectors.groupBy("item_id").agg(
-        F.expr(f"sum({excess}) / (count(*) + {offset_penalty}D) AS offset"),
-        F.expr(f"transform(sequence(1, {rank}), i -> hash({seed}, i, item_id) / pow(2, 32)) AS factors"),
-    )
-    users = _solve(lookup(vectors, items, ["item_id"]), "user_id", excess, penalties)
-    for _ in range(iterations - 1):
-        items = _solve(lookup(vectors, users, ["user_id"]), "item_id", excess, penalties)
-        users = _solve(lookup(vectors, items, ["item_id"]), "user_id", excess, penalties)
-    return FactorModel(users, items, mean, lowest, highest)
+    Warns if that takes more than ``max_iterations``. Users and items with few ratings stay near the mean.
+    """
+    if rank < 1 or max_iterations < 1:
+        raise ValueError("rank and max_iterations must be positive")
+    vectors = materialize(vectors)
+    n_ratings = max(size_of(vectors).rows, 1)
+    summary = vectors.selectExpr("avg(rating)", "min(rating)", "max(rating)", "stddev_pop(rating)").first()
+    mean, scale = summary[0], summary[3] or 1.0
+    ratings = vectors.selectExpr("user_id", "item_id", f"(rating - {mean or 0}D) / {scale}D AS excess")
+
+    def refit(side: _Side, key: str, other: _Side, other_key: str) -> _Side:
+        noise = other.sq_error / n_ratings + _LEAST_NOISE
+        return _solve(lookup(ratings, other.table, [other_key]), key, side.variances, noise)
+
+    users = items = _Side(_first_items(ratings, rank, seed), np.array([1 / 4] + [1 / 8] * rank), 0.0, n_ratings / 2)
+    cost = math.inf
+    for _ in range(max_iterations):
+        users = refit(users, "user_id", items, "item_id")
+        items = refit(items, "item_id", users, "user_id")
+        misfit = math.log(items.sq_error / n_ratings + _LEAST_NOISE) / 2
+        before, cost = cost, misfit + (users.complexity + items.complexity) / n_ratings
+        if before - cost < tolerance:
+            break
+    else:
+        warnings.warn(f"the factors were still improving after {max_iterations} iterations", NotConvergedWarning, 2)
+
+    offset = f"weights[0] * {scale}D AS offset"
+    factors = f"transform(slice(weights, 2, {rank}), x -> x * {math.sqrt(scale)}D) AS factors"
+    tables = users.table.selectExpr("user_id", offset, factors), items.table.selectExpr("item_id", offset, factors)
+    return FactorModel(*tables, *summary[:3])
 
 
 def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
@@ -66,21 +101,44 @@ def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _solve(rows: DataFrame, key: str, excess: str, penalties: np.ndarray) -> DataFrame:
-    """Ridge regression per ``key`` of the ``excess`` on the other side's factors, with an intercept."""
-    size = len(penalties)
+def _first_items(ratings: DataFrame, rank: int, seed: int) -> DataFrame:
+    """Items with their damped mean as the offset, and random factors."""
+    random = (f"hash({seed}, {i}, item_id) / pow(2, 32)" for i in range(rank))
+    weights = F.expr(f"array(sum(excess) / (count(*) + 2), {', '.join(random)}) AS weights")
+    moments = ", ".join(f"weights[{i}] * weights[{j}]" for i, j in zip(*np.triu_indices(rank + 1)))
+    return ratings.groupBy("item_id").agg(weights).selectExpr("*", f"array({moments}) AS moments")
+
+
+def _solve(rows: DataFrame, key: str, variances: np.ndarray, noise: float) -> _Side:
+    """Regress each key's ``excess`` over the other side's offset on the other side's factors, with an intercept."""
+    size = len(variances)
     upper = np.triu_indices(size)
-    features = ["1D", *(f"factors[{i}]" for i in range(size - 1))]
-    sums = [f"sum({x} * ({excess} - offset))" for x in features]
-    sums += [f"sum({features[i]} * {features[j]})" for i, j in zip(*upper)]
+    # The moments are an upper triangle, whose first row holds the products with the offset.
+    squares = ["excess * (excess - 2 * weights[0]) + moments[0]"]
+    products = ["excess - weights[0]", *(f"excess * weights[{i}] - moments[{i}]" for i in range(1, size))]
+    features = ["1D", *(f"weights[{i}]" for i in range(1, size))]
+    terms = [*squares, *products, *features, *(f"moments[{i}]" for i in range(size, len(upper[0])))]
 
-    @F.arrow_udf("offset double, factors array<double>")
+    @F.arrow_udf("weights array<double>, moments array<double>, log_volume double, sq_error double")
     def solution(packed: pa.Array) -> pa.Array:
-        totals = to_matrix(packed, len(sums))
-        gram = np.empty((len(totals), size, size))
-        gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = totals[:, size:]
-        solved = np.linalg.solve(gram + penalties, totals[:, :size, None])[:, :, 0]
-        return pa.StructArray.from_arrays([solved[:, 0], from_matrix(solved[:, 1:])], ["offset", "factors"])
-
-    equations = rows.groupBy(key).agg(F.expr(f"array({', '.join(sums)}) AS sums"))
-    return materialize(equations.select(key, solution("sums").alias("solution")).select(key, "solution.*"))
+        square, product, triangle = np.hsplit(to_matrix(packed, len(terms)), [1, 1 + size])
+        gram = np.empty((len(triangle), size, size))
+        gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = triangle
+        covariance = np.linalg.inv(gram / noise + np.diag(1 / variances))
+        weights = np.einsum("nij,nj->ni", covariance, product) / noise
+        moments = covariance + weights[:, :, None] * weights[:, None, :]
+        fields = {
+            "weights": from_matrix(weights),
+            "moments": from_matrix(moments[:, upper[0], upper[1]]),
+            "log_volume": np.linalg.slogdet(covariance)[1],
+            "sq_error": square[:, 0] - 2 * (weights * product).sum(axis=1) + (moments * gram).sum(axis=(1, 2)),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    equations = rows.groupBy(key).agg(F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS sums"))
+    solved = materialize(equations.select(key, solution("sums").alias("solution")).select(key, "solution.*"))
+    if not (n_keys := size_of(solved).rows):
+        return _Side(solved, variances, 0.0, 0.0)
+    mean_squares = (f"avg(moments[{place}])" for place in np.flatnonzero(upper[0] == upper[1]))
+    sq_error, log_volume, *spread = solved.selectExpr("sum(sq_error)", "sum(log_volume)", *mean_squares).first()
+    return _Side(solved, np.array(spread), (n_keys * np.log(spread).sum() - log_volume) / 2, sq_error)

@@ -182,6 +182,18 @@ def test_factors_predict_held_out_ratings_better_than_offsets_could(spark):
     assert [row.predicted for row in predictions if not row.known] == [model.mean]
 
 
+def test_the_factor_model_is_the_same_on_any_rating_scale_and_reports_an_early_stop(spark):
+    draw = random.Random(0)
+    rows = [(str(user), item, float(draw.randint(1, 5))) for user in range(12) for item in draw.sample(range(9), 5)]
+    predictions = []
+    for unit in (1, 20):
+        ratings = frame(spark, [(user, item, unit * rating) for user, item, rating in rows], RATINGS)
+        with pytest.warns(NotConvergedWarning):
+            model = factors.fit_factors(user_vectors(ratings), max_iterations=1)
+        predictions.append([row[-1] / unit for row in rows_of(factors.predict(model, ratings))])
+    assert predictions[0] == pytest.approx(predictions[1]) and len(set(predictions[0])) > 1
+
+
 def test_factor_predictions_ignore_the_newest_ratings(spark, tmp_path):
     history = [(f"u{n % 7}", n % 5, float(n % 4), None, 1) for n in range(20)]
     predictions = []
