@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.operators.joins import fan_out, lookup, split_join
-from cotally.operators.pairs import large_groups, pairs_in_blocks
+from cotally.operators.pairs import large_groups, pairs_in_blocks, pairs_within
 from cotally.operators.ranking import top_k, top_k_per_group
 from cotally.operators.ratings import complete_ratings
 from cotally.sources.scratch import materialize, size_of
@@ -119,9 +119,27 @@ def recent_cooccurrence(ratings: DataFrame, n_recent: int = 20) -> DataFrame:
     return cooccurrence(recent.select("user_id", "item_id"), "1L")
 
 
-def matrix_items(matrix: DataFrame) -> DataFrame:
-    """``(item_id, n_cells, weight)``: the items that have a row, with its length and its sum."""
-    return matrix.groupBy("item_id").agg(F.expr("count(*) AS n_cells"), F.expr("sum(cnt) AS weight"))
+def matrix_items(matrix: FactoredMatrix) -> DataFrame:
+    """``(item_id, n_cells, weight)``: the items that have a row, with its length and its sum.
+
+    The partners that an item has through hubs are counted without listing them.
+    """
+    cells, hubs = matrix
+    if hubs is None:
+        return cells.groupBy("item_id").agg(F.expr("count(*) AS n_cells"), F.expr("sum(cnt) AS weight"))
+    totals = hubs.groupBy("hub").agg(F.expr("sum(weight) AS total"))
+    in_hubs = materialize(
+        lookup(hubs, totals, ["hub"])
+        .groupBy("item_id")
+        .agg(F.expr("sort_array(collect_list(hub)) AS hubs"), F.expr("sum(weight * (total - weight)) AS cnt"))
+    )
+    ends = materialize(in_hubs.drop("cnt"))
+    marked = lookup(materialize(cells), ends, ["item_id"], "left")
+    marked = lookup(marked, ends, ["other_item_id"], "left", "other_")
+    listed = marked.selectExpr("item_id", "if(arrays_overlap(hubs, other_hubs), 0L, 1L) AS n_cells", "cnt")
+    unlisted = lookup(in_hubs, _reach_of_hub_sets(ends), ["hubs"]).selectExpr("item_id", "n_reached - 1", "cnt")
+    rows = listed.union(unlisted).groupBy("item_id")
+    return rows.agg(F.expr("sum(n_cells) AS n_cells"), F.expr("sum(cnt) AS weight"))
 
 
 def matrix_rows(matrix: DataFrame) -> DataFrame:
@@ -155,6 +173,19 @@ def _sum_pairs(vectors: DataFrame, large: DataFrame | None, weight: str) -> Data
     )
 
 
+def _reach_of_hub_sets(items: DataFrame) -> DataFrame:
+    """``(hubs, n_reached)``: how many items are in any of the ``hubs``. Items with the same hubs are paired as one."""
+    kinds = materialize(items.groupBy("hubs").agg(F.expr("min(item_id) AS kind"), F.expr("count(*) AS n_items")))
+    others = (
+        pairs_within(kinds.selectExpr("explode(hubs) AS hub", "kind", "n_items"), "hub", "kind", ["n_items"])
+        .select("a", "b")
+        .distinct()
+        .selectExpr("stack(2, a.kind, b.n_items, b.kind, a.n_items) AS (kind, n_items)")
+    )
+    reach = kinds.unionByName(others, allowMissingColumns=True).groupBy("kind")
+    return reach.agg(F.expr("first(hubs, true) AS hubs"), F.expr("sum(n_items) AS n_reached")).drop("kind")
+
+
 def _baskets_with(vectors: DataFrame, items: DataFrame) -> DataFrame:
     """The vectors of the users who have one of the items, which are marked as ``wanted``."""
     wanted = items.selectExpr("item_id", "true AS wanted").distinct()

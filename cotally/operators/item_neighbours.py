@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import (
     FactoredMatrix,
+    cooccurrence,
     factored_cooccurrence,
     sum_cells,
     with_cell_terms,
@@ -31,17 +32,20 @@ def strongest_partners(vectors: DataFrame, k: int = 10) -> DataFrame:
 def frequent_pairs(vectors: DataFrame, min_users: int) -> DataFrame:
     """``(item_id, other_item_id, cnt, n_raters, other_n_raters)``, both ways, for pairs with ``min_users`` raters.
 
-    A pair is never more frequent than either item, so rarer items are dropped before pairing. And fewer
-    than ``min_users`` baskets cannot make a pair frequent on their own, so that many may stay hubs, which
-    only add to the pairs that others have.
+    A pair is never more frequent than either item, so rarer items are dropped before pairing. The same holds among
+    the hubs: they add to the pairs that others have, and are paired only in items that ``min_users`` of them share.
     """
     vectors = materialize(vectors)
     frequent = materialize(item_raters(vectors).where(f"n_raters >= {min_users}"))
     kept = lookup(vectors.select("user_id", "item_id"), frequent, ["item_id"], "left_semi")
-    cells, hubs = factored_cooccurrence(kept, "1L", max_hubs=max(min_users - 1, 0))
+    cells, hubs = factored_cooccurrence(kept, "1L")
     if hubs is not None:
         cells = materialize(cells)
-        cells = sum_cells(cells.unionByName(with_hub_terms(cells.drop("cnt"), hubs)))
+        complete = sum_cells(cells.unionByName(with_hub_terms(cells.drop("cnt"), hubs)))
+        baskets = hubs.selectExpr("hub AS user_id", "item_id")
+        overlap = lookup(baskets, item_raters(baskets).where(f"n_raters >= {min_users}"), ["item_id"], "left_semi")
+        both = complete.unionByName(cooccurrence(overlap, "1L").where(f"cnt >= {min_users}"))
+        cells = both.groupBy("item_id", "other_item_id").agg(F.expr("max(cnt) AS cnt"))
     return with_item_values(cells.where(f"cnt >= {min_users}"), frequent)
 
 

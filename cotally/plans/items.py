@@ -19,7 +19,7 @@ def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cooccurring_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that co-occurrence can recommend at all, with their number of partners and total weight."""
-    return cooccurrence.matrix_items(item_cooccurrence(spark, data_dir))
+    return cooccurrence.matrix_items(cooccurrence.factored_cooccurrence(user_vectors(spark, data_dir)))
 
 
 def also_rated_items(spark: SparkSession, data_dir: str) -> DataFrame:

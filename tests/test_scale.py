@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.operators import recommend, scoring
-from cotally.operators.cooccurrence import cooccurrence, factored_cooccurrence
+from cotally.operators.cooccurrence import cooccurrence, factored_cooccurrence, matrix_items
 from cotally.operators.graph import connected_components
+from cotally.operators.item_neighbours import frequent_pairs
 from cotally.operators.joins import lookup, split_join
 from cotally.operators.pairs import pairs_within
 from cotally.operators.ranking import top_k_per_group, with_rank
@@ -74,6 +75,38 @@ def test_scoring_some_users_builds_only_the_rows_of_their_items(spark):
     assert rows_of(matrix.cells) == rows_of(cooccurrence(vectors).where("item_id <= 2"))
 
 
+def crawlers(spark, size: int, shared: int):
+    """Two accounts of ``size`` items, of which they have ``shared`` in common."""
+    item = f"if(id < {size}, id, id - {shared}) AS item_id"
+    return spark.range(2 * size).selectExpr(f"concat('crawler ', id DIV {size}) AS user_id", item, "4D AS rating")
+
+
+def test_the_partners_in_huge_baskets_are_counted_without_listing_them(spark):
+    ratings = crawlers(spark, 100_000, 10).union(rated(spark, {"fan": [0, 0, 1, 150_000, -1]}))
+    items = matrix_items(factored_cooccurrence(user_vectors(ratings)))
+    assert rows_of(items.groupBy("n_cells", "weight").count()) == [
+        (3, 4, 1),
+        (99_999, 99_999, 199_977),
+        (100_001, 100_003, 1),
+        (100_001, 100_005, 1),
+        (100_002, 100_003, 1),
+        (199_989, 199_998, 10),
+    ]
+
+
+def test_huge_baskets_are_paired_only_where_they_overlap(spark):
+    one_each = spark.range(200_000).selectExpr("string(id)", "id", "4D")
+    ratings = crawlers(spark, 100_000, 3).union(one_each).union(rated(spark, {"fan": [0, 99_997, 99_998]}))
+    pairs = frequent_pairs(user_vectors(ratings), 2).where("item_id < other_item_id")
+    assert rows_of(pairs.select("item_id", "other_item_id", "cnt")) == [
+        (0, 99_997, 2),
+        (0, 99_998, 2),
+        (99_997, 99_998, 3),
+        (99_997, 99_999, 2),
+        (99_998, 99_999, 2),
+    ]
+
+
 def test_a_long_chain_is_one_component_however_its_edges_are_shared_out(spark):
     edges = spark.range(5, 2_000).selectExpr("id", "id + 1")
     with configured(spark, {limits.SHARE_EDGES.key: 100, "spark.sql.adaptive.coalescePartitions.enabled": False}):
