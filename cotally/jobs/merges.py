@@ -7,10 +7,12 @@ skipped, and a stop leaves the old tables readable, so a failed merge is simply
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.operators.cooccurrence import cooccurrence_growth, half_matrix, mirror, sum_cells
+from cotally.operators.cooccurrence import FactoredMatrix, cooccurrence_growth, half_matrix, mirror, sum_cells
 from cotally.operators.joins import lookup
 from cotally.operators.links import DATA_SUFFIX, combine_sightings, download_list
-from cotally.operators.ratings import current_ratings, user_vectors
+from cotally.operators.ranking import with_rank
+from cotally.operators.ratings import basket_sizes, current_ratings, user_vectors
+from cotally.operators.recommend import of_users
 from cotally.operators.words import word_counts
 from cotally.sources.scratch import materialize, size_of
 from cotally.sources.store import Store, Table
@@ -33,6 +35,8 @@ USER_VECTORS = Table(
     "user_vectors", "user_id string, item_id bigint, rating double, n_rows bigint", _combine_vectors
 )
 HALF_MATRIX = Table("half_matrix", "item_id bigint, other_item_id bigint, cnt bigint", sum_cells)
+# The accounts whose pairs are left out of HALF_MATRIX.
+HUBS = Table("hubs", "user_id string", lambda users: users.distinct())
 DOWNLOAD_LIST = Table(
     "download_list", "href string, file_name string, first_seen timestamp, last_seen timestamp", combine_sightings
 )
@@ -48,24 +52,46 @@ def merge_current_ratings(store: Store, delivery: str, ratings: DataFrame) -> No
     store.commit(delivery, merge={CURRENT_RATINGS: current_ratings(ratings)})
 
 
-def merge_cooccurrence(store: Store, delivery: str, ratings: DataFrame) -> None:
+def merge_cooccurrence(store: Store, delivery: str, ratings: DataFrame, max_basket: int | None = None) -> None:
     """Add ratings to the stored matrix; see :func:`stored_matrix`.
 
-    New ratings pair with their users' earlier ones, so ``USER_VECTORS`` is kept in the same commit.
+    New ratings pair with their users' earlier ones, so ``USER_VECTORS`` is kept in the same commit. An account that
+    outgrows ``max_basket`` items joins the ``HUBS``: its earlier pairs are taken out of the cells, and it is never
+    paired again. Such a matrix is read with :func:`stored_factored_matrix`.
     """
     if store.has(delivery):
         return
     new = materialize(user_vectors(ratings))
-    is_first = store.is_empty(USER_VECTORS)
-    growth = half_matrix(new) if is_first else cooccurrence_growth(store.read(USER_VECTORS), new)
-    store.commit(delivery, merge={HALF_MATRIX: growth, USER_VECTORS: new})
-
-
-def stored_matrix(store: Store, items: DataFrame | None = None) -> DataFrame:
-    """The matrix, or just the rows of the distinct ``items``. Only the half above the diagonal is stored."""
-    if items is None:
-        return mirror(store.read(HALF_MATRIX))
-    return store.read(HALF_MATRIX, lambda half: lookup(mirror(half), items, ["item_id"], "left_semi"))
+    paired = materialize(_without_hubs(store, new))
+    earlier, outgrown = store.read(USER_VECTORS), None
+    if max_basket is not None:
+        earlier = materialize(store.read(USER_VECTORS, lambda vectors: of_users(vectors, paired)))
+        sizes = basket_sizes(_combine_vectors(earlier.unionByName(paired)))
+        outgrown = materialize(sizes.where(f"n_items > {max_basket}").select("user_id"))
+    if outgrown is not None and size_of(outgrown).rows:
+        growth = cooccurrence_growth(earlier, lookup(paired, outgrown, ["user_id"], "left_anti"))
+        losses = half_matrix(of_users(earlier, outgrown)).withColumn("cnt", -F.col("cnt"))
+        store.commit(delivery, merge={HALF_MATRIX: sum_cells(growth.union(losses)), USER_VECTORS: new, HUBS: outgrown})
+    else:
+        growth = half_matrix(paired) if store.is_empty(USER_VECTORS) else cooccurrence_growth(earlier, paired)
+        store.commit(delivery, merge={HALF_MATRIX: growth, USER_VECTORS: new})
+
+
+def stored_matrix(store: Store) -> DataFrame:
+    """All cells of a matrix without hubs. Only the half above the diagonal is stored."""
+    if not store.is_empty(HUBS):
+        raise ValueError(f"the cells in {store.folder} lack the pairs of its hubs; use stored_factored_matrix")
+    return mirror(store.read(HALF_MATRIX))
+
+
+def stored_factored_matrix(store: Store, items: DataFrame) -> FactoredMatrix:
+    """What scoring needs of the matrix: the rows of the distinct ``items``, and the baskets of any hubs."""
+    cells = store.read(HALF_MATRIX, lambda half: lookup(mirror(half), items, ["item_id"], "left_semi")).where("cnt > 0")
+    if store.is_empty(HUBS) or store.read(HUBS).isEmpty():
+        return FactoredMatrix(cells)
+    hubs = materialize(with_rank(store.read(HUBS), ["user_id"]))
+    baskets = lookup(store.read(USER_VECTORS, lambda vectors: of_users(vectors, hubs)), hubs, ["user_id"])
+    return FactoredMatrix(cells, materialize(baskets.selectExpr("int(rank) AS hub", "item_id", "n_rows AS weight")))
 
 
 def erase_users(store: Store, users: DataFrame) -> list[str]:
@@ -77,20 +103,24 @@ def erase_users(store: Store, users: DataFrame) -> list[str]:
     """
     users = materialize(users.select("user_id").dropna().distinct())
     changed = {}
-    for table in (table for table in (USER_VECTORS, CURRENT_RATINGS) if not store.is_empty(table)):
+    for table in (table for table in (USER_VECTORS, CURRENT_RATINGS, HUBS) if not store.is_empty(table)):
         erased = materialize(store.read(table, lambda rows: lookup(rows, users, ["user_id"], "left_semi")))
         if not size_of(erased).rows:
             continue
         changed[table] = store.read(table, lambda rows: lookup(rows, users, ["user_id"], "left_anti"))
         if table is USER_VECTORS:
-            losses = half_matrix(erased).withColumnRenamed("cnt", "loss")
+            losses = half_matrix(_without_hubs(store, erased)).withColumnRenamed("cnt", "loss")
             cells = lookup(store.read(HALF_MATRIX), losses, ["item_id", "other_item_id"], "left")
             changed[HALF_MATRIX] = cells.withColumn("cnt", F.expr("cnt - coalesce(loss, 0)")).where("cnt > 0")
     if changed:
         store.commit(f"erasure-{store.version()}", replace=changed)
-    return store.purge(USER_VECTORS, CURRENT_RATINGS, HALF_MATRIX)
+    return store.purge(USER_VECTORS, CURRENT_RATINGS, HUBS, HALF_MATRIX)
 
 
 def merge_download_list(store: Store, delivery: str, pages: DataFrame, suffix: str = DATA_SUFFIX) -> None:
     """Upsert the absolute links of a new crawl into ``DOWNLOAD_LIST``. Links that vanished stay."""
     store.commit(delivery, merge={DOWNLOAD_LIST: download_list(pages, suffix)})
+
+
+def _without_hubs(store: Store, vectors: DataFrame) -> DataFrame:
+    return vectors if store.is_empty(HUBS) else lookup(vectors, store.read(HUBS), ["user_id"], "left_anti")

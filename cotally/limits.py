@@ -29,6 +29,9 @@ INLINE_WORDS = Limit("spark.cotally.inlineWords", 5_000)
 # Members of one group that are paired up in one piece.
 PAIR_BLOCK = Limit("spark.cotally.pairBlock", 512)
 
+# Items of one account that the recommendation stream still pairs up; a larger basket is stored as a hub.
+HUB_ITEMS = Limit("spark.cotally.hubItems", 4_096)
+
 # Rows of one key that a lookup join leaves in one task.
 KEY_ROWS = Limit("spark.cotally.keyRows", 1_000_000)
 

@@ -3,9 +3,13 @@
 A delivery writes new Parquet folders and then one small version file that lists the folders making up
 each table. Readers follow the newest version file, so a stop at any moment leaves either the old or
 the new tables readable. A store has one writer at a time.
+
+The version file also names the deliveries so far. Names that differ only by consecutive numbers are kept as
+one run, so the file does not grow with a stream's micro-batches.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -15,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from cotally.sources.filesystem import FileSystem
 
+# A name around its last number. Leading zeros belong to the first part, so that "week-07" is not "week-7".
+_NUMBERED = re.compile(r"(.*?)(0|[1-9][0-9]*)([^0-9]*)", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -42,7 +49,7 @@ class Store:
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery has been committed."""
-        return delivery in self._current()["deliveries"]
+        return _is_listed(delivery, self._current()["deliveries"])
 
     def is_empty(self, table: Table) -> bool:
         """Whether nothing has been committed to the table yet."""
@@ -50,7 +57,7 @@ class Store:
 
     def version(self) -> int:
         """The number of commits so far."""
-        return len(self._current()["deliveries"])
+        return _count(self._current()["deliveries"])
 
     def read(self, table: Table, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of now, valid through the next commit. ``select`` picks keys before rows are combined."""
@@ -67,7 +74,7 @@ class Store:
     ) -> None:
         """Merge rows (one per key) into some tables and replace others, unless done before."""
         before = self._current()
-        if delivery in before["deliveries"]:
+        if _is_listed(delivery, before["deliveries"]):
             return
         parts = dict(before["parts"])
         for table, rows in (merge or {}).items():
@@ -75,7 +82,7 @@ class Store:
         for table, rows in (replace or {}).items():
             parts[table.name] = [self._write(table, rows)]
 
-        after = {"deliveries": [*before["deliveries"], delivery], "parts": parts}
+        after = {"deliveries": _with_delivery(delivery, before["deliveries"]), "parts": parts}
         draft = f"{self.folder}/versions/.draft-{uuid.uuid4().hex}"
         self._files.write_text(draft, json.dumps(after))
         self._files.rename(draft, f"{self.folder}/{_version_file(after)}")
@@ -127,8 +134,34 @@ class Store:
         self._written &= keep
 
 
+def _as_run(entry: str | dict) -> dict:
+    """An entry of the deliveries as the text ``around`` the numbers from ``first`` to ``last``."""
+    if isinstance(entry, dict):
+        return entry
+    if parts := _NUMBERED.fullmatch(entry):
+        return {"around": [parts[1], parts[3]], "first": int(parts[2]), "last": int(parts[2])}
+    return {"around": [entry], "first": 0, "last": 0}
+
+
+def _is_listed(delivery: str, deliveries: list[str | dict]) -> bool:
+    own, runs = _as_run(delivery), map(_as_run, deliveries)
+    return any(run["around"] == own["around"] and run["first"] <= own["first"] <= run["last"] for run in runs)
+
+
+def _with_delivery(delivery: str, deliveries: list[str | dict]) -> list[str | dict]:
+    own = _as_run(delivery)
+    for place, run in enumerate(map(_as_run, deliveries)):
+        if run["around"] == own["around"] and run["last"] + 1 == own["first"]:
+            return [*deliveries[:place], {**run, "last": own["last"]}, *deliveries[place + 1 :]]
+    return [*deliveries, delivery]
+
+
+def _count(deliveries: list[str | dict]) -> int:
+    return sum(run["last"] - run["first"] + 1 for run in map(_as_run, deliveries))
+
+
 def _version_file(version: dict) -> str:
-    return f"versions/{len(version['deliveries']):010d}.json"
+    return f"versions/{_count(version['deliveries']):010d}.json"
 
 
 def _paths_of(version: dict) -> set[str]:

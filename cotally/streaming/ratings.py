@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cotally.jobs.merges import USER_VECTORS, merge_cooccurrence, merge_current_ratings, stored_matrix
+from cotally import limits
+from cotally.jobs.merges import USER_VECTORS, merge_cooccurrence, merge_current_ratings, stored_factored_matrix
 from cotally.operators.recommend import of_users
 from cotally.operators.records import parse_rating_lines
 from cotally.operators.scoring import best_items
@@ -57,12 +58,12 @@ def track_cooccurrence(ratings: DataFrame, folder: str, interval: str | None = N
 def track_recommendations(
     ratings: DataFrame, users: DataFrame, folder: str, k: int = 10, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the matrix, and replace the listed users' ``RECOMMENDATIONS`` after each delivery."""
+    """Keep the matrix, huge baskets as hubs, and replace the listed users' ``RECOMMENDATIONS`` after each delivery."""
 
     def publish(store: Store, delivery: str, arrived: DataFrame) -> None:
-        merge_cooccurrence(store, f"{delivery}-matrix", arrived)
+        merge_cooccurrence(store, f"{delivery}-matrix", arrived, limits.HUB_ITEMS.of(store.spark))
         rated = materialize(store.read(USER_VECTORS, lambda vectors: of_users(vectors, users)))
-        lists = best_items(rated, stored_matrix(store, rated.select("item_id").distinct()), k)
+        lists = best_items(rated, stored_factored_matrix(store, rated.select("item_id").distinct()), k)
         store.commit(delivery, replace={RECOMMENDATIONS: lists})
 
     return start_committing(ratings, folder, publish, interval)

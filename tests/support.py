@@ -21,6 +21,7 @@ TIGHT_LIMITS = {
     limits.BROADCAST_BYTES.key: 0,
     limits.INLINE_WORDS.key: 1,
     limits.PAIR_BLOCK.key: 3,
+    limits.HUB_ITEMS.key: 4,
     limits.KEY_ROWS.key: 8,
     limits.SHARE_EDGES.key: 10,
     limits.TILE_RATINGS.key: 40,

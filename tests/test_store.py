@@ -7,6 +7,8 @@ from pyspark.errors import SparkRuntimeException
 from cotally import cli
 from cotally.jobs import merges
 from cotally.jobs.merges import WORD_COUNTS
+from cotally.operators.cooccurrence import cooccurrence
+from cotally.operators.scoring import all_scores
 from cotally.sources.store import Store
 from tests.awkward import START
 from tests.support import frame, rated, rows_of, write_table
@@ -43,6 +45,24 @@ def test_the_command_line_knows_a_delivery_by_its_path(spark, tmp_path):
     assert rows_of(Store(spark, f"{tmp_path}/store").read(WORD_COUNTS)) == [("a", "x", 2)]
 
 
+def test_numbered_deliveries_are_remembered_exactly_in_a_file_that_does_not_grow(spark, tmp_path):
+    def version_bytes():
+        return max(tmp_path.glob("versions/*.json")).stat().st_size
+
+    store, names = Store(spark, str(tmp_path)), ["initial", "week-07", "week-09", "week-08"]
+    sizes = set()
+    for name in names:
+        store.commit(name)
+    for number in range(10, 25):
+        for name in (f"batch-{number}-matrix", f"batch-{number}", f"batch-{number}"):
+            store.commit(name)
+            names.append(name)
+        sizes.add(version_bytes())
+    reopened = Store(spark, str(tmp_path))
+    assert len(sizes) == 2 and reopened.version() == len(set(names)) and all(map(reopened.has, names))
+    assert not any(map(reopened.has, ["batch-9", "batch-25", "batch-010", "batch-", "batch-12x", "week-7", "initial0"]))
+
+
 def test_a_failed_merge_leaves_the_old_table_and_can_be_repeated(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.commit("first", merge={WORD_COUNTS: one_count(spark)})
@@ -94,3 +114,21 @@ def test_erased_users_leave_no_row_in_any_file_and_no_count_in_any_cell(spark, t
     left_by_the_earlier_run = erase(Store(spark, str(tmp_path)), "c")
     assert len(left_by_the_earlier_run) == 2 and files < set(tmp_path.rglob("*"))
     assert rows_of(merges.stored_matrix(store)) == [(1, 2, 1), (2, 1, 1)]
+
+
+def test_an_account_that_outgrows_the_limit_leaves_the_cells_but_still_counts_until_it_is_erased(spark, tmp_path):
+    def scores_and_cells():
+        vectors = store.read(merges.USER_VECTORS)
+        matrix = merges.stored_factored_matrix(store, vectors.select("item_id").distinct())
+        return rows_of(all_scores(vectors, matrix)), rows_of(matrix.cells)
+
+    store = Store(spark, str(tmp_path))
+    deliveries = [{"crawler": [1, 2, 3], "a": [1]}, {"crawler": [1, 4], "a": [2]}, {"crawler": [5], "b": [2]}]
+    for number, baskets in enumerate(deliveries):
+        merges.merge_cooccurrence(store, f"delivery {number}", rated(spark, baskets), max_basket=3)
+    everyone = store.read(merges.USER_VECTORS)
+    assert scores_and_cells() == (rows_of(all_scores(everyone, cooccurrence(everyone))), [(1, 2, 1), (2, 1, 1)])
+    with pytest.raises(ValueError, match="hubs"):
+        merges.stored_matrix(store)
+    merges.erase_users(store, frame(spark, [("crawler",)], "user_id string"))
+    assert scores_and_cells() == ([("b", 1, 4.0)], [(1, 2, 1), (2, 1, 1)])
