@@ -7,7 +7,7 @@ permutation of the source's, and the documents are shuffled within the shard.
 
 Every random choice is a hash of the seed and the data, so reruns and retries agree. Null is a source of its own.
 Null and blank texts have no words and are never drawn, a long text simply spans several blocks, and a repeated
-row is one more document. An empty table gives an empty mix.
+row is one more document. An empty table gives an empty mix. There may be any number of sources, of any size.
 """
 
 import math
@@ -15,19 +15,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.llm.offsets import with_offsets
 from cotally.llm.splitting_tree import split_quotas
-from cotally.operators.joins import broadcast_if_small
+from cotally.operators.joins import lookup
 from cotally.operators.partitioning import task_count
-from cotally.sources.scratch import materialize, size_of
+from cotally.operators.ranking import with_rank
+from cotally.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
-# Every node of the splitting tree holds one number per source.
-MAX_SOURCES = 10_000
 _MIN_SHARDS = 32
 _SHARD_WORDS = 2**25
 
@@ -81,8 +80,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     n_words = sources.selectExpr("coalesce(sum(n_words), 0)").first()[0]
     n_shards = recipe.n_shards or max(math.ceil(n_words / _SHARD_WORDS), _MIN_SHARDS)
 
-    streams = broadcast_if_small(sources).selectExpr("source AS name", "source_no", "source_size", "n_words AS cut")
-    numbered = sized.join(streams, F.expr("source <=> name")).drop("source", "name")
+    # Inside an array, the null source equals itself.
+    streams = sources.selectExpr("array(source) AS source", "source_no", "source_size", "n_words AS cut")
+    numbered = lookup(sized.withColumn("source", F.array("source")), streams, ["source"]).drop("source")
     placed = materialize(with_offsets(numbered, "source_no", "draw", "size", "doc_id", "checksum"))
     uses = (
         placed.where("size > 0 AND offset < cut")
@@ -114,29 +114,34 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """The sources with their targets, and those rounded as ``n_words``.
-
-    Sources reach their limit in the order of limit over weight. Whichever leading ones are held at their limit,
-    the others need at least a certain number of words per weight, and the largest such number is the true one.
-    """
-    sources = materialize(sized.groupBy("source").agg(F.expr("sum(size) AS source_size")))
-    if size_of(sources).rows > MAX_SOURCES:
-        raise ValueError(f"a mix can have {MAX_SOURCES:,} sources, not {size_of(sources).rows:,}")
-    budget = f"{float(recipe.share)}D * sum(source_size) OVER ()"
-    order = "ORDER BY try_divide(most, weight), source_no ROWS BETWEEN"
-    held = f"coalesce(sum(most) OVER ({order} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    free_weight = "sum(weight) OVER (ORDER BY try_divide(most, weight) DESC, source_no DESC)"
-    return materialize(
-        sources.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+    """The sources with their targets, and those rounded as ``n_words``."""
+    sizes = sized.groupBy("source").agg(F.expr("sum(size) AS source_size"))
+    sources = materialize(
+        with_rank(sizes, [F.asc_nulls_last("source")])
+        .selectExpr("source", "int(rank - 1) AS source_no", "source_size")
         .withColumn("weight", _weight(recipe.weights))
         .withColumn("most", F.expr(f"if(weight > 0, {float(recipe.max_epochs)}D * source_size, 0D)"))
-        .withColumn("level", F.expr(f"try_divide({budget} - {held}, {free_weight})"))
-        .withColumn("target", F.expr("least(most, weight * max(level) OVER ())"))
+    )
+    return materialize(
+        sources.withColumn("target", F.least("most", F.col("weight") * _words_per_weight(sources, recipe.share)))
         .withColumn("n_words", F.expr("least(floor(target + 0.5), floor(most))"))
-        .select("source", "source_no", "source_size", "weight", "target", "n_words")
+        .drop("most")
     )
 
 
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """Hold the sources that reach their limit ``most`` there and share out the rest anew, until no more reach it."""
+    level, n_held_before = 0.0, None
+    while True:
+        marked = sources.withColumn("held", F.col("most") <= F.col("weight") * level)
+        n_words, held_words, free_weight, n_held = marked.selectExpr(
+            "sum(source_size)", "sum(if(held, most, 0))", "sum(if(held, 0, weight))", "count_if(held)"
+        ).first()
+        if n_held == n_held_before or not free_weight:
+            return level
+        level, n_held_before = max(level, (share * n_words - held_words) / free_weight), n_held
+
+
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if not isinstance(weights, Mapping):
         return F.get(F.lit([float(weight) for weight in weights]), F.col("source_no") % len(weights))

@@ -7,18 +7,25 @@ from cotally.operators.partitioning import task_count
 
 # The nodes are dealt out to the tasks anew whenever they have doubled this often.
 _LEVELS_PER_STAGE = 6
+# A node holds one number per source of its tree.
+_SOURCES_PER_TREE = 1_000
 
 
 def split_quotas(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """``(shard, source_no, first_slot, n_blocks)`` from a short table of ``(source_no, quota)``, numbered from 0.
+    """``(shard, source_no, first_slot, n_blocks)`` from a table of ``(source_no, quota)``, numbered from 0.
 
     A node stands for a range of shards and holds every source's quota. It sends its left half as many blocks as
     that has room for, drawn from all of the node's without replacement. So the quotas are met exactly, the shards
     differ by at most one block, and their make-up is distributed as after a shuffle of all blocks. Each shard gets
     its own range of a source's slots.
+
+    Every thousand sources have a tree of their own, which keeps the nodes small; the above then holds for each
+    thousand. Each tree starts one shard further, so that their spare blocks do not pile up.
     """
-    root = sources.agg(F.expr("sort_array(collect_list(struct(source_no, quota))).quota AS quotas"))
-    nodes = root.selectExpr("0 AS shard", f"{n_shards} AS width", "quotas", "transform(quotas, q -> 0L) AS slots")
+    roots = sources.groupBy(F.expr(f"int(source_no DIV {_SOURCES_PER_TREE}) AS tree"))
+    nodes = roots.agg(F.expr("sort_array(collect_list(struct(source_no, quota))).quota AS quotas")).selectExpr(
+        "tree", "0 AS shard", f"{n_shards} AS width", "quotas", "transform(quotas, q -> 0L) AS slots"
+    )
     children = """inline(array(
         named_struct('shard', shard, 'width', half, 'quotas', drawn, 'slots', slots),
         named_struct('shard', shard + half, 'width', width - half,
@@ -28,14 +35,18 @@ def split_quotas(sources: DataFrame, n_shards: int, seed: int) -> DataFrame:
         nodes = (
             nodes.selectExpr("*", "int(width DIV 2) AS half", "aggregate(quotas, 0L, (a, b) -> a + b) AS total")
             .withColumn("drawn", F.expr(_multivariate_draw(seed)))
-            .selectExpr(children)
+            .selectExpr("tree", children)
             .where("width > 0")
         )
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(task_count(nodes.sparkSession), "shard")
-    leaves = nodes.selectExpr("shard", "posexplode(arrays_zip(slots, quotas)) AS (source_no, share)")
-    shares = leaves.selectExpr("shard", "source_no", "share.slots AS first_slot", "share.quotas AS n_blocks")
-    return shares.where("n_blocks > 0")
+            nodes = nodes.repartition(task_count(nodes.sparkSession), "tree", "shard")
+    leaves = nodes.selectExpr("tree", "shard", "posexplode(arrays_zip(slots, quotas)) AS (place, share)")
+    return leaves.where("share.quotas > 0").selectExpr(
+        f"(shard + tree) % {n_shards} AS shard",
+        f"tree * {_SOURCES_PER_TREE} + place AS source_no",
+        "share.slots AS first_slot",
+        "share.quotas AS n_blocks",
+    )
 
 
 def _multivariate_draw(seed: int) -> str:
@@ -49,7 +60,8 @@ def _multivariate_draw(seed: int) -> str:
     lowest = f"greatest(0L, urn.wanted + quota - urn.n_left, floor({mean} - {reach}))"
     highest = f"least(urn.wanted, quota, ceil({mean} + {reach}))"
     ratio = "double(quota - k) * (urn.wanted - k) / (k + 1) / (urn.n_left - quota - urn.wanted + k + 1)"
-    uniform = f"shiftrightunsigned(xxhash64({seed}, shard, width, size(urn.drawn), k), 11) / pow(2, 53)"
+    source_no = f"tree * {_SOURCES_PER_TREE} + size(urn.drawn)"
+    uniform = f"shiftrightunsigned(xxhash64({seed}, shard, width, {source_no}, k), 11) / pow(2, 53)"
     return f"""aggregate(
         quotas,
         named_struct('n_left', total, 'wanted', total * half DIV width, 'drawn', cast(array() AS array<bigint>)),

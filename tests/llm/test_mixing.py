@@ -54,6 +54,22 @@ def test_targets_are_capped_reshared_and_met_whatever_the_plan(spark):
         assert rows_of(again.select("shard", "source_no", "block", "position", "doc_id", "n_words")) == draws
 
 
+def test_tens_of_thousands_of_sources_beside_a_hot_one_meet_their_targets_in_even_shards(spark):
+    source = "if(id < 20000, lpad(id, 5, '0'), NULL) AS source"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "repeat('w ', 1 + id % 7) AS text", source)
+    mix = plan_mix(docs, Recipe([1, 2, 3], n_shards=8, block_words=4))
+    sources = mix.sources.toArrow().to_pandas().sort_values("source_no")
+    assert sources.source_no.tolist() == list(range(20_001)) and sources.source[:-1].is_monotonic_increasing
+    assert sources.target.sum() == pytest.approx(sources.source_size.sum())
+    level = (sources.target / sources.weight).max()
+    np.testing.assert_allclose(sources.target, np.minimum(3 * sources.source_size, level * sources.weight))
+
+    draws = mix.draws.toArrow().to_pandas()
+    np.testing.assert_allclose(draws.groupby("source_no").n_words.sum(), sources.target, atol=0.5)
+    words = draws.groupby("shard").n_words.sum()
+    assert words.index.tolist() == list(range(8)) and words.max() < 1.1 * words.min()
+
+
 def test_the_mix_holds_whole_rows_in_shuffled_shards(spark):
     docs = with_clashing_columns(frame(spark, ROWS, SOURCED), "shard", "position")
     mixed = mix_documents(docs, RECIPE).selectExpr("*", "spark_partition_id() AS part").collect()
