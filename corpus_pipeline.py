@@ -2,14 +2,22 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the last return
 rows of ``docs`` with their columns unchanged, and an empty table for an empty one.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotally.llm import exact_dedup, mixing, near_dedup, pieces, plans, quality
+from cotally.session import build_session
+from cotally.sources.output import publish
 from cotally.sources.scratch import scratch_path
-from cotally.sources.tables import save_table, table_path
+from cotally.sources.tables import table_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +62,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as a Parquet table under ``output`` and read again."""
-    output = output or scratch_path(spark, "corpus")
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    """Apply the stages to ``documents``. Each result is written as a Parquet table under ``output`` and read again.
+
+    A table appears only when it is complete, so a stopped run that is started again goes on after its last finished
+    stage. If the input has changed since, that raises ``FileExistsError``; no table is ever replaced.
+    """
+
+    def write(stage: Callable[..., DataFrame], source: str, folder: str) -> None:
+        stage(spark, spark.read.parquet(source), sf_dir).write.parquet(folder)
+
+    output, source = output or scratch_path(spark, "corpus"), table_path(sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save_table(stage(spark, docs, sf_dir), f"{output}/{name}")
-    return docs
+        result, inputs = f"{output}/{name}", [source, table_path(sf_dir, "labels")]
+        publish(spark, result, partial(write, stage, source), job=name, inputs=inputs)
+        source = result
+    return spark.read.parquet(source)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder that gets one table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
