@@ -1,6 +1,8 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from tests.llm.support import junk, prose, with_clashing_columns
@@ -39,3 +41,28 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_table_passes_all_stages(spark, tmp_path):
     result, ids = run_on(spark, tmp_path, [], [])
     assert result.count() == 0 and not any(ids.values())
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("id > 0")
+
+    def fails_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("id > 1" if calls.count("second") > 1 else "if(id = 2, raise_error('stopped'), true)")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", fails_once)])
+    for table in ("documents", "labels"):
+        spark.range(4, numPartitions=1).write.parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["first"]
+    assert [row.id for row in corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()] == [2, 3]
+    assert calls == ["first", "second", "second"]
+
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
