@@ -194,6 +194,11 @@ def test_the_factor_model_is_the_same_on_any_rating_scale_and_reports_an_early_s
     assert predictions[0] == pytest.approx(predictions[1]) and len(set(predictions[0])) > 1
 
 
+def test_without_ratings_the_factor_model_predicts_nothing(spark):
+    model = factors.fit_factors(user_vectors(frame(spark, [], RATINGS)))
+    assert rows_of(factors.predict(model, frame(spark, [("u", 1, 4.0)], RATINGS))) == [("u", 1, 4.0, False, None)]
+
+
 def test_factor_predictions_ignore_the_newest_ratings(spark, tmp_path):
     history = [(f"u{n % 7}", n % 5, float(n % 4), None, 1) for n in range(20)]
     predictions = []
