@@ -12,7 +12,7 @@ from cotally.operators.joins import lookup
 from cotally.operators.links import DATA_SUFFIX, combine_sightings, download_list
 from cotally.operators.ranking import with_rank
 from cotally.operators.ratings import basket_sizes, current_ratings, user_vectors
-from cotally.operators.recommend import of_users
+from cotally.operators.recommend import distinct_users, of_users
 from cotally.operators.words import word_counts
 from cotally.sources.scratch import materialize, size_of
 from cotally.sources.store import Store, Table
@@ -32,7 +32,7 @@ CURRENT_RATINGS = Table(
     "current_ratings", "user_id string, item_id bigint, rating double, rated_at timestamp", current_ratings
 )
 USER_VECTORS = Table(
-    "user_vectors", "user_id string, item_id bigint, rating double, n_rows bigint", _combine_vectors
+    "user_vectors", "user_id string, item_id bigint, rating double, n_rows bigint", _combine_vectors, "user_id"
 )
 HALF_MATRIX = Table("half_matrix", "item_id bigint, other_item_id bigint, cnt bigint", sum_cells)
 # The accounts whose pairs are left out of HALF_MATRIX.
@@ -63,9 +63,9 @@ def merge_cooccurrence(store: Store, delivery: str, ratings: DataFrame, max_bask
         return
     new = materialize(user_vectors(ratings))
     paired = materialize(_without_hubs(store, new))
-    earlier, outgrown = store.read(USER_VECTORS), None
+    earlier, outgrown = stored_rows_of(store, USER_VECTORS, paired), None
     if max_basket is not None:
-        earlier = materialize(store.read(USER_VECTORS, lambda vectors: of_users(vectors, paired)))
+        earlier = materialize(earlier)
         sizes = basket_sizes(_combine_vectors(earlier.unionByName(paired)))
         outgrown = materialize(sizes.where(f"n_items > {max_basket}").select("user_id"))
     if outgrown is not None and size_of(outgrown).rows:
@@ -77,6 +77,14 @@ def merge_cooccurrence(store: Store, delivery: str, ratings: DataFrame, max_bask
         store.commit(delivery, merge={HALF_MATRIX: growth, USER_VECTORS: new})
 
 
+def stored_rows_of(store: Store, table: Table, users: DataFrame) -> DataFrame:
+    """A table's rows with one of the listed ``user_id``. Of ``USER_VECTORS``, only their buckets are read."""
+    if store.is_empty(table):
+        return store.read(table)
+    users = materialize(distinct_users(users))
+    return store.read(table, lambda rows: lookup(rows, users, ["user_id"], "left_semi"), buckets_of=users)
+
+
 def stored_matrix(store: Store) -> DataFrame:
     """All cells of a matrix without hubs. Only the half above the diagonal is stored."""
     if not store.is_empty(HUBS):
@@ -90,7 +98,7 @@ def stored_factored_matrix(store: Store, items: DataFrame) -> FactoredMatrix:
     if store.is_empty(HUBS) or store.read(HUBS).isEmpty():
         return FactoredMatrix(cells)
     hubs = materialize(with_rank(store.read(HUBS), ["user_id"]))
-    baskets = lookup(store.read(USER_VECTORS, lambda vectors: of_users(vectors, hubs)), hubs, ["user_id"])
+    baskets = lookup(stored_rows_of(store, USER_VECTORS, hubs), hubs, ["user_id"])
     return FactoredMatrix(cells, materialize(baskets.selectExpr("int(rank) AS hub", "item_id", "n_rows AS weight")))
 
 
@@ -104,7 +112,7 @@ def erase_users(store: Store, users: DataFrame) -> list[str]:
     users = materialize(users.select("user_id").dropna().distinct())
     changed = {}
     for table in (table for table in (USER_VECTORS, CURRENT_RATINGS, HUBS) if not store.is_empty(table)):
-        erased = materialize(store.read(table, lambda rows: lookup(rows, users, ["user_id"], "left_semi")))
+        erased = materialize(stored_rows_of(store, table, users))
         if not size_of(erased).rows:
             continue
         changed[table] = store.read(table, lambda rows: lookup(rows, users, ["user_id"], "left_anti"))

@@ -14,7 +14,8 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotally.sources.filesystem import FileSystem
@@ -22,14 +23,23 @@ from cotally.sources.filesystem import FileSystem
 # A name around its last number. Leading zeros belong to the first part, so that "week-07" is not "week-7".
 _NUMBERED = re.compile(r"(.*?)(0|[1-9][0-9]*)([^0-9]*)", re.DOTALL)
 
+# Part of the stored format: with another number, the rows of existing tables would not be found.
+_N_BUCKETS = 2**16
+# A longer list of buckets leaves little to skip and makes planning slow.
+_MAX_LISTED_BUCKETS = 4_096
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``combine`` reduces rows with the same key to one; without it, rows only add up."""
+    """A stored table. ``combine`` reduces rows with the same key to one; without it, rows only add up.
+
+    The files are laid out by a hash of the column ``bucket_by``, so that a few of its values are cheap to read.
+    """
 
     name: str
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
+    bucket_by: str | None = None
 
 
 class Store:
@@ -59,10 +69,16 @@ class Store:
         """The number of commits so far."""
         return _count(self._current()["deliveries"])
 
-    def read(self, table: Table, select: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as of now, valid through the next commit. ``select`` picks keys before rows are combined."""
+    def read(
+        self, table: Table, select: Callable[[DataFrame], DataFrame] | None = None, buckets_of: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as of now, valid through the next commit. ``select`` picks keys before rows are combined.
+
+        If ``buckets_of`` lists those keys, the scan of a bucketed table skips the row groups that cannot hold them.
+        """
         parts = self._current()["parts"].get(table.name, [])
-        rows = select(self._parts(table, parts)) if select else self._parts(table, parts)
+        rows = self._parts(table, parts, buckets_of)
+        rows = select(rows) if select else rows
         return table.combine(rows) if table.combine and len(parts) > 1 else rows
 
     def commit(
@@ -115,15 +131,24 @@ class Store:
             return {"deliveries": [], "parts": {}}
         return json.loads(self._files.read_text(f"{self.folder}/versions/{names[-1]}"))
 
-    def _parts(self, table: Table, parts: list[str]) -> DataFrame:
+    def _parts(self, table: Table, parts: list[str], buckets_of: DataFrame | None = None) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+        paths = [f"{self.folder}/{part}" for part in parts]
+        if buckets_of is None or not table.bucket_by:
+            return self.spark.read.schema(table.schema).parquet(*paths)
+        rows = self.spark.read.schema(f"{table.schema}, _bucket int").parquet(*paths)
+        return rows.where(_may_hold(table, buckets_of)).drop("_bucket")
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.name}/{uuid.uuid4().hex}"
         schema = StructType.fromDDL(table.schema)
-        rows.select(*schema.names).to(schema).write.parquet(f"{self.folder}/{part}")
+        rows = rows.select(*schema.names).to(schema)
+        if table.bucket_by:
+            # The ranges go over all columns, so that a heavy key is divided among several files.
+            order = ["_bucket", *schema.names]
+            rows = rows.withColumn("_bucket", _bucket(table)).repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.parquet(f"{self.folder}/{part}")
         self._written.add(part)
         return part
 
@@ -134,6 +159,19 @@ class Store:
         self._written &= keep
 
 
+def _bucket(table: Table) -> Column:
+    key = F.col(table.bucket_by).cast(StructType.fromDDL(table.schema)[table.bucket_by].dataType)
+    return F.pmod(F.xxhash64(key), F.lit(_N_BUCKETS)).cast("int")
+
+
+def _may_hold(table: Table, keys: DataFrame) -> str:
+    """A filter for the buckets of the keys. Rows that were stored before the table had buckets always pass."""
+    buckets = keys.select(_bucket(table)).distinct().limit(_MAX_LISTED_BUCKETS + 1).toArrow()[0].to_pylist()
+    if len(buckets) > _MAX_LISTED_BUCKETS:
+        return "true"
+    return f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+
+
 def _as_run(entry: str | dict) -> dict:
     """An entry of the deliveries as the text ``around`` the numbers from ``first`` to ``last``."""
     if isinstance(entry, dict):

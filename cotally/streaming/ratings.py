@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cotally import limits
-from cotally.jobs.merges import USER_VECTORS, merge_cooccurrence, merge_current_ratings, stored_factored_matrix
-from cotally.operators.recommend import of_users
+from cotally.jobs.merges import (
+    USER_VECTORS,
+    merge_cooccurrence,
+    merge_current_ratings,
+    stored_factored_matrix,
+    stored_rows_of,
+)
 from cotally.operators.records import parse_rating_lines
 from cotally.operators.scoring import best_items
 from cotally.sources.scratch import materialize
@@ -62,7 +67,7 @@ def track_recommendations(
 
     def publish(store: Store, delivery: str, arrived: DataFrame) -> None:
         merge_cooccurrence(store, f"{delivery}-matrix", arrived, limits.HUB_ITEMS.of(store.spark))
-        rated = materialize(store.read(USER_VECTORS, lambda vectors: of_users(vectors, users)))
+        rated = materialize(stored_rows_of(store, USER_VECTORS, users))
         lists = best_items(rated, stored_factored_matrix(store, rated.select("item_id").distinct()), k)
         store.commit(delivery, replace={RECOMMENDATIONS: lists})
 

@@ -1,23 +1,34 @@
 """Deliveries are merged atomically and only once."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from cotally import cli
 from cotally.jobs import merges
-from cotally.jobs.merges import WORD_COUNTS
+from cotally.jobs.merges import USER_VECTORS, WORD_COUNTS
 from cotally.operators.cooccurrence import cooccurrence
 from cotally.operators.scoring import all_scores
 from cotally.sources.store import Store
 from tests.awkward import START
-from tests.support import frame, rated, rows_of, write_table
+from tests.support import configured, frame, rated, rows_of, write_table
 
 
 def one_count(spark, cnt="1L"):
     return spark.range(1, numPartitions=1).selectExpr("'a' AS corpus", "'x' AS word", f"{cnt} AS cnt")
 
 
+def many_vectors(spark, user="string(id DIV 2)"):
+    return spark.range(24_000).selectExpr(f"{user} AS user_id", "id AS item_id", "4D AS rating", "1L AS n_rows")
+
+
+def rows_scanned(df) -> int:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def test_every_merge_skips_a_delivery_that_it_has_seen(spark, tmp_path):
     corpora = spark.createDataFrame([("a", "x x the")], "corpus string, text string")
     stopwords = spark.createDataFrame([("the",)], "word string")
@@ -97,6 +108,25 @@ def test_small_deliveries_do_not_rewrite_a_large_table(spark, tmp_path):
     assert rows_of(counts.where("cnt > 1")) == [("a", "x", 4)]
 
 
+def test_one_user_is_read_from_one_file_and_a_heavy_one_is_divided(spark, tmp_path):
+    store, one_user = Store(spark, str(tmp_path)), frame(spark, [("77",), (None,)], "user_id string")
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        store.commit("all", merge={USER_VECTORS: many_vectors(spark, "if(id % 3 = 0, 'crawler', string(id DIV 2))")})
+        sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("user_vectors/*/*.parquet")]
+        its_rows = merges.stored_rows_of(store, USER_VECTORS, one_user)
+        assert 0 < rows_scanned(its_rows) <= max(sizes) < 6_000
+    assert rows_of(its_rows) == [("77", 154, 4.0, 1), ("77", 155, 4.0, 1)]
+
+
+@pytest.mark.parametrize("n_users", [0, 50, 5_000])
+def test_any_number_of_users_is_read_whole_from_parts_with_and_without_buckets(spark, tmp_path, n_users):
+    store = Store(spark, str(tmp_path))
+    store.commit("without", merge={replace(USER_VECTORS, bucket_by=None): many_vectors(spark)})
+    store.commit("with", merge={USER_VECTORS: many_vectors(spark)})
+    found = merges.stored_rows_of(store, USER_VECTORS, spark.range(n_users).selectExpr("string(id) AS user_id"))
+    assert sorted(rows_of(found)) == sorted((str(item // 2), item, 4.0, 2) for item in range(2 * n_users))
+
+
 def test_erased_users_leave_no_row_in_any_file_and_no_count_in_any_cell(spark, tmp_path):
     def erase(store, *users):
         return merges.erase_users(store, frame(spark, [(user,) for user in users], "user_id string"))
