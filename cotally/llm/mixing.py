@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotally.llm.bloom import BloomFilter
 from cotally.llm.offsets import with_offsets
 from cotally.llm.splitting_tree import split_quotas
 from cotally.operators.joins import lookup
@@ -103,13 +104,16 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: rows of ``docs`` with all their columns, one shuffled partition per shard.
 
-    Documents stay whole, so a source's last one is used if at least half of it is wanted.
+    Documents stay whole, so a source's last one is used if at least half of it is wanted. A Bloom filter of the
+    draws leaves unused texts behind in the scan, so a small mix of a large corpus shuffles little.
     """
     mix = plan_mix(docs, recipe)
-    key = F.struct("doc_id", _checksum()).alias("key")
-    texts = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    uses = mix.draws.where("2 * n_words >= size").selectExpr("struct(doc_id, checksum) AS key", "shard", "position")
-    shards = uses.join(texts.hint("merge"), "key").repartitionById(mix.n_shards, "shard")
+    uses = materialize(
+        mix.draws.where("2 * n_words >= size").selectExpr("struct(doc_id, checksum) AS key", "shard", "position")
+    )
+    rows = docs.select(F.struct("doc_id", _checksum()).alias("key"), F.struct("*").alias("row"))
+    likely, _ = BloomFilter.of_all(uses, F.xxhash64("key")).split(rows, F.xxhash64("key"))
+    shards = uses.join(likely.dropDuplicates(["key"]).hint("merge"), "key").repartitionById(mix.n_shards, "shard")
     return shards.sortWithinPartitions("position").select("row.*")
 
 

@@ -47,5 +47,16 @@ def junk(rng: random.Random) -> str:
     return rng.choice(["!! ".join(words).upper(), " ".join(words[:1] * len(words)), " ### ".join(words)])
 
 
+def most_rows_shuffled(df, column: str) -> int:
+    """Run a query with adaptive execution off, and count the rows of its largest shuffle that carries the column."""
+    df.collect()
+    nodes, counts = [df._jdf.queryExecution().executedPlan()], [0]
+    for node in nodes:
+        nodes.extend(node.children().apply(place) for place in range(node.children().size()))
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return max(counts)
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ import pytest
 from cotally.llm import plans
 from cotally.llm.mixing import Recipe, mix_documents, plan_mix
 from cotally.llm.splitting_tree import split_quotas
-from tests.llm.support import AS_IF_HUGE, plan_of, with_clashing_columns
+from tests.llm.support import AS_IF_HUGE, most_rows_shuffled, plan_of, with_clashing_columns
 from tests.support import configured, data_dir, frame, rows_of
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -80,6 +80,16 @@ def test_the_mix_holds_whole_rows_in_shuffled_shards(spark):
     assert len(set(of_big)) == 91 and of_big != sorted(of_big) and {row.part for row in mixed} == set(range(5))
 
 
+def test_a_small_mix_shuffles_only_its_own_texts_and_a_full_filter_gives_the_same_mix(spark):
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'web' AS source")
+    recipe = Recipe([1], share=0.02, n_shards=2)
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        mixed = mix_documents(docs, recipe)
+        assert 100 == mixed.count() <= most_rows_shuffled(mixed, "row") < 110
+    with configured(spark, AS_IF_HUGE):
+        assert mix_documents(docs, recipe).collect() == mixed.collect()
+
+
 def test_one_very_long_text_is_cut_at_the_target_and_no_text_gives_no_mix(spark):
     recipe = Recipe([1], share=0.5, n_shards=2)
     assert plan_mix(frame(spark, [(1, "w " * 300_000, "a")], SOURCED), recipe).documents.first().taken == 150_000
