@@ -59,7 +59,7 @@ class BloomFilter(NamedTuple):
 
 
 def filtered_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """An inner or left join to a table with one row per key, which shuffles only the rows that may have a match."""
+    """An inner, left or anti join to a table with one row per key. Only rows that may have a match are shuffled."""
     table, hashed = materialize(table), F.xxhash64(*keys)
     likely, unmatched = BloomFilter.of_all(table, hashed).split(rows, hashed)
     joined = salted_lookup(likely, table, keys, frequent_keys(likely, keys), how)

@@ -29,14 +29,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotally.functions.columns import quoted
 from cotally.functions.vectors import from_matrix
 from cotally.llm.batches import Batches, map_batches, readable
-from cotally.llm.bloom import BloomFilter
+from cotally.llm.bloom import BloomFilter, filtered_lookup
 from cotally.llm.shingles import SKETCH_TOKENS, min_hashes, odd_numbers, shingle_sets, spanning_links
 from cotally.llm.sketch_tiles import best_partners, suspect_groups
 from cotally.operators.graph import connected_components
-from cotally.operators.joins import broadcast_if_small, counted_keys, frequent_keys, lookup, salted_lookup
+from cotally.operators.joins import broadcast_if_small, counted_keys, frequent_keys, is_small, lookup, salted_lookup
 from cotally.operators.partitioning import task_count
 from cotally.sources.scratch import materialize, size_of
 
@@ -118,9 +117,14 @@ def near_copy_groups(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows of the document with the smallest id in each component, as they are."""
-    dropped = near_copy_groups(docs, search).where("NOT kept").select("doc_id")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*map(quoted, docs.columns))
+    """The rows of the document with the smallest id in each component, as they are.
+
+    If the ids that go are too many to broadcast, a Bloom filter of them spares the other texts the shuffle.
+    """
+    dropped = materialize(near_copy_groups(docs, search).where("NOT kept").select("doc_id").distinct())
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    join = lookup if is_small(dropped) else filtered_lookup
+    return join(rows, dropped, ["doc_id"], "left_anti").select("row.*")
 
 
 def _sketches(texts: DataFrame, search: Search) -> DataFrame:

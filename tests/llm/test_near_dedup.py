@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from cotally import limits
 from cotally.llm import near_dedup, plans, plans_sql
 from cotally.llm.near_dedup import Search, drop_near_copies, near_copy_groups
 from cotally.llm.shingles import min_hashes, odd_numbers, shingle_sets
-from tests.llm.support import AS_IF_HUGE, DOCUMENTS, documents, with_clashing_columns
+from tests.llm.support import AS_IF_HUGE, DOCUMENTS, documents, most_rows_shuffled, with_clashing_columns
 from tests.support import assert_same_table, configured, data_dir, frame, rows_of, run_sql
 
 
@@ -77,6 +78,16 @@ def test_dropping_keeps_rows_as_they_are(spark):
     assert sorted(map(str, drop_near_copies(docs).collect())) == sorted(str(r) for r in docs.collect() if r.doc_id != 7)
 
 
+def test_texts_that_stay_are_not_shuffled_when_too_many_go_to_broadcast(spark):
+    rows = [(number, f"text {max(number, 200)}") for number in range(2_000)] + [(None, "no id")] * 1_000
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
+    with configured(spark, {limits.BROADCAST_BYTES.key: 2_400, "spark.sql.adaptive.enabled": False}):
+        kept = drop_near_copies(docs)
+        assert 200 <= most_rows_shuffled(kept, "row") < 220
+        assert Counter(row.doc_id for row in kept.collect()) == Counter([0, *range(201, 2_000)] + [None] * 1_000)
+    assert kept.dtypes == docs.dtypes
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_copy_groups(documents(spark, [])).count() == 0
 
