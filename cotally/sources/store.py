@@ -138,7 +138,7 @@ class Store:
         if buckets_of is None or not table.bucket_by:
             return self.spark.read.schema(table.schema).parquet(*paths)
         rows = self.spark.read.schema(f"{table.schema}, _bucket int").parquet(*paths)
-        return rows.where(_may_hold(table, buckets_of)).drop("_bucket")
+        return _in_buckets_of(rows, table, buckets_of).drop("_bucket")
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         part = f"{table.name}/{uuid.uuid4().hex}"
@@ -164,12 +164,14 @@ def _bucket(table: Table) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(_N_BUCKETS)).cast("int")
 
 
-def _may_hold(table: Table, keys: DataFrame) -> str:
-    """A filter for the buckets of the keys. Rows that were stored before the table had buckets always pass."""
+def _in_buckets_of(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
+    """At least the rows in the buckets of the keys, and those that were stored before the table had buckets."""
     buckets = keys.select(_bucket(table)).distinct().limit(_MAX_LISTED_BUCKETS + 1).toArrow()[0].to_pylist()
     if len(buckets) > _MAX_LISTED_BUCKETS:
-        return "true"
-    return f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+        return rows
+    listed = f"_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+    # Parquet rules out a long list by dictionaries and null by statistics, so an OR of both would skip nothing.
+    return rows.where(listed).union(rows.where("_bucket IS NULL"))
 
 
 def _as_run(entry: str | dict) -> dict:

@@ -26,7 +26,9 @@ def many_vectors(spark, user="string(id DIV 2)"):
 
 def rows_scanned(df) -> int:
     df.collect()
-    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def test_every_merge_skips_a_delivery_that_it_has_seen(spark, tmp_path):
@@ -118,6 +120,13 @@ def test_one_user_is_read_from_one_file_and_a_heavy_one_is_divided(spark, tmp_pa
     assert rows_of(its_rows) == [("77", 154, 4.0, 1), ("77", 155, 4.0, 1)]
 
 
+def test_a_list_of_users_is_read_from_their_row_groups_alone(spark, tmp_path):
+    store, users = Store(spark, str(tmp_path)), spark.range(20).selectExpr("string(id) AS user_id")
+    with configured(spark, {"spark.sql.adaptive.enabled": False, "parquet.block.row.count.limit": 200}):
+        store.commit("all", merge={USER_VECTORS: many_vectors(spark, "string(id DIV 20)")})
+        assert 400 <= rows_scanned(merges.stored_rows_of(store, USER_VECTORS, users)) <= 20 * 2 * 200
+
+
 @pytest.mark.parametrize("n_users", [0, 50, 5_000])
 def test_any_number_of_users_is_read_whole_from_parts_with_and_without_buckets(spark, tmp_path, n_users):
     store = Store(spark, str(tmp_path))
