@@ -35,6 +35,9 @@ HUB_ITEMS = Limit("spark.cotally.hubItems", 4_096)
 # Rows of one key that a lookup join leaves in one task.
 KEY_ROWS = Limit("spark.cotally.keyRows", 1_000_000)
 
+# Rows that one task aggregates or sorts, in the steps whose size is counted beforehand.
+TASK_ROWS = Limit("spark.cotally.taskRows", 1_000_000)
+
 # Edges of a graph that one task contracts on its own.
 SHARE_EDGES = Limit("spark.cotally.shareEdges", 100_000)
 

@@ -1,12 +1,17 @@
 """How many tasks to use where Spark's byte counts say too little about the work ahead."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotally import limits
+
 
-def task_count(spark: SparkSession) -> int:
-    """The session's shuffle width, and at least one task per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, n_rows: float = 0) -> int:
+    """The session's shuffle width, at least one task per core, and enough to keep ``n_rows`` within the task limit."""
+    usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(usual, math.ceil(n_rows / limits.TASK_ROWS.of(spark)))
 
 
 def spread(scan: DataFrame) -> DataFrame:

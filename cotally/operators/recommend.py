@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import FactoredMatrix, factored_cooccurrence, with_cell_terms
-from cotally.operators.joins import fan_out, lookup
-from cotally.operators.partitioning import spread
+from cotally.operators.joins import fan_out, is_small, lookup
+from cotally.operators.partitioning import task_count
 from cotally.operators.ranking import top_k_per_group, with_rank
 from cotally.operators.ratings import basket_sizes, item_raters
 from cotally.operators.scoring import all_scores, best_items, best_users
@@ -116,15 +116,26 @@ def nearest_users(vectors: DataFrame, own: DataFrame, k: int = 20) -> DataFrame:
     Similarity is the Jaccard index of two baskets. Users who rated nothing beyond what the user did have
     nothing to offer and are passed over. The work is one pass over the raters of each listed user's
     items; for everyone's neighbours, see :mod:`cotally.operators.similar_users`.
+
+    The items that two users share are counted first, so that the number of tasks can grow with them.
     """
     vectors = materialize(vectors)
     sizes = materialize(basket_sizes(vectors))
-    mine = lookup(own.select("user_id", "item_id"), sizes, ["user_id"])
-    theirs = spread(vectors.selectExpr("user_id AS other_user_id", "item_id"))
-    theirs = lookup(theirs, sizes, ["other_user_id"], prefix="other_")
+    mine = materialize(lookup(own.select("user_id", "item_id"), sizes, ["user_id"]))
+    theirs = lookup(vectors.selectExpr("user_id AS other_user_id", "item_id"), item_raters(mine), ["item_id"])
+    # A task holds each pair three times: in both halves of the aggregate, and in the sort that ranks it.
+    n_tasks = task_count(vectors.sparkSession, 3 * theirs.selectExpr("coalesce(sum(n_raters), 0)").first()[0])
+    theirs = theirs.drop("n_raters")
+    if is_small(mine):
+        # Raters are dealt out before they meet the listed users, so every pair is complete within one task.
+        their_sizes = sizes.toDF("other_user_id", "other_n_items").hint("merge")
+        theirs = theirs.repartition(n_tasks, "other_user_id").join(their_sizes, "other_user_id")
+        in_common = fan_out(theirs, mine, ["item_id"])
+    else:
+        theirs = lookup(theirs, sizes, ["other_user_id"], prefix="other_")
+        in_common = fan_out(theirs, mine, ["item_id"]).repartition(n_tasks, "user_id", "other_user_id")
     similarities = (
-        fan_out(theirs, mine, ["item_id"])
-        .groupBy("user_id", "n_items", "other_user_id", "other_n_items")
+        in_common.groupBy("user_id", "n_items", "other_user_id", "other_n_items")
         .agg(F.expr("count(*) AS shared"))
         .where("other_n_items > shared")
         .selectExpr("user_id", "other_user_id", "shared / (n_items + other_n_items - shared) AS similarity")

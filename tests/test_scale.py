@@ -75,6 +75,23 @@ def test_scoring_some_users_builds_only_the_rows_of_their_items(spark):
     assert rows_of(matrix.cells) == rows_of(cooccurrence(vectors).where("item_id <= 2"))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [limits.BROADCAST_BYTES.default, 0])
+def test_neighbours_are_counted_in_as_many_tasks_as_the_shared_items_need(spark, broadcast_bytes):
+    baskets = {f"u{n}": {0, 1 + n % 7, 8 + n % 11} for n in range(300)}
+    vectors = materialize(user_vectors(rated(spark, baskets)))
+    with configured(spark, {limits.TASK_ROWS.key: 111, limits.BROADCAST_BYTES.key: broadcast_bytes}):
+        nearest = recommend.nearest_users(vectors, vectors.where("user_id IN ('u0', 'u1')"), 3)
+    plan = plan_of(nearest)
+    counting = plan[plan.index("partial_count") :]
+    assert ", 21), REPARTITION_BY_NUM" in next(line for line in counting.splitlines() if "Exchange" in line)
+
+    expected = []
+    for user, own in list(baskets.items())[:2]:
+        ranked = sorted((-len(own & items) / len(own | items), name) for name, items in baskets.items() if items - own)
+        expected += [(user, rank, name, -value) for rank, (value, name) in enumerate(ranked[:3], 1)]
+    assert rows_of(nearest) == expected
+
+
 def crawlers(spark, size: int, shared: int):
     """Two accounts of ``size`` items, of which they have ``shared`` in common."""
     item = f"if(id < {size}, id, id - {shared}) AS item_id"
