@@ -2,33 +2,36 @@
 
 Two users land in the same bucket of a band with probability ``similarity ** band_width``. Only users
 who share a bucket are compared, so an item that everyone rated does not make everyone a candidate.
-Within a bucket a basket is just a 128-bit fingerprint (Sandes, Teodoro and Melo, 2020). It never rejects a
-true match but nearly all other pairs, so baskets themselves are fetched for few candidates.
+A basket is shuffled once per band, and the number of bands does not grow with the users. Pairs are
+verified in the task that holds their bucket, so no candidates are shuffled, only each user's best matches.
 
-Bands are used in waves of a fixed size, and only the users who still lack matches search in the next.
+Bands are used in waves, and only the users who still lack matches search in the next.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.functions.vectors import from_matrix
-from cotally.operators.joins import fan_out, hot_keys, is_small, lookup, split_join
-from cotally.operators.partitioning import block_of, task_count
-from cotally.operators.ranking import top_k_per_group
+from cotally.operators.basket_tiles import MATCHES, search_tile
+from cotally.operators.joins import fan_out, hot_keys, lookup
+from cotally.operators.partitioning import block_of, every_block, task_count
 from cotally.operators.ratings import basket_sizes
 from cotally.sources.scratch import materialize, size_of
 
-# A bucket of more users than this is a crowd, and at first is cut into this many parts per crowd size.
-_CROWD = 512
-_PARTS_PER_CROWD = 128
+# One more hash per band would multiply the bands, and so the shuffle, to save comparisons that cost far less.
+_MAX_WIDTH = 4
 
 _BANDS_PER_WAVE = 48
 
+# Among more users than this, most find their matches in a few bands, so the first waves end after these.
+_MANY_USERS = 32_768
+_EARLY_WAVE_ENDS = (2, 12)
+
 
 def similar_users(
     vectors: DataFrame, threshold: float = 0.5, k: int = 5, min_items: int = 5, recall: float = 0.95
@@ -43,19 +46,22 @@ def similar_users(
     sizes = materialize(basket_sizes(vectors).where(f"n_items >= {min_items}"))
     rated = lookup(vectors.select("user_id", "item_id"), sizes, ["user_id"])
     largest_packed = limits.PAIR_BLOCK.of(spark)
-    width = min(max(round(math.log10(size_of(sizes).rows + 1)), 3), 8)
+    width = min(max(round(math.log10(size_of(sizes).rows + 1)), 3), _MAX_WIDTH)
     n_bands = max(math.ceil(-math.log(1 - recall) / threshold**width), _BANDS_PER_WAVE)
+    # Multiplying a well-mixed hash by a random odd number is a cheap permutation of it.
+    bands = np.random.default_rng(0).integers(2**64, size=(n_bands, width), dtype=np.uint64) | np.uint64(1)
 
+    # Users are numbered in the order of their ids, so that ties fall the same way under either.
     baskets = materialize(
         rated.where(f"n_items <= {largest_packed}")
-        .repartition(task_count(spark), "user_id")
-        .groupBy("user_id", "n_items")
+        .repartitionByRange(task_count(spark, size_of(vectors).rows), "user_id")
+        .groupBy("user_id")
         .agg(F.expr("collect_list(item_id) AS items"))
-        .withColumn("sketch", _sketch(n_bands, width))
-        .selectExpr("user_id AS name", "monotonically_increasing_id() AS user_id", "n_items", "items", "sketch")
+        .sortWithinPartitions("user_id")
+        .selectExpr("user_id AS name", "monotonically_increasing_id() AS user_id", "sort_array(items) AS items")
     )
-    items = materialize(baskets.select("user_id", "name", "items"))
-    matches = _with_both(_matches_in_waves(baskets, items, n_bands, threshold, k), items).selectExpr(
+    names = materialize(baskets.select("user_id", "name"))
+    matches = _with_both(_matches_in_waves(baskets.drop("name"), bands, threshold, k), names).selectExpr(
         "name AS user_id", "other_name AS other_user_id", "similarity"
     )
     if size_of(baskets).rows < size_of(sizes).rows:
@@ -63,59 +69,85 @@ def similar_users(
     return _best(matches, k).drop("rank")
 
 
-def _sketch(n_bands: int, width: int) -> Column:
-    """The fingerprint of ``items`` and its bucket in each band."""
-    # Multiplying a well-mixed hash by a random odd number is a cheap permutation of it.
-    permutations = np.random.default_rng(0).integers(2**64, size=(n_bands, width), dtype=np.uint64) | np.uint64(1)
+def _buckets(bands: np.ndarray) -> Column:
+    """The bucket of ``items`` in each band."""
 
-    @F.arrow_udf("low_bits bigint, high_bits bigint, buckets array<bigint>")
-    def sketch(item_hashes: pa.Array) -> pa.Array:
-        hashes = item_hashes.flatten().to_numpy()
+    @F.arrow_udf("array<int>")
+    def buckets(item_hashes: pa.Array) -> pa.Array:
+        hashes = item_hashes.flatten().to_numpy().view(np.uint64)
         starts = item_hashes.offsets.to_numpy()[:-1] - item_hashes.offsets[0].as_py()
-        low, high = (np.bitwise_xor.reduceat(half << (hashes & 63), starts) for half in (hashes < 0, hashes >= 0))
-        minima = (np.minimum.reduceat(band[:, None] * hashes.view(np.uint64), starts, axis=1) for band in permutations)
-        buckets = np.stack([band.sum(axis=0) for band in minima], axis=1).view(np.int64)
-        return pa.StructArray.from_arrays([low, high, from_matrix(buckets)], ["low_bits", "high_bits", "buckets"])
+        minima = (np.minimum.reduceat(band[:, None] * hashes, starts, axis=1) for band in bands)
+        return from_matrix(np.stack([band.sum(axis=0) for band in minima], axis=1).astype(np.int32))
 
-    return sketch(F.expr("transform(items, item -> xxhash64(item))"))
+    return buckets(F.expr("transform(items, item -> xxhash64(item))"))
 
 
-def _matches_in_waves(baskets: DataFrame, items: DataFrame, n_bands: int, threshold: float, k: int) -> DataFrame:
-    def members(first_band: int) -> DataFrame:
-        bucket = f"explode(slice(sketch.buckets, {first_band + 1}, {_BANDS_PER_WAVE})) AS bucket"
-        return baskets.selectExpr(bucket, "user_id", "n_items", "sketch.low_bits", "sketch.high_bits")
+def _matches_in_waves(baskets: DataFrame, bands: np.ndarray, threshold: float, k: int) -> DataFrame:
+    """Compare the users who have fewer than ``k`` matches with the others in their buckets.
 
-    found = _matches_by_bucket(members(0), items, threshold, k)
-    for first_band in range(_BANDS_PER_WAVE, n_bands, _BANDS_PER_WAVE):
-        found = _with_more_matches(found, members(first_band), items, threshold, k)
+    A bucket with more such users than a tile holds is first cut into parts, which gives its many look-alikes their
+    matches at linear cost. Only users who are still short are then compared with the whole of it.
+    """
+    spark = baskets.sparkSession
+    n_users, mean_items = baskets.selectExpr("count(*)", "coalesce(avg(size(items)), 1)").first()
+    tile_users = math.ceil(limits.TILE_RATINGS.of(spark) / mean_items)
+
+    def search(tile: pa.Table) -> pa.Table:
+        return search_tile(tile, threshold, k)
+
+    def with_more_matches(found: DataFrame, members: DataFrame, n_members: int) -> DataFrame:
+        n_tasks = task_count(spark, n_members)
+        tile = block_of(["bucket"], max(math.ceil(n_members / tile_users), n_tasks))
+        tiles = members.withColumn("tile", tile).repartitionById(n_tasks, "tile").groupBy("tile")
+        return materialize(_best(found.drop("rank").union(tiles.applyInArrow(search, MATCHES)), k))
+
+    def overfull(members: DataFrame) -> DataFrame | None:
+        return hot_keys(members.select("bucket", "user_id"), ["bucket"], tile_users) if n_users > tile_users else None
+
+    found = spark.createDataFrame([], f"{MATCHES}, rank int").limit(0)
+    early_ends = _EARLY_WAVE_ENDS if n_users > _MANY_USERS else ()
+    for wave in np.split(bands, [*early_ends, *range(_BANDS_PER_WAVE, len(bands), _BANDS_PER_WAVE)]):
+        n_members = n_users * len(wave)
+        dealt = baskets.repartition(task_count(spark, n_members), "user_id")
+        members = _members(dealt, wave, found, k)
+        if (large := overfull(members)) is not None:
+            if (busy := overfull(members.where("searches"))) is not None:
+                part = F.hash("bucket", block_of(["bucket", "user_id"], "n_blocks"))
+                parts = members.where("searches").join(busy, "bucket").withColumn("bucket", part).drop("n_blocks")
+                found = with_more_matches(found, parts, n_members)
+                members = _members(dealt, wave, found, k)
+                busy = overfull(members.where("searches"))
+            members = _in_blocks(members, large, busy)
+        found = with_more_matches(found, members, n_members)
     return found
 
 
-def _matches_by_bucket(members: DataFrame, items: DataFrame, threshold: float, k: int) -> DataFrame:
-    """Compare the users of each bucket.
+def _members(baskets: DataFrame, bands: np.ndarray, found: DataFrame, k: int) -> DataFrame:
+    """``(bucket, user_id, items, searches)`` for each user and band. Users with ``k`` matches can only be found."""
+    content = found.where(f"rank = {k}").select("user_id", "rank").hint("merge")
+    marked = baskets.join(content, "user_id", "left").selectExpr("user_id", "items", "rank IS NULL AS searches")
+    placed = materialize(marked.withColumn("buckets", _buckets(bands)))
+    return placed.selectExpr("explode(buckets) AS bucket", *marked.columns)
 
-    A crowd is first cut into tiny parts, which gives its many look-alikes their ``k`` matches at linear
-    cost. Only users who are still short are then compared with the whole of it.
+
+def _in_blocks(members: DataFrame, large: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """Cut the members of ``large`` buckets into blocks, and the searchers of ``busy`` ones.
+
+    Every block of searchers meets every block of members in a bucket of its own.
     """
-    crowds = hot_keys(members, ["bucket"], _CROWD)
-    parts = members
-    if crowds is not None:
-        part = block_of(["bucket", "user_id"], f"coalesce(n_blocks * {_PARTS_PER_CROWD}, 1)")
-        parts = members.join(crowds, "bucket", "left").withColumn("bucket", F.xxhash64("bucket", part)).drop("n_blocks")
-    parts = parts.repartition(task_count(members.sparkSession), "bucket")
-    pairs = parts.join(_as_other(parts).hint("merge"), "bucket").where("user_id < other_user_id")
-    found = _both_ways(_verify(pairs, items, threshold))
-    if crowds is None:
-        return found
-    return _with_more_matches(found, materialize(members.join(crowds, "bucket", "left_semi")), items, threshold, k)
-
-
-def _with_more_matches(found: DataFrame, members: DataFrame, items: DataFrame, threshold: float, k: int) -> DataFrame:
-    """Compare the members who have fewer than ``k`` matches with everyone in their buckets."""
-    found = materialize(_best(found, k))
-    short = lookup(members, found.where(f"rank = {k}").select("user_id"), ["user_id"], "left_anti")
-    pairs = split_join(short, _as_other(members), ["bucket"]).where("user_id != other_user_id")
-    return found.drop("rank").union(_verify(pairs, items, threshold)).distinct()
+    n_blocks = "coalesce(n_blocks, 1)"
+    rows = members.withColumn("turn", F.lit(0))
+    if busy is not None:
+        rows = members.join(busy, "bucket", "left").withColumn("turn", every_block(n_blocks))
+        own_turn = F.col("turn") == block_of(["user_id"], n_blocks)
+        rows = rows.withColumn("searches", F.col("searches") & own_turn).drop("n_blocks")
+    return (
+        rows.join(large, "bucket", "left")
+        .withColumn("own", block_of(["bucket", "user_id"], n_blocks))
+        .withColumn("block", F.expr(f"explode(if(searches, sequence(0, int({n_blocks}) - 1), array(own)))"))
+        .withColumn("bucket", F.hash("bucket", "turn", "block"))
+        .select(*members.columns)
+    )
 
 
 def _matches_of_large_baskets(rated: DataFrame, largest_packed: int, threshold: float) -> DataFrame:
@@ -133,32 +165,16 @@ def _matches_of_large_baskets(rated: DataFrame, largest_packed: int, threshold:
     )
 
 
-def _verify(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """The true matches among the pairs. Each differing bit proves an item that only one of the two has."""
-    differing = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
-    allowed = f"(n_items + other_n_items) * {(1 - threshold) / (1 + threshold) + 1e-9}D"
-    candidates = pairs.where(f"{differing} <= {allowed}").select("user_id", "other_user_id").distinct()
-    return (
-        _with_both(candidates, items)
-        .selectExpr("*", "size(array_intersect(items, other_items)) AS shared")
-        .selectExpr("user_id", "other_user_id", "shared / (size(items) + size(other_items) - shared) AS similarity")
-        .where(F.col("similarity") >= threshold)
-    )
-
-
 def _with_both(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    pairs = pairs if is_small(users) else materialize(pairs)
     return lookup(lookup(pairs, users, ["user_id"]), users, ["other_user_id"], prefix="other_", skewed_like=pairs)
 
 
-def _as_other(members: DataFrame) -> DataFrame:
-    return members.toDF(*(name if name == "bucket" else f"other_{name}" for name in members.columns))
-
-
 def _both_ways(matches: DataFrame) -> DataFrame:
     swapped = "stack(2, user_id, other_user_id, other_user_id, user_id) AS (user_id, other_user_id)"
     return matches.selectExpr(swapped, "similarity")
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(matches, ["user_id"], [F.desc("similarity"), "other_user_id"], k)
+    """Each user's ``k`` best. A match found twice shares its rank, so tasks can cut the lists before the shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy("user_id").orderBy(F.desc("similarity"), "other_user_id"))
+    return matches.withColumn("rank", rank).where(f"rank <= {k}").distinct()

@@ -1,7 +1,7 @@
 """Helpers shared by the tests."""
 
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -50,6 +50,21 @@ def configured(spark, settings):
             spark.conf.unset(key)
 
 
+@contextmanager
+def shuffle_files(spark):
+    """A dictionary that afterwards holds the bytes of each shuffle file written meanwhile."""
+    folders = [Path(str(folder)) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def listed() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before, written = listed(), {}
+    yield written
+    for path in listed() - before:
+        with suppress(FileNotFoundError):
+            written[path] = path.stat().st_size
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -15,7 +15,7 @@ from cotally.operators.silhouette import estimate_euclidean_silhouettes
 from cotally.operators.similar_users import similar_users
 from cotally.operators.word_sketches import estimate_common_words, estimate_vocabulary_overlap
 from cotally.plans import recommendations, recommendations_sql, words, words_sql
-from tests.support import TIGHT_LIMITS, brute_silhouettes, configured, frame, rated, rows_of, run_sql
+from tests.support import TIGHT_LIMITS, brute_silhouettes, configured, frame, rated, rows_of, run_sql, shuffle_files
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,24 @@ def test_similar_users_are_true_matches_and_few_are_missed(spark, settings, reca
     assert len(found) == per_user.total() >= 0.9 * sum(min(n, 5) for n in n_matches.values())
 
 
+def test_look_alikes_get_their_matches_without_a_shuffle_of_their_pairs(spark):
+    ratings = spark.range(6_000).selectExpr("id DIV 5 AS user_id", "id % 15 AS item_id", "4D AS rating")
+    with shuffle_files(spark) as written:
+        found = rows_of(similar_users(user_vectors(ratings)))
+    assert len(set(found)) == 5 * 1_200 and all(a != b and a % 3 == b % 3 and value == 1 for a, b, value in found)
+    assert 0 < sum(written.values()) < 2_000 * 1_200
+
+
+def test_many_users_find_their_weakest_matches_within_a_fixed_shuffle_each(spark):
+    # Users 2n and 2n + 1 share four of their eight items.
+    item = "id DIV 12 * 8 + id % 6 + id DIV 6 % 2 * 2 AS item_id"
+    ratings = spark.range(6 * 33_000).selectExpr("id DIV 6 AS user_id", item, "4D AS rating")
+    with shuffle_files(spark) as written:
+        found = rows_of(similar_users(user_vectors(ratings)))
+    assert len(set(found)) == len(found) >= 0.93 * 33_000 and all(b == a ^ 1 and value == 0.5 for a, b, value in found)
+    assert 0 < sum(written.values()) < 2_000 * 33_000
+
+
 def test_score_percentiles_are_within_a_thousandth_in_rank(spark, awkward_dir):
     scores = run_sql(recommendations_sql.CANDIDATE_SCORES, awkward_dir)["score"].to_numpy()
     found = rows_of(recommendations.approx_score_percentiles(spark, awkward_dir))
