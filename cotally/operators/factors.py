@@ -6,25 +6,37 @@ so they suit any scale and density of ratings without tuning.
 
 Spark ML's ALS has no offsets, needs 32-bit ids and solves a popular item from all its ratings in one task. Here the
 normal equations are ordinary sums, which Spark adds up in partial aggregates whatever the skew.
+
+Users are dealt into tiles once and stay there. In each iteration a tile is sent the rows of just the items that it
+uses, solves its users and returns one sum per item. So neither ratings nor users are shuffled again.
 """
 
 import math
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotally import limits
 from cotally.errors import NotConvergedWarning
 from cotally.functions.vectors import from_matrix, to_matrix
-from cotally.operators.joins import lookup
+from cotally.operators.factor_tiles import Ridge, Solution, item_sums, normal_equations, user_weights
+from cotally.operators.joins import hot_keys, lookup
+from cotally.operators.partitioning import block_of, task_count
 from cotally.sources.scratch import materialize, size_of
 
 # The share of the ratings' variance that counts as noise even in a perfect fit; it keeps the penalties positive.
 _LEAST_NOISE = 0.01
 
+# An item with up to this many raters is rare, and a basket of up to this many items is small.
+_FEW = 128
+
 
 class FactorModel(NamedTuple):
     """``users`` and ``items`` hold an id, an ``offset`` and ``factors``. The rest describes the ratings."""
@@ -39,7 +51,7 @@ class FactorModel(NamedTuple):
 class _Side(NamedTuple):
     """What is known of all users or all items.
 
-    ``table`` has each one's ``weights``, the offset and then the factors, and their expected products as ``moments``.
+    ``table`` has each one's ``weights``, the offset and then the factors, and for items their ``moments``.
     ``variances`` is the mean square of each weight, ``complexity`` what the weights cost to describe in nats, and
     ``sq_error`` the expected squared error of all ratings.
     """
@@ -50,6 +62,18 @@ class _Side(NamedTuple):
     sq_error: float
 
 
+class _Tiles(NamedTuple):
+    """The ratings as ``baskets`` ``(tile, user_id, items, excess)``, and the ``uses`` ``(used_by, item_id)`` of tiles.
+
+    Accounts too large for a tile keep one row per rating in ``heavy``, and are fitted by joins across all tasks.
+    """
+
+    baskets: DataFrame
+    uses: DataFrame
+    n_tasks: int
+    heavy: DataFrame | None
+
+
 def fit_factors(
     vectors: DataFrame, rank: int = 4, tolerance: float = 0.002, max_iterations: int = 50, seed: int = 42
 ) -> FactorModel:
@@ -65,25 +89,27 @@ def fit_factors(
     mean, scale = summary[0], summary[3] or 1.0
     ratings = vectors.selectExpr("user_id", "item_id", f"(rating - {mean or 0}D) / {scale}D AS excess")
 
-    def refit(side: _Side, key: str, other: _Side, other_key: str) -> _Side:
-        noise = other.sq_error / n_ratings + _LEAST_NOISE
-        return _solve(lookup(ratings, other.table, [other_key]), key, side.variances, noise)
+    def ridge(side: _Side, other: _Side) -> Ridge:
+        return Ridge(side.variances, other.sq_error / n_ratings + _LEAST_NOISE)
 
     users = items = _Side(_first_items(ratings, rank, seed), np.array([1 / 4] + [1 / 8] * rank), 0.0, n_ratings / 2)
     cost = math.inf
-    for _ in range(max_iterations):
-        users = refit(users, "user_id", items, "item_id")
-        items = refit(items, "item_id", users, "user_id")
-        misfit = math.log(items.sq_error / n_ratings + _LEAST_NOISE) / 2
-        before, cost = cost, misfit + (users.complexity + items.complexity) / n_ratings
-        if before - cost < tolerance:
-            break
-    else:
-        warnings.warn(f"the factors were still improving after {max_iterations} iterations", NotConvergedWarning, 2)
+    with _in_tiles(ratings, n_ratings) as tiles:
+        for _ in range(max_iterations):
+            users, equations = _fit_users(tiles, items.table, ridge(users, items))
+            solved = _solve(equations, "item_id", ridge(items, users))
+            items = _side(solved, solved, ridge(items, users))
+            misfit = math.log(items.sq_error / n_ratings + _LEAST_NOISE) / 2
+            before, cost = cost, misfit + (users.complexity + items.complexity) / n_ratings
+            if before - cost < tolerance:
+                break
+        else:
+            warnings.warn(f"the factors were still improving after {max_iterations} iterations", NotConvergedWarning, 2)
+        user_table = materialize(users.table)
 
     offset = f"weights[0] * {scale}D AS offset"
     factors = f"transform(slice(weights, 2, {rank}), x -> x * {math.sqrt(scale)}D) AS factors"
-    tables = users.table.selectExpr("user_id", offset, factors), items.table.selectExpr("item_id", offset, factors)
+    tables = user_table.selectExpr("user_id", offset, factors), items.table.selectExpr("item_id", offset, factors)
     return FactorModel(*tables, *summary[:3])
 
 
@@ -109,36 +135,88 @@ def _first_items(ratings: DataFrame, rank: int, seed: int) -> DataFrame:
     return ratings.groupBy("item_id").agg(weights).selectExpr("*", f"array({moments}) AS moments")
 
 
-def _solve(rows: DataFrame, key: str, variances: np.ndarray, noise: float) -> _Side:
-    """Regress each key's ``excess`` over the other side's offset on the other side's factors, with an intercept."""
-    size = len(variances)
-    upper = np.triu_indices(size)
-    # The moments are an upper triangle, whose first row holds the products with the offset.
-    squares = ["excess * (excess - 2 * weights[0]) + moments[0]"]
-    products = ["excess - weights[0]", *(f"excess * weights[{i}] - moments[{i}]" for i in range(1, size))]
-    features = ["1D", *(f"weights[{i}]" for i in range(1, size))]
-    terms = [*squares, *products, *features, *(f"moments[{i}]" for i in range(size, len(upper[0])))]
-
-    @F.arrow_udf("weights array<double>, moments array<double>, log_volume double, sq_error double")
-    def solution(packed: pa.Array) -> pa.Array:
-        square, product, triangle = np.hsplit(to_matrix(packed, len(terms)), [1, 1 + size])
-        gram = np.empty((len(triangle), size, size))
-        gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = triangle
-        covariance = np.linalg.inv(gram / noise + np.diag(1 / variances))
-        weights = np.einsum("nij,nj->ni", covariance, product) / noise
-        moments = covariance + weights[:, :, None] * weights[:, None, :]
-        fields = {
-            "weights": from_matrix(weights),
-            "moments": from_matrix(moments[:, upper[0], upper[1]]),
-            "log_volume": np.linalg.slogdet(covariance)[1],
-            "sq_error": square[:, 0] - 2 * (weights * product).sum(axis=1) + (moments * gram).sum(axis=(1, 2)),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    equations = rows.groupBy(key).agg(F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS sums"))
-    solved = materialize(equations.select(key, solution("sums").alias("solution")).select(key, "solution.*"))
-    if not (n_keys := size_of(solved).rows):
-        return _Side(solved, variances, 0.0, 0.0)
-    mean_squares = (f"avg(moments[{place}])" for place in np.flatnonzero(upper[0] == upper[1]))
-    sq_error, log_volume, *spread = solved.selectExpr("sum(sq_error)", "sum(log_volume)", *mean_squares).first()
-    return _Side(solved, np.array(spread), (n_keys * np.log(spread).sum() - log_volume) / 2, sq_error)
+@contextmanager
+def _in_tiles(ratings: DataFrame, n_ratings: int) -> Iterator[_Tiles]:
+    """Small baskets that share a rare item tend to get the same tile, so that the item is sent to fewer."""
+    spark = ratings.sparkSession
+    tile_ratings, n_tasks = limits.TILE_RATINGS.of(spark), task_count(spark, n_ratings)
+    n_tiles = n_tasks * math.ceil(n_ratings / tile_ratings / n_tasks)
+    common, large = hot_keys(ratings, ["item_id"], _FEW), hot_keys(ratings, ["user_id"], tile_ratings)
+    light, heavy = ratings, None
+    if large is not None:
+        light = ratings.join(large, "user_id", "left_anti")
+        heavy = materialize(ratings.join(large, "user_id", "left_semi"))
+    light = light.withColumn("n_blocks", F.lit(None)) if common is None else light.join(common, "item_id", "left")
+    rare_item = f"if(count(*) <= {_FEW}, min(xxhash64(item_id)) FILTER (WHERE n_blocks IS NULL), NULL)"
+    anchor = F.expr(f"coalesce({rare_item}, xxhash64(user_id)) AS anchor")
+    baskets = (
+        light.repartition(n_tasks, "user_id")
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(struct(item_id, excess)) AS rated"), anchor)
+        .withColumn("tile", block_of(["anchor"], n_tiles))
+        .selectExpr("tile", "user_id", "rated.item_id AS items", "rated.excess AS excess")
+        .repartitionById(n_tasks, "tile")
+        .sortWithinPartitions("tile")
+        .persist()
+    )
+    try:
+        uses = materialize(baskets.selectExpr("tile AS used_by", "explode(items) AS item_id").distinct())
+        yield _Tiles(baskets, uses, n_tasks, heavy)
+    finally:
+        baskets.unpersist()
+
+
+def _fit_users(tiles: _Tiles, items: DataFrame, ridge: Ridge) -> tuple[_Side, DataFrame]:
+    """The users that fit the items, and the items' new equations. The users' table is only computed when read."""
+    rows = tiles.uses.join(items.select("item_id", "weights", "moments").hint("merge"), "item_id")
+    both = tiles.baskets.groupBy("tile").cogroup(rows.repartitionById(tiles.n_tasks, "used_by").groupBy("used_by"))
+    user_type, item_type = dict(tiles.baskets.dtypes)["user_id"], dict(items.dtypes)["item_id"]
+    users = both.applyInArrow(partial(user_weights, ridge=ridge), f"user_id {user_type}, weights array<double>")
+    terms = both.applyInArrow(
+        partial(item_sums, ridge=ridge), f"item_id {item_type}, sums array<double>, figures array<double>"
+    )
+    sums, accounts = _total("sums", ridge.n_sums), None
+    if tiles.heavy is not None:
+        own_terms = _with_terms(lookup(tiles.heavy, items, ["item_id"]))
+        accounts = _solve(own_terms.groupBy("user_id").agg(sums), "user_id", ridge)
+        users = users.union(accounts.select(*users.columns))
+        item_terms = _with_terms(lookup(tiles.heavy, accounts, ["user_id"])).select("item_id", "sums")
+        terms = terms.unionByName(item_terms, allowMissingColumns=True)
+    equations = materialize(terms.groupBy("item_id").agg(sums, _total("figures", ridge.n_figures)))
+    figures = equations if accounts is None else equations.select("figures").union(accounts.select("figures"))
+    return _side(users, figures, ridge), equations
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """Add as ``sums`` what each single rating adds to the normal equations."""
+
+    @F.arrow_udf("array<double>")
+    def terms(excess: pa.Array, weights: pa.Array, moments: pa.Array) -> pa.Array:
+        row_no = np.arange(len(excess))
+        return from_matrix(normal_equations(row_no, excess.to_numpy(), row_no, to_matrix(weights), to_matrix(moments)))
+
+    return rows.withColumn("sums", terms("excess", "weights", "moments"))
+
+
+def _solve(equations: DataFrame, key: str, ridge: Ridge) -> DataFrame:
+    """``(key, weights, moments, figures)`` from each key's ``sums``."""
+
+    @F.arrow_udf("weights array<double>, moments array<double>, figures array<double>")
+    def solution(sums: pa.Array) -> pa.Array:
+        solved = ridge.solve(to_matrix(sums, ridge.n_sums))
+        return pa.StructArray.from_arrays([from_matrix(field) for field in solved], Solution._fields)
+
+    return materialize(equations.select(key, solution("sums").alias("solution")).select(key, "solution.*"))
+
+
+def _side(table: DataFrame, figures: DataFrame, ridge: Ridge) -> _Side:
+    n_keys, sq_error, log_volume, *squares = figures.select(_total("figures", ridge.n_figures)).first()[0]
+    if not n_keys:
+        return _Side(table, ridge.variances, 0.0, 0.0)
+    spread = np.array(squares) / n_keys
+    return _Side(table, spread, (n_keys * np.log(spread).sum() - log_volume) / 2, sq_error)
+
+
+def _total(column: str, length: int) -> Column:
+    """The sum of an array column, place by place."""
+    return F.expr(f"array({', '.join(f'sum({column}[{place}])' for place in range(length))}) AS {column}")

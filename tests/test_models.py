@@ -19,7 +19,17 @@ from cotally.plans.recommendations import rating_factor_model
 from cotally.plans.tweets import tweet_model_reuse
 from cotally.plans.vectors import choose_k_by_silhouette, kmeans_fit
 from tests.awkward import START
-from tests.support import RATINGS, TIGHT_LIMITS, brute_silhouettes, configured, frame, rated, rows_of, write_table
+from tests.support import (
+    RATINGS,
+    TIGHT_LIMITS,
+    brute_silhouettes,
+    configured,
+    frame,
+    rated,
+    rows_of,
+    shuffle_files,
+    write_table,
+)
 
 pytestmark = pytest.mark.filterwarnings("error::cotally.errors.NotConvergedWarning")
 
@@ -194,6 +204,27 @@ def test_the_factor_model_is_the_same_on_any_rating_scale_and_reports_an_early_s
     assert predictions[0] == pytest.approx(predictions[1]) and len(set(predictions[0])) > 1
 
 
+def test_iterations_of_the_factor_model_shuffle_neither_ratings_nor_users(spark):
+    item, rating = "pmod(hash(id), 30) AS item_id", "pmod(hash(id, 1), 5) AS rating"
+    vectors = user_vectors(spark.range(40_000).selectExpr("id DIV 4 AS user_id", item, rating))
+    with configured(spark, {limits.BROADCAST_BYTES.key: 0}), shuffle_files(spark) as written:
+        with pytest.warns(NotConvergedWarning):
+            model = factors.fit_factors(vectors, tolerance=-1, max_iterations=3)
+    assert model.users.count() == 10_000 and 0 < sum(written.values()) < 50 * 40_000
+
+
+def test_the_factor_model_is_the_same_with_an_account_too_large_for_a_tile(spark):
+    draw = random.Random(0)
+    rows = [(str(user), item, float(draw.randint(1, 5))) for user in range(60) for item in draw.sample(range(20), 4)]
+    ratings = frame(spark, rows + [("crawler", item, float(item % 5)) for item in range(90)], RATINGS)
+    predictions = []
+    for settings in ({}, {limits.TILE_RATINGS.key: 20}):
+        with configured(spark, settings), pytest.warns(NotConvergedWarning):
+            model = factors.fit_factors(user_vectors(ratings), tolerance=-1, max_iterations=2)
+        predictions.append([row[-1] for row in rows_of(factors.predict(model, ratings))])
+    assert predictions[0] == pytest.approx(predictions[1], rel=1e-9)
+
+
 def test_without_ratings_the_factor_model_predicts_nothing(spark):
     model = factors.fit_factors(user_vectors(frame(spark, [], RATINGS)))
     assert rows_of(factors.predict(model, frame(spark, [("u", 1, 4.0)], RATINGS))) == [("u", 1, 4.0, False, None)]
