@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.operators.joins import fan_out, lookup, split_join
-from cotally.operators.pairs import large_groups, pairs_in_blocks, pairs_within
+from cotally.operators.pairs import large_groups, pair_tasks, pairs_in_blocks, pairs_within, sum_by_pair
 from cotally.operators.ranking import top_k, top_k_per_group
 from cotally.operators.ratings import complete_ratings
 from cotally.sources.scratch import materialize, size_of
@@ -114,9 +114,10 @@ def recent_cooccurrence(ratings: DataFrame, n_recent: int = 20) -> DataFrame:
     """A matrix that no account can dominate: each user counts once, for their latest items only."""
     latest = complete_ratings(ratings).groupBy("user_id", "item_id").agg(F.expr("max(rated_at) AS rated_at"))
     recent = top_k_per_group(latest, ["user_id"], [F.desc_nulls_last("rated_at"), "item_id"], n_recent)
+    recent = materialize(recent.select("user_id", "item_id"))
     if n_recent <= limits.PAIR_BLOCK.of(ratings.sparkSession):
         return mirror(_sum_pairs(recent, None, "1L"))
-    return cooccurrence(recent.select("user_id", "item_id"), "1L")
+    return cooccurrence(recent, "1L")
 
 
 def matrix_items(matrix: FactoredMatrix) -> DataFrame:
@@ -166,10 +167,11 @@ def with_item_values(cells: DataFrame, items: DataFrame) -> DataFrame:
 
 def _sum_pairs(vectors: DataFrame, large: DataFrame | None, weight: str) -> DataFrame:
     members = vectors.selectExpr("user_id", "item_id", f"{weight} AS weight")
+    n_tasks = pair_tasks(members, "user_id", "item_id")
     return (
-        pairs_in_blocks(members, large, "user_id", "item_id", ["weight"])
+        pairs_in_blocks(members, large, "user_id", "item_id", ["weight"], n_tasks)
         .selectExpr("a.item_id AS item_id", "b.item_id AS other_item_id", "a.weight * b.weight AS cnt")
-        .transform(sum_cells)
+        .transform(sum_by_pair, n_tasks)
     )
 
 
@@ -195,12 +197,13 @@ def _baskets_with(vectors: DataFrame, items: DataFrame) -> DataFrame:
 
 def _wanted_rows(vectors: DataFrame, large: DataFrame | None, weight: str) -> DataFrame:
     members = vectors.selectExpr("user_id", "item_id", f"{weight} AS weight", "wanted")
+    n_tasks = pair_tasks(members, "user_id", "item_id")
     return (
-        pairs_in_blocks(members, large, "user_id", "item_id", ["weight", "wanted"])
+        pairs_in_blocks(members, large, "user_id", "item_id", ["weight", "wanted"], n_tasks)
         .where("a.wanted OR b.wanted")
-        .groupBy("a.item_id", "b.item_id", "a.wanted", "b.wanted")
-        .agg(F.expr("sum(a.weight * b.weight)"))
+        .selectExpr("a.item_id", "b.item_id", "a.wanted", "b.wanted", "a.weight * b.weight")
         .toDF("a", "b", "a_wanted", "b_wanted", "cnt")
+        .transform(sum_by_pair, n_tasks)
         .selectExpr("stack(2, a, b, a_wanted, b, a, b_wanted) AS (item_id, other_item_id, wanted)", "cnt")
         .where("wanted")
         .drop("wanted")

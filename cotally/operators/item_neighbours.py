@@ -1,6 +1,6 @@
 """Which items are most alike: by raw co-occurrence, by lift and by the cosine of their ratings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import (
@@ -12,11 +12,13 @@ from cotally.operators.cooccurrence import (
     with_hub_terms,
     with_item_values,
 )
-from cotally.operators.joins import lookup
+from cotally.operators.joins import cut_into_blocks, hot_keys, lookup
+from cotally.operators.pairs import pair_tasks
+from cotally.operators.partitioning import task_count
 from cotally.operators.ranking import top_k_per_group
 from cotally.operators.ratings import count_users, item_raters
 from cotally.operators.scoring import best_items
-from cotally.sources.scratch import materialize
+from cotally.sources.scratch import materialize, size_of
 
 
 def strongest_partners(vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -24,7 +26,7 @@ def strongest_partners(vectors: DataFrame, k: int = 10) -> DataFrame:
     vectors = materialize(vectors)
     matrix = factored_cooccurrence(vectors)
     if matrix.hubs is None:
-        return top_k_per_group(matrix.cells, ["item_id"], [F.desc("cnt"), "other_item_id"], k)
+        return _best_per_item(matrix.cells, vectors, [F.desc("cnt"), "other_item_id"], k)
     items = vectors.select("item_id").distinct()
     return _largest_cells(items, matrix, k).withColumn("cnt", F.col("cnt").cast("bigint"))
 
@@ -72,7 +74,26 @@ def cosine_neighbours(vectors: DataFrame, k: int = 10) -> DataFrame:
     cosines = with_item_values(dots.where("cnt > 0"), lengths).selectExpr(
         "item_id", "other_item_id", "cnt / length / other_length AS cosine"
     )
-    return top_k_per_group(cosines, ["item_id"], [F.round("cosine", 9).desc(), "other_item_id"], k)
+    order = [F.round("cosine", 9).desc(), "other_item_id"]
+    if hubs is None:
+        return _best_per_item(cosines, vectors, order, k)
+    return top_k_per_group(cosines, ["item_id"], order, k)
+
+
+def _best_per_item(cells: DataFrame, vectors: DataFrame, order: list[Column | str], k: int) -> DataFrame:
+    """The first ``k`` cells of each row of the matrix of the materialized ``vectors``.
+
+    Spread over many tasks, a row has too few cells in each to be cut there. So it is ranked in as many tasks as it
+    was counted in, and a popular item's row first in blocks.
+    """
+    n_tasks = pair_tasks(vectors, "user_id", "item_id")
+    if n_tasks > task_count(cells.sparkSession):
+        popular = hot_keys(vectors.select("user_id", "item_id"), ["item_id"], size_of(vectors).rows // n_tasks + 1)
+        if popular is not None:
+            blocks = cut_into_blocks(cells, popular, ["item_id"], "block").repartition(n_tasks, "item_id", "block")
+            cells = top_k_per_group(blocks, ["item_id", "block"], order, k).drop("block", "rank")
+        cells = cells.repartition(n_tasks, "item_id")
+    return top_k_per_group(cells, ["item_id"], order, k)
 
 
 def _dots_of_likely_partners(dots: FactoredMatrix, lengths: DataFrame, k: int) -> DataFrame:

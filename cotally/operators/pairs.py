@@ -5,16 +5,20 @@ and ``b`` are structs of the key and the payload columns. Only members are shuff
 a generated loop, so an aggregate on top reduces them within the same task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.operators.joins import hot_keys
 from cotally.operators.partitioning import block_of, every_block, task_count
+from cotally.operators.sampling import hash_fraction
 from cotally.sources.scratch import materialize, size_of
 
+_PROBED_SHARE = 1 / 32
+
 
 def pairs_within(members: DataFrame, group: str, key: str, payload: Sequence[str] = ()) -> DataFrame:
     """The pairs of each group, however large."""
@@ -34,15 +38,48 @@ def large_groups(members: DataFrame, group: str, key: str) -> DataFrame | None:
     return hot_keys(members.select(group, key), [group], block) if size_of(members).rows > block else None
 
 
+def pair_tasks(members: DataFrame, group: str, key: str) -> int:
+    """How many tasks keep the members and their pairs within the task limit.
+
+    Both are scaled up from a hashed share of the members. That only steers how work is divided.
+    """
+    probes = members.where(hash_fraction(group, key) < _PROBED_SHARE).groupBy(group).count()
+    n_rows = f"sum(count / {_PROBED_SHARE}D * (1 + (count - 1) / {_PROBED_SHARE}D / 2))"
+    return task_count(members.sparkSession, probes.selectExpr(n_rows).first()[0] or 0)
+
+
+def sum_by_pair(terms: DataFrame, n_tasks: int) -> DataFrame:
+    """Add up the last column, ``cnt``, by all others, for terms that come from ``n_tasks`` of :func:`pair_tasks`.
+
+    An aggregate's own shuffle has the session's width, however many pairs there are. A wider one has to be spelled
+    out, and with it the partial sums that Spark would take before it.
+    """
+    keys = terms.columns[:-1]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("cnt", "sum")])
+            yield from pa.table([sums[name] for name in (*keys, "cnt_sum")], schema=held[0].schema).to_batches()
+
+    if n_tasks > task_count(terms.sparkSession):
+        terms = terms.mapInArrow(partial_sums, terms.schema).repartition(n_tasks, *keys)
+    return terms.groupBy(*keys).agg(F.expr("sum(cnt) AS cnt"))
+
+
 def pairs_in_blocks(
-    members: DataFrame, large: DataFrame | None, group: str, key: str, payload: Sequence[str] = ()
+    members: DataFrame,
+    large: DataFrame | None,
+    group: str,
+    key: str,
+    payload: Sequence[str] = (),
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The pairs of each group, given the :func:`large_groups`.
 
     Those are cut into blocks by key, and each pair of blocks is shuffled to a task of its own. Thus no
     task holds more than two blocks of a group at a time.
     """
-    n_tasks = task_count(members.sparkSession)
+    n_tasks = n_tasks or task_count(members.sparkSession)
 
     def collect(rows: DataFrame, *by: str) -> DataFrame:
         # A fixed task count keeps Spark from merging partitions that are small now but grow when paired.

@@ -10,7 +10,7 @@ from cotally import limits
 from cotally.operators import recommend, scoring
 from cotally.operators.cooccurrence import cooccurrence, factored_cooccurrence, matrix_items
 from cotally.operators.graph import connected_components
-from cotally.operators.item_neighbours import frequent_pairs
+from cotally.operators.item_neighbours import frequent_pairs, strongest_partners
 from cotally.operators.joins import lookup, split_join
 from cotally.operators.pairs import pairs_within
 from cotally.operators.ranking import top_k_per_group, with_rank
@@ -124,6 +124,21 @@ def test_huge_baskets_are_paired_only_where_they_overlap(spark):
     ]
 
 
+def test_cells_are_summed_and_ranked_in_as_many_tasks_as_the_pairs_need(spark):
+    item = "if(id % 5 = 0, -1, pmod(xxhash64(id), 600)) AS item_id"
+    vectors = materialize(user_vectors(spark.range(10_000).selectExpr("id DIV 5 AS user_id", item, "1 AS rating")))
+
+    def results():
+        wanted = factored_cooccurrence(vectors, rows_of=vectors.where("item_id < 300")).cells
+        return strongest_partners(vectors, 5), cooccurrence(vectors), wanted
+
+    with configured(spark, {limits.TASK_ROWS.key: 1_000}):
+        divided = results()
+    for actual, expected in zip(divided, results()):
+        assert rows_of(actual) == rows_of(expected)
+        assert largest_share_of_a_task(actual) < 0.1
+
+
 def test_a_long_chain_is_one_component_however_its_edges_are_shared_out(spark):
     edges = spark.range(5, 2_000).selectExpr("id", "id + 1")
     with configured(spark, {limits.SHARE_EDGES.key: 100, "spark.sql.adaptive.coalescePartitions.enabled": False}):
