@@ -51,5 +51,11 @@ VECTOR_BLOCK = Limit("spark.cotally.vectorBlock", 2_048)
 # Tokens that one task trains word vectors on before its changes are merged with the others'.
 SHARD_TOKENS = Limit("spark.cotally.shardTokens", 4_000_000)
 
+# Largest table of word vectors that every Python worker gets a copy of.
+WORKER_MODEL_BYTES = Limit("spark.cotally.workerModelBytes", 8 * 1024 * 1024)
+
+# Tokens and texts that are embedded in one piece, with just the rows of a larger model that they use.
+EMBED_TOKENS = Limit("spark.cotally.embedTokens", 100_000)
+
 # Input that a stream takes into one micro-batch, so that a long backlog is committed in steps.
 MICRO_BATCH_BYTES = Limit("spark.cotally.microBatchBytes", 256 * 1024**3)

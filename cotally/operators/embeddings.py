@@ -3,17 +3,23 @@
 A model is a plain table ``(word, vector)``, whether it was learned here or imported.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from cotally import limits
 from cotally.errors import EmptyVocabularyError
+from cotally.functions.columns import unused_name
 from cotally.functions.vectors import from_matrix, sq_lengths, to_matrix
 from cotally.operators import skip_gram
 from cotally.operators.joins import is_small, lookup
-from cotally.operators.partitioning import block_of
+from cotally.operators.partitioning import block_of, task_count
 from cotally.operators.ranking import top_k_per_group
 from cotally.operators.ratings import basket_sizes
 from cotally.operators.vector_blocks import compare_blocks
@@ -21,6 +27,8 @@ from cotally.sources.scratch import materialize, size_of
 
 _ITEMS_PER_SENTENCE = 256
 
+_EMBEDDING = "n_known int, vector array<double>"
+
 
 def fit_word_vectors(
     texts: DataFrame,
@@ -66,15 +74,22 @@ def fit_item_vectors(vectors: DataFrame, dims: int = 100, min_users: int = 5, se
 def embed(texts: DataFrame, word_vectors: DataFrame, dims: int) -> DataFrame:
     """Add ``n_tokens``, ``n_known`` and ``vector``: the known tokens' sum over the number of all tokens.
 
-    A model within the broadcast limit is applied in the scan. A larger one is joined to the tokens.
+    A small model is copied to every Python worker and applied in the scan. With a larger one, the texts are dealt
+    into shards of bounded size, and each is sent the rows of just the words that it uses. The vectors are the same.
     """
     word_vectors = materialize(word_vectors)
-    add_sums = _sum_in_scan if is_small(word_vectors) else _sum_by_join
+    add_sums = _sum_in_scan if fits_workers(word_vectors) else _sum_in_shards
     return add_sums(texts, word_vectors, dims).selectExpr(
         *texts.columns, "size(tokens) AS n_tokens", "n_known", "vector"
     )
 
 
+def fits_workers(word_vectors: DataFrame) -> bool:
+    """Whether a materialized model is small enough for every Python worker to hold a copy."""
+    limit = limits.WORKER_MODEL_BYTES.of(word_vectors.sparkSession)
+    return is_small(word_vectors) and size_of(word_vectors).bytes <= limit
+
+
 def nearest_words(word_vectors: DataFrame, k: int = 5) -> DataFrame:
     """``(word, rank, other_word, cosine)``: each word's exact nearest neighbours. Zero vectors have none.
 
@@ -107,34 +122,46 @@ def nearest_words(word_vectors: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _sum_in_scan(texts: DataFrame, word_vectors: DataFrame, dims: int) -> DataFrame:
-    model = word_vectors.select("word", "vector").toArrow()
-    words, coordinates = model["word"].combine_chunks(), to_matrix(model["vector"], dims).T.copy()
+    words, coordinates = _unpack(word_vectors.select("word", "vector").toArrow(), dims)
 
-    @F.arrow_udf("n_known int, vector array<double>")
+    @F.arrow_udf(_EMBEDDING)
     def embedding(tokens: pa.Array) -> pa.Array:
-        lengths = tokens.value_lengths().fill_null(0).to_numpy()
-        word_no = pc.index_in(tokens.flatten(), words).fill_null(-1).to_numpy()
-        text_no = np.repeat(np.arange(len(tokens)), lengths)[word_no >= 0]
-        word_no = word_no[word_no >= 0]
-        sums = np.stack([np.bincount(text_no, axis[word_no], len(tokens)) for axis in coordinates], axis=1)
-        n_known = np.bincount(text_no, minlength=len(tokens)).astype(np.int32)
-        means = from_matrix(sums / np.maximum(lengths, 1)[:, None])
-        return pa.StructArray.from_arrays([n_known, means], ["n_known", "vector"])
+        return _mean_vectors(tokens, words, coordinates)
 
     return texts.withColumn("embedding", embedding("tokens")).select(*texts.columns, "embedding.*")
 
 
-def _sum_by_join(texts: DataFrame, word_vectors: DataFrame, dims: int) -> DataFrame:
-    """Each distinct token list is summed once, so equal lists get identical vectors."""
-    texts = materialize(texts.withColumn("digest", F.expr("unhex(sha2(to_json(tokens), 256))")))
-    lists = texts.select("digest", "tokens").distinct()
-    uses = lists.selectExpr("digest", "size(tokens) AS length", "posexplode(tokens) AS (position, word)")
-    means = ", ".join(f"sum(vector[{dim}]) / length" for dim in range(dims))
-    embedded = (
-        lookup(uses, word_vectors, ["word"])
-        .groupBy("digest", "length")
-        .agg(F.expr("int(count(*)) AS n_known"), F.expr(f"array({means}) AS vector"))
-    )
-    return lookup(texts, embedded.drop("length"), ["digest"], "left").withColumns(
-        {"n_known": F.expr("coalesce(n_known, 0)"), "vector": F.expr(f"coalesce(vector, array_repeat(0D, {dims}))")}
-    )
+def _sum_in_shards(texts: DataFrame, word_vectors: DataFrame, dims: int) -> DataFrame:
+    spark, shard = texts.sparkSession, unused_name(texts, "shard")
+    numbered = materialize(texts.withColumn(shard, F.monotonically_increasing_id()))
+    load = size_of(numbered).rows + numbered.selectExpr("coalesce(sum(array_size(tokens)), 0)").first()[0]
+    n_tasks = task_count(spark, load)
+    n_shards = max(math.ceil(load / limits.EMBED_TOKENS.of(spark)), n_tasks)
+    schema = StructType([*texts.schema, *StructType.fromDDL(_EMBEDDING)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def embed_shard(some_texts: pa.Table, rows: pa.Table) -> pa.Table:
+        embedding = _mean_vectors(some_texts["tokens"].combine_chunks(), *_unpack(rows, dims))
+        return pa.table([*some_texts.drop_columns(shard).columns, *embedding.flatten()], schema=arrow_schema)
+
+    dealt = numbered.withColumn(shard, block_of([shard], n_shards)).repartitionById(n_tasks, shard)
+    used = dealt.selectExpr(f"{shard} AS used_by", "explode(tokens) AS word").distinct()
+    used = used.join(word_vectors.select("word", "vector").hint("merge"), "word")
+    rows = used.repartitionById(n_tasks, "used_by").groupBy("used_by")
+    return dealt.groupBy(shard).cogroup(rows).applyInArrow(embed_shard, schema)
+
+
+def _unpack(model: pa.Table, dims: int) -> tuple[pa.Array, np.ndarray]:
+    return model["word"].combine_chunks(), to_matrix(model["vector"], dims).T.copy()
+
+
+def _mean_vectors(tokens: pa.Array, words: pa.Array, coordinates: np.ndarray) -> pa.StructArray:
+    """Tokens are added up in their order, so equal lists get identical vectors."""
+    lengths = tokens.value_lengths().fill_null(0).to_numpy()
+    word_no = pc.index_in(tokens.flatten(), words).fill_null(-1).to_numpy()
+    text_no = np.repeat(np.arange(len(tokens)), lengths)[word_no >= 0]
+    word_no = word_no[word_no >= 0]
+    sums = np.stack([np.bincount(text_no, axis[word_no], len(tokens)) for axis in coordinates], axis=1)
+    n_known = np.bincount(text_no, minlength=len(tokens)).astype(np.int32)
+    means = from_matrix(sums / np.maximum(lengths, 1)[:, None])
+    return pa.StructArray.from_arrays([n_known, means], ["n_known", "vector"])

@@ -81,7 +81,7 @@ def _train_shard(sentences: pa.Table, rows: pa.Table, *, window: int, rate: floa
     word_no = pc.index_in(tokens.flatten(), rows["word"])
     sentence_no = pc.list_parent_indices(tokens).filter(word_no.is_valid()).to_numpy()
     word_no = word_no.drop_null().to_numpy()
-    weights = pc.list_flatten(rows["weights"]).to_numpy().reshape(len(rows), -1).copy()
+    weights = np.concatenate([chunk.flatten() for chunk in rows["weights"].chunks]).reshape(len(rows), -1)
     sides, squares = np.hsplit(weights, 2), np.full((2, len(rows)), 1e-12, np.float32)
 
     for start in range(0, len(word_no), _BATCH_TOKENS):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cotally.operators import kmeans
 from cotally.operators.clusters import assign
-from cotally.operators.embeddings import embed, fit_word_vectors
+from cotally.operators.embeddings import embed, fit_word_vectors, fits_workers
 from cotally.operators.tweets import tokenize
 from cotally.sources.scratch import materialize
 
@@ -43,4 +43,7 @@ def train(
 def label(texts: DataFrame, model: TweetModel) -> DataFrame:
     """Add ``tokens``, ``n_tokens``, ``n_known``, ``vector``, ``cluster_id`` and ``sq_distance``."""
     tokens = tokenize(texts, model.stopwords).drop("n_dropped")
-    return assign(embed(tokens, model.word_vectors, model.dims), model.centres)
+    word_vectors = materialize(model.word_vectors)
+    embedded = embed(tokens, word_vectors, model.dims)
+    # In one stage, embedding in shards and assigning would take two Python workers per task.
+    return assign(embedded if fits_workers(word_vectors) else materialize(embedded), model.centres)
