@@ -17,7 +17,7 @@ from cotally.operators.joins import fan_out, lookup, split_join
 from cotally.operators.pairs import large_groups, pair_tasks, pairs_in_blocks, pairs_within, sum_by_pair
 from cotally.operators.ranking import top_k, top_k_per_group
 from cotally.operators.ratings import complete_ratings
-from cotally.sources.scratch import materialize, size_of
+from cotally.sources.scratch import Parts, materialize, parts_of, size_of
 
 
 class FactoredMatrix(NamedTuple):
@@ -50,9 +50,10 @@ def factored_cooccurrence(
 
     Using a hub costs at most one pass over the ratings, so a basket becomes one if it has more pairs.
     ``rows_of`` asks only for the rows of its ``item_id``; baskets without any of those are not looked at.
+    Vectors from :func:`cotally.operators.scoring.in_user_groups` are paired within their groups.
     """
     vectors = materialize(vectors if rows_of is None else _baskets_with(materialize(vectors), rows_of))
-    large, spokes = large_groups(vectors, "user_id", "item_id"), None
+    large, parts, spokes = large_groups(vectors, "user_id", "item_id"), parts_of(vectors), None
     if large is not None:
         min_blocks = math.sqrt(size_of(vectors).rows) / limits.PAIR_BLOCK.of(vectors.sparkSession)
         largest = top_k(large.where(f"n_blocks > {min_blocks}"), [F.desc("n_blocks"), "user_id"], max_hubs)
@@ -60,8 +61,9 @@ def factored_cooccurrence(
         if size_of(hubs).rows:
             spokes = materialize(lookup(vectors, hubs, ["user_id"]).selectExpr("hub", "item_id", f"{weight} AS weight"))
             vectors = lookup(vectors, hubs, ["user_id"], "left_anti")
-    cells = mirror(_sum_pairs(vectors, large, weight)) if rows_of is None else _wanted_rows(vectors, large, weight)
-    return FactoredMatrix(cells, spokes)
+    if rows_of is not None:
+        return FactoredMatrix(_wanted_rows(vectors, large, weight), spokes)
+    return FactoredMatrix(mirror(_sum_pairs(vectors, large, weight, parts)), spokes)
 
 
 def row_sums(matrix: FactoredMatrix) -> DataFrame:
@@ -165,11 +167,11 @@ def with_item_values(cells: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(lookup(cells, items, ["item_id"]), items, ["other_item_id"], prefix="other_", skewed_like=cells)
 
 
-def _sum_pairs(vectors: DataFrame, large: DataFrame | None, weight: str) -> DataFrame:
-    members = vectors.selectExpr("user_id", "item_id", f"{weight} AS weight")
+def _sum_pairs(vectors: DataFrame, large: DataFrame | None, weight: str, parts: Parts | None = None) -> DataFrame:
+    members = vectors.selectExpr("user_id", "item_id", f"{weight} AS weight", *([parts.column] if parts else []))
     n_tasks = pair_tasks(members, "user_id", "item_id")
     return (
-        pairs_in_blocks(members, large, "user_id", "item_id", ["weight"], n_tasks)
+        pairs_in_blocks(members, large, "user_id", "item_id", ["weight"], n_tasks, parts)
         .selectExpr("a.item_id AS item_id", "b.item_id AS other_item_id", "a.weight * b.weight AS cnt")
         .transform(sum_by_pair, n_tasks)
     )

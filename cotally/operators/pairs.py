@@ -8,14 +8,14 @@ a generated loop, so an aggregate on top reduces them within the same task.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotally import limits
 from cotally.operators.joins import hot_keys
 from cotally.operators.partitioning import block_of, every_block, task_count
 from cotally.operators.sampling import hash_fraction
-from cotally.sources.scratch import materialize, size_of
+from cotally.sources.scratch import Parts, materialize, size_of
 
 _PROBED_SHARE = 1 / 32
 
@@ -49,17 +49,28 @@ def pair_tasks(members: DataFrame, group: str, key: str) -> int:
 
 
 def sum_by_pair(terms: DataFrame, n_tasks: int) -> DataFrame:
-    """Add up the last column, ``cnt``, by all others, for terms that come from ``n_tasks`` of :func:`pair_tasks`.
+    """Add up the last column, ``cnt``, by all others, for terms that call for ``n_tasks`` of :func:`pair_tasks`.
 
     An aggregate's own shuffle has the session's width, however many pairs there are. A wider one has to be spelled
-    out, and with it the partial sums that Spark would take before it.
+    out, and with it the partial sums that Spark would take before it. Those hold only the task limit of rows at a time.
     """
-    keys = terms.columns[:-1]
+    keys, task_rows = terms.columns[:-1], limits.TASK_ROWS.of(terms.sparkSession)
+
+    def summed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("cnt", "sum")])
+        return pa.table([sums[name] for name in (*keys, "cnt_sum")], schema=held[0].schema).to_batches()
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("cnt", "sum")])
-            yield from pa.table([sums[name] for name in (*keys, "cnt_sum")], schema=held[0].schema).to_batches()
+        held = []
+        for batch in batches:
+            if sum(map(len, held)) >= task_rows:
+                held = summed(held)
+                if sum(map(len, held)) > task_rows / 2:
+                    yield from held
+                    held = []
+            held.append(batch)
+        if held:
+            yield from summed(held)
 
     if n_tasks > task_count(terms.sparkSession):
         terms = terms.mapInArrow(partial_sums, terms.schema).repartition(n_tasks, *keys)
@@ -73,21 +84,30 @@ def pairs_in_blocks(
     key: str,
     payload: Sequence[str] = (),
     n_tasks: int | None = None,
+    parts: Parts | None = None,
 ) -> DataFrame:
     """The pairs of each group, given the :func:`large_groups`.
 
     Those are cut into blocks by key, and each pair of blocks is shuffled to a task of its own. Thus no
-    task holds more than two blocks of a group at a time.
+    task holds more than two blocks of a group at a time. If the members are stored in ``parts`` that each hold
+    whole groups, the other groups are paired where they lie.
     """
     n_tasks = n_tasks or task_count(members.sparkSession)
+    member = F.struct(key, *payload)
 
     def collect(rows: DataFrame, *by: str) -> DataFrame:
         # A fixed task count keeps Spark from merging partitions that are small now but grow when paired.
         grouped = rows.repartition(n_tasks, *by).groupBy(*by)
-        return grouped.agg(F.collect_list(F.struct(key, *payload)).alias("members"))
+        return grouped.agg(F.collect_list(member).alias("members"))
 
     small = members if large is None else members.join(large, group, "left_anti")
-    tiles = collect(small, group).selectExpr(group, "members AS side_a", "members AS side_b")
+    if parts is None:
+        tiles = collect(small, group).selectExpr(group, "members AS side_a", "members AS side_b")
+    else:
+        # A window sorts a part once; an aggregate would hold it twice, in its partial and its final half.
+        before = Window.partitionBy(group, parts.column).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+        tiles = small.withColumn("side_a", F.collect_list(member).over(before))
+        tiles = tiles.select(group, "side_a", F.array(member).alias("side_b"))
     if large is not None:
         numbered = members.join(large, group).withColumn("block", block_of([key], "n_blocks"))
         blocks = collect(numbered, group, "n_blocks", "block").withColumn("partner", every_block("n_blocks"))

@@ -12,7 +12,7 @@ from cotally.operators.joins import fan_out, is_small, lookup
 from cotally.operators.partitioning import task_count
 from cotally.operators.ranking import top_k_per_group, with_rank
 from cotally.operators.ratings import basket_sizes, item_raters
-from cotally.operators.scoring import all_scores, best_items, best_users
+from cotally.operators.scoring import all_scores, best_items, best_users, in_user_groups
 from cotally.sources.scratch import materialize
 
 
@@ -43,11 +43,15 @@ def dense_scores(vectors: DataFrame, users: DataFrame | None = None, ordered: bo
 
 def nonzero_scores(vectors: DataFrame, users: DataFrame | None = None, ordered: bool = False) -> DataFrame:
     """Like :func:`dense_scores` without the zeros, whose number would grow with users times items."""
+    if users is None and not ordered:
+        vectors = in_user_groups(vectors)
     return all_scores(*ratings_and_matrix(vectors, users), ordered=ordered).where("score != 0")
 
 
 def top_items(vectors: DataFrame, users: DataFrame | None = None, k: int = 10) -> DataFrame:
     """``(user_id, rank, item_id, score)``: each user's ``k`` best candidates."""
+    if users is None:
+        vectors = in_user_groups(vectors)
     return best_items(*ratings_and_matrix(vectors, users), k)
 
 

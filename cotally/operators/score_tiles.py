@@ -24,7 +24,8 @@ class Tile:
     """
 
     def __init__(self, rows: pa.Table):
-        ratings, matrix = rows.filter(rows["user_id"].is_valid()), rows.filter(rows["user_id"].is_null())
+        ratings = rows.drop_columns(["other_item_id", "cnt"]).filter(rows["user_id"].is_valid())
+        matrix = rows.filter(pc.greater(pc.list_value_length(rows["cnt"]), 0))
         self._users, (user,) = _number(ratings["user_id"])
         others = pc.list_flatten(matrix["other_item_id"])
         self._items, (rated, row, column) = _number(ratings["item_id"], matrix["item_id"], others)

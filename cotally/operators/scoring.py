@@ -11,6 +11,9 @@ never leave their task and top-k lists are cut before any score does.
 
 An account that would overfill a group stays out of the tiles. It alone uses a cell just once, so for such
 *heavy* accounts the join and the aggregate are the cheap way, and they spread its work over all tasks.
+
+Vectors from :func:`in_user_groups` are stored by group already. Where each group is one tile, they stay where
+they are and only matrix rows travel.
 """
 
 import math
@@ -18,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,8 +31,9 @@ from cotally.operators.joins import broadcast_if_small, fan_out, hot_keys, is_sm
 from cotally.operators.partitioning import block_of, every_block, task_count
 from cotally.operators.quantiles import SUMMARY_SCHEMA, summary_of
 from cotally.operators.ranking import top_k_per_group
+from cotally.operators.sampling import hash_fraction
 from cotally.operators.score_tiles import Scores, Tile, gather
-from cotally.sources.scratch import materialize, size_of
+from cotally.sources.scratch import Parts, materialize, materialize_in_parts, parts_of, size_of
 
 Matrix = DataFrame | FactoredMatrix
 
@@ -37,11 +41,31 @@ Matrix = DataFrame | FactoredMatrix
 _MIN_GROUP_ROWS = 10_000
 # Groups to which one task sends copies of a matrix row, where the matrix is too large to broadcast.
 _GROUPS_PER_ROW_COPY = 64
+# Ratings per full group from which the number of groups is estimated.
+_PROBES_PER_GROUP = 1_000
 
 _MAX_TASKS = 100_000
 _SCORES_PER_SUMMARY = 4_000_000
 
 
+def in_user_groups(vectors: DataFrame) -> DataFrame:
+    """The vectors, materialized with one ``user_group`` per partition, so that pairing and scoring share a shuffle.
+
+    Sizes are scaled up from a hashed share of the rows, which Spark takes in the scan, before any aggregate by user
+    and item. They only steer how work is divided. No group could hold a heavy account, so with one the vectors are
+    materialized as they are.
+    """
+    spark = vectors.sparkSession
+    group_rows = limits.TILE_RATINGS.of(spark)
+    share = min(_PROBES_PER_GROUP / group_rows, 1.0)
+    probes = vectors.where(hash_fraction("user_id", "item_id") < share).groupBy("user_id").count()
+    n_ratings, largest_basket = ((n or 0) / share for n in probes.selectExpr("sum(count)", "max(count)").first())
+    if largest_basket > group_rows / 2:
+        return materialize(vectors)
+    parts = Parts("user_group", max(task_count(spark), math.ceil(n_ratings / group_rows)))
+    return materialize_in_parts(vectors.withColumn(parts.column, block_of(["user_id"], parts.n_parts)), parts)
+
+
 def all_scores(
     vectors: DataFrame,
     matrix: Matrix,
@@ -112,7 +136,8 @@ class _Product:
         spark = vectors.sparkSession
         vectors = materialize(vectors)
         cells, hubs = matrix if isinstance(matrix, FactoredMatrix) else FactoredMatrix(matrix)
-        ratings = vectors.selectExpr("user_id", "item_id", "0 AS hub", "double(rating) AS rating")
+        rating_columns = "user_id", "item_id", "0 AS hub", "double(rating) AS rating"
+        ratings = vectors.selectExpr(*rating_columns)
         cells = cells.selectExpr("item_id", "0 AS hub", "other_item_id", "double(cnt) AS cnt")
         if hubs is not None:
             hub_ratings, hub_cells = _hubs_as_items(vectors, hubs)
@@ -136,9 +161,14 @@ class _Product:
             math.ceil(n_ratings / limits.TILE_RATINGS.of(spark)),
             min(task_count(spark), (n_ratings + n_cells) // _MIN_GROUP_ROWS + 1),
         )
+        parts, self._parts = parts_of(vectors), None
         if by_range:
             in_ranges = ratings.repartitionByRange(self._n_groups, "user_id")
             self._ratings = materialize(in_ranges.withColumn("user_group", F.spark_partition_id()))
+        elif parts and heavy is None and not with_zeros and parts.n_parts <= 2 * self._n_groups:
+            # The stored groups serve as tiles, unless the table is so small that far fewer will do.
+            self._parts, self._n_groups = parts, parts.n_parts
+            self._ratings = vectors.selectExpr(*rating_columns, "user_group")
         else:
             self._ratings = ratings.withColumn("user_group", block_of(["user_id"], self._n_groups))
         self._needed = self._ratings.select("item_id", "hub", "user_group").distinct()
@@ -147,6 +177,7 @@ class _Product:
         if n_cells > limits.TILE_CELLS.of(spark) or catalogue is not None:
             self._plan_stripes(limits.TILE_CELLS.of(spark))
         self.splits_users = self._stripes is not None or heavy is not None
+        self._in_place = self._parts is not None and self._stripes is None
 
     def scores(self, select: Callable[[Tile], Iterator[Scores]], ranked: bool = False) -> DataFrame:
         """What ``select`` picks in each tile, and all scores of the heavy accounts."""
@@ -159,6 +190,8 @@ class _Product:
         def on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from work(Tile(pa.Table.from_batches(list(batches))))
 
+        if self._in_place:
+            return self.tile_rows().groupBy("tile").applyInArrow(on_tile, schema)
         n_tasks = min(self._n_tiles, _MAX_TASKS)
         # Whole groups are of equal weight, so each task gets a run of them, in order. Hashing would pile some up.
         in_order = F.expr(f"int(tile * {n_tasks} DIV {self._n_tiles})")
@@ -166,7 +199,9 @@ class _Product:
         return rows.repartitionById(n_tasks, "task").groupBy("task", "tile").applyInArrow(on_tile, schema)
 
     def tile_rows(self) -> DataFrame:
-        """The ratings, which have a ``user_id``, and the matrix rows, each with its ``tile``."""
+        """The ratings, which have a ``user_id``, and the matrix rows, which have cells, each with its ``tile``."""
+        if self._in_place:
+            return self._beside_ratings(self._matrix_rows())
         # Empty arrays rather than nulls: Spark's Arrow writer takes quadratic time over a run of null arrays.
         ratings = self._with_stripes(self._ratings).selectExpr("*", "array() AS other_item_id", "array() AS cnt")
         matrix_rows = self._with_stripes(self._matrix_rows()).withColumn("stripe", F.expr("stripe % n_stripes"))
@@ -174,6 +209,19 @@ class _Product:
         tile = f"user_group * {self._most_stripes}L + stripe AS tile"
         return rows.selectExpr(tile, "* EXCEPT (user_group, stripe, n_stripes)")
 
+    def _beside_ratings(self, matrix_rows: DataFrame) -> DataFrame:
+        """Join each matrix row to a group's first rating of its item. Unlike a union, that keeps the partitioning."""
+        if is_small(self._cells):
+            keys, matrix_rows = ["item_id"], F.broadcast(matrix_rows)
+        else:
+            keys, matrix_rows = ["user_group", "item_id"], self._parts.deal(matrix_rows).hint("merge")
+        rater_no = F.row_number().over(Window.partitionBy("user_group", "item_id").orderBy("item_id"))
+        ratings = self._ratings.withColumn("rater_no", rater_no)
+        on = [F.expr(f"rated.{key} = matrix.{key}") for key in keys] + [F.expr("rater_no = 1")]
+        rows = ratings.alias("rated").join(matrix_rows.alias("matrix"), on, "left")
+        cells = (f"coalesce({name}, array()) AS {name}" for name in ("other_item_id", "cnt"))
+        return rows.selectExpr("rated.user_group AS tile", "user_id", "rated.item_id", "rated.hub", "rating", *cells)
+
     def _plan_stripes(self, tile_cells: int) -> None:
         """Give each group the stripes that its own cells call for. Powers of two let all share the finest cut."""
         self._zeros = self._zeros and materialize(self._zeros)
@@ -195,12 +243,15 @@ class _Product:
         return rows.join(broadcast_if_small(self._stripes), "user_group")
 
     def _matrix_rows(self) -> DataFrame:
-        """For each group, the rows that its users need, in pieces of two arrays that lie within one stripe."""
+        """For each group, the rows that its users need, in pieces of two arrays that lie within one stripe.
+
+        Groups that stay in place share a small matrix, and so get no copies.
+        """
         rows = self._nested(self._cells, "item_id", "hub")
-        if is_small(self._cells):
-            rows = self._needed.join(F.broadcast(rows), ["item_id", "hub"])
-        else:
+        if not is_small(self._cells):
             rows = split_join(self._needed, materialize(rows), ["item_id", "hub"], block=_GROUPS_PER_ROW_COPY)
+        elif not self._in_place:
+            rows = self._needed.join(F.broadcast(rows), ["item_id", "hub"])
         if self._zeros is None:
             return rows
         # One more row, of no item, tells each tile which items it must list even without a term.

@@ -21,7 +21,18 @@ class Size(NamedTuple):
     bytes: int
 
 
+class Parts(NamedTuple):
+    """A layout in ``n_parts`` partitions, in which ``column`` holds the number of each row's partition."""
+
+    column: str
+    n_parts: int
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.n_parts, self.column)
+
+
 _MATERIALIZED: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+_PARTS: WeakKeyDictionary[DataFrame, Parts] = WeakKeyDictionary()
 # The checkpoint folders made here, each with the setting that it was made under.
 _OWN_FOLDERS: dict[str, str | None] = {}
 
@@ -76,11 +87,34 @@ def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
     return stored
 
 
+def materialize_in_parts(df: DataFrame, parts: Parts) -> DataFrame:
+    """Like :func:`materialize`, so that grouping or joining on keys that include the parts' column moves no row."""
+    spark, size = df.sparkSession, Observation()
+    checkpoint_folder(spark)
+    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
+    metrics = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS bytes")
+    measured = df.selectExpr("inline(array(struct(*)))").observe(size, *metrics)
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        stored = parts.deal(measured).checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    _MATERIALIZED[stored], _PARTS[stored] = Size(**size.get), parts
+    return stored
+
+
 def size_of(materialized: DataFrame) -> Size:
     """The size of a frame that :func:`materialize` returned."""
     return _MATERIALIZED[materialized]
 
 
+def parts_of(df: DataFrame) -> Parts | None:
+    """The layout of a frame that :func:`materialize_in_parts` returned, and ``None`` for any other."""
+    return _PARTS.get(df)
+
+
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes: an eight-byte slot plus whatever varies in length."""
     if isinstance(data_type, (StringType, BinaryType)):
