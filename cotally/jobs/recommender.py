@@ -66,7 +66,7 @@ def write_list_changes(spark: SparkSession, ratings_table: str, output: str, k:
         earlier, _ = split_newest_batch(ratings)
         old = save_table(recommend.top_items(user_vectors(earlier), k=k), f"{folder}/old")
         new = save_table(recommend.top_items(user_vectors(ratings), k=k), f"{folder}/new")
-        recommend.list_changes(old, new).write.parquet(f"{folder}/changes")
+        recommend.list_changes(old, new, k).write.parquet(f"{folder}/changes")
 
     publish(spark, output, write, job="list_changes", inputs=[ratings_table], settings={"k": k})
 

@@ -4,7 +4,7 @@
 ``user_id``. Naming users limits who is scored, never whose ratings count as evidence.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotally.operators.cooccurrence import FactoredMatrix, factored_cooccurrence, with_cell_terms
@@ -15,6 +15,9 @@ from cotally.operators.ratings import basket_sizes, item_raters
 from cotally.operators.scoring import all_scores, best_items, best_users, in_user_groups
 from cotally.sources.scratch import materialize
 
+# Longest list that gets a column per rank; every row is tested against each of them.
+_MAX_RANK_COLUMNS = 25
+
 
 def distinct_users(users: DataFrame) -> DataFrame:
     return users.select("user_id").dropna().distinct()
@@ -55,11 +58,15 @@ def top_items(vectors: DataFrame, users: DataFrame | None = None, k: int = 10) -
     return best_items(*ratings_and_matrix(vectors, users), k)
 
 
-def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``(user_id, item_id, old_rank, new_rank, change)`` where two results of :func:`top_items` differ."""
+def list_changes(old: DataFrame, new: DataFrame, k: int | None = None) -> DataFrame:
+    """``(user_id, item_id, old_rank, new_rank, change)`` where two results of :func:`top_items` differ.
+
+    Given the ``k`` that both were made with, short lists are shuffled as one row each instead of one per item.
+    """
     key = ["user_id", "item_id"]
     change = "CASE WHEN old_rank IS NULL THEN 'added' WHEN new_rank IS NULL THEN 'removed' ELSE 'moved' END AS change"
-    both = old.selectExpr(*key, "rank AS old_rank").join(new.selectExpr(*key, "rank AS new_rank"), key, "full")
+    old, new = old.selectExpr(*key, "rank AS old_rank"), new.selectExpr(*key, "rank AS new_rank")
+    both = _match_short_lists(old, new, k) if k and k <= _MAX_RANK_COLUMNS else old.join(new, key, "full")
     return both.where("old_rank IS DISTINCT FROM new_rank").selectExpr("*", change)
 
 
@@ -162,3 +169,16 @@ def top_items_from_neighbours(
         .join(own, ["user_id", "item_id"], "left_anti")
     )
     return top_k_per_group(scores, ["user_id"], [F.round("score", 9).desc(), "item_id"], k)
+
+
+def _match_short_lists(old: DataFrame, new: DataFrame, k: int) -> DataFrame:
+    """``(user_id, item_id, old_rank, new_rank)``. The lists are pivoted by rank, which Spark starts in the scan."""
+
+    def by_rank(run: str) -> Column:
+        items = (F.expr(f"max(if({run}_rank = {rank}, item_id, NULL))") for rank in range(1, k + 1))
+        return F.array(*items).alias(run)
+
+    lists = old.unionByName(new, allowMissingColumns=True).groupBy("user_id").agg(by_rank("old"), by_rank("new"))
+    listed = lists.selectExpr("*", "explode(array_union(old, new)) AS item_id").where("item_id IS NOT NULL")
+    ranks = (f"int(nullif(array_position({run}, item_id), 0)) AS {run}_rank" for run in ("old", "new"))
+    return listed.selectExpr("user_id", "item_id", *ranks)

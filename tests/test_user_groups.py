@@ -11,7 +11,7 @@ from cotally.operators.ratings import user_vectors
 from cotally.plans import ratings, recommendations
 from cotally.sources.scratch import parts_of
 from tests.definitions import DEFINITIONS
-from tests.support import assert_same_table, configured, rated, rows_of, run_sql, write_table
+from tests.support import assert_same_table, configured, frame, rated, rows_of, run_sql, shuffle_files, write_table
 
 # Groups so small that a few hundred ratings fill ten or more, as a large table would.
 SMALL_GROUPS = {limits.TILE_RATINGS.key: 50, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -21,7 +21,11 @@ PLANS = {
     "stripes": SMALL_GROUPS | {limits.TILE_CELLS.key: 300},
     "hubs": SMALL_GROUPS | {limits.PAIR_BLOCK.key: 18},
 }
-QUERIES = [recommendations.recommend_nonzero_scores, recommendations.recommend_top_n]
+QUERIES = [
+    recommendations.recommend_nonzero_scores,
+    recommendations.recommend_top_n,
+    recommendations.recommendation_changes_job,
+]
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +91,31 @@ def test_groups_grow_in_number_and_never_take_a_heavy_account(spark):
     with configured(spark, SMALL_GROUPS):
         assert parts_of(scoring.in_user_groups(user_vectors(rated(spark, baskets)))).n_parts >= 80
         assert parts_of(scoring.in_user_groups(user_vectors(rated(spark, baskets | {"crawler": range(900)})))) is None
+
+
+@pytest.mark.parametrize("k", [None, 3, 10, 500])
+def test_changes_cover_users_and_items_of_one_run_only(spark, k):
+    def lists(**of_user):
+        rows = [(user, rank, item) for user, items in of_user.items() for rank, item in enumerate(items, 1)]
+        return frame(spark, rows, "user_id string, rank int, item_id bigint").repartition(3)
+
+    old, new = lists(same=[1, 2, 3], gone=[0], mixed=[5, -6, 7]), lists(same=[1, 2, 3], came=[4], mixed=[5, 7])
+    assert rows_of(recommend.list_changes(old, new, k)) == [
+        ("came", 4, None, 1, "added"),
+        ("gone", 0, 1, None, "removed"),
+        ("mixed", -6, 2, None, "removed"),
+        ("mixed", 7, 3, 2, "moved"),
+    ]
+
+
+def test_short_lists_are_compared_with_a_smaller_shuffle(spark):
+    def lists(seed):
+        item = f"pmod(xxhash64(id DIV 10) + id % 10 * {seed}, 1009) AS item_id"
+        return spark.range(100_000).selectExpr("md5(string(id DIV 10)) AS user_id", "int(id % 10) + 1 AS rank", item)
+
+    by_item, by_list = recommend.list_changes(lists(1), lists(2)), recommend.list_changes(lists(1), lists(2), 10)
+    with shuffle_files(spark) as item_files:
+        expected = by_item.toArrow()
+    with shuffle_files(spark) as list_files:
+        assert_same_table(by_list.toArrow(), expected)
+    assert 0 < sum(list_files.values()) < sum(item_files.values()) / 2
