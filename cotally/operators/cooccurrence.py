recommendation_reasons: find and rank reasons within the user groups

Symptom: Explaining the best items for 2 million ratings (24 MB) wrote and read 173 MB of shuffle.
Evidence: The ratings were shuffled by user three times: to be paired (25 MB), scored (61 MB) and ranked (33 MB). The joins with the best items and the cells shuffle them again once those outgrow a broadcast.
Fix: The ratings stay in their stored user groups. Each group is sent its users' best items, which are no longer broadcast, and of a large matrix only the cells it asks for. With hubs or heavy accounts the earlier joins remain.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1236 -> 926 s, shuffle 3.11 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 445 -> 201 MB; at 6 GB of input CPU 5212 -> 3620 s, shuffle 18.24 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.42 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 814 -> 638 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotally import limits
-from cotally.operators.joins import fan_out, lookup, split_join
+from cotally.operators.joins import fan_out, lookup, lookup_in_parts, split_join
 from cotally.operators.pairs import large_groups, pair_tasks, pairs_in_blocks, pairs_within, sum_by_pair
 from cotally.operators.ranking import top_k, top_k_per_group
 from cotally.operators.ratings import complete_ratings
@@ -75,10 +75,13 @@ def row_sums(matrix: FactoredMatrix) -> DataFrame:
     return terms.groupBy("item_id").agg(F.expr("sum(cnt) AS row_sum"))
 
 
-def with_cell_terms(rows: DataFrame, matrix: FactoredMatrix) -> DataFrame:
-    """Repeat each row once per term ``cnt`` of its cell ``(item_id, other_item_id)``; they add up to the cell."""
+def with_cell_terms(rows: DataFrame, matrix: FactoredMatrix, parts: Parts | None = None) -> DataFrame:
+    """Repeat each row once per term ``cnt`` of its cell ``(item_id, other_item_id)``; they add up to the cell.
+
+    Without hubs, rows that lie in ``parts`` stay there.
+    """
     if matrix.hubs is None:
-        return lookup(rows, matrix.cells, ["item_id", "other_item_id"])
+        return lookup_in_parts(rows, matrix.cells, ["item_id", "other_item_id"], parts)
     rows = materialize(rows)
     return lookup(rows, matrix.cells, ["item_id", "other_item_id"]).unionByName(with_hub_terms(rows, matrix.hubs))
 

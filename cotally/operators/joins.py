@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cotally import limits
 from cotally.operators.partitioning import block_of, every_block, task_count
 from cotally.operators.sampling import hash_fraction
-from cotally.sources.scratch import materialize, size_of
+from cotally.sources.scratch import Parts, materialize, size_of
 
 _PROBES_PER_BLOCK = 32
 
@@ -49,6 +49,19 @@ def lookup(
     return salted_lookup(rows, renamed, keys, frequent_keys(skewed_like or rows, keys), how)
 
 
+def lookup_in_parts(rows: DataFrame, table: DataFrame, keys: list[str], parts: Parts | None) -> DataFrame:
+    """An inner :func:`lookup` that leaves ``rows`` in their ``parts``, which must be of bounded size.
+
+    Of a large table, each part is sent the rows that it asks for. It asks once per key, so no key is hot.
+    """
+    table = materialize(table)
+    if parts is None or is_small(table):
+        return lookup(rows, table, keys)
+    wanted = rows.select(*keys, parts.column).distinct()
+    found = parts.deal(wanted.join(table.hint("merge"), keys))
+    return rows.join(found.hint("shuffle_hash"), wanted.columns)
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:

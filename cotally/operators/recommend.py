@@ -12,8 +12,8 @@ from cotally.operators.joins import fan_out, is_small, lookup
 from cotally.operators.partitioning import task_count
 from cotally.operators.ranking import top_k_per_group, with_rank
 from cotally.operators.ratings import basket_sizes, item_raters
-from cotally.operators.scoring import all_scores, best_items, best_users, in_user_groups
-from cotally.sources.scratch import materialize
+from cotally.operators.scoring import all_scores, best_items, best_users, in_user_groups, with_user_group
+from cotally.sources.scratch import materialize, parts_of
 
 # Longest list that gets a column per rank; every row is tested against each of them.
 _MAX_RANK_COLUMNS = 25
@@ -105,20 +105,28 @@ def top_items_with_fallback(vectors: DataFrame, users: DataFrame, k: int = 10) -
 def reasons(vectors: DataFrame, k: int = 3) -> DataFrame:
     """The rated items that contribute most to each user's best candidate.
 
-    Returns ``(user_id, rank, item_id, score, because_item_id, contribution)``.
+    Returns ``(user_id, rank, item_id, score, because_item_id, contribution)``. Unless there are hubs, the ratings
+    stay in their user groups: each group is sent its users' best candidates and the cells that explain them.
     """
-    vectors = materialize(vectors)
+    vectors = in_user_groups(vectors)
     cells, hubs = factored_cooccurrence(vectors)
     matrix = FactoredMatrix(materialize(cells), hubs)
-    rated = vectors.selectExpr("user_id", "item_id AS other_item_id", "rating")
-    with_best = lookup(rated, best_items(vectors, matrix, 1).drop("rank"), ["user_id"])
-    terms = with_cell_terms(with_best, matrix)
+    best = materialize(best_items(vectors, matrix, 1).drop("rank"))
+    parts = parts_of(vectors) if hubs is None else None
+    user = ["user_id", parts.column] if parts else ["user_id"]
+    rated = vectors.selectExpr(*user, "item_id AS other_item_id", "rating")
+    if parts:
+        with_best = rated.join(parts.deal(with_user_group(best, parts)).hint("shuffle_hash"), user)
+    else:
+        with_best = lookup(rated, best, user)
+    terms = with_cell_terms(with_best, matrix, parts)
     if hubs is not None:
         terms = terms.groupBy(*with_best.columns).agg(F.expr("sum(cnt) AS cnt"))
     terms = terms.selectExpr(
-        "user_id", "item_id", "score", "other_item_id AS because_item_id", "rating * cnt AS contribution"
+        *user, "item_id", "score", "other_item_id AS because_item_id", "rating * cnt AS contribution"
     )
-    return top_k_per_group(terms, ["user_id"], [F.desc("contribution"), "because_item_id"], k)
+    ranked = top_k_per_group(terms, user, [F.desc("contribution"), "because_item_id"], k)
+    return ranked.select("user_id", "rank", "item_id", "score", "because_item_id", "contribution")
 
 
 def nearest_users(vectors: DataFrame, own: DataFrame, k: int = 20) -> DataFrame:

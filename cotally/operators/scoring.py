@@ -63,7 +63,12 @@ def in_user_groups(vectors: DataFrame) -> DataFrame:
     if largest_basket > group_rows / 2:
         return materialize(vectors)
     parts = Parts("user_group", max(task_count(spark), math.ceil(n_ratings / group_rows)))
-    return materialize_in_parts(vectors.withColumn(parts.column, block_of(["user_id"], parts.n_parts)), parts)
+    return materialize_in_parts(with_user_group(vectors, parts), parts)
+
+
+def with_user_group(rows: DataFrame, parts: Parts) -> DataFrame:
+    """Add the group in which :func:`in_user_groups` stores each row's user."""
+    return rows.withColumn(parts.column, block_of(["user_id"], parts.n_parts))
 
 
 def all_scores(

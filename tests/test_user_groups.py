@@ -25,6 +25,7 @@ QUERIES = [
     recommendations.recommend_nonzero_scores,
     recommendations.recommend_top_n,
     recommendations.recommendation_changes_job,
+    recommendations.recommendation_reasons,
 ]
 
 
@@ -75,6 +76,13 @@ def test_a_large_matrix_travels_to_the_ratings(spark, odd_ratings):
     assert "user_group" in to_groups and all("hashpartitioning(item_id" in shuffle for shuffle in before)
 
 
+@pytest.mark.parametrize("plan", ["small matrix", "large matrix"])
+def test_reasons_are_found_and_ranked_without_moving_the_ratings(spark, odd_ratings, plan):
+    with configured(spark, PLANS[plan]):
+        shuffles = shuffles_of(recommendations.recommendation_reasons(spark, odd_ratings))
+    assert shuffles and not any("user_id" in shuffle for shuffle in shuffles)
+
+
 def test_groups_are_paired_in_place_and_summed_in_pieces(spark, odd_ratings):
     vectors = ratings.user_vectors(spark, odd_ratings)
     pieces = {limits.TASK_ROWS.key: 20, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
