@@ -139,7 +139,7 @@ class _Product:
         catalogue: DataFrame | None = None,
     ):
         spark = vectors.sparkSession
-        vectors = materialize(vectors)
+        vectors, parts = materialize(vectors), parts_of(vectors)
         cells, hubs = matrix if isinstance(matrix, FactoredMatrix) else FactoredMatrix(matrix)
         rating_columns = "user_id", "item_id", "0 AS hub", "double(rating) AS rating"
         ratings = vectors.selectExpr(*rating_columns)
@@ -166,11 +166,11 @@ class _Product:
             math.ceil(n_ratings / limits.TILE_RATINGS.of(spark)),
             min(task_count(spark), (n_ratings + n_cells) // _MIN_GROUP_ROWS + 1),
         )
-        parts, self._parts = parts_of(vectors), None
+        self._parts, whole_groups = None, parts and heavy is None and not (with_zeros or by_range)
         if by_range:
             in_ranges = ratings.repartitionByRange(self._n_groups, "user_id")
             self._ratings = materialize(in_ranges.withColumn("user_group", F.spark_partition_id()))
-        elif parts and heavy is None and not with_zeros and parts.n_parts <= 2 * self._n_groups:
+        elif whole_groups and hubs is None and parts.n_parts <= 2 * self._n_groups:
             # The stored groups serve as tiles, unless the table is so small that far fewer will do.
             self._parts, self._n_groups = parts, parts.n_parts
             self._ratings = vectors.selectExpr(*rating_columns, "user_group")
@@ -182,6 +182,10 @@ class _Product:
         if n_cells > limits.TILE_CELLS.of(spark) or catalogue is not None:
             self._plan_stripes(limits.TILE_CELLS.of(spark))
         self.splits_users = self._stripes is not None or heavy is not None
+        if whole_groups and hubs is not None and self._stripes is None:
+            # The ratings of hubs enlarge the groups, so those are dealt anew, but without the matrix rows.
+            self._parts = Parts("user_group", self._n_groups)
+            self._ratings = self._parts.deal(self._ratings)
         self._in_place = self._parts is not None and self._stripes is None
 
     def scores(self, select: Callable[[Tile], Iterator[Scores]], ranked: bool = False) -> DataFrame:
@@ -217,10 +221,10 @@ class _Product:
     def _beside_ratings(self, matrix_rows: DataFrame) -> DataFrame:
         """Join each matrix row to a group's first rating of its item. Unlike a union, that keeps the partitioning."""
         if is_small(self._cells):
-            keys, matrix_rows = ["item_id"], F.broadcast(matrix_rows)
+            keys, matrix_rows = ["item_id", "hub"], F.broadcast(matrix_rows)
         else:
-            keys, matrix_rows = ["user_group", "item_id"], self._parts.deal(matrix_rows).hint("merge")
-        rater_no = F.row_number().over(Window.partitionBy("user_group", "item_id").orderBy("item_id"))
+            keys, matrix_rows = ["user_group", "item_id", "hub"], self._parts.deal(matrix_rows).hint("merge")
+        rater_no = F.row_number().over(Window.partitionBy("user_group", "item_id", "hub").orderBy("item_id"))
         ratings = self._ratings.withColumn("rater_no", rater_no)
         on = [F.expr(f"rated.{key} = matrix.{key}") for key in keys] + [F.expr("rater_no = 1")]
         rows = ratings.alias("rated").join(matrix_rows.alias("matrix"), on, "left")

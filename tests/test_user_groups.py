@@ -20,6 +20,7 @@ PLANS = {
     "large matrix": SMALL_GROUPS | {limits.BROADCAST_BYTES.key: 0, limits.TASK_ROWS.key: 100},
     "stripes": SMALL_GROUPS | {limits.TILE_CELLS.key: 300},
     "hubs": SMALL_GROUPS | {limits.PAIR_BLOCK.key: 18},
+    "hubs, large matrix": SMALL_GROUPS | {limits.PAIR_BLOCK.key: 18, limits.BROADCAST_BYTES.key: 0},
 }
 QUERIES = [
     recommendations.recommend_nonzero_scores,
@@ -70,6 +71,14 @@ def test_scoring_everyone_shuffles_only_the_matrix(spark, odd_ratings):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
+def test_with_a_hub_the_ratings_are_dealt_before_they_meet_the_matrix(spark, odd_ratings):
+    vectors = ratings.user_vectors(spark, odd_ratings)
+    with configured(spark, PLANS["hubs"]):
+        assert factored_cooccurrence(vectors).hubs is not None
+        plan = recommend.nonzero_scores(vectors)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("BroadcastHashJoin") < plan.index(" Exchange ")
+
+
 def test_a_large_matrix_travels_to_the_ratings(spark, odd_ratings):
     with configured(spark, PLANS["large matrix"]):
         to_groups, *before = shuffles_of(recommend.nonzero_scores(ratings.user_vectors(spark, odd_ratings)))
